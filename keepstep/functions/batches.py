@@ -1,12 +1,7 @@
 """Conditions on a row of the batch ledger."""
 
 from keepstep.functions.text import one_of
-from keepstep.model.vocabulary import (
-    ABORTED_STATUSES,
-    DEFAULT_DATE_FIELD,
-    IN_FLIGHT_STATUSES,
-    SNAPSHOT_RUN_TYPES,
-)
+from keepstep.model.vocabulary import ABORTED_STATUSES, DEFAULT_DATE_FIELD, IN_FLIGHT_STATUSES, SNAPSHOT_RUN_TYPES
 
 IS_LANDED = "(s3_key IS NOT NULL)"
 IS_SNAPSHOT = one_of("run_type", SNAPSHOT_RUN_TYPES)

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from keepstep.functions.batches import IS_LANDED, IS_SNAPSHOT
-from keepstep.jobs.staging import unstaged_records, write_raw, write_staged
-from keepstep.jobs.sync import pending_batches
+from keepstep.functions.batches import IS_SNAPSHOT
+from keepstep.jobs.sync import HAS_ARRIVED, pending, stage_batches
 from keepstep.model import tables
 from keepstep.model.kinds import GAME
 from keepstep.model.vocabulary import ROW_TIMES
@@ -45,13 +44,8 @@ def apply_changes(warehouse: Warehouse) -> None:
 
 def sync_with_changes(warehouse: Warehouse) -> None:
     """Apply the pending game batches and the new change events together, in order of arrival."""
-    batches = materialize(pending_batches(warehouse, [GAME]))
-    lines = views.lines_of(warehouse, batches)
-    with warehouse.commit() as commit:
-        write_raw(commit, lines)
-        write_staged(commit, unstaged_records(warehouse, lines))
-
-    records = matching(views.staged_records(warehouse), batches, ["batch_id"])
+    batches = pending(warehouse, views.ledger(warehouse, [GAME]))
+    records = stage_batches(warehouse, batches)
     with warehouse.commit() as commit:
         events, unusable = _take_in_events(commit)
         backlog = Backlog.gather(records, batches, views.rules(warehouse), list(GAME.values))
@@ -66,7 +60,7 @@ def sync_with_changes(warehouse: Warehouse) -> None:
         invalid = derive(records.where("NOT is_valid"), origin="'api'", outcome="'quarantined'")
         _write_audit(commit, applied.where("origin IS NOT NULL"), invalid, unusable)
         commit.wait()
-        arrived = batches.where(f"{IS_LANDED} OR file_count > 0")
+        arrived = batches.where(HAS_ARRIVED)
         commit.upsert(tables.PROCESSED_BATCHES, derive(arrived, status="'completed'"))
 
 

@@ -41,6 +41,8 @@ def roll_back(warehouse: Warehouse, batch_ids: DataFrame) -> DataFrame:
     Batches undone before stay undone, and `sync` will not apply any of them again. Raw rows and
     history are kept as evidence. Returns the rows that differ for leaving out `batch_ids`.
     """
+    if warehouse.has(tables.STAGED_CHANGES):
+        raise ValueError("change events were applied, and a rollback from batches alone would lose them")
     undone_before = warehouse.read(tables.PROCESSED_BATCHES).where("status = 'undone'")
     ledger = with_file_count(warehouse, views.ledger(warehouse))
     batches = flag_matches(

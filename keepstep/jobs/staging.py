@@ -9,13 +9,13 @@ from keepstep.functions.text import quote
 from keepstep.functions.times import instant
 from keepstep.model import tables
 from keepstep.model.kinds import KINDS, PLAYER, Kind
-from keepstep.model.layouts import BUILT_IN_LAYOUTS, Layout, kinds_of, layouts_for
+from keepstep.model.layouts import Layout
 from keepstep.model.tables import Table
 from keepstep.model.vocabulary import FEED, LINE
 from keepstep.operators.frames import derive, matching, union_all, without
 from keepstep.operators.keys import source_rule_keys
 from keepstep.operators.players import reject_unknown_players
-from keepstep.operators.records import by_kind, feed_adapters, hashed_payloads, read_records
+from keepstep.operators.records import by_kind, hashed_payloads, read_records
 from keepstep.sources import views
 from keepstep.sources.scratch import materialize
 from keepstep.sources.warehouse import Commit, Warehouse
@@ -32,7 +32,6 @@ def stage(
     warehouse: Warehouse,
     kinds: Sequence[Kind] | None = None,
     batch_id: str | None = None,
-    layouts: Sequence[Layout] = BUILT_IN_LAYOUTS,
     *,
     restage: bool = False,
     require_known_player: bool = False,
@@ -42,29 +41,28 @@ def stage(
     Lines that are in either already are skipped. With `restage` they are read again, for instance
     after a layout changed, and replace the rows of their own batch and no others.
     """
-    used = layouts_for(kinds or KINDS, layouts)
+    targets = staging_tables(kinds or KINDS)
     lines = views.lines(warehouse, kinds)
     if batch_id is not None:
         lines = lines.where(f"batch_id = {quote(batch_id)}")
+    records = views.parsed(warehouse, lines if restage else unseen_lines(warehouse, lines, targets), kinds)
+    if require_known_player:
+        records = reject_unknown_players(records, warehouse.read(PLAYER.final))
     with warehouse.commit() as commit:
         if restage:
-            for table in staging_tables(kinds_of(used)):
+            for table in targets:
                 commit.delete(table, lines.select("batch_id", *FEED).distinct())
-            records = read_records(lines, views.config(warehouse), used)
-        else:
-            records = unstaged_records(warehouse, lines, used)
-        if require_known_player:
-            records = reject_unknown_players(records, warehouse.read(PLAYER.final))
-        write_staged(commit, records, kinds_of(used))
+        write_staged(commit, records, kinds or KINDS)
 
 
 def stage_unadapted(warehouse: Warehouse, layout: Layout) -> None:
     """Stage the feeds of the layout's kind that have no adapter, reading them by `layout`."""
-    lines = views.lines(warehouse, [layout.kind])
-    unadapted = without(lines, feed_adapters(views.config(warehouse)), FEED)
-    records = unstaged_records(warehouse, unadapted, [layout.as_fallback()])
+    kinds = [layout.kind]
+    unadapted = without(views.lines(warehouse, kinds), views.adapters(warehouse), FEED)
+    fresh = unseen_lines(warehouse, unadapted, staging_tables(kinds))
+    records = read_records(fresh, views.config(warehouse), [layout.as_fallback()])
     with warehouse.commit() as commit:
-        write_staged(commit, records, [layout.kind])
+        write_staged(commit, records, kinds)
 
 
 def quarantine_invalid(warehouse: Warehouse) -> None:
@@ -74,13 +72,11 @@ def quarantine_invalid(warehouse: Warehouse) -> None:
         commit.append(tables.QUARANTINE, _with_quarantine_columns(records.where("NOT is_valid")))
 
 
-def reprocess_quarantine(
-    warehouse: Warehouse, layouts: Sequence[Layout] = BUILT_IN_LAYOUTS, now: datetime | None = None
-) -> None:
+def reprocess_quarantine(warehouse: Warehouse, now: datetime | None = None) -> None:
     """Judge the pending quarantine entries again, and stage those that pass now.
 
     A player counts as known once it is stored or staged. Malformed lines cannot get better, so
-    they are marked ignored.
+    they are marked ignored. A batch that gains records is opened again for the next sync.
     """
     pending = warehouse.read(tables.QUARANTINE).where("reprocess_status = 'pending'")
     lines = pending.selectExpr(
@@ -92,9 +88,9 @@ def reprocess_quarantine(
     players = union_all(
         *(warehouse.read(table).select("business_key") for table in (PLAYER.final, PLAYER.staging))
     )
-    retried = materialize(
-        reject_unknown_players(read_records(lines, views.config(warehouse), layouts), players)
-    )
+    retried = materialize(reject_unknown_players(views.parsed(warehouse, lines), players).drop("line_text"))
+    recovered = retried.where("is_valid")
+    completed = warehouse.read(tables.PROCESSED_BATCHES).where("status = 'completed'")
     entries = derive(
         retried,
         reason_code="first_reason",
@@ -105,8 +101,9 @@ def reprocess_quarantine(
         reprocessed_at=instant(now),
     )
     with warehouse.commit() as commit:
-        write_staged(commit, retried.where("is_valid"), kinds_of(layouts))
+        write_staged(commit, recovered)
         commit.upsert(tables.QUARANTINE, entries)
+        commit.delete(tables.PROCESSED_BATCHES, matching(completed, recovered, ["batch_id"]).select("batch_id"))
 
 
 def extract_rule_keys(warehouse: Warehouse, batch_id: str | None = None) -> None:
@@ -136,11 +133,14 @@ def unseen_lines(
     return without(lines, matching(nearby, file_ids, ["object_id"]), LINE)
 
 
-def unstaged_records(
-    warehouse: Warehouse, lines: DataFrame, layouts: Sequence[Layout] = BUILT_IN_LAYOUTS
-) -> DataFrame:
-    fresh = unseen_lines(warehouse, lines, staging_tables(kinds_of(layouts)))
-    return read_records(fresh, views.config(warehouse), layouts)
+def unstaged_records(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    return views.parsed(warehouse, unseen_lines(warehouse, lines, staging_tables()))
+
+
+def take_in(commit: Commit, lines: DataFrame) -> None:
+    """Append lines to the raw table and to staging or the quarantine, unless they are there."""
+    write_raw(commit, lines)
+    write_staged(commit, unstaged_records(commit.warehouse, lines))
 
 
 def write_raw(commit: Commit, lines: DataFrame) -> None:

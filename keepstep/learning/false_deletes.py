@@ -1,58 +1,70 @@
 """Which snapshot deletes are probably false, judging by those that were undone before."""
 
-from datetime import timedelta
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
+from keepstep.functions.batches import BATCH_ORDER
 from keepstep.functions.text import quote
-from keepstep.functions.times import MICROS_PER_HOUR, VERSION_TIME, micros_between
-from keepstep.model.vocabulary import FEED, ROW_KEY, WINDOW
-from keepstep.operators.frames import derive
-from keepstep.operators.history import batch_effects
+from keepstep.functions.times import MICROS_PER_HOUR, micros_between
+from keepstep.model.vocabulary import FEED, ROW_KEY, ROW_TIMES, WINDOW
+from keepstep.operators.frames import aggregate, derive, flag_matches
+from keepstep.operators.intervals import join_windows
 from keepstep.operators.ordering import with_position
 from keepstep.operators.scopes import SCOPE_DATE
 from keepstep.sources.scratch import materialize
 
-SETTLING_TIME = timedelta(hours=12)
+# The values that the timeline must follow.
+COLUMNS = (*ROW_TIMES, "payout_amount", "status")
+
+_UNSETTLED = "IF(source_entity = 'gameTx', payout_amount IS NULL, status <=> 'PENDING')"
 
-# What is known about a delete at the moment when it is made.
+# What is known about a delete when it is made. Snapshots that were cut short delete much, and from
+# their end. Where windows go by update time, a row leaves its window as soon as it is settled.
 FEATURES = {
     "share_of_scope_deleted": "deleted / checked",
     "rows_deleted_together": "ln(deleted)",
-    "source_count_unknown": "api_record_count IS NULL",
-    "snapshot_not_complete": "NOT is_complete_snapshot",
+    "past_last_listed_row": "scope_date > last_listed",
     "scope_date_can_move": "scoped_by_update",
-    "late_in_window": f"{micros_between(WINDOW[0], SCOPE_DATE)} / {micros_between(*WINDOW)}",
-    "age_of_row": (
-        f"log1p(greatest({micros_between(VERSION_TIME, 'started_at')} / {MICROS_PER_HOUR}, 0))"
-    ),
-    "came_back_before": "source_reactivated_at IS NOT NULL",
-    "seen_by_earlier_pull": "was_pulled",
+    "unsettled_and_movable": f"scoped_by_update AND {_UNSETTLED}",
+    "age_of_row": f"log1p(greatest({micros_between('scope_date', 'started_at')} / {MICROS_PER_HOUR}, 0))",
 }
 
 
 def delete_examples(timeline: DataFrame, gated: DataFrame) -> DataFrame:
-    """One row per delete of a timeline, with the `FEATURES` and whether the row `came_back`."""
-    by_key = f"PARTITION BY {', '.join(ROW_KEY)} ORDER BY applied_at, batch_id"
-    returns = "count_if(outcome = 'reactivate')"
-    followed = materialize(
-        derive(
-            timeline.where("batch_id IS NOT NULL"),
-            came_back=f"""{returns} OVER ({by_key} ROWS UNBOUNDED PRECEDING)
-                < {returns} OVER ({by_key}
-                    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)""",
-            was_pulled=f"row_number() OVER ({by_key}) > 1",
-        ).where("was_checked")
+    """One row per delete of a timeline, with the `FEATURES` and what has become of it.
+
+    `came_back` says whether the row returned, and `is_decided` whether it had the chance: a delete
+    whose window no later snapshot has covered is neither confirmed nor refuted.
+    """
+    snapshots = gated.where("may_delete")
+    returns_later = f"""bool_or(outcome = 'reactivate') OVER (
+        PARTITION BY {", ".join(ROW_KEY)} ORDER BY applied_at DESC, batch_id DESC ROWS UNBOUNDED PRECEDING)"""
+    steps = derive(timeline.where("was_checked OR outcome = 'reactivate'"), came_back=returns_later)
+    checks = materialize(
+        steps.where("was_checked")
+        .join(snapshots.select("batch_id", "scoped_by_update"), "batch_id")
+        .select("batch_id", "business_key", *FEED, *COLUMNS, "started_at", "outcome", "came_back", "scoped_by_update")
+        .selectExpr("*", f"{SCOPE_DATE} AS scope_date")
     )
-    snapshots = batch_effects(followed, gated).drop(*FEED, "started_at", "applied_at")
-    return followed.where("outcome = 'delete'").join(snapshots, "batch_id").selectExpr(
+    per_snapshot = aggregate(
+        checks,
+        ["batch_id"],
+        checked="count(*)",
+        deleted="count_if(outcome = 'delete')",
+        last_listed="max(IF(outcome = 'delete', NULL, scope_date))",
+    )
+    deletes = checks.where("outcome = 'delete'")
+    windows = aggregate(snapshots, [*FEED, *WINDOW], last_pull=f"max({BATCH_ORDER})")
+    rechecked = join_windows(deletes, windows, "scope_date", where=f"last_pull > {BATCH_ORDER}")
+    flagged = flag_matches(deletes, rechecked, ["batch_id", "business_key"], "was_rechecked")
+    return flagged.join(per_snapshot, "batch_id").selectExpr(
         *FEED,
         "business_key",
         "batch_id",
         "started_at AS deleted_at",
         "came_back",
+        "came_back OR was_rechecked AS is_decided",
         *(f"coalesce(double({sql}), 0) AS {name}" for name, sql in FEATURES.items()),
     )
 
@@ -86,15 +98,9 @@ def score(training: DataFrame, examples: DataFrame) -> DataFrame:
     )
 
 
-def rank_standing_deletes(examples: DataFrame, settling: timedelta = SETTLING_TIME) -> DataFrame:
-    """The deletes that still stand, the most doubtful first.
-
-    Deletes younger than `settling` have had little chance to be undone and are not learned from.
-    """
+def rank_standing_deletes(examples: DataFrame) -> DataFrame:
+    """The deletes that still stand: the most doubtful first, those confirmed since then last."""
     examples = materialize(examples)
-    newest = examples.selectExpr("coalesce(unix_micros(max(deleted_at)), 0)").first()[0]
-    settled = f"unix_micros(deleted_at) <= {newest - settling // timedelta(microseconds=1)}"
-    scored = score(examples.where(settled), examples.where("NOT came_back"))
-    return with_position(
-        scored.drop("came_back", *FEATURES), "false_probability DESC, source_entity, business_key"
-    )
+    scored = score(examples.where("is_decided"), examples.where("NOT came_back"))
+    listed = scored.drop("came_back", *FEATURES).withColumnRenamed("is_decided", "is_confirmed")
+    return with_position(listed, "is_confirmed, false_probability DESC, source_entity, business_key")

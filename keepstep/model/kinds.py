@@ -43,6 +43,10 @@ class Kind:
         """Whether several entities share the tables, so that rows must name theirs."""
         return len(self.entities) > 1
 
+    @property
+    def tables(self) -> tuple[Table, ...]:
+        return self.staging, self.final, self.delete_history, self.versions
+
     @property
     def staging(self) -> Table:
         extra = "transaction_type string," if self.is_shared else ""
@@ -55,7 +59,7 @@ class Kind:
         player = "player_id string," if self.is_transaction else ""
         return Table(
             f"final_{self.name}",
-            ROW_KEY if self.is_shared else ("business_key",),
+            ("id",),
             f"""id string, business_key string, {entity} {player} brand_key string,
             {self.value_schema}, {_DELETE_STATE}""",
         )
@@ -120,6 +124,13 @@ KINDS = (GAME, WALLET, PLAYER)
 TRANSACTION_KINDS = (GAME, WALLET)
 
 
+def kind_named(name: str) -> Kind:
+    for kind in KINDS:
+        if kind.name == name:
+            return kind
+    raise ValueError(f"kind must be one of {', '.join(kind.name for kind in KINDS)}")
+
+
 def value_types(kinds: Iterable[Kind]) -> dict[str, str]:
     """The value columns of a frame that mixes `kinds`. A row leaves those of other kinds null."""
     return {name: type_ for kind in kinds for name, type_ in kind.values.items()}

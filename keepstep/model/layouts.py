@@ -8,7 +8,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from itertools import combinations
 
-from keepstep.model.kinds import GAME, KINDS, PLAYER, WALLET, Kind
+from keepstep.model.kinds import GAME, PLAYER, WALLET, Kind, kind_named
 
 
 @dataclass(frozen=True)
@@ -40,10 +40,7 @@ class Layout:
     @classmethod
     def from_config(cls, config: Mapping) -> "Layout":
         """Build a layout from `{"name": ..., "kind": "game_tx", "members": {...}}`."""
-        kinds = {kind.name: kind for kind in KINDS}
-        if config["kind"] not in kinds:
-            raise ValueError(f"kind must be one of {', '.join(kinds)}")
-        return cls(**{**config, "kind": kinds[config["kind"]]})
+        return cls(**{**config, "kind": kind_named(config["kind"])})
 
 
 def _clash(first: list[str], second: list[str]) -> bool:

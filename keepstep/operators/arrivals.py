@@ -7,14 +7,7 @@ from keepstep.functions.batches import IS_IN_FLIGHT
 from keepstep.functions.times import utc_hour
 from keepstep.functions.values import read_time
 from keepstep.model.vocabulary import FEED, MAX_DELIVERY_ATTEMPTS, OBJECT
-from keepstep.operators.frames import (
-    aggregate,
-    derive,
-    first_per_key,
-    flag_matches,
-    matching,
-    union_all,
-)
+from keepstep.operators.frames import aggregate, derive, first_per_key, flag_matches, matching, union_all
 
 # The part of an object-created notification that is read.
 _ENTRIES = """array<struct<eventName: string, eventTime: string,
@@ -181,7 +174,8 @@ def queue_backlog(deliveries: DataFrame) -> DataFrame:
 def locate_files(announced: DataFrame, objects: DataFrame, batches: DataFrame) -> DataFrame:
     """Each announced object with its `object_id`, and a `file_error` if it cannot be opened."""
     wanted = announced.where("s3_key IS NOT NULL").select(*OBJECT).distinct()
-    found = aggregate(matching(objects, wanted, OBJECT), OBJECT, object_id="max(object_id)")
+    listed = matching(objects.select(*OBJECT, "object_id", "landed_at"), wanted, OBJECT)
+    found = first_per_key(listed, OBJECT, "object_id DESC")
     named = derive(wanted.join(found, list(OBJECT), "left"), **paths.named_by("s3_key"))
     return derive(
         flag_matches(named, batches, ["batch_id"], "_is_known"),

@@ -14,14 +14,7 @@ from keepstep.model.vocabulary import (
     ROW_KEY,
     ROW_TIMES,
 )
-from keepstep.operators.frames import (
-    aggregate,
-    derive,
-    first_per_key,
-    matching,
-    struct_of,
-    union_all,
-)
+from keepstep.operators.frames import aggregate, derive, first_per_key, matching, struct_of, union_all
 from keepstep.operators.ordering import after, before, through, with_running
 from keepstep.operators.scopes import active, join_scopes
 from keepstep.operators.timeline import deletion

@@ -11,14 +11,7 @@ from keepstep.functions.times import MICROS_PER_DAY, MICROS_PER_MINUTE, floor_di
 from keepstep.model import vocabulary
 from keepstep.model.kinds import KINDS, entities_of
 from keepstep.model.vocabulary import FEED
-from keepstep.operators.frames import (
-    aggregate,
-    derive,
-    first_per_key,
-    matching,
-    union_all,
-    without,
-)
+from keepstep.operators.frames import aggregate, derive, first_per_key, matching, union_all, without
 from keepstep.operators.ordering import top, with_position
 from keepstep.operators.records import by_kind, count_records
 

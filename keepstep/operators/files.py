@@ -8,13 +8,7 @@ from keepstep.functions.batches import DATE_FIELD, IS_LANDED
 from keepstep.functions.documents import LOSSLESS_JSON, member
 from keepstep.functions.times import utc_day
 from keepstep.model.vocabulary import FEED, OBJECT
-from keepstep.operators.frames import (
-    aggregate,
-    derive,
-    flag_matches,
-    matching,
-    struct_of,
-)
+from keepstep.operators.frames import aggregate, derive, flag_matches, matching, struct_of
 from keepstep.operators.ordering import top
 from keepstep.operators.records import count_records
 from keepstep.sources.scratch import materialize

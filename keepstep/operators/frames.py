@@ -50,3 +50,9 @@ def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag:
     """Add the boolean `flag`: whether the row's `keys` occur in `others`."""
     found = others.select(*keys).distinct().selectExpr("*", f"true AS {flag}")
     return rows.join(found, list(keys), "left").fillna({flag: False})
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files behind `rows`, as Spark listed them. No job is run."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))

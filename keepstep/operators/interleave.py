@@ -18,24 +18,9 @@ from pyspark.sql.types import StructType
 from keepstep.functions.text import stable_uuid
 from keepstep.functions.times import VERSION_TIME, minute_number
 from keepstep.model.kinds import GAME
-from keepstep.model.vocabulary import (
-    CHANGE_DELETE_REASON,
-    FEED,
-    ROW_KEY,
-    ROW_TIMES,
-    SNAPSHOT_DELETE_REASON,
-    WINDOW,
-)
+from keepstep.model.vocabulary import CHANGE_DELETE_REASON, FEED, ROW_KEY, ROW_TIMES, SNAPSHOT_DELETE_REASON, WINDOW
 from keepstep.operators.changes import EVENT_DELETION
-from keepstep.operators.frames import (
-    aggregate,
-    derive,
-    first_per_key,
-    matching,
-    struct_of,
-    union_all,
-    without,
-)
+from keepstep.operators.frames import aggregate, derive, first_per_key, matching, struct_of, union_all, without
 from keepstep.operators.ordering import before, through, with_running
 from keepstep.operators.scopes import deleting_snapshots, join_scopes
 from keepstep.operators.timeline import NEW_REACTIVATION, Backlog, deletion, stored_steps

@@ -9,15 +9,7 @@ from keepstep.functions.text import stable_uuid
 from keepstep.functions.times import VERSION_TIME, is_older, utc_day
 from keepstep.model.kinds import Kind, value_types
 from keepstep.model.vocabulary import DELETE_FIELDS, FEED, ROW_KEY, SNAPSHOT_DELETE_REASON, WINDOW
-from keepstep.operators.frames import (
-    aggregate,
-    derive,
-    first_per_key,
-    matching,
-    struct_of,
-    union_all,
-    without,
-)
+from keepstep.operators.frames import aggregate, derive, first_per_key, matching, struct_of, union_all, without
 from keepstep.operators.gate import gate_batches, total_by_batch
 from keepstep.operators.keys import latest_per_key
 from keepstep.operators.records import main_amount

@@ -12,10 +12,11 @@ from keepstep.functions.values import READERS
 from keepstep.model.kinds import AMOUNT, FLAG, KINDS, TIME, Kind, value_types
 from keepstep.model.layouts import BUILT_IN_LAYOUTS, Layout, kinds_of
 from keepstep.model.vocabulary import FEED, LINE
-from keepstep.operators.frames import aggregate, derive, first_per_key
+from keepstep.operators.frames import aggregate, derive, first_per_key, input_bytes
 
 # The quarantine reason for an unreadable value of each type. The first that applies is given.
 _VALUE_FAULTS = {AMOUNT: "bad_number", TIME: "bad_timestamp", FLAG: "bad_boolean"}
+_SMALLEST_SPLIT_BYTES = 8 * 2**20
 
 
 def read_records(
@@ -142,12 +143,13 @@ def main_amount(kinds: Sequence[Kind] = KINDS) -> str:
 
 
 def _spread(lines: DataFrame) -> DataFrame:
-    """Give all cores a share of an input that comes in few files.
+    """Give all cores a share of an input that is too small for the scan to split that far.
 
     It is cut by line, so that dropping repeats afterwards needs no shuffle of its own.
     """
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    return lines.repartition(cores, *LINE) if len(lines.inputFiles()) < cores else lines
+    is_small = input_bytes(lines) < cores * _SMALLEST_SPLIT_BYTES
+    return lines.repartition(cores, *LINE) if is_small else lines
 
 
 def _with_adapter(rows: DataFrame, config: DataFrame, layouts: Sequence[Layout]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from keepstep.functions.batches import IS_SNAPSHOT
 from keepstep.functions.times import utc_day
 from keepstep.model.vocabulary import FEED, ROW_KEY, ROW_TIMES, WINDOW
-from keepstep.operators.frames import aggregate, derive, matching, without
+from keepstep.operators.frames import aggregate, derive, without
 from keepstep.operators.gate import gate_batches, total_by_batch, with_scope_rule
 from keepstep.operators.intervals import join_windows
 from keepstep.operators.keys import with_rule_key

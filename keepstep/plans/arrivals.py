@@ -58,3 +58,22 @@ def roll_batch_ledger(spark: SparkSession, folder: str) -> DataFrame:
 def queue_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """Per hour: deliveries, failures and the messages still unacknowledged."""
     return arrivals.queue_backlog(Warehouse(spark, folder).read(tables.QUEUE_DELIVERIES))
+
+
+# The same result in DuckDB's SQL, over a view named after the table. The tests compare the two.
+
+QUEUE_BACKLOG_SQL = """
+WITH happenings AS (
+    SELECT received_at AS moment, if(succeeded, 'done', 'failed') AS what FROM queue_deliveries
+    UNION ALL SELECT min(received_at), 'opened' FROM queue_deliveries GROUP BY message_id
+    UNION ALL SELECT min(coalesce(finished_at, received_at)), 'closed'
+        FROM queue_deliveries WHERE succeeded GROUP BY message_id
+), hourly AS (
+    SELECT to_timestamp(floor(epoch(moment) / 3600) * 3600) AS hour_start,
+        count(*) FILTER (WHERE what IN ('done', 'failed')) AS deliveries,
+        count(*) FILTER (WHERE what = 'failed') AS failed_deliveries,
+        count(*) FILTER (WHERE what = 'opened') AS opened,
+        count(*) FILTER (WHERE what = 'closed') AS closed
+    FROM happenings GROUP BY hour_start
+)
+SELECT *, (sum(opened - closed) OVER (ORDER BY hour_start))::BIGINT AS backlog FROM hourly"""

@@ -85,3 +85,75 @@ def latest_batches(spark: SparkSession, folder: str, count: int = 20) -> DataFra
     """The newest batches with their file, completeness flags and counts."""
     warehouse = Warehouse(spark, folder)
     return feeds.newest_batches(views.ledger(warehouse), views.lines(warehouse), count)
+
+
+# The same results in DuckDB's SQL, over views named after the tables. The tests compare the two.
+
+_FURTHEST_BATCHES = """
+    SELECT * FROM batch_run
+    WHERE s3_key IS NOT NULL AND requested_from < requested_to AND pagination_complete
+        AND status NOT IN ('failed', 'cancelled')
+    QUALIFY row_number() OVER (
+        PARTITION BY brand_key, source_entity ORDER BY requested_to DESC, started_at DESC, batch_id DESC) = 1"""
+
+ADVANCE_WATERMARKS_SQL = f"""
+SELECT brand_key, source_entity, requested_from AS last_successful_from, requested_to AS last_successful_to,
+    batch_id AS last_batch_id, s3_bucket AS last_s3_bucket, s3_key AS last_s3_key, started_at AS updated_at
+FROM (SELECT brand_key, source_entity FROM api_pull_config UNION SELECT brand_key, source_entity FROM batch_run)
+LEFT JOIN ({_FURTHEST_BATCHES}) USING (brand_key, source_entity)"""
+
+FEED_WORKLIST_SQL = f"""
+SELECT c.* EXCLUDE (config_id, adapter, enabled), source_batch_date_field, final_scope_date_column,
+    business_key_fields, allow_delete_reconciliation, rolling_lookback_days, lookback_slice_minutes,
+    requested_from AS last_successful_from, requested_to AS last_successful_to, batch_id AS last_batch_id
+FROM api_pull_config c
+LEFT JOIN entity_batch_rule r USING (brand_key, source_entity)
+LEFT JOIN ({_FURTHEST_BATCHES}) USING (brand_key, source_entity)
+WHERE c.enabled AND r.enabled IS NOT FALSE"""
+
+WATERMARK_STATUS_SQL = f"""
+SELECT brand_key, source_entity,
+    row_number() OVER (ORDER BY started_at DESC NULLS LAST, brand_key, source_entity) AS position,
+    requested_to AS last_successful_to, started_at AS updated_at,
+    floor((epoch_us(TIMESTAMPTZ '{AS_OF}') - epoch_us(requested_to)) / 60e6)::BIGINT AS lag_minutes,
+    coalesce(lag_minutes > pull_frequency_minutes + safety_delay_minutes, true) AS is_behind
+FROM api_pull_config LEFT JOIN ({_FURTHEST_BATCHES}) USING (brand_key, source_entity)
+WHERE enabled"""
+
+EFFECTIVE_CONFIG_SQL = """
+WITH feeds AS (
+    SELECT brand_key, source_entity FROM api_pull_config UNION SELECT brand_key, source_entity FROM entity_batch_rule
+), settings AS (
+    SELECT brand_key, source_entity, api_endpoint, pull_frequency_minutes, overlap_minutes, safety_delay_minutes,
+        default_run_type, ifnull(source_batch_date_field, 'createdDate') AS source_batch_date_field,
+        allow_delete_reconciliation IS TRUE AS allow_delete_reconciliation
+    FROM api_pull_config c LEFT JOIN entity_batch_rule USING (brand_key, source_entity)
+    WHERE c.enabled
+)
+SELECT brand_key, source_entity, row_number() OVER (ORDER BY brand_key, source_entity) AS position,
+    default_run_type IS NOT NULL AS can_pull, settings.* EXCLUDE (brand_key, source_entity)
+FROM feeds LEFT JOIN settings USING (brand_key, source_entity)"""
+
+RECORD_SCOPE_RESULTS_SQL = """
+SELECT scope_id, count(batch_id) AS run_count,
+    last(batch_id ORDER BY started_at, batch_id) AS last_batch_id,
+    last(status ORDER BY started_at, batch_id) AS last_status,
+    last(api_record_count ORDER BY started_at, batch_id)::BIGINT AS last_record_count,
+    greatest(max(started_at), max(s.last_run_at)) AS last_run_at,
+    max(started_at) FILTER (WHERE s3_key IS NOT NULL AND requested_from < requested_to AND pagination_complete
+        AND status NOT IN ('failed', 'cancelled')) AS last_success_at
+FROM reconciliation_scope s
+LEFT JOIN batch_run b ON b.brand_key = s.brand_key AND b.source_entity = s.source_entity
+    AND run_type = scope_type AND requested_from = scope_from AND requested_to = scope_to
+GROUP BY scope_id"""
+
+LATEST_BATCHES_SQL = r"""
+SELECT batch_id, (row_number() OVER (ORDER BY started_at DESC, batch_id DESC))::INTEGER AS position, brand_key,
+    source_entity, run_type, requested_from, requested_to, status, is_complete_snapshot, pagination_complete,
+    api_record_count::BIGINT AS api_record_count,
+    (SELECT count(DISTINCT (object_id, line_number)) FROM landing_lines l
+        WHERE l.batch_id = b.batch_id AND regexp_matches(line_text, '[^ \t\r]')) AS raw_record_count,
+    s3_key, error_message, started_at
+FROM batch_run b
+ORDER BY position
+LIMIT 20"""

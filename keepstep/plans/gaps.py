@@ -70,3 +70,55 @@ def _gaps_with_requests(warehouse: Warehouse) -> DataFrame:
         *(f"{name} AS backfill_{name}" for name in ("status", "priority", "reason")),
     )
     return warehouse.read(tables.GAPS).join(requests, "related_batch_id")
+
+
+# The same results in DuckDB's SQL, over views named after the tables. The tests compare the two.
+
+_LEDGER_VIEWS = """
+WITH successful AS (
+    SELECT * FROM batch_run
+    WHERE s3_key IS NOT NULL AND requested_from < requested_to AND pagination_complete
+        AND status NOT IN ('failed', 'cancelled')
+), gaps AS (
+    SELECT batch_id AS related_batch_id, brand_key, source_entity, requested_from AS gap_from,
+        requested_to AS gap_to, coalesce(completed_at, started_at) AS detected_at, error_message, started_at
+    FROM batch_run WHERE status = 'failed' AND requested_from < requested_to
+)"""
+
+LOG_GAPS_AND_BACKFILLS_SQL = f"""{_LEDGER_VIEWS}
+SELECT * EXCLUDE (error_message, started_at), '{gaps.GAP_REASON}' AS reason_code, '{gaps.GAP_SEVERITY}' AS severity,
+    error_message, 'pending' AS backfill_status, {gaps.BACKFILL_PRIORITY} AS backfill_priority,
+    '{gaps.BACKFILL_REASON}' AS backfill_reason
+FROM gaps"""
+
+OPEN_GAPS_SQL = f"""{_LEDGER_VIEWS}, covers AS (
+    SELECT related_batch_id, requested_from, requested_to
+    FROM gaps g JOIN successful s USING (brand_key, source_entity) WHERE s.started_at > g.started_at
+), moments AS (
+    SELECT related_batch_id, gap_from AS moment FROM gaps UNION SELECT related_batch_id, requested_to FROM covers
+), bare AS (
+    SELECT related_batch_id, min(moment) AS first_uncovered
+    FROM moments m JOIN gaps USING (related_batch_id)
+    WHERE gap_from <= moment AND moment < gap_to AND NOT EXISTS (
+        SELECT 1 FROM covers c
+        WHERE c.related_batch_id = m.related_batch_id AND requested_from <= moment AND moment < requested_to)
+    GROUP BY related_batch_id
+)
+SELECT related_batch_id, row_number() OVER (ORDER BY detected_at DESC, related_batch_id DESC) AS position,
+    brand_key, source_entity, gap_from, gap_to, first_uncovered, detected_at, error_message
+FROM gaps JOIN bare USING (related_batch_id)"""
+
+FAILED_PULLS_SQL = f"""{_LEDGER_VIEWS}, numbered AS (
+    SELECT *, batch_id IN (SELECT batch_id FROM successful) AS is_successful,
+        row_number() OVER (PARTITION BY brand_key, source_entity, run_type ORDER BY started_at, batch_id) AS turn
+    FROM batch_run
+), placed AS (
+    SELECT *, turn - coalesce(max(turn) FILTER (WHERE status <> 'failed') OVER earlier, 0) AS failures_in_row,
+        min(started_at) FILTER (WHERE is_successful) OVER later AS recovered_at
+    FROM numbered
+    WINDOW earlier AS (PARTITION BY brand_key, source_entity, run_type ORDER BY turn),
+        later AS (PARTITION BY brand_key, source_entity, run_type ORDER BY turn DESC)
+)
+SELECT batch_id, row_number() OVER (ORDER BY started_at DESC, batch_id DESC) AS position, brand_key, source_entity,
+    run_type, requested_from, requested_to, started_at, error_message, failures_in_row, recovered_at
+FROM placed WHERE status = 'failed'"""

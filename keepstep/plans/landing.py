@@ -92,3 +92,31 @@ def latest_files(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
 def landing_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Files and compressed bytes per entity, month and day, with subtotals, to estimate cost."""
     return files.landing_volume(Warehouse(spark, folder).read(tables.LANDING_OBJECTS))
+
+
+# The same results in DuckDB's SQL, over views named after the tables. The tests compare the two.
+
+_DATA_FILES = r"""
+WITH files AS (
+    SELECT *,
+        regexp_extract(s3_key, '/brand=([^/]+)/entity=([^/]+)(?:/.*)?/batch_id=([^/]+)/',
+            ['brand', 'entity', 'batch']) AS named,
+        (SELECT count(DISTINCT line_number) FROM landing_lines l
+            WHERE l.object_id = o.object_id AND regexp_matches(line_text, '[^ \t\r]')) AS records
+    FROM landing_objects o WHERE s3_key LIKE 'raw/%.jsonl.gz'
+)"""
+
+REGISTER_FILES_SQL = f"""{_DATA_FILES}
+SELECT object_id, f.s3_bucket, f.s3_key, nullif(named.batch, '') AS batch_id, nullif(named.brand, '') AS brand_key,
+    nullif(named.entity, '') AS source_entity, size_bytes, checksum_sha256,
+    if(b.batch_id IS NULL, 0, records) AS line_count,
+    if(b.batch_id IS NULL, 'failed', 'loaded') AS load_status,
+    CASE WHEN named.batch = '' THEN 'bad_path' WHEN b.batch_id IS NULL THEN 'unknown_batch' END AS error_code
+FROM files f LEFT JOIN batch_run b ON b.batch_id = named.batch"""
+
+LATEST_FILES_SQL = f"""{_DATA_FILES}
+SELECT object_id, (row_number() OVER (ORDER BY landed_at DESC, object_id DESC))::INTEGER AS position,
+    s3_bucket, s3_key, size_bytes, landed_at, records AS line_count
+FROM files
+ORDER BY position
+LIMIT 5"""

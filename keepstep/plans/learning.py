@@ -22,7 +22,7 @@ def forecast_batch_volume(
 
 def score_false_deletes(spark: SparkSession, folder: str) -> DataFrame:
     """The pending batches' deletes that stay in force, ranked by how likely they are false."""
-    backlog, timeline = preview(Warehouse(spark, folder), KINDS)
+    backlog, timeline = preview(Warehouse(spark, folder), KINDS, false_deletes.COLUMNS)
     examples = false_deletes.delete_examples(timeline, backlog.batches)
     return false_deletes.rank_standing_deletes(examples)
 
@@ -35,4 +35,5 @@ def suggest_feed_rules(spark: SparkSession, folder: str) -> DataFrame:
         views.ledger(warehouse),
         views.config(warehouse),
         views.rules(warehouse),
+        warehouse.layouts,
     )

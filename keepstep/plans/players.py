@@ -40,3 +40,38 @@ def player_money_summary(spark: SparkSession, folder: str) -> DataFrame:
 def link_player_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's group: those connected to it by a shared external id, email or number."""
     return players.link_accounts(Warehouse(spark, folder).read(PLAYER.final))
+
+
+# The same results in DuckDB's SQL, over views named after the tables. The tests compare the two.
+
+_ACTIVE_TRANSACTIONS = """
+WITH transactions AS (
+    SELECT *, lower(trim(brand_key, ' ')) || '|' || lower(trim(player_username, ' ')) AS named_key
+    FROM (SELECT *, 'gameTx' AS source_entity FROM final_game_tx UNION ALL BY NAME SELECT * FROM final_wallet_tx)
+    WHERE NOT is_source_deleted
+)"""
+
+ORPHAN_TRANSACTIONS_SQL = f"""{_ACTIVE_TRANSACTIONS}
+SELECT t.source_entity, t.business_key, t.player_id,
+    CASE WHEN t.player_id IS NULL THEN 'no_player_id'
+        WHEN linked.id IS NULL THEN 'dangling_player_id'
+        WHEN t.player_id IS DISTINCT FROM named.id THEN 'wrong_player'
+        WHEN named.is_source_deleted THEN 'deleted_player' END AS problem,
+    named.id AS suggested_player_id
+FROM transactions t
+LEFT JOIN final_players named ON named.business_key = t.named_key
+LEFT JOIN final_players linked ON linked.id = t.player_id
+WHERE problem IS NOT NULL"""
+
+PLAYER_MONEY_SUMMARY_SQL = f"""{_ACTIVE_TRANSACTIONS}
+SELECT p.id AS player_id, p.business_key, p.wallet_balance,
+    count(*) FILTER (WHERE source_entity = 'gameTx') AS game_count,
+    coalesce(sum(bet_amount), 0) AS bet_total,
+    coalesce(sum(payout_amount), 0) AS payout_total,
+    coalesce(sum(amount) FILTER (WHERE source_entity = 'deposits' AND t.status = 'APPROVED'), 0) AS deposit_total,
+    coalesce(sum(amount) FILTER (WHERE source_entity = 'withdrawals' AND t.status = 'APPROVED'), 0)
+        AS withdrawal_total,
+    max(t.source_created_at) AS last_activity_at
+FROM final_players p LEFT JOIN transactions t ON t.named_key = p.business_key
+WHERE NOT p.is_source_deleted
+GROUP BY p.id, p.business_key, p.wallet_balance"""

@@ -4,19 +4,20 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keepstep.functions.batches import IS_ABORTED, IS_SNAPSHOT
+from keepstep.functions.batches import IS_ABORTED, IS_LANDED, IS_SNAPSHOT
+from keepstep.functions.text import fold
 from keepstep.jobs import recovery, reports
 from keepstep.jobs import sync as jobs
 from keepstep.model import tables
 from keepstep.model.kinds import GAME, KINDS, PLAYER, WALLET, Kind, value_types
 from keepstep.model.vocabulary import FEED, ROW_TIMES
 from keepstep.operators import history
-from keepstep.operators.frames import matching
+from keepstep.operators.frames import derive, matching, without
 from keepstep.operators.ordering import top
 from keepstep.operators.records import main_amount
 from keepstep.plans.period import RECOVERY_POINT
 from keepstep.sources import views
-from keepstep.sources.scratch import scratch_path
+from keepstep.sources.scratch import materialize, scratch_path
 from keepstep.sources.warehouse import Warehouse
 
 
@@ -105,11 +106,14 @@ def find_reactivations(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_delete_audits(spark: SparkSession, folder: str, count: int = 20) -> DataFrame:
     """The newest reconciliation attempts on snapshots, to see why a delete did or didn't happen."""
-    warehouse = Warehouse(spark, folder).branch()
-    jobs.audit_pending(warehouse)
-    snapshots = views.ledger(warehouse).where(IS_SNAPSHOT)
-    audits = matching(warehouse.read(tables.DELETE_AUDIT), snapshots, ["batch_id"])
-    return top(audits, count, "started_at DESC, batch_id DESC").select(
+    warehouse, newest_first = Warehouse(spark, folder), "started_at DESC, batch_id DESC"
+    ledger = derive(views.ledger(warehouse), brand=fold("brand_key"))
+    newest = materialize(top(ledger.where(f"{IS_LANDED} AND {IS_SNAPSHOT}"), count, newest_first))
+    # Only batches that can share business keys with these have any bearing on them.
+    related = matching(ledger, newest, ["brand", "source_entity"])
+    written = without(warehouse.read(tables.DELETE_AUDIT), jobs.pending(warehouse, related), ["batch_id"])
+    audits = written.unionByName(jobs.preview_audit(warehouse, related))
+    return audits.join(newest.select("batch_id", "position"), "batch_id").select(
         "batch_id",
         "position",
         *FEED,

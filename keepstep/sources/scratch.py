@@ -14,6 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keepstep.sources.folders import Folder
 
+# Scratch files are read a few times and then dropped, so quick writes matter more than size.
+_QUICK_WRITE = {
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 
 class _OwnFolder(Folder):
     """A folder that this run made under a fresh name. It goes when the application ends."""
@@ -71,5 +77,5 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute `rows` once and cut their lineage. The result belongs to `spark`, if given."""
     spark = spark or rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.options(**_QUICK_WRITE).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -8,10 +8,10 @@ from keepstep.functions.text import one_of, quote
 from keepstep.functions.times import VERSION_TIME
 from keepstep.model import tables
 from keepstep.model.kinds import KINDS, Kind, entities_of
-from keepstep.model.layouts import BUILT_IN_LAYOUTS, Layout, layouts_for
+from keepstep.model.layouts import layouts_for
 from keepstep.model.vocabulary import FEED
 from keepstep.operators.frames import first_per_key, union_all
-from keepstep.operators.records import read_records
+from keepstep.operators.records import feed_adapters, read_records
 from keepstep.sources.warehouse import Warehouse
 
 
@@ -57,20 +57,22 @@ def lines_of(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     return lines(warehouse).join(batches.select("batch_id"), "batch_id", "left_semi")
 
 
-def records(
-    warehouse: Warehouse,
-    kinds: Sequence[Kind] | None = None,
-    layouts: Sequence[Layout] = BUILT_IN_LAYOUTS,
-) -> DataFrame:
-    """The landed lines of the given kinds, parsed and judged."""
-    return read_records(
-        lines(warehouse, kinds), config(warehouse), layouts_for(kinds or KINDS, layouts)
-    )
+def adapters(warehouse: Warehouse) -> DataFrame:
+    return feed_adapters(config(warehouse), warehouse.layouts)
+
+
+def parsed(warehouse: Warehouse, some_lines: DataFrame, kinds: Sequence[Kind] | None = None) -> DataFrame:
+    """Lines as judged records. Naming the `kinds` that they are of spares the other layouts."""
+    return read_records(some_lines, config(warehouse), layouts_for(kinds or KINDS, warehouse.layouts))
+
+
+def records(warehouse: Warehouse, kinds: Sequence[Kind] | None = None) -> DataFrame:
+    return parsed(warehouse, lines(warehouse, kinds), kinds)
 
 
 def records_of(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """All records that carry one of the batches' ids, whichever feed their file names."""
-    return read_records(lines_of(warehouse, batches), config(warehouse))
+    return parsed(warehouse, lines_of(warehouse, batches))
 
 
 def valid_records(warehouse: Warehouse, kinds: Sequence[Kind] = KINDS) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keepstep.model.layouts import BUILT_IN_LAYOUTS, Layout
 from keepstep.model.tables import Table
 from keepstep.sources.folders import Folder
 from keepstep.sources.scratch import scratch_path
@@ -55,18 +56,32 @@ def _commit_file(number: int) -> str:
 
 
 class Warehouse:
-    """The tables under `root`. Those it lacks start as they are in `base`, or else empty."""
+    """The tables under `root`, and the `layouts` by which their payloads are read.
 
-    def __init__(self, spark: SparkSession, root: str, base: "Warehouse | None" = None):
+    Tables that the folder lacks start as they are in `base`, or else empty.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        layouts: Sequence[Layout] = BUILT_IN_LAYOUTS,
+        base: "Warehouse | None" = None,
+    ):
         self.spark = spark
         self.folder = Folder(spark, root)
+        self.layouts = tuple(layouts)
         self._base = base
         self._newest = _Contents()
         self._lock = RLock()
 
     def branch(self, root: str | None = None) -> "Warehouse":
         """A warehouse that sees this one's tables but writes to `root`, or to scratch space."""
-        return Warehouse(self.spark, root or scratch_path(self.spark), base=self)
+        return Warehouse(self.spark, root or scratch_path(self.spark), self.layouts, base=self)
+
+    def with_layouts(self, *added: Layout) -> "Warehouse":
+        """The same tables, read with further layouts."""
+        return Warehouse(self.spark, self.folder.location, (*self.layouts, *added), self._base)
 
     def plain_path(self, table: Table) -> str:
         """Where writers other than `commit` put the table's files."""
@@ -118,9 +133,10 @@ class Warehouse:
         self._publish(commit, start)
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table as one folder, so that readers no longer merge its changes."""
-        with self.commit() as commit:
-            commit.replace(table, self.read(table).hint("rebalance"))
+        """Rewrite a table whose rows were changed, so that readers no longer merge the changes."""
+        if any(part.hides_by for part in self._contents().parts.get(table.name, [])):
+            with self.commit() as commit:
+                commit.replace(table, self.read(table).hint("rebalance"))
 
     def _has_start(self, table: Table) -> bool:
         return self.folder.has(f"{table.name}.parquet") or bool(

@@ -5,10 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keepstep.model import tables
 from keepstep.model.kinds import GAME
-from keepstep.model.layouts import layouts_for
 from keepstep.operators import changes
 from keepstep.operators.frames import matching, union_all
-from keepstep.operators.records import read_records
 from keepstep.sources import views
 from keepstep.sources.scratch import materialize
 from keepstep.sources.warehouse import Commit, Warehouse
@@ -50,7 +48,7 @@ def confirm_changes(warehouse: Warehouse, pace: Pace = DRAIN) -> StreamingQuery:
 
     def write(commit: Commit, arrived: DataFrame) -> None:
         new_lines = arrived.where("log_seq IS NULL").select(lines.columns)
-        records = read_records(new_lines, views.config(warehouse), layouts_for([GAME]))
+        records = views.parsed(warehouse, new_lines, [GAME])
         news = materialize(
             union_all(
                 records.where("is_valid").select(tables.CONFIRMING_RECORDS.columns),

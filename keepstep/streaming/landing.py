@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from keepstep.functions.times import utc_hour
-from keepstep.jobs.staging import unstaged_records, write_raw, write_staged
+from keepstep.jobs.staging import take_in
 from keepstep.model import tables
 from keepstep.model.kinds import FIRST_SIGHTINGS
 from keepstep.model.vocabulary import LINE
@@ -22,13 +22,8 @@ def stage_arrivals(warehouse: Warehouse, pace: Pace = DRAIN) -> StreamingQuery:
     The tables themselves remember which lines were seen, so a repeat is recognized however late it
     comes, and also if a batch job stored the line first.
     """
-
-    def write(commit: Commit, lines: DataFrame) -> None:
-        write_raw(commit, lines)
-        write_staged(commit, unstaged_records(warehouse, lines))
-
     arriving = warehouse.read_stream(tables.LANDING_LINES, pace.max_files)
-    return start(warehouse, "stage_arrivals", arriving, write, pace)
+    return start(warehouse, "stage_arrivals", arriving, take_in, pace)
 
 
 def drop_overlap(warehouse: Warehouse, pace: Pace = DRAIN) -> StreamingQuery:
@@ -39,7 +34,7 @@ def drop_overlap(warehouse: Warehouse, pace: Pace = DRAIN) -> StreamingQuery:
     """
     arriving = warehouse.read_stream(tables.LANDING_LINES, pace.max_files)
     cores = warehouse.spark.sparkContext.defaultParallelism
-    records = apply_layouts(payloads(arriving).repartition(cores, *LINE), views.config(warehouse))
+    records = apply_layouts(payloads(arriving).repartition(cores, *LINE), views.config(warehouse), warehouse.layouts)
     versions = aggregate(
         records.selectExpr(
             f"IF(is_valid, {struct_of(*FIRST_SIGHTINGS.columns)}, NULL) AS version",
@@ -59,7 +54,7 @@ def drop_overlap(warehouse: Warehouse, pace: Pace = DRAIN) -> StreamingQuery:
 def watch_feed_health(warehouse: Warehouse, pace: Pace = DRAIN) -> StreamingQuery:
     """Keep each feed's hourly counts of files, records and rejects current."""
     arriving = warehouse.read_stream(tables.LANDING_LINES, pace.max_files)
-    records = apply_layouts(payloads(arriving).dropDuplicates(list(LINE)), views.config(warehouse))
+    records = apply_layouts(payloads(arriving).dropDuplicates(list(LINE)), views.config(warehouse), warehouse.layouts)
     per_file = aggregate(
         derive(records, hour_start=utc_hour("landed_at")),
         tables.FILE_HEALTH.key,

@@ -22,7 +22,7 @@ from keepstep.model.kinds import GAME
 from keepstep.operators import history
 from keepstep.operators.frames import aggregate, derive, matching, union_all, without
 from keepstep.operators.gate import superseded
-from keepstep.operators.records import count_records, read_records
+from keepstep.operators.records import count_records
 from keepstep.operators.timeline import Backlog, apply_backlog, final_rows, within_reach
 from keepstep.sources import views
 from keepstep.sources.scratch import materialize
@@ -110,7 +110,7 @@ def _take_in(commit: Commit, lines: DataFrame) -> None:
     foreign = views.ledger(warehouse).where(f"source_entity <> '{GAME.entities[0]}'")
     own = without(lines, foreign, ["batch_id"])
     fresh = unseen_lines(warehouse, own, staging_tables())
-    write_staged(commit, read_records(fresh, views.config(warehouse)))
+    write_staged(commit, views.parsed(warehouse, fresh))
 
     news = aggregate(own, ["batch_id"], landed_at="max(landed_at)").join(
         count_records(fresh, "batch_id").withColumnRenamed("record_count", "added"),

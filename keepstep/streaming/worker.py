@@ -1,6 +1,7 @@
 """The queue worker: load and stage the files that messages announce, then acknowledge them."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -8,9 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from keepstep.jobs.staging import staging_tables, unseen_lines, write_raw, write_staged
 from keepstep.model import tables
 from keepstep.operators import arrivals
-from keepstep.operators.frames import aggregate, matching
-from keepstep.operators.records import feed_adapters, read_records
-from keepstep.sources import views
+from keepstep.operators.frames import aggregate, derive, matching
+from keepstep.sources import landing, views
 from keepstep.sources.scratch import materialize
 from keepstep.sources.warehouse import Commit, Warehouse
 from keepstep.streaming.runner import DRAIN, Pace, start
@@ -18,35 +18,39 @@ from keepstep.streaming.runner import DRAIN, Pace, start
 logger = logging.getLogger(__name__)
 
 
-def process_messages(warehouse: Warehouse, pace: Pace = DRAIN) -> StreamingQuery:
+def process_messages(
+    warehouse: Warehouse, pace: Pace = DRAIN, landing_root: str | None = None
+) -> StreamingQuery:
     """Work through the queue's deliveries.
 
     A message is judged by the body that it first came with, and again at each redelivery, since a
     missing file or adapter may have turned up. Failed messages wait in a dead-letter table.
+    Files are opened under `landing_root` or, without one, taken from the landed-lines table.
     """
     deliveries = warehouse.read_stream(tables.QUEUE_DELIVERIES, pace.max_files)
     messages = aggregate(
         deliveries, ["message_id"], first="min(struct(received_at, delivery_id, body))"
     ).select("message_id", "first.received_at", "first.body")
-    return start(warehouse, "worker", messages, _process, pace, stateful=True)
+    process = partial(_process, landing_root=landing_root)
+    return start(warehouse, "worker", messages, process, pace, stateful=True)
 
 
-def _process(commit: Commit, messages: DataFrame) -> None:
+def _process(commit: Commit, messages: DataFrame, landing_root: str | None) -> None:
     warehouse = commit.warehouse
-    config = views.config(warehouse)
     announced = materialize(arrivals.entries(messages).drop("body"))
     located = materialize(
         arrivals.locate_files(
             announced, warehouse.read(tables.LANDING_OBJECTS), views.ledger(warehouse)
         )
     )
-    lines = matching(views.lines(warehouse), located.where("file_error IS NULL"), ["object_id"])
-    records = materialize(read_records(lines, config).drop("line_text", "payload"))
-    judged = arrivals.judge_contents(located, records, feed_adapters(config))
+    located, lines = _open(located, landing_root) if landing_root else (located, views.lines(warehouse))
+    opened = matching(lines, located.where("file_error IS NULL"), ["object_id"])
+    records = materialize(views.parsed(warehouse, opened).drop("line_text", "payload"))
+    judged = arrivals.judge_contents(located, records, views.adapters(warehouse))
     worked = materialize(arrivals.work_through(announced, judged))
 
     loaded = worked.where("is_loaded")
-    write_raw(commit, matching(views.lines(warehouse), loaded, ["object_id"]))
+    write_raw(commit, matching(lines, loaded, ["object_id"]))
     accepted = matching(records, loaded, ["object_id"])
     write_staged(commit, unseen_lines(warehouse, accepted, staging_tables(), files=loaded))
     outcomes = materialize(arrivals.message_outcomes(worked))
@@ -59,6 +63,17 @@ def _process(commit: Commit, messages: DataFrame) -> None:
     _log(commit.number, outcomes)
 
 
+def _open(files: DataFrame, landing_root: str) -> tuple[DataFrame, DataFrame]:
+    """The files, with an error for those that cannot be read to their end, and the others' lines."""
+    checks = materialize(landing.check_files(files.where("file_error IS NULL"), landing_root))
+    checked = derive(
+        files.join(checks, "object_id", "left"),
+        file_error="coalesce(file_error, IF(record_count IS NULL, 'unreadable_file', NULL))",
+    ).drop("record_count")
+    readable = checked.where("file_error IS NULL")
+    return checked, landing.read_lines(readable, landing_root).join(readable, "object_id")
+
+
 def _log(commit_number: int, outcomes: DataFrame) -> None:
     """One line per error code. Bodies and payloads hold personal data and are never logged."""
     if not logger.isEnabledFor(logging.INFO):

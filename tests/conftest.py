@@ -1,9 +1,13 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from keepstep import Warehouse
+from keepstep.cli import ready_made_queries
 from tests.naive.world import World
 from tests.odd_tables import odd_tables
 from tests.support import deliver
@@ -38,3 +42,45 @@ def odd_world(tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd")
     deliver(folder, **odd_tables(seed=1))
     return World(folder)
+
+
+@pytest.fixture(scope="session", params=["sample", "odd"])
+def world(request):
+    return request.getfixturevalue(f"{request.param}_world")
+
+
+@pytest.fixture(scope="session")
+def ahead(spark):
+    """Start work once, in the background. Small jobs mostly plan, so several can share the cores."""
+    pool = ThreadPoolExecutor(5)
+    yield cache(pool.submit)
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="session")
+def selected(request):
+    """The values that a parameter takes in the tests selected for this run."""
+
+    def values_of(parameter):
+        calls = (item.callspec.params for item in request.session.items if hasattr(item, "callspec"))
+        return list(dict.fromkeys(call[parameter] for call in calls if parameter in call))
+
+    return values_of
+
+
+@pytest.fixture(scope="session")
+def result(spark, world, ahead, selected):
+    """The result of a ready-made query on `world`, by name, as an Arrow table."""
+    queries = ready_made_queries()
+
+    def run(name):
+        return queries[name](spark, world.folder).toArrow()
+
+    for name in selected("query"):
+        ahead(run, name)
+    return lambda name: ahead(run, name).result()
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, tmp_path)

@@ -3,3 +3,7 @@
 They share no logic with the library. Each is named after its query, takes a `World`, and yields
 dicts that hold at least the query's columns.
 """
+
+from tests.naive import control, final, landing, records
+
+__all__ = ["control", "final", "landing", "records"]

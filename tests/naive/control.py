@@ -79,7 +79,8 @@ def watermark_status(world):
         lag = reached and (AS_OF - reached) // MINUTE
         behind = lag is None or lag > config.pull_frequency_minutes + config.safety_delay_minutes
         if config.enabled:
-            rows.append(config.but(last_successful_to=reached, updated_at=updated_at, lag_minutes=lag, is_behind=behind))
+            mark = config.but(last_successful_to=reached, updated_at=updated_at)
+            rows.append(mark.but(lag_minutes=lag, is_behind=behind))
     return numbered(sorted(rows, key=lambda row: row.updated_at or LONG_AGO, reverse=True))
 
 
@@ -92,8 +93,8 @@ def plan_pull_cycle(world):
         else:
             start = end - listed.pull_frequency_minutes * MINUTE
         yield listed.but(position=0, scope_id=None, run_type=listed.default_run_type, window_from=start, window_to=end)
-        due = sorted(scopes[feed(listed)], key=lambda row: row.pick("priority", "next_run_at", "scope_from", "scope_id"))
-        for scope in numbered(due):
+        urgency = ("priority", "next_run_at", "scope_from", "scope_id")
+        for scope in numbered(sorted(scopes[feed(listed)], key=lambda row: row.pick(*urgency))):
             if scope.position <= listed.get("max_lookback_slices_per_run", 2):
                 yield scope.but(run_type=scope.scope_type, window_from=scope.scope_from, window_to=scope.scope_to)
 

@@ -227,12 +227,6 @@ def register_files(world):
         )
 
 
-def loaded_records(world):
-    for file in register_files(world):
-        for record in [] if file.error_code else world.in_file[file.object_id]:
-            yield record.but(**file, is_json_object=record.document is not None)
-
-
 def latest_files(world):
     files = sorted(_data_files(world), key=lambda file: file.pick("landed_at", "object_id"))
     for file in numbered(files[::-1][:5]):

@@ -9,7 +9,6 @@ from tests.naive.landing import first_true, hour_of
 from tests.naive.world import (
     SOURCE_ID,
     TARGET,
-    Row,
     batch_order,
     feed,
     fold,

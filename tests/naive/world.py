@@ -273,8 +273,11 @@ class World:
         self.players = [row.but(source_entity="players") for row in self._table("final_players")]
         self.stored = self.games + self.wallets + self.players
 
+    def arrow_table(self, name):
+        return pq.read_table(f"{self.folder}/{name}.parquet")
+
     def _table(self, name):
-        return [Row(row) for row in pq.read_table(f"{self.folder}/{name}.parquet").to_pylist()]
+        return [Row(row) for row in self.arrow_table(name).to_pylist()]
 
     def adapter(self, row):
         adapter = self.config.get(feed(row), {}).get("adapter")

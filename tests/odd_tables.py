@@ -52,6 +52,8 @@ class _Maker(random.Random):
             self.add_event()
         for body in ['{"Event":"Test"}', '{"Message":"cut {"}', "[]", '{"Message":{},"Records":7}', '{"Rec']:
             self.add_message(body)
+        blank = {"object_id": next(self.ids), "batch_id": "only blank lines", "line_text": " "}
+        self.add("landing_lines", **self.tables["landing_lines"][0] | blank)
         for name in ("landing_lines", "cdc_game_tx"):
             self.tables[name] += self.sample(self.tables[name], 30)
         for rows in self.tables.values():
@@ -192,7 +194,8 @@ class _Maker(random.Random):
     def add_batch(self, feed):
         batch_id = f"{self.choice('abc')}{next(self.ids)}"
         start, end = self.window()
-        run_type = self.mostly("createddate_snapshot", "incremental", "backfill", "manual_replay_snapshot", "odd", share=0.5)
+        other_types = ["incremental", "backfill", "manual_replay_snapshot", "odd"]
+        run_type = self.mostly("createddate_snapshot", *other_types, share=0.5)
         status = self.mostly("s3_written", "failed", "failed", "cancelled", "pulling", "completed", "odd", share=0.45)
         if run_type == "incremental" or status == "failed":
             start = self.hour(14)
@@ -201,7 +204,8 @@ class _Maker(random.Random):
             start, end = start - timedelta(days=9000), end + timedelta(days=9000)
         folder = f"raw/brand={feed[0]}/entity={feed[1]}/" + self.choice(
             [
-                f"run_type={run_type}/date_field=/window_from={start:%Y%m%dT%H%M%S}-0330/window_to=20260230T000000+0000",
+                f"run_type={run_type}/date_field=/window_from={start:%Y%m%dT%H%M%S}-0330"
+                "/window_to=20260230T000000+0000",
                 f"creation_date={start:%F}/run_type=/run_type=second/batch_id=outer",
             ]
         )
@@ -256,10 +260,14 @@ class _Maker(random.Random):
         place = {"s3_bucket": "main", "size_bytes": self.randrange(99), "landed_at": landed_at}
         if self.random() < 0.96:
             listed = self.mostly(key, f"tmp/{key}", f"{key}.tmp", key.replace("brand=", "mark="))
-            self.add("landing_objects", **place, object_id=object_id, s3_key=listed, checksum_sha256=self.mostly("aa", None))
+            checksum = self.mostly("aa", None)
+            self.add("landing_objects", **place, object_id=object_id, s3_key=listed, checksum_sha256=checksum)
         folder, _, name = key.rpartition("/")
         for _ in range(self.mostly(1, 0, 2, share=0.2)):
-            promise = {"record_count": self.mostly(len(texts), None, 99), "checksum_sha256": self.mostly("aa", "AA", None)}
+            promise = {
+                "record_count": self.mostly(len(texts), None, 99),
+                "checksum_sha256": self.mostly("aa", "AA", None),
+            }
             self.add(
                 "landing_objects",
                 **place | {"landed_at": self.hour(36)},
