@@ -15,10 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keepstep import plans
 from keepstep.functions.batches import IS_ABORTED
+from keepstep.functions.catalog import register_functions
 from keepstep.functions.text import one_of
 from keepstep.jobs import arrivals, changes, control, landing, recovery, reports, staging, sync
-from keepstep.model import tables
-from keepstep.model.kinds import KINDS, kind_named
+from keepstep.model.kinds import ALL_TABLES, kind_named
 from keepstep.model.layouts import Layout
 from keepstep.session import session_builder
 from keepstep.sources import views
@@ -45,7 +45,18 @@ def show_query(warehouse: Warehouse, name: str, target: str | None = None) -> No
     queries = ready_made_queries()
     if name not in queries:
         raise SystemExit(f"no query {name}; choose from {', '.join(sorted(queries))}")
-    result = queries[name](warehouse.spark, warehouse.folder.location)
+    _output(queries[name](warehouse.spark, warehouse.folder.location), target)
+
+
+def run_sql(warehouse: Warehouse, statement: str, target: str | None = None) -> None:
+    """Run a SQL query in which every table, and functions such as `make_business_key`, are known."""
+    register_functions(warehouse.spark)
+    for table in ALL_TABLES:
+        warehouse.read(table).createOrReplaceTempView(table.name)
+    _output(warehouse.spark.sql(statement), target)
+
+
+def _output(result: DataFrame, target: str | None) -> None:
     if target:
         result.write.parquet(target)
     else:
@@ -60,8 +71,7 @@ def roll_back(warehouse: Warehouse, batch_ids: Sequence[str] = ()) -> None:
 
 def compact(warehouse: Warehouse) -> None:
     """Rewrite the tables whose rows were changed, so that readers no longer merge the changes."""
-    shared = (table for table in vars(tables).values() if isinstance(table, tables.Table))
-    for table in (*shared, *(table for kind in KINDS for table in kind.tables)):
+    for table in ALL_TABLES:
         warehouse.compact(table)
 
 
@@ -106,6 +116,7 @@ COMMANDS: dict[str, Callable] = {
     "stream-change-quarantine": change_streams.quarantine_events,
     "stream-confirm-changes": change_streams.confirm_changes,
     "query": show_query,
+    "sql": run_sql,
 }
 
 
@@ -119,6 +130,7 @@ def _layout_file(path: str) -> Layout:
 # The option that sets each job parameter. A command gets those that its job has.
 _OPTIONS = {
     "name": ("--name", {"help": "the query to run"}),
+    "statement": ("--statement", {"help": "a SELECT statement"}),
     "batch_id": ("--batch-id", {"help": "only this batch"}),
     "batch_ids": ("--batch-ids", {"nargs": "+", "metavar": "ID"}),
     "feed": ("--feed", {"nargs": 2, "metavar": ("BRAND", "ENTITY"), "help": "only this feed"}),
@@ -131,6 +143,7 @@ _OPTIONS = {
     "restage": ("--restage", {"action": "store_true", "help": "replace what was staged before"}),
     "require_known_player": ("--require-known-player", {"action": "store_true"}),
     "check_manifests": ("--check-manifests", {"action": "store_true"}),
+    "allow_deletes": ("--no-deletes", {"action": "store_false", "help": "upsert only, whatever the rules say"}),
     "pace": (
         "--every",
         {"type": Pace, "metavar": "INTERVAL", "help": "such as '1 minute'; default: drain and end"},

@@ -109,7 +109,9 @@ def member_texts(payload: Column | str) -> Column:
 
 
 def _each(texts: pa.Array, function: Callable[[str], object], result: pa.DataType) -> pa.Array:
-    return pa.array([None if text is None else function(text) for text in texts.to_pylist()], result)
+    """Overlapping pulls repeat many lines, so each distinct text of a batch is handled once."""
+    encoded = texts.dictionary_encode()
+    return pa.array(list(map(function, encoded.dictionary.to_pylist())), result).take(encoded.indices)
 
 
 def _members(document: dict) -> Iterator[tuple[str, object]]:

@@ -50,17 +50,15 @@ def sync_with_changes(warehouse: Warehouse) -> None:
         events, unusable = _take_in_events(commit)
         backlog = Backlog.gather(records, batches, views.rules(warehouse), list(GAME.values))
         stored = within_reach(views.stored_rows(warehouse, [GAME]), backlog, events)
-        applied = materialize(interleave.apply_both(stored, backlog, events))
-        rows = materialize(interleave.lasting_rows(applied))
+        applied = materialize(interleave.apply_both(stored, backlog, events).where("origin IS NOT NULL"))
 
-        deletes = delete_history(rows.where("NOT is_last"), GAME, _DELETED_BY)
-        commit.append(GAME.delete_history, deletes)
+        commit.append(GAME.delete_history, delete_history(applied, GAME, _DELETED_BY))
         commit.wait()
-        commit.upsert(GAME.final, rows.where("is_last"))
+        commit.upsert(GAME.final, applied.where("is_last"))
         invalid = derive(records.where("NOT is_valid"), origin="'api'", outcome="'quarantined'")
-        _write_audit(commit, applied.where("origin IS NOT NULL"), invalid, unusable)
+        _write_audit(commit, applied, invalid, unusable)
         commit.wait()
-        arrived = batches.where(HAS_ARRIVED)
+        arrived = backlog.batches.where(HAS_ARRIVED)
         commit.upsert(tables.PROCESSED_BATCHES, derive(arrived, status="'completed'"))
 
 

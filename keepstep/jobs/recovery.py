@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from keepstep.functions.text import quote
 from keepstep.functions.times import instant
-from keepstep.jobs.sync import with_file_count
+from keepstep.jobs.sync import with_files
 from keepstep.model import tables
 from keepstep.model.kinds import KINDS, value_types
 from keepstep.model.vocabulary import ROW_KEY
@@ -44,7 +44,7 @@ def roll_back(warehouse: Warehouse, batch_ids: DataFrame) -> DataFrame:
     if warehouse.has(tables.STAGED_CHANGES):
         raise ValueError("change events were applied, and a rollback from batches alone would lose them")
     undone_before = warehouse.read(tables.PROCESSED_BATCHES).where("status = 'undone'")
-    ledger = with_file_count(warehouse, views.ledger(warehouse))
+    ledger = with_files(warehouse, views.ledger(warehouse))
     batches = flag_matches(
         ledger.join(undone_before, "batch_id", "left_anti"), batch_ids, ["batch_id"], "is_undone"
     )

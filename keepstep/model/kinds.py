@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+from keepstep.model import tables
 from keepstep.model.tables import LINEAGE, Table, column_types
 from keepstep.model.vocabulary import LINE, ROW_KEY
 
@@ -43,10 +44,6 @@ class Kind:
         """Whether several entities share the tables, so that rows must name theirs."""
         return len(self.entities) > 1
 
-    @property
-    def tables(self) -> tuple[Table, ...]:
-        return self.staging, self.final, self.delete_history, self.versions
-
     @property
     def staging(self) -> Table:
         extra = "transaction_type string," if self.is_shared else ""
@@ -146,3 +143,8 @@ FIRST_SIGHTINGS = Table(
     "source_entity string, business_key string, "
     + ", ".join(f"{name} {type_}" for name, type_ in value_types(KINDS).items()),
 )
+ALL_TABLES = (
+    *(table for table in vars(tables).values() if isinstance(table, Table)),
+    *(table for kind in KINDS for table in (kind.staging, kind.final, kind.delete_history, kind.versions)),
+    FIRST_SIGHTINGS,
+)

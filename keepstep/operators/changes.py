@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from keepstep.functions.marks import EVENT_DELETION
 from keepstep.functions.text import business_key, fold, stable_uuid
 from keepstep.functions.times import MICROS_PER_DAY, VERSION_TIME, micros_between, minute_number
 from keepstep.model.kinds import GAME
 from keepstep.model.vocabulary import (
-    CHANGE_DELETE_REASON,
     DEFAULT_LOOKBACK_DAYS,
     DELETE_FIELDS,
     FEED,
@@ -17,7 +17,6 @@ from keepstep.model.vocabulary import (
 from keepstep.operators.frames import aggregate, derive, first_per_key, matching, struct_of, union_all
 from keepstep.operators.ordering import after, before, through, with_running
 from keepstep.operators.scopes import active, join_scopes
-from keepstep.operators.timeline import deletion
 
 _EVENT_ORDER = ("event_time", "log_seq")
 _HEADLINE_VALUES = ("player_username", "bet_amount", "payout_amount", "source_created_at")
@@ -106,9 +105,6 @@ def apply_events(stored: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-EVENT_DELETION = deletion(at="event_time", reason=f"'{CHANGE_DELETE_REASON}'")
-
-
 def rows_after_events(applied: DataFrame) -> DataFrame:
     """The rows that `apply_events` changed, each as its last change left it."""
     return first_per_key(

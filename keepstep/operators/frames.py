@@ -1,4 +1,4 @@
-"""Shorthand for DataFrame steps whose columns are given as SQL expressions."""
+"""Shorthand for common DataFrame steps. Columns are given as SQL expressions."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_SMALLEST_SPLIT_BYTES = 8 * 2**20
+
 
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns."""
@@ -52,6 +54,15 @@ def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag:
     return rows.join(found, list(keys), "left").fillna({flag: False})
 
 
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give all cores a share of an input that is costly to parse but too small for the scan to split.
+
+    A later step that groups by `keys` then needs no shuffle of its own. Large inputs stay as they are.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if input_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files behind `rows`, as Spark listed them. No job is run."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()

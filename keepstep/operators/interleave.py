@@ -2,49 +2,40 @@
 
 Unlike batches alone, this needs a true walk through each key's steps: a tombstone decides which
 versions are taken, and those decide which snapshots cover the row. Spark builds, partitions and
-sorts the steps. A small Python function then walks each partition with constant memory.
+sorts the steps, and `keepstep.operators.walk` goes through them.
 """
 
-import sys
-from collections.abc import Iterator
-from dataclasses import dataclass
-from typing import NamedTuple
-
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
+from keepstep.functions.marks import BATCH_REACTIVATION, EVENT_DELETION, SNAPSHOT_DELETION
 from keepstep.functions.text import stable_uuid
 from keepstep.functions.times import VERSION_TIME, minute_number
 from keepstep.model.kinds import GAME
-from keepstep.model.vocabulary import CHANGE_DELETE_REASON, FEED, ROW_KEY, ROW_TIMES, SNAPSHOT_DELETE_REASON, WINDOW
-from keepstep.operators.changes import EVENT_DELETION
-from keepstep.operators.frames import aggregate, derive, first_per_key, matching, struct_of, union_all, without
-from keepstep.operators.ordering import before, through, with_running
+from keepstep.model.vocabulary import CHANGE_DELETE_REASON, FEED, ROW_KEY, ROW_TIMES
+from keepstep.operators.frames import aggregate, derive, matching, struct_of, union_all, without
+from keepstep.operators.ordering import after, before, through, with_running
 from keepstep.operators.scopes import deleting_snapshots, join_scopes
-from keepstep.operators.timeline import NEW_REACTIVATION, Backlog, deletion, stored_steps
+from keepstep.operators.timeline import Backlog, stored_steps
+from keepstep.operators.walk import NEVER, Step, walk
 from keepstep.sources.scratch import materialize
 
-# Tasks receive the walk whole, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-BUSY_KEY_STEPS = 100_000
+BUSY_KEY_EVENTS = 100_000
 
-_NEVER = -(2**63)
+_KEY = ["business_key"]
 # Batches have no log position, so they sort before the events of the same instant.
 _ORDER = ("applied_at", "log_seq", "batch_id")
 _TURN = struct_of(*_ORDER)
-_MINUTE = f"coalesce({minute_number('applied_at')}, {_NEVER})"
+_MINUTE = f"coalesce({minute_number('applied_at')}, {NEVER})"
 
 
 def apply_both(
-    stored: DataFrame, backlog: Backlog, events: DataFrame, busy_key_steps: int = BUSY_KEY_STEPS
+    stored: DataFrame, backlog: Backlog, events: DataFrame, busy_key_events: int = BUSY_KEY_EVENTS
 ) -> DataFrame:
-    """One row per step, with its `origin` (api or cdc), its `outcome` and the row after it.
+    """One row per step, with the final-table row after it, its `outcome` and its `origin`, api or cdc.
 
-    Batches act when they started and events when they were captured. Pass the result to
-    `lasting_rows` for complete final-table rows.
+    Batches act when they started and events when they were captured. `is_last` marks each key's
+    last step.
     """
     turns = backlog.batches.select("batch_id", *FEED, "started_at", "applied_at")
     listed = backlog.sightings.join(turns, ["batch_id", *FEED])
@@ -58,211 +49,111 @@ def apply_both(
         "captured_at AS applied_at",
         "IF(op = 'delete', 'delete', 'upsert') AS step",
     )
-    steps = materialize(union_all(stored_steps(stored, list(GAME.values)), offers, captured))
-    owners = materialize(
-        aggregate(
-            steps,
-            ROW_KEY,
-            owner=f"min_by(struct(brand_key, id, player_id), {_TURN})",
-            step_count="count(*)",
-        ).select(*ROW_KEY, "owner.*", "step_count")
-    )
-
-    absences = _possible_absences(steps, owners, listed, backlog.batches)
-    busy = owners.where(f"step_count > {busy_key_steps}")
-    walked = _walk_runs(_cut_into_runs(_describe(union_all(steps, absences)), busy))
-    return derive(
-        walked.join(owners, "business_key"),
-        id=f"coalesce(id, {stable_uuid(*ROW_KEY)})",
-        origin="CASE WHEN log_seq IS NOT NULL THEN 'cdc' WHEN batch_id IS NOT NULL THEN 'api' END",
-    )
+    versions = union_all(stored_steps(stored, list(GAME.values)), offers, captured)
+    steps = _describe(union_all(versions, _possible_absences(versions, backlog)))
 
-
-def lasting_rows(applied: DataFrame) -> DataFrame:
-    """The full row at each delete, and once more, with `is_last`, for each key that changed."""
-    changes = applied.where("outcome NOT IN ('stored', 'stale', 'none')")
-    last = first_per_key(changes, ["business_key"], ", ".join(f"{name} DESC" for name in _ORDER))
-    landmarks = applied.where("outcome IN ('stored', 'delete', 'reactivate')")
-    marked = union_all(derive(last, is_last="true"), derive(landmarks, is_last="false"))
-    # Only pulled records leave their mark in the reactivation fields.
-    marks = derive(marked, mark=f"IF(log_seq IS NULL, {NEW_REACTIVATION}, NULL)")
-    tracked = with_running(
-        marks,
-        ["business_key"],
-        _ORDER,
-        _MINUTE,
-        reactivation=through("max", f"IF(mark IS NULL, NULL, struct({_TURN}, mark))"),
-    )
-    return tracked.where("is_last OR outcome = 'delete'").select(
-        "*", "content.*", "deletion.*", "reactivation.mark.*"
+    busy = aggregate(events, _KEY, events="count(*)").where(f"events > {busy_key_events}")
+    if busy.isEmpty():
+        walked = _walk(steps, _KEY)
+    else:
+        steps = materialize(steps)
+        walked = union_all(_walk(without(steps, busy, _KEY), _KEY), _walk_in_runs(matching(steps, busy, _KEY)))
+    return walked.selectExpr(
+        *ROW_KEY,
+        f"coalesce(owner.id, {stable_uuid(*ROW_KEY)}) AS id",
+        "owner.player_id",
+        "owner.brand_key",
+        "content.*",
+        "is_source_deleted",
+        "deletion.*",
+        "reactivation.*",
+        "batch_id",
+        "log_seq",
+        "CASE WHEN log_seq IS NOT NULL THEN 'cdc' WHEN batch_id IS NOT NULL THEN 'api' END AS origin",
+        "outcome",
+        "old_deletion",
+        "is_last",
     )
 
 
-def _possible_absences(
-    steps: DataFrame, owners: DataFrame, listed: DataFrame, gated: DataFrame
-) -> DataFrame:
-    """The safe snapshots that lack a key and cover one of the dates it has had until then."""
-    dates = aggregate(steps, [*ROW_KEY, *ROW_TIMES], since=f"min({_TURN})")
-    snapshots = deleting_snapshots(gated, "batch_id", "started_at", "applied_at")
+def _possible_absences(versions: DataFrame, backlog: Backlog) -> DataFrame:
+    """The safe snapshots that lack a key and cover one of the dates it was given until then."""
+    dates = aggregate(versions, [*ROW_KEY, *ROW_TIMES], first=f"min(struct({_TURN} AS turn, brand_key))")
+    owners = aggregate(dates, ROW_KEY, brand_key="min(first).brand_key")
+    snapshots = deleting_snapshots(backlog.batches, "batch_id", "started_at", "applied_at")
     covering = join_scopes(
-        dates.join(owners.select(*ROW_KEY, "brand_key"), list(ROW_KEY)),
-        snapshots,
-        "(applied_at < since.applied_at) IS NOT TRUE",
+        dates.join(owners, list(ROW_KEY)), snapshots, "(applied_at < first.turn.applied_at) IS NOT TRUE"
     ).select("business_key", *snapshots.columns)
-    lacking = without(covering.distinct(), listed, ["business_key", "batch_id"])
-    return derive(lacking, step="'absent'")
+    lacking = without(covering, backlog.sightings, ["batch_id", "business_key", *FEED])
+    return derive(lacking.distinct(), step="'absent'")
 
 
 def _describe(steps: DataFrame) -> DataFrame:
-    """What each step would store, and as `facts` the plain values that the walk decides by."""
-    by_snapshot = deletion("started_at", "batch_id", f"'{SNAPSHOT_DELETE_REASON}'")
-    prepared = derive(
-        steps,
-        content=struct_of(*GAME.values),
-        deletion=f"""CASE step WHEN 'stored' THEN stored_deletion
-            WHEN 'absent' THEN {by_snapshot} WHEN 'delete' THEN {EVENT_DELETION} END""",
+    """The parts of a row that each step brings, and the `facts` by which it is judged."""
+
+    def micros(time: str) -> str:
+        return f"coalesce(unix_micros({time}), {NEVER})"
+
+    facts = Step(
+        name="step",
+        time=micros(f"coalesce(event_time, {VERSION_TIME})"),
+        created_at=micros("source_created_at"),
+        updated_at=micros("source_updated_at"),
+        deleted_at=micros("deletion.source_deleted_at"),
+        scope_from=micros("requested_from"),
+        scope_to=micros("requested_to"),
+        scoped_by_update="scoped_by_update",
+        leaves_deleted="coalesce(stored_deleted, step IN ('absent', 'delete'))",
+        deleted_by_event=f"deletion.source_delete_reason <=> '{CHANGE_DELETE_REASON}'",
     )
-    times = (f"coalesce(event_time, {VERSION_TIME})", *ROW_TIMES, "deletion.source_deleted_at")
-    facts = (
-        "step",
-        *(f"coalesce(unix_micros({time}), {_NEVER})" for time in (*times, *WINDOW)),
-        "scoped_by_update",
-        "coalesce(stored_deleted, step IN ('absent', 'delete'))",
-        f"deletion.source_delete_reason <=> '{CHANGE_DELETE_REASON}'",
-    )
-    return prepared.selectExpr(
-        "business_key",
+    deletion = f"""CASE step WHEN 'stored' THEN stored_deletion
+        WHEN 'absent' THEN {SNAPSHOT_DELETION} WHEN 'delete' THEN {EVENT_DELETION} END"""
+    return derive(steps, deletion=deletion).selectExpr(
+        *ROW_KEY,
         *_ORDER,
-        "started_at",
-        "stored_reactivation",
-        "content",
+        "IF(step = 'absent', NULL, struct(brand_key, id, player_id)) AS owner",
+        f"{struct_of(*GAME.values)} AS content",
         "deletion",
-        struct_of(*(f"{sql} AS {name}" for sql, name in zip(facts, _Step._fields))) + " AS facts",
+        f"IF(step = 'offer', {BATCH_REACTIVATION}, stored_reactivation) AS reactivation",
+        f"{struct_of(*(f'{sql} AS {name}' for name, sql in facts._asdict().items()))} AS facts",
+    )
+
+
+def _walk(steps: DataFrame, run: list[str]) -> DataFrame:
+    """Walk the steps of each `run`, starting without a row."""
+    by_run = f"PARTITION BY {', '.join(run)} ORDER BY {', '.join(_ORDER)}"
+    ordered = derive(
+        steps,
+        owner=f"first(owner, true) OVER ({by_run} ROWS UNBOUNDED PRECEDING)",
+        starts_run=f"row_number() OVER ({by_run}) = 1",
+        is_last=f"lead(business_key) OVER ({by_run}) IS NULL",
+    ).sortWithinPartitions(*run, *_ORDER)
+    walked = ordered.drop("facts").withColumns(
+        {"old_deletion": F.col("deletion"), "outcome": F.lit(""), "is_source_deleted": F.lit(False)}
     )
+    return ordered.mapInArrow(walk, walked.schema.toNullable())
 
 
-def _cut_into_runs(steps: DataFrame, busy: DataFrame) -> DataFrame:
-    """Add `run`, which cuts the steps of very busy keys into pieces that can be walked apart.
+def _walk_in_runs(steps: DataFrame) -> DataFrame:
+    """Cut the steps of very busy keys into runs that many tasks can walk at once.
 
     An upsert event that is newer than every version and delete before it is certain to be taken
-    and to leave the row active. Nothing earlier matters from there on, so a new run can start.
+    and to leave the row active, so a run can start there. Only the row's owner and its last
+    reactivation reach across runs, and both are running aggregates.
     """
-    if busy.isEmpty():
-        return derive(steps, run="0")
-    key = ["business_key"]
+    in_turn = (_KEY, _ORDER, _MINUTE)
     compared = with_running(
-        matching(steps, busy, key),
-        key,
-        _ORDER,
-        _MINUTE,
+        steps,
+        *in_turn,
         newest=before("max", "greatest(facts.time, facts.deleted_at)"),
+        first=through("min", f"IF(owner IS NULL, NULL, struct({_TURN}, owner))"),
     )
     start = f"IF(facts.name = 'upsert' AND facts.time > newest, {_TURN}, NULL)"
-    cut = with_running(materialize(compared), key, _ORDER, _MINUTE, run=through("max", start))
-    return union_all(without(steps, busy, key), cut.drop("newest"))
-
-
-def _walk_runs(steps: DataFrame) -> DataFrame:
-    by_run = f"PARTITION BY business_key, run ORDER BY {', '.join(_ORDER)}"
-    ordered = (
-        derive(steps, starts_run=f"row_number() OVER ({by_run}) = 1")
-        .sortWithinPartitions("business_key", "run", *_ORDER)
-        .drop("run")
-    )
-    schema = (
-        StructType(ordered.drop(*_CONSUMED).schema.fields)
-        .add(ordered.schema["content"].name, ordered.schema["content"].dataType)
-        .add("deletion", ordered.schema["deletion"].dataType)
-        .add("old_deletion", ordered.schema["deletion"].dataType)
-        .add("is_source_deleted", "boolean")
-        .add("outcome", "string")
+    cut = with_running(materialize(derive(compared, owner="first.owner")), *in_turn, run=through("max", start))
+    joined = with_running(
+        materialize(_walk(cut.select(*steps.columns, "run"), [*_KEY, "run"])),
+        *in_turn,
+        last=through("max", f"IF(reactivation IS NULL, NULL, struct({_TURN}, reactivation))"),
+        steps_left=after("sum", "1"),
     )
-    return ordered.mapInArrow(_walk, schema)
-
-
-_CONSUMED = ["starts_run", "facts", "content", "deletion"]
-
-
-class _Step(NamedTuple):
-    """Times are microseconds, with `_NEVER` for null."""
-
-    name: str
-    time: int
-    created_at: int
-    updated_at: int
-    deleted_at: int
-    scope_from: int
-    scope_to: int
-    scoped_by_update: bool
-    leaves_deleted: bool
-    deleted_by_event: bool
-
-
-@dataclass(slots=True)
-class _Row:
-    """A row, as the steps that supplied its values and its delete state, and their positions."""
-
-    values: _Step | None = None
-    state: _Step | None = None
-    values_at: int = 0
-    state_at: int = 0
-
-    def judge(self, step: _Step) -> tuple[str, bool, bool]:
-        """The outcome of a step, and whether the row takes its values and its delete state."""
-        if self.values is None:
-            outcome = {"stored": "stored", "delete": "tombstone", "absent": "none"}
-            exists = step.name != "absent"
-            return outcome.get(step.name, "insert"), exists, exists
-
-        is_deleted = self.state.leaves_deleted
-        is_current = step.time >= self.values.time
-        is_buried = is_deleted and step.time <= self.state.deleted_at
-        if step.name == "absent":
-            date = self.values.updated_at if step.scoped_by_update else self.values.created_at
-            deletes = not is_deleted and step.scope_from <= date < step.scope_to
-            return "delete" if deletes else "none", False, deletes
-        if step.name == "offer":
-            if is_deleted and not (is_buried and self.state.deleted_by_event):
-                return "reactivate", is_current, True
-            is_taken = is_current and not is_deleted
-            return "update" if is_taken else "stale", is_taken, False
-        if is_buried or not is_current:
-            return "stale", False, False
-        if step.name == "delete":
-            return "none" if is_deleted else "delete", False, not is_deleted
-        return "reactivate" if is_deleted else "update", True, True
-
-
-def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each step's own content and deletion with the row's after that step."""
-    row, carried = _Row(), None
-    for batch in batches:
-        pool = batch.select(["content", "deletion"])
-        if carried is not None:
-            pool = pa.concat_batches([carried, pool])
-        steps = map(_Step, *(column.to_pylist() for column in batch["facts"].flatten()))
-        starts = batch["starts_run"].to_pylist()
-        results = []
-        for position, (step, starts_run) in enumerate(zip(steps, starts), len(pool) - len(batch)):
-            if starts_run:
-                row = _Row()
-            old_state_at = row.state_at
-            outcome, takes_values, takes_state = row.judge(step)
-            if takes_values:
-                row.values, row.values_at = step, position
-            if takes_state:
-                row.state, row.state_at = step, position
-            is_deleted = row.state is not None and row.state.leaves_deleted
-            results.append((row.values_at, row.state_at, old_state_at, is_deleted, outcome))
-
-        values_at, state_at, old_state_at, is_deleted, outcomes = map(pa.array, zip(*results))
-        yield (
-            batch.drop_columns(_CONSUMED)
-            .append_column("content", pool["content"].take(values_at))
-            .append_column("deletion", pool["deletion"].take(state_at))
-            .append_column("old_deletion", pool["deletion"].take(old_state_at))
-            .append_column("is_source_deleted", is_deleted)
-            .append_column("outcome", outcomes)
-        )
-        carried = pool.take([row.values_at, row.state_at])
-        row.values_at, row.state_at = 0, 1
+    return derive(joined, reactivation="last.reactivation", is_last="steps_left = 0")

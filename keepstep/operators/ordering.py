@@ -52,8 +52,9 @@ def with_running(
     window runs within a slice, and one pre-aggregated row per slice carries the totals across.
     Neither the keys nor the slice may be null.
     """
-    sliced = derive(rows, _slice=slice_by)
     slice_keys = [*keys, "_slice"]
+    # The join below implies this filter on one side. Stating it for both lets them share the input's shuffles.
+    sliced = derive(rows, _slice=slice_by).where(" AND ".join(f"{key} IS NOT NULL" for key in slice_keys))
     summaries = aggregate(
         sliced,
         slice_keys,

@@ -7,7 +7,7 @@ from keepstep.functions.batches import DATE_FIELD, HAS_WINDOW, IS_SNAPSHOT
 from keepstep.functions.documents import is_true, member
 from keepstep.functions.text import quote
 from keepstep.model.vocabulary import DEFAULT_KEY_PREFIX, FEED
-from keepstep.operators.frames import aggregate, derive, struct_of, union_all, without
+from keepstep.operators.frames import aggregate, derive, spread, struct_of, union_all, without
 from keepstep.operators.ordering import before, through, with_running
 from keepstep.sources.scratch import materialize
 
@@ -28,14 +28,12 @@ def last_responses(responses: DataFrame) -> DataFrame:
         total_records=member("document", "total_records", "bigint"),
         record_count=f"coalesce(array_size({_RECORDS}), 0)",
     )
-    return materialize(
-        aggregate(
-            summaries,
-            ["batch_id", "page_number"],
-            responses="count(*)",
-            last=f"max({struct_of('fetched_at', 'response_id', *_PAGE_FACTS)})",
-        ).select("batch_id", "page_number", "responses", "last.*")
-    )
+    return aggregate(
+        summaries,
+        ["batch_id", "page_number"],
+        responses="count(*)",
+        last=f"max({struct_of('fetched_at', 'response_id', *_PAGE_FACTS)})",
+    ).select("batch_id", "page_number", "responses", "last.*")
 
 
 def pages_of_complete_pulls(responses: DataFrame) -> DataFrame:
@@ -60,7 +58,7 @@ def pages_of_complete_pulls(responses: DataFrame) -> DataFrame:
 
 def page_records(responses: DataFrame, pages: DataFrame) -> DataFrame:
     """One row per record on the given pages, as one line of JSON, numbered through its batch."""
-    chosen = responses.join(pages.select("response_id", "records_before"), "response_id")
+    chosen = spread(responses, ["response_id"]).join(pages.select("response_id", "records_before"), "response_id")
     listed = derive(chosen, document="try_parse_json(body)").selectExpr(
         "batch_id", "page_number", "records_before", f"posexplode({_RECORDS}) AS (index, record)"
     )
@@ -108,7 +106,7 @@ def file_lines(landing: DataFrame, records: DataFrame, records_per_file: int) ->
 
 def check_pagination(responses: DataFrame, batches: DataFrame) -> DataFrame:
     """Per pull: whether all its pages came, and whether the source held still meanwhile."""
-    pages = last_responses(responses)
+    pages = materialize(last_responses(responses))
     pulls = aggregate(
         union_all(pages, batches.where("status = 'pulling'").select("batch_id")),
         ["batch_id"],

@@ -12,11 +12,10 @@ from keepstep.functions.values import READERS
 from keepstep.model.kinds import AMOUNT, FLAG, KINDS, TIME, Kind, value_types
 from keepstep.model.layouts import BUILT_IN_LAYOUTS, Layout, kinds_of
 from keepstep.model.vocabulary import FEED, LINE
-from keepstep.operators.frames import aggregate, derive, first_per_key, input_bytes
+from keepstep.operators.frames import aggregate, derive, first_per_key, spread
 
 # The quarantine reason for an unreadable value of each type. The first that applies is given.
 _VALUE_FAULTS = {AMOUNT: "bad_number", TIME: "bad_timestamp", FLAG: "bad_boolean"}
-_SMALLEST_SPLIT_BYTES = 8 * 2**20
 
 
 def read_records(
@@ -37,7 +36,7 @@ def map_payloads(lines: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> D
     Repeats are dropped after parsing. The shuffle then carries only the columns that the caller
     uses rather than the payloads, and no later filter is pushed down to parse a line again.
     """
-    return once_per_line(parse(payloads(_spread(lines))))
+    return once_per_line(parse(payloads(spread(lines, LINE))))
 
 
 def with_payload_hash(rows: DataFrame) -> DataFrame:
@@ -142,16 +141,6 @@ def main_amount(kinds: Sequence[Kind] = KINDS) -> str:
     return f"coalesce({', '.join(kind.main_amount for kind in kinds)})"
 
 
-def _spread(lines: DataFrame) -> DataFrame:
-    """Give all cores a share of an input that is too small for the scan to split that far.
-
-    It is cut by line, so that dropping repeats afterwards needs no shuffle of its own.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    is_small = input_bytes(lines) < cores * _SMALLEST_SPLIT_BYTES
-    return lines.repartition(cores, *LINE) if is_small else lines
-
-
 def _with_adapter(rows: DataFrame, config: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     routed = rows.join(feed_adapters(config, layouts), list(FEED), "left")
     fallbacks = {layout.kind: quote(layout.name) for layout in layouts if layout.is_fallback}

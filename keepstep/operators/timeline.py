@@ -21,17 +21,10 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from keepstep.functions.marks import BATCH_REACTIVATION, NO_DELETION, SNAPSHOT_DELETION
 from keepstep.functions.text import stable_uuid
 from keepstep.functions.times import VERSION_TIME, is_older
-from keepstep.model.vocabulary import (
-    DELETE_FIELDS,
-    FEED,
-    REACTIVATION_FIELDS,
-    ROW_KEY,
-    ROW_TIMES,
-    SNAPSHOT_DELETE_REASON,
-    WINDOW,
-)
+from keepstep.model.vocabulary import DELETE_FIELDS, FEED, REACTIVATION_FIELDS, ROW_KEY, ROW_TIMES, WINDOW
 from keepstep.operators.frames import aggregate, derive, flag_matches, input_bytes, matching, struct_of, union_all
 from keepstep.operators.gate import close_gate, gate_batches, total_by_batch
 from keepstep.operators.keys import RECORD_ORDER
@@ -83,6 +76,9 @@ class Backlog:
         gated = gate_batches(batches, total_by_batch(sightings), rules)
         return cls(materialize(derive(gated, may_reactivate="true")), sightings, list(columns))
 
+    def forbid_deletes(self, batch_ids: DataFrame, reason: str) -> "Backlog":
+        return replace(self, batches=materialize(close_gate(self.batches, batch_ids, reason)))
+
     def demote(self, overtaken: DataFrame) -> "Backlog":
         """Let the listed batches add and update rows, but neither delete nor reactivate."""
         closed = close_gate(self.batches, overtaken, "superseded")
@@ -186,7 +182,8 @@ def settle(steps: DataFrame, columns: Sequence[str]) -> DataFrame:
         is_taken=is_taken,
         content=f"IF({is_taken}, {values}, held.content)",
         values_changed=f"{is_taken} AND NOT ({values} <=> held.content)",
-        is_covered=f"may_delete AND requested_from <= {held_date} AND {held_date} < requested_to",
+        is_covered=f"""may_delete AND brand_key = origin.brand_key
+            AND requested_from <= {held_date} AND {held_date} < requested_to""",
         leaves_deleted=leaves_deleted,
     )
     judged = derive(
@@ -202,12 +199,13 @@ def settle(steps: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
     new_deletion = f"""CASE outcome WHEN 'stored' THEN stored_deletion
-        WHEN 'delete' THEN {deletion("started_at", "batch_id", f"'{SNAPSHOT_DELETE_REASON}'")}
-        WHEN 'reactivate' THEN {deletion()} END"""
+        WHEN 'delete' THEN {SNAPSHOT_DELETION} WHEN 'reactivate' THEN {NO_DELETION} END"""
+    new_reactivation = f"""CASE outcome WHEN 'stored' THEN stored_reactivation
+        WHEN 'reactivate' THEN {BATCH_REACTIVATION} END"""
     tracked = derive(
         derive(judged, new_deletion=new_deletion),
         old_deletion=f"last(new_deletion, true) {_BEFORE}",
-        reactivation=f"last({NEW_REACTIVATION}, true) {_SO_FAR}",
+        reactivation=f"last({new_reactivation}, true) {_SO_FAR}",
         is_changed=f"max({CHANGES_ROW}) {_SO_FAR}",
     )
     return derive(tracked, deletion="coalesce(new_deletion, old_deletion)").selectExpr(
@@ -233,18 +231,6 @@ def settle(steps: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-NEW_REACTIVATION = """CASE outcome WHEN 'stored' THEN stored_reactivation WHEN 'reactivate'
-    THEN struct(started_at AS source_reactivated_at, batch_id AS source_reactivated_batch_id) END"""
-
-
-def deletion(
-    at: str = "timestamp(NULL)", batch_id: str = "string(NULL)", reason: str = "string(NULL)"
-) -> str:
-    """The delete fields as one struct, by default those of an active row."""
-    given = zip((at, batch_id, reason), DELETE_FIELDS)
-    return struct_of(*(f"{value} AS {name}" for value, name in given))
-
-
 def final_rows(timeline: DataFrame) -> DataFrame:
     """Every key's row after its last step."""
     return timeline.where("is_last AND is_source_deleted IS NOT NULL")

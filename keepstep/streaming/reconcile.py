@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keepstep.functions.text import fold
 from keepstep.jobs.staging import staging_tables, unseen_lines, write_staged
-from keepstep.jobs.sync import with_file_count
+from keepstep.jobs.sync import with_files
 from keepstep.model import tables
 from keepstep.model.kinds import GAME
 from keepstep.operators import history
@@ -97,7 +97,7 @@ def apply_arrived(warehouse: Warehouse, patience: timedelta) -> None:
         commit.upsert(tables.DELETE_AUDIT, history.audit_rows(effects))
         commit.wait()
         commit.upsert(tables.ARRIVED_BATCHES, derive(due, is_waiting="false"))
-        done = derive(with_file_count(warehouse, due), status="'completed'")
+        done = derive(with_files(warehouse, due), status="'completed'")
         commit.upsert(tables.PROCESSED_BATCHES, done)
 
 

@@ -40,7 +40,7 @@ def sample_world():
 @pytest.fixture(scope="session")
 def odd_world(tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd")
-    deliver(folder, **odd_tables(seed=1))
+    deliver(folder, **odd_tables(seed=2))
     return World(folder)
 
 

@@ -27,6 +27,17 @@ def test_a_provider_is_onboarded_with_a_layout_file(warehouse, tmp_path):
     assert (row.external_id, str(row.bet_amount), row.game_name) == ("7", "12345678901234.5678", None)
 
 
+def test_a_sync_without_deletes_can_be_inspected_in_sql(spark, tmp_path, capsys):
+    source = Source(tmp_path)
+    source.pull("first", "AB")
+    source.pull("second", "A")
+    main([str(tmp_path), "sync", "--kinds", "game_tx", "--no-deletes"])
+    statement = """SELECT concat(is_source_deleted, ' since ', (SELECT max(skip_reason) FROM delete_audit))
+        FROM final_game_tx WHERE business_key = make_business_key(array('Acme', NULL, 'B'))"""
+    main([str(tmp_path), "sql", "--statement", statement])
+    assert "false since deletes_not_allowed" in capsys.readouterr().out
+
+
 def test_a_query_is_printed(spark, tmp_path, capsys):
     Source(tmp_path).pull("the-only-batch", "A")
     main([str(tmp_path), "query", "--name", "latest_batches"])

@@ -12,11 +12,9 @@ from keepstep.jobs.sync import pending_backlog
 from keepstep.model import tables
 from keepstep.operators import changes, feeds, interleave
 from keepstep.operators.components import connected_components
-from keepstep.operators.frames import union_all, without
 from keepstep.operators.intervals import join_windows
 from keepstep.operators.ordering import after, before, through, with_position, with_running
 from keepstep.sources import views
-from keepstep.sources.scratch import materialize
 from tests.naive import final
 from tests.naive.world import feed, is_successful
 from tests.support import assert_same_rows
@@ -104,9 +102,8 @@ def test_cutting_busy_keys_into_runs_changes_no_row(small_pieces, odd_world):
     stored = views.stored_rows(warehouse, [GAME])
     events = changes.usable(changes.distinct_events(warehouse.read(tables.CHANGE_EVENTS)))
     backlog = pending_backlog(warehouse, views.ledger(warehouse, [GAME]), list(GAME.values))
-    applied = materialize(interleave.apply_both(stored, backlog, events, busy_key_steps=3))
-    changed = materialize(interleave.lasting_rows(applied).where("is_last"))
-    table = union_all(changed, without(stored, changed, ["business_key"])).select(GAME.final.columns)
+    applied = interleave.apply_both(stored, backlog, events, busy_key_events=2)
+    table = applied.where("is_last").select(GAME.final.columns)
     assert_same_rows(table, final.sync_api_and_cdc(odd_world), ignore=["id", "player_id"])
 
 

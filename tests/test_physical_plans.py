@@ -4,7 +4,7 @@ import pytest
 
 from keepstep import GAME, Warehouse
 from keepstep.cli import ready_made_queries
-from keepstep.operators import records
+from keepstep.operators import frames
 from keepstep.sources import views
 
 
@@ -20,7 +20,7 @@ def plan_of(capsys):
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """A session in which no input counts as small enough to broadcast or to spread."""
-    monkeypatch.setattr(records, "_SMALLEST_SPLIT_BYTES", 0)
+    monkeypatch.setattr(frames, "_SMALLEST_SPLIT_BYTES", 0)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
