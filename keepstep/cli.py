@@ -17,7 +17,7 @@ from keepstep import plans
 from keepstep.functions.batches import IS_ABORTED
 from keepstep.functions.catalog import register_functions
 from keepstep.functions.text import one_of
-from keepstep.jobs import arrivals, changes, control, landing, recovery, reports, staging, sync
+from keepstep.jobs import arrivals, changes, control, landing, merges, recovery, reports, staging, sync
 from keepstep.model.kinds import ALL_TABLES, kind_named
 from keepstep.model.layouts import Layout
 from keepstep.session import session_builder
@@ -88,9 +88,9 @@ COMMANDS: dict[str, Callable] = {
     "reprocess-quarantine": staging.reprocess_quarantine,
     "extract-keys": staging.extract_rule_keys,
     "sync": sync.sync,
-    "bulk-upsert": sync.bulk_upsert,
-    "delete-leniently": sync.delete_leniently,
-    "link-players": sync.link_players,
+    "bulk-upsert": merges.bulk_upsert,
+    "delete-leniently": merges.delete_leniently,
+    "link-players": merges.link_players,
     "apply-changes": changes.apply_changes,
     "sync-with-changes": changes.sync_with_changes,
     "compare-changes": changes.compare_with_snapshots,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from keepstep.functions.batches import IS_SNAPSHOT
-from keepstep.jobs.sync import HAS_ARRIVED, pending, stage_batches
+from keepstep.jobs.pending import Pending, mark_processed
 from keepstep.model import tables
 from keepstep.model.kinds import GAME
 from keepstep.model.vocabulary import ROW_TIMES
@@ -44,11 +44,11 @@ def apply_changes(warehouse: Warehouse) -> None:
 
 def sync_with_changes(warehouse: Warehouse) -> None:
     """Apply the pending game batches and the new change events together, in order of arrival."""
-    batches = pending(warehouse, views.ledger(warehouse, [GAME]))
-    records = stage_batches(warehouse, batches)
+    pending = Pending(warehouse, views.ledger(warehouse, [GAME]))
+    records = pending.stage()
     with warehouse.commit() as commit:
         events, unusable = _take_in_events(commit)
-        backlog = Backlog.gather(records, batches, views.rules(warehouse), list(GAME.values))
+        backlog = pending.backlog(list(GAME.values), records)
         stored = within_reach(views.stored_rows(warehouse, [GAME]), backlog, events)
         applied = materialize(interleave.apply_both(stored, backlog, events).where("origin IS NOT NULL"))
 
@@ -58,8 +58,7 @@ def sync_with_changes(warehouse: Warehouse) -> None:
         invalid = derive(records.where("NOT is_valid"), origin="'api'", outcome="'quarantined'")
         _write_audit(commit, applied, invalid, unusable)
         commit.wait()
-        arrived = backlog.batches.where(HAS_ARRIVED)
-        commit.upsert(tables.PROCESSED_BATCHES, derive(arrived, status="'completed'"))
+        mark_processed(commit, backlog.batches)
 
 
 def compare_with_snapshots(warehouse: Warehouse) -> DataFrame:

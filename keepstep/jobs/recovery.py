@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from keepstep.functions.text import quote
 from keepstep.functions.times import instant
-from keepstep.jobs.sync import with_files
+from keepstep.jobs.pending import mark_processed, with_files
 from keepstep.model import tables
 from keepstep.model.kinds import KINDS, value_types
 from keepstep.model.vocabulary import ROW_KEY
@@ -57,8 +57,8 @@ def roll_back(warehouse: Warehouse, batch_ids: DataFrame) -> DataFrame:
         for kind in KINDS:
             commit.revert(kind.final)
             commit.upsert(kind.final, views.of_kinds(after.where("is_changed"), [kind]))
-        marks = derive(everything.batches, status="IF(is_undone, 'undone', 'completed')")
-        commit.upsert(tables.PROCESSED_BATCHES, marks)
+        mark_processed(commit, kept.batches)
+        commit.upsert(tables.PROCESSED_BATCHES, derive(undone.batches, status="'undone'"))
 
     # Batches that could not delete have touched only the keys that they carried.
     if undone.batches.where("may_delete").isEmpty():

@@ -1,12 +1,12 @@
 """Jobs that write report tables."""
 
-from keepstep.jobs.sync import preview
+from keepstep.jobs.pending import Pending
 from keepstep.model import tables
 from keepstep.model.kinds import GAME
 from keepstep.model.vocabulary import ROW_TIMES
 from keepstep.operators.constraints import check_tables
 from keepstep.operators.merges import daily_restatement
-from keepstep.operators.timeline import final_rows
+from keepstep.operators.timeline import apply_backlog, final_rows
 from keepstep.sources import views
 from keepstep.sources.warehouse import Warehouse
 
@@ -27,7 +27,8 @@ def check_constraints(warehouse: Warehouse) -> None:
 
 def restate_daily_totals(warehouse: Warehouse) -> None:
     """Write how the pending batches would change each brand's daily bets and payouts."""
-    _, timeline = preview(warehouse, [GAME], [*ROW_TIMES, "bet_amount", "payout_amount"])
-    totals = daily_restatement(warehouse.read(GAME.final), final_rows(timeline))
+    backlog = Pending(warehouse, views.ledger(warehouse, [GAME])).backlog([*ROW_TIMES, "bet_amount", "payout_amount"])
+    stored = views.stored_rows(warehouse, [GAME])
+    totals = daily_restatement(stored, final_rows(apply_backlog(stored, backlog)))
     with warehouse.commit() as commit:
         commit.replace(tables.DAILY_TOTALS, totals)

@@ -55,11 +55,13 @@ def gate_batches(
     rules: DataFrame | None,
     *,
     include_unknown: bool = False,
+    more_checks: dict[str, str] | None = None,
 ) -> DataFrame:
     """The ledger rows with their counts, `skip_reason`, `may_delete` and `scoped_by_update`.
 
     Without `rules` only the basic checks apply, so any snapshot with a valid record may delete.
-    `include_unknown` adds the counted batches that the ledger lacks.
+    `include_unknown` adds the counted batches that the ledger lacks. `more_checks` maps further
+    skip reasons to their conditions.
     """
     counted = batches.join(counts, "batch_id", "full" if include_unknown else "left")
     counted = counted.fillna(0, _COUNTS)
@@ -73,6 +75,7 @@ def gate_batches(
             "enabled AND allow_delete_reconciliation AS deletes_allowed",
             "require_complete_snapshot",
         )
+    checks = checks | (more_checks or {})
     branches = " ".join(f"WHEN {test} THEN {quote(reason)}" for reason, test in checks.items())
     return judged.selectExpr(
         "*", f"CASE {branches} END AS skip_reason", "skip_reason IS NULL AS may_delete"

@@ -1,23 +1,16 @@
-"""Ways to change the final tables other than batch by batch, and comparisons of their states."""
+"""The final tables as a whole: one-step merges, lookups, and comparisons of two states."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from keepstep.functions.batches import BATCH_ORDER
 from keepstep.functions.text import stable_uuid
 from keepstep.functions.times import VERSION_TIME, is_older, utc_day
 from keepstep.model.kinds import Kind, value_types
-from keepstep.model.vocabulary import DELETE_FIELDS, FEED, ROW_KEY, SNAPSHOT_DELETE_REASON, WINDOW
-from keepstep.operators.frames import aggregate, derive, first_per_key, matching, struct_of, union_all, without
-from keepstep.operators.gate import gate_batches, total_by_batch
+from keepstep.model.vocabulary import DELETE_FIELDS, ROW_KEY
+from keepstep.operators.frames import aggregate, derive, matching, struct_of, union_all
 from keepstep.operators.keys import latest_per_key
 from keepstep.operators.records import main_amount
-from keepstep.operators.scopes import SCOPE_DATE, active, deleting_snapshots, join_scopes
-from keepstep.sources.scratch import materialize
-
-_EXACT_ID = ("batch_id", "external_id", "exact_platform", *FEED)
-_EXACT_PLATFORM = "coalesce(platform, '')"
 
 
 def bulk_upsert(stored: DataFrame, valid_records: DataFrame, kind: Kind, now: str) -> DataFrame:
@@ -48,89 +41,6 @@ def bulk_upsert(stored: DataFrame, valid_records: DataFrame, kind: Kind, now: st
     )
 
 
-class LenientDeletes:
-    """Delete-only reconciliation of game rows, without the safety checks.
-
-    Any snapshot with a valid record may delete, and ids must match letter for letter. This is the
-    procedure that older installations run; `verdicts` shows where it goes wrong.
-    """
-
-    def __init__(self, stored: DataFrame, records: DataFrame, batches: DataFrame):
-        self._rows = derive(active(stored), exact_platform=_EXACT_PLATFORM)
-        self._batches = batches
-        self._listed = materialize(
-            aggregate(
-                derive(records, exact_platform=_EXACT_PLATFORM),
-                [*_EXACT_ID, "business_key"],
-                record_count="count(*)",
-                valid_count="count_if(is_valid)",
-            )
-        )
-        self._keys = self._listed.where("business_key IS NOT NULL")
-        self.gated = materialize(gate_batches(batches, total_by_batch(self._listed), rules=None))
-        self._snapshots = deleting_snapshots(self.gated, "batch_id", "started_at")
-
-    def deleted_rows(self) -> DataFrame:
-        """The newly deleted rows, each flagged by the first snapshot that lacks it."""
-        lacking = without(join_scopes(self._rows, self._snapshots), self._keys, _EXACT_ID)
-        return derive(
-            first_per_key(lacking, ["id"], "started_at, batch_id").drop("scoped_by_update"),
-            outcome="'delete'",
-            old_deletion=struct_of(*DELETE_FIELDS),
-            is_source_deleted="true",
-            source_deleted_at="started_at",
-            source_deleted_batch_id="batch_id",
-            source_delete_reason=f"'{SNAPSHOT_DELETE_REASON}'",
-        )
-
-    def effects(self, deleted_rows: DataFrame) -> DataFrame:
-        """The batches, with the rows that each found active in its scope and those it deleted."""
-        ends = deleted_rows.selectExpr("id", f"{BATCH_ORDER} AS deleted_by")
-        checks = join_scopes(
-            self._rows.join(ends, "id", "left"),
-            self._snapshots,
-            f"deleted_by IS NULL OR {BATCH_ORDER} <= deleted_by",
-        )
-        counts = aggregate(
-            checks,
-            ["batch_id"],
-            checked="count(*)",
-            deleted="count_if(deleted_by.batch_id = batch_id)",
-        )
-        counted = self.gated.join(counts, "batch_id", "left").fillna(0, ["checked", "deleted"])
-        return derive(counted, reactivated="0L")
-
-    def verdicts(self, rules: DataFrame) -> DataFrame:
-        """Per delete: whether the safety rules confirm it, and whether the key turns up later."""
-        judged = gate_batches(self._batches, total_by_batch(self._listed), rules)
-        sightings = self._keys.join(
-            self._batches.select("batch_id", "started_at"), "batch_id"
-        ).selectExpr(*ROW_KEY, f"{BATCH_ORDER} AS seen_in")
-        deletes = derive(
-            self.deleted_rows().join(
-                judged.select("batch_id", "skip_reason", "scoped_by_update"), "batch_id"
-            ),
-            in_scope=f"{WINDOW[0]} <= {SCOPE_DATE} AND {SCOPE_DATE} < {WINDOW[1]}",
-        )
-        evidence = aggregate(
-            deletes.join(sightings, list(ROW_KEY), "left"),
-            [*ROW_KEY, "id", "batch_id", "skip_reason", "in_scope"],
-            is_listed="count_if(seen_in.batch_id = batch_id) > 0",
-            seen_later=f"count_if(seen_in > {BATCH_ORDER}) > 0",
-        )
-        return evidence.selectExpr(
-            "id",
-            "business_key",
-            "batch_id",
-            """CASE WHEN skip_reason IS NOT NULL THEN 'unsafe_batch'
-                WHEN in_scope IS NOT TRUE THEN 'outside_scope'
-                WHEN is_listed THEN 'key_spelling'
-                ELSE 'confirmed' END AS verdict""",
-            "skip_reason",
-            "seen_later",
-        )
-
-
 def state_differences(before: DataFrame, after: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     """The rows of `before` that `after` lacks, or has with other values or another delete flag."""
 

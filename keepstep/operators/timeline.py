@@ -45,7 +45,7 @@ _WORTH_NARROWING_BYTES = 64 * 2**20
 class Backlog:
     """Batches that are ready to be applied, and what they contain.
 
-    `batches` are gated ledger rows with `applied_at`, which orders them, and `may_reactivate`.
+    `batches` are gated ledger rows with `applied_at`, which orders them, and `is_overtaken`.
     `sightings` has one row per batch and key, with the `columns` of its latest valid record.
     """
 
@@ -55,11 +55,17 @@ class Backlog:
 
     @classmethod
     def gather(
-        cls, records: DataFrame, batches: DataFrame, rules: DataFrame, columns: Sequence[str]
+        cls,
+        records: DataFrame,
+        batches: DataFrame,
+        rules: DataFrame,
+        columns: Sequence[str],
+        overtaken: DataFrame | None = None,
     ) -> "Backlog":
-        """Parse the records once and gate their batches, by default to be applied as started.
+        """Read the records once and gate their batches, by default to be applied as they started.
 
-        `columns` are the values to follow. They must include the two row times.
+        `columns` are the values to follow, and must include the two row times. The `overtaken`
+        batches may add and update rows, but neither delete nor reactivate.
         """
         reduced = aggregate(
             records,
@@ -73,19 +79,16 @@ class Backlog:
         )
         if "applied_at" not in batches.columns:
             batches = derive(batches, applied_at="started_at")
-        gated = gate_batches(batches, total_by_batch(sightings), rules)
-        return cls(materialize(derive(gated, may_reactivate="true")), sightings, list(columns))
+        if overtaken is None:
+            batches = derive(batches, is_overtaken="false")
+        else:
+            batches = flag_matches(batches, overtaken, ["batch_id"], "is_overtaken")
+        gated = gate_batches(batches, total_by_batch(sightings), rules, more_checks={"superseded": "is_overtaken"})
+        return cls(materialize(gated), sightings, list(columns))
 
     def forbid_deletes(self, batch_ids: DataFrame, reason: str) -> "Backlog":
         return replace(self, batches=materialize(close_gate(self.batches, batch_ids, reason)))
 
-    def demote(self, overtaken: DataFrame) -> "Backlog":
-        """Let the listed batches add and update rows, but neither delete nor reactivate."""
-        closed = close_gate(self.batches, overtaken, "superseded")
-        flagged = flag_matches(closed, overtaken, ["batch_id"], "_overtaken")
-        demoted = derive(flagged, may_reactivate="NOT _overtaken").drop("_overtaken")
-        return replace(self, batches=materialize(demoted))
-
     def where(self, condition: str) -> "Backlog":
         """Only the batches that meet the condition."""
         return replace(self, batches=self.batches.where(condition))
@@ -104,7 +107,7 @@ def apply_backlog(stored: DataFrame, backlog: Backlog) -> DataFrame:
         "started_at",
         "applied_at",
         "may_delete",
-        "may_reactivate",
+        "is_overtaken",
         "scoped_by_update",
     )
     sighted = derive(
@@ -173,7 +176,7 @@ def settle(steps: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     leaves_deleted = """CASE WHEN step = 'stored' THEN stored_deleted
         WHEN step = 'absent' THEN true
-        WHEN step = 'offer' AND (held IS NULL OR may_reactivate) THEN false END"""
+        WHEN step = 'offer' AND (held IS NULL OR NOT is_overtaken) THEN false END"""
     is_taken = f"({_HAS_VALUES} AND NOT {is_older(VERSION_TIME, 'held.version')})"
     held_date = "IF(scoped_by_update, held.content.source_updated_at, held.content.source_created_at)"
     compared = derive(
@@ -192,7 +195,7 @@ def settle(steps: DataFrame, columns: Sequence[str]) -> DataFrame:
             WHEN step = 'absent' AND NOT was_deleted THEN 'delete'
             WHEN step <> 'offer' THEN 'none'
             WHEN is_new THEN 'insert'
-            WHEN was_deleted AND may_reactivate THEN 'reactivate'
+            WHEN was_deleted AND NOT is_overtaken THEN 'reactivate'
             WHEN NOT is_taken THEN 'stale'
             WHEN values_changed THEN 'update'
             ELSE 'duplicate' END""",

@@ -5,9 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from keepstep.functions.times import instant
-from keepstep.jobs.sync import preview
+from keepstep.jobs.pending import preview
 from keepstep.learning import false_deletes, onboarding, volume
-from keepstep.model.kinds import KINDS
 from keepstep.plans.period import FORECAST_START
 from keepstep.sources import views
 from keepstep.sources.warehouse import Warehouse
@@ -22,7 +21,8 @@ def forecast_batch_volume(
 
 def score_false_deletes(spark: SparkSession, folder: str) -> DataFrame:
     """The pending batches' deletes that stay in force, ranked by how likely they are false."""
-    backlog, timeline = preview(Warehouse(spark, folder), KINDS, false_deletes.COLUMNS)
+    warehouse = Warehouse(spark, folder)
+    backlog, timeline = preview(warehouse, views.ledger(warehouse), false_deletes.COLUMNS)
     examples = false_deletes.delete_examples(timeline, backlog.batches)
     return false_deletes.rank_standing_deletes(examples)
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keepstep.jobs.sync import link_players
+from keepstep.jobs.merges import link_players
 from keepstep.model.kinds import PLAYER, TRANSACTION_KINDS
 from keepstep.operators import players
 from keepstep.sources import views

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keepstep.functions.batches import IS_ABORTED, IS_LANDED, IS_SNAPSHOT
 from keepstep.functions.text import fold
-from keepstep.jobs import recovery, reports
+from keepstep.jobs import merges, recovery, reports
 from keepstep.jobs import sync as jobs
+from keepstep.jobs.pending import preview
 from keepstep.model import tables
 from keepstep.model.kinds import GAME, KINDS, PLAYER, WALLET, Kind, value_types
 from keepstep.model.vocabulary import FEED, ROW_TIMES
@@ -40,7 +41,7 @@ def sync_players(spark: SparkSession, folder: str) -> DataFrame:
 
 def bulk_upsert_game_tx(spark: SparkSession, folder: str) -> DataFrame:
     """Merge all game records in one step, without deletes. Each key's outcome and new values."""
-    merged = jobs.bulk_upsert(Warehouse(spark, folder).branch(), GAME)
+    merged = merges.bulk_upsert(Warehouse(spark, folder).branch(), GAME)
     return merged.select("business_key", "outcome", *GAME.values)
 
 
@@ -100,7 +101,8 @@ def count_batch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 def find_reactivations(spark: SparkSession, folder: str) -> DataFrame:
     """The deleted rows that the pending batches bring back, each with the delete it undoes."""
-    _, timeline = jobs.preview(Warehouse(spark, folder), KINDS, list(value_types(KINDS)))
+    warehouse = Warehouse(spark, folder)
+    _, timeline = preview(warehouse, views.ledger(warehouse), list(value_types(KINDS)))
     return history.reactivations(timeline)
 
 
@@ -111,8 +113,8 @@ def latest_delete_audits(spark: SparkSession, folder: str, count: int = 20) -> D
     newest = materialize(top(ledger.where(f"{IS_LANDED} AND {IS_SNAPSHOT}"), count, newest_first))
     # Only batches that can share business keys with these have any bearing on them.
     related = matching(ledger, newest, ["brand", "source_entity"])
-    written = without(warehouse.read(tables.DELETE_AUDIT), jobs.pending(warehouse, related), ["batch_id"])
-    audits = written.unionByName(jobs.preview_audit(warehouse, related))
+    written = warehouse.read(tables.DELETE_AUDIT)
+    audits = written.unionByName(without(jobs.preview_audit(warehouse, related), written, ["batch_id"]))
     return audits.join(newest.select("batch_id", "position"), "batch_id").select(
         "batch_id",
         "position",
@@ -130,7 +132,7 @@ def latest_delete_audits(spark: SparkSession, folder: str, count: int = 20) -> D
 def latest_deletes(spark: SparkSession, folder: str, count: int = 20) -> DataFrame:
     """The newest rows of the game delete history, counting those of the pending batches."""
     warehouse = Warehouse(spark, folder)
-    _, timeline = jobs.preview(warehouse, [GAME], [*GAME.key_parts, *ROW_TIMES])
+    _, timeline = preview(warehouse, views.ledger(warehouse, [GAME]), [*GAME.key_parts, *ROW_TIMES], [GAME])
     row = ["batch_id", "business_key", "brand_key", *GAME.key_parts, "source_created_at"]
     written = warehouse.read(GAME.delete_history).select(*row, "delete_reason", "deleted_detected_at")
     pending = timeline.where("outcome = 'delete'").select(

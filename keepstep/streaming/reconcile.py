@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from keepstep.functions.text import fold
+from keepstep.jobs.pending import mark_processed, with_files
 from keepstep.jobs.staging import staging_tables, unseen_lines, write_staged
-from keepstep.jobs.sync import with_files
 from keepstep.model import tables
 from keepstep.model.kinds import GAME
 from keepstep.operators import history
@@ -62,43 +62,42 @@ def reconcile(warehouse: Warehouse, pace: Pace = DRAIN) -> None:
 
 def apply_arrived(warehouse: Warehouse, patience: timedelta) -> None:
     """Apply the waiting batches that are whole. A failure leaves them waiting for the next try."""
-    if warehouse.read(tables.ARRIVED_BATCHES).where("is_waiting").isEmpty():
+    arrived = warehouse.read(tables.ARRIVED_BATCHES)
+    waiting, newest = arrived.selectExpr("count_if(is_waiting)", "unix_micros(max(arrived_at))").first()
+    if not waiting:
         return
-    turns = materialize(_plan_turns(warehouse, patience))
+    deadline = f"timestamp_micros({newest - patience // timedelta(microseconds=1)})"
+    turns = materialize(_plan_turns(views.ledger(warehouse, [GAME]).join(arrived, "batch_id"), deadline))
     due = turns.where("is_due")
     due_count, replayed_count = due.selectExpr("count(*)", "count_if(is_replayed)").first()
-    if not due_count:
-        return
+    if due_count:
+        _apply(warehouse, due, superseded(turns), due.where("is_replayed") if replayed_count else due.limit(0))
+
 
+def _apply(warehouse: Warehouse, due: DataFrame, overtaken: DataFrame, replayed: DataFrame) -> None:
+    """Apply the due batches. The brands of the `replayed` ones first return to where the stream began."""
     records = matching(views.staged_records(warehouse), due, ["batch_id"])
-    backlog = Backlog.gather(records, due, views.rules(warehouse), list(GAME.values))
-    backlog = backlog.demote(superseded(turns))
-    replayed = due.where("is_replayed") if replayed_count else due.limit(0)
-
-    def of_replayed_brands(rows: DataFrame, keep: bool = True) -> DataFrame:
-        select = matching if keep else without
-        return select(derive(rows, brand=_BRAND), replayed, ["brand"])
-
-    stored = within_reach(views.stored_rows(warehouse, [GAME]), backlog)
-    if replayed_count:
-        beginning = views.stored_rows(warehouse, [GAME], at=warehouse.bookmark(_BEGINNING))
-        stored = union_all(of_replayed_brands(stored, keep=False), of_replayed_brands(beginning))
+    backlog = Backlog.gather(records, due, views.rules(warehouse), list(GAME.values), overtaken)
+    current = within_reach(views.stored_rows(warehouse, [GAME]), backlog)
+    beginning = views.stored_rows(warehouse, [GAME], at=warehouse.bookmark(_BEGINNING))
+    stored = union_all(
+        without(derive(current, brand=_BRAND), replayed, ["brand"]),
+        matching(derive(beginning, brand=_BRAND), replayed, ["brand"]),
+    )
     timeline = materialize(apply_backlog(stored, backlog))
-    rows = final_rows(timeline)
+    rows = derive(final_rows(timeline), brand=_BRAND)
+    restored = matching(rows.where("NOT is_changed"), replayed, ["brand"])
 
     with warehouse.commit() as commit:
         commit.delete(GAME.delete_history, replayed.select("batch_id"))
         commit.append(GAME.delete_history, history.delete_history(timeline, GAME))
         commit.wait()
-        restored = of_replayed_brands(rows.where("NOT is_changed"))
         commit.upsert(GAME.final, union_all(rows.where("is_changed"), restored))
         commit.wait()
-        effects = history.batch_effects(timeline, backlog.batches)
-        commit.upsert(tables.DELETE_AUDIT, history.audit_rows(effects))
+        commit.upsert(tables.DELETE_AUDIT, history.audit_rows(history.batch_effects(timeline, backlog.batches)))
         commit.wait()
         commit.upsert(tables.ARRIVED_BATCHES, derive(due, is_waiting="false"))
-        done = derive(with_files(warehouse, due), status="'completed'")
-        commit.upsert(tables.PROCESSED_BATCHES, done)
+        mark_processed(commit, with_files(warehouse, due))
 
 
 def _take_in(commit: Commit, lines: DataFrame) -> None:
@@ -129,20 +128,14 @@ def _take_in(commit: Commit, lines: DataFrame) -> None:
     commit.upsert(tables.ARRIVED_BATCHES, noted)
 
 
-def _plan_turns(warehouse: Warehouse, patience: timedelta) -> DataFrame:
+def _plan_turns(arrived: DataFrame, deadline: str) -> DataFrame:
     """The batches of each brand up to its first incomplete one, with their `applied_at`.
 
     `is_due` marks those to apply now, and `is_replayed` those whose brand starts afresh. A brand
     stands still while a batch that it has applied is waiting for more files.
     """
-    arrived = warehouse.read(tables.ARRIVED_BATCHES)
-    newest = arrived.selectExpr("unix_micros(max(arrived_at))").first()[0]
-    overdue = f"unix_micros(arrived_at) <= {newest - patience // timedelta(microseconds=1)}"
-    batches = derive(
-        views.ledger(warehouse, [GAME]).join(arrived, "batch_id"),
-        brand=_BRAND,
-        is_held=f"is_waiting AND (record_count >= api_record_count OR {overdue}) IS NOT TRUE",
-    )
+    is_whole = f"(record_count >= api_record_count OR arrived_at <= {deadline})"
+    batches = derive(arrived, brand=_BRAND, is_held=f"is_waiting AND {is_whole} IS NOT TRUE")
     brands = aggregate(
         batches,
         ["brand"],

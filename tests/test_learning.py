@@ -3,9 +3,9 @@
 import json
 from statistics import mean
 
-from keepstep import KINDS, Warehouse
+from keepstep import Warehouse
 from keepstep.functions.times import instant
-from keepstep.jobs.sync import preview
+from keepstep.jobs.pending import preview
 from keepstep.learning import false_deletes
 from keepstep.learning.volume import forecast_volume
 from keepstep.operators.frames import derive
@@ -40,7 +40,8 @@ def test_volume_forecast_ignores_the_counts_that_it_predicts(spark, odd_world):
 
 
 def test_false_delete_scores_separate_deletes_of_unseen_batches(spark, sample_world):
-    backlog, timeline = preview(Warehouse(spark, sample_world.folder), KINDS, false_deletes.COLUMNS)
+    warehouse = Warehouse(spark, sample_world.folder)
+    backlog, timeline = preview(warehouse, views.ledger(warehouse), false_deletes.COLUMNS)
     examples = materialize(false_deletes.delete_examples(timeline, backlog.batches).where("is_decided"))
     learned, held_out = examples.where("batch_id < '8'"), examples.where("batch_id >= '8'")
     scored = false_deletes.score(learned, held_out).collect()

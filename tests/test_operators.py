@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from keepstep import GAME, Warehouse
-from keepstep.jobs.sync import pending_backlog
+from keepstep.jobs.pending import Pending
 from keepstep.model import tables
 from keepstep.operators import changes, feeds, interleave
 from keepstep.operators.components import connected_components
@@ -101,7 +101,7 @@ def test_cutting_busy_keys_into_runs_changes_no_row(small_pieces, odd_world):
     warehouse = Warehouse(small_pieces, odd_world.folder)
     stored = views.stored_rows(warehouse, [GAME])
     events = changes.usable(changes.distinct_events(warehouse.read(tables.CHANGE_EVENTS)))
-    backlog = pending_backlog(warehouse, views.ledger(warehouse, [GAME]), list(GAME.values))
+    backlog = Pending(warehouse, views.ledger(warehouse, [GAME])).backlog(list(GAME.values))
     applied = interleave.apply_both(stored, backlog, events, busy_key_events=2)
     table = applied.where("is_last").select(GAME.final.columns)
     assert_same_rows(table, final.sync_api_and_cdc(odd_world), ignore=["id", "player_id"])

@@ -6,7 +6,7 @@ from functools import partial
 import pytest
 
 from keepstep import GAME, KINDS, Warehouse
-from keepstep.jobs import arrivals, changes, control, landing, staging, sync
+from keepstep.jobs import arrivals, changes, control, landing, merges, staging, sync
 from keepstep.model import tables
 from keepstep.plans.period import AS_OF
 from keepstep.plans.staging import PLAIN_GAME_LAYOUT
@@ -32,8 +32,8 @@ JOBS = {
     ),
     "sync_with_changes": (changes.sync_with_changes, [*MERGED, *CAPTURED]),
     "apply_changes": (changes.apply_changes, [*MERGED, *CAPTURED]),
-    "delete_leniently": (sync.delete_leniently, [*MERGED, tables.DELETE_AUDIT]),
-    "bulk_upsert": (sync.bulk_upsert, [GAME.final]),
+    "delete_leniently": (merges.delete_leniently, [*MERGED, tables.DELETE_AUDIT]),
+    "bulk_upsert": (merges.bulk_upsert, [GAME.final]),
     "stage_and_reprocess": (stage_and_reprocess, STAGED),
     "quarantine_invalid": (staging.quarantine_invalid, [tables.QUARANTINE]),
     "extract_rule_keys": (staging.extract_rule_keys, [tables.SOURCE_RULE_KEYS]),
@@ -107,7 +107,7 @@ def test_restaging_a_batch_replaces_only_its_own_rows(branch, odd_world):
 
 
 def test_the_lenient_audit_counts_rows_as_each_batch_found_them(branch, odd_world):
-    sync.delete_leniently(branch)
+    merges.delete_leniently(branch)
     rows = naive.final.reconcile_game_deletes(odd_world)
     checked = Counter(batch_id for row in rows for batch_id in row.checked_by)
     deleted = Counter(row.deleting.batch_id for row in rows if row.deleting)

@@ -6,7 +6,8 @@ import pytest
 
 from keepstep import GAME, WALLET, Warehouse
 from keepstep.jobs import recovery
-from keepstep.jobs.sync import apply_pending, delete_leniently, sync
+from keepstep.jobs.merges import delete_leniently
+from keepstep.jobs.sync import apply_pending, sync
 from keepstep.model import tables
 from keepstep.sources import views
 from keepstep.sources.warehouse import Commit
