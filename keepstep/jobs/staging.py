@@ -15,7 +15,7 @@ from keepstep.model.vocabulary import FEED, LINE
 from keepstep.operators.frames import derive, matching, union_all, without
 from keepstep.operators.keys import source_rule_keys
 from keepstep.operators.players import reject_unknown_players
-from keepstep.operators.records import by_kind, hashed_payloads, read_records
+from keepstep.operators.records import by_kind, distinct_payloads, read_records, with_payload_hash
 from keepstep.sources import views
 from keepstep.sources.scratch import materialize
 from keepstep.sources.warehouse import Commit, Warehouse
@@ -146,7 +146,7 @@ def take_in(commit: Commit, lines: DataFrame) -> None:
 def write_raw(commit: Commit, lines: DataFrame) -> None:
     """Append the lines that the raw table lacks, with their hashes."""
     fresh = unseen_lines(commit.warehouse, lines, [tables.RAW_EVENTS])
-    commit.append(tables.RAW_EVENTS, hashed_payloads(fresh))
+    commit.append(tables.RAW_EVENTS, with_payload_hash(distinct_payloads(fresh)))
 
 
 def write_staged(commit: Commit, records: DataFrame, kinds: Sequence[Kind] = KINDS) -> None:

@@ -17,7 +17,7 @@ from keepstep.model.kinds import KINDS
 from keepstep.model.layouts import BUILT_IN_LAYOUTS, Layout
 from keepstep.model.vocabulary import FEED, WINDOW
 from keepstep.operators.frames import aggregate, derive
-from keepstep.operators.records import by_kind, feed_adapters, map_payloads
+from keepstep.operators.records import by_kind, distinct_payloads, feed_adapters
 from keepstep.sources.scratch import materialize
 
 # Shares, between 0 and 1, of a member's values.
@@ -67,7 +67,7 @@ def suggest_rules(
         "date_field AS source_batch_date_field",
         "-best.rank AS date_field_share",
         "key_fields AS business_key_fields",
-        "to_json(map_from_arrays(chosen.column, chosen.member_path)) AS field_mapping",
+        "to_json(map_from_entries(sort_array(arrays_zip(chosen.column, chosen.member_path)))) AS field_mapping",
         "array_min(chosen.score) AS weakest_match",
         """date_field = source_batch_date_field AND key_fields = array_intersect(
             business_key_fields, array_append(chosen.column, 'brand_key')) AS matches_rule""",
@@ -76,7 +76,7 @@ def suggest_rules(
 
 def _profiles(lines: DataFrame, batches: DataFrame) -> DataFrame:
     """Per feed and member: its `traits`, and the share of its values inside the batch's window."""
-    windowed = map_payloads(lines, lambda rows: rows).join(
+    windowed = distinct_payloads(lines).join(
         batches.select("batch_id", *WINDOW), "batch_id", "left"
     )
     values = windowed.select("batch_id", *FEED, *WINDOW, F.inline(member_texts("line_text")))

@@ -279,9 +279,9 @@ CONFIRMING_RECORDS = Table(
 )
 FILE_HEALTH = Table(
     "file_health",
-    (*FEED, "hour_start", "object_id"),
-    """brand_key string, source_entity string, hour_start timestamp, object_id bigint,
-    record_count bigint, rejected_count bigint, newest_version_time timestamp""",
+    (*FEED, "hour_start", "object_id", "block"),
+    """brand_key string, source_entity string, hour_start timestamp, object_id bigint, block int,
+    seen bigint, rejected bigint, newest_version_time timestamp""",
 )
 FEED_HEALTH = Table(
     "feed_health",

@@ -7,7 +7,7 @@ from keepstep.functions.batches import IS_IN_FLIGHT
 from keepstep.functions.times import utc_hour
 from keepstep.functions.values import read_time
 from keepstep.model.vocabulary import FEED, MAX_DELIVERY_ATTEMPTS, OBJECT
-from keepstep.operators.frames import aggregate, derive, first_per_key, flag_matches, matching, spread, union_all
+from keepstep.operators.frames import aggregate, derive, fence, first_per_key, flag_matches, matching, spread, union_all
 
 # The part of an object-created notification that is read.
 _ENTRIES = """array<struct<eventName: string, eventTime: string,
@@ -38,15 +38,14 @@ def entries(messages: DataFrame) -> DataFrame:
         "* EXCEPT (_index, _entry)",
         "_index + 1 AS entry_number",
         "_entry.s3.bucket.name AS s3_bucket",
-        # Filters stop at a generator, so they do not decode the key a second time.
-        f"explode(array(IF({is_named}, {paths.decode_key('_entry.s3.object.key')}, NULL))) AS s3_key",
+        f"IF({is_named}, {paths.decode_key('_entry.s3.object.key')}, NULL) AS s3_key",
         "_entry.eventName AS event_name",
         f"{read_time('_entry.eventTime')} AS event_time",
     )
 
 
 def announcements(deliveries: DataFrame) -> DataFrame:
-    return entries(spread(deliveries, ["delivery_id"])).where("s3_key IS NOT NULL")
+    return fence(entries(spread(deliveries, ["delivery_id"]))).where("s3_key IS NOT NULL")
 
 
 def attempts(deliveries: DataFrame) -> DataFrame:
@@ -94,7 +93,7 @@ def lost_arrivals(batches: DataFrame, objects: DataFrame, deliveries: DataFrame)
     """The objects on which ledger, store and queue disagree, each with its first `problem`."""
     mentions = union_all(
         objects.selectExpr(*OBJECT, "'store' AS witness"),
-        entries(deliveries).selectExpr(*OBJECT, "IF(s3_key IS NULL, NULL, 'queue') AS witness"),
+        announcements(deliveries).selectExpr(*OBJECT, "'queue' AS witness"),
         batches.dropna(subset=list(OBJECT)).selectExpr(*OBJECT, "'ledger' AS witness"),
     )
     witnessed = aggregate(

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SMALLEST_SPLIT_BYTES = 8 * 2**20
+SMALL_BYTES_PER_CORE = "spark.keepstep.smallInputBytesPerCore"
 
 
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
@@ -54,13 +54,29 @@ def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag:
     return rows.join(found, list(keys), "left").fillna({flag: False})
 
 
+def fence(rows: DataFrame) -> DataFrame:
+    """Keep later filters from being pushed into the columns computed so far. Pruning still passes.
+
+    Spark would copy a column's whole expression into the filter, and so parse a payload once more
+    for every condition. It never moves a filter past a nondeterministic column.
+    """
+    return derive(rows, _task="spark_partition_id()").where("_task >= 0").drop("_task")
+
+
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give all cores a share of an input that is costly to parse but too small for the scan to split.
+    """Give all cores a share of a small input that is costly to parse. Large ones stay as they are.
 
-    A later step that groups by `keys` then needs no shuffle of its own. Large inputs stay as they are.
+    A later step that groups by `keys` then needs no shuffle of its own.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if input_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows
+    return rows.repartition(cores, *keys) if is_small(rows) else rows
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the input is too small for its scan to be split over all cores."""
+    spark = rows.sparkSession
+    per_core = int(spark.conf.get(SMALL_BYTES_PER_CORE, str(4 * 2**20)))
+    return input_bytes(rows) < per_core * spark.sparkContext.defaultParallelism
 
 
 def input_bytes(rows: DataFrame) -> int:

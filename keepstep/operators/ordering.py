@@ -67,7 +67,8 @@ def with_running(
             for name, total in totals.items()
         ),
     ).where(" OR ".join(f"_carried_{name} IS NOT NULL" for name in totals))
-    within = sliced.selectExpr(
+    # Input that is already partitioned by the keys would satisfy the window, and stay unsplit.
+    within = sliced.repartition(*slice_keys).selectExpr(
         "*",
         *(
             f"{total.over(total.value, slice_keys, order, total.includes_row)} AS _within_{name}"

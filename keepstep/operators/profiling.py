@@ -8,9 +8,9 @@ from keepstep.functions.payloads import member_types, value_digest
 from keepstep.functions.times import MICROS_PER_SECOND, floor_div, micros_between
 from keepstep.functions.values import read_time
 from keepstep.model.vocabulary import FEED, LINE, ROW_KEY, WINDOW
-from keepstep.operators.frames import aggregate, derive, struct_of
+from keepstep.operators.frames import aggregate, derive, fence, struct_of
 from keepstep.operators.intervals import join_windows
-from keepstep.operators.records import map_payloads
+from keepstep.operators.records import distinct_payloads
 from keepstep.sources.scratch import materialize
 
 # 2^14 registers give a standard error of 0.8%; the quantile sketch errs by 0.1% of the rank.
@@ -23,24 +23,16 @@ def records_in_window(lines: DataFrame, batches: DataFrame) -> DataFrame:
     windows = batches.where(HAS_WINDOW).selectExpr(
         "batch_id", *WINDOW, f"{DATE_FIELD} AS date_field"
     )
-
-    def with_time(payloads: DataFrame) -> DataFrame:
-        picked = payloads.join(windows, "batch_id").selectExpr(
-            "*", "json_tuple(line_text, date_field) AS date_text"
-        )
-        is_strict_json = "try_parse_json(line_text) IS NOT NULL"
-        return derive(picked, record_time=f"IF({is_strict_json}, {read_time('date_text')}, NULL)")
-
-    return (
-        map_payloads(lines, with_time)
-        .where("requested_from <= record_time AND record_time < requested_to")
-        .select(*LINE, "batch_id", "date_field", "record_time")
-    )
+    picked = derive(distinct_payloads(lines).join(windows, "batch_id"), date_text="json_tuple(line_text, date_field)")
+    # The pick alone would also accept text that is not quite JSON.
+    dated = derive(picked, record_time=f"IF(try_parse_json(line_text) IS NULL, NULL, {read_time('date_text')})")
+    inside = fence(dated).where("requested_from <= record_time AND record_time < requested_to")
+    return inside.select(*LINE, "batch_id", "date_field", "record_time")
 
 
 def duplicate_payloads(lines: DataFrame) -> DataFrame:
     """The JSON objects that a feed delivered on several lines, each at its first line."""
-    digested = map_payloads(lines, lambda rows: rows.withColumn("digest", value_digest("line_text")))
+    digested = fence(distinct_payloads(lines).withColumn("digest", value_digest("line_text")))
     repeats = aggregate(
         digested.where("digest IS NOT NULL"),
         ["digest", *FEED],
@@ -59,9 +51,7 @@ def payload_fields(lines: DataFrame) -> DataFrame:
     Records are first counted by their shape, which Spark derives itself. Only one example per
     feed and shape is then taken apart.
     """
-    shaped = map_payloads(
-        lines, lambda rows: derive(rows, shape="schema_of_variant(try_parse_json(line_text))")
-    )
+    shaped = fence(derive(distinct_payloads(lines), shape="schema_of_variant(try_parse_json(line_text))"))
     shapes = materialize(
         aggregate(
             derive(shaped.where("startswith(shape, 'OBJECT')"), shape="unhex(md5(shape))"),

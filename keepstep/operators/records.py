@@ -1,6 +1,6 @@
 """From landed lines to typed, judged records."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -12,35 +12,32 @@ from keepstep.functions.values import READERS
 from keepstep.model.kinds import AMOUNT, FLAG, KINDS, TIME, Kind, value_types
 from keepstep.model.layouts import BUILT_IN_LAYOUTS, Layout, kinds_of
 from keepstep.model.vocabulary import FEED, LINE
-from keepstep.operators.frames import aggregate, derive, first_per_key, spread
+from keepstep.operators.frames import aggregate, derive, fence, first_per_key, is_small, matching, spread, without
+from keepstep.sources.scratch import materialize
+
+LINE_BIT = "shiftleft(1L, line_number & 63)"
 
 # The quarantine reason for an unreadable value of each type. The first that applies is given.
 _VALUE_FAULTS = {AMOUNT: "bad_number", TIME: "bad_timestamp", FLAG: "bad_boolean"}
 
 
-def read_records(
-    lines: DataFrame, config: DataFrame, layouts: Sequence[Layout] = BUILT_IN_LAYOUTS
-) -> DataFrame:
+def read_records(lines: DataFrame, config: DataFrame, layouts: Sequence[Layout] = BUILT_IN_LAYOUTS) -> DataFrame:
     """One row per non-blank line, however often it was read, as `apply_layouts` reads it."""
-    return map_payloads(lines, lambda rows: apply_layouts(rows, config, layouts))
-
+    return fence(apply_layouts(distinct_payloads(lines), config, layouts))
 
-def hashed_payloads(lines: DataFrame) -> DataFrame:
-    """One row per non-blank line with its `payload_hash`: the rows of the raw table."""
-    return map_payloads(lines, with_payload_hash)
 
+def distinct_payloads(lines: DataFrame) -> DataFrame:
+    """The non-blank lines, each once.
 
-def map_payloads(lines: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply `parse` to the non-blank lines, and keep each line once.
-
-    Repeats are dropped after parsing. The shuffle then carries only the columns that the caller
-    uses rather than the payloads, and no later filter is pushed down to parse a line again.
+    Few files are ever read twice, and the line numbers alone tell which. In a large input only
+    their lines are shuffled, and all others go straight from the scan to whatever parses them.
     """
-    return once_per_line(parse(payloads(spread(lines, LINE))))
-
-
-def with_payload_hash(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("payload_hash", payload_hash("line_text"))
+    if is_small(lines):
+        return payloads(once_per_line(spread(lines, LINE)))
+    blocks = line_blocks(lines, ["object_id"], line_count="count(*)")
+    read_again = materialize(blocks.where("line_count > bit_count(seen)").select("object_id").distinct())
+    once, repeated = (select(lines, read_again, ["object_id"]) for select in (without, matching))
+    return payloads(once.unionByName(once_per_line(repeated)))
 
 
 def payloads(lines: DataFrame) -> DataFrame:
@@ -48,22 +45,28 @@ def payloads(lines: DataFrame) -> DataFrame:
     return derive(lines.where(is_record("line_text")), payload=payload_of("line_text"))
 
 
+def with_payload_hash(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("payload_hash", payload_hash("line_text"))
+
+
 def once_per_line(rows: DataFrame) -> DataFrame:
     """Drop the copies that arise when a file is read again."""
     return first_per_key(rows, LINE, "line_number")
 
 
 def count_records(lines: DataFrame, by: str) -> DataFrame:
-    """`record_count` per `object_id` or `batch_id`, without blank lines and copies.
+    """`record_count` per `object_id` or `batch_id`, without blank lines and copies."""
+    blocks = line_blocks(lines.where(is_record("line_text")), sorted({by, "object_id"}))
+    return aggregate(blocks, [by], record_count="sum(bit_count(seen))")
 
-    Line numbers are gathered as bits, 64 to a row, which drops copies before the shuffle.
+
+def line_blocks(lines: DataFrame, keys: Sequence[str], /, **more: str) -> DataFrame:
+    """A file's line numbers as the bits of `seen`, 64 to a `block`, with any `more` aggregates.
+
+    A copy sets the same bit again, so copies vanish before the shuffle. Works on streams too.
     """
-    blocks = aggregate(
-        derive(lines.where(is_record("line_text")), block="shiftright(line_number, 6)"),
-        list(dict.fromkeys([by, "object_id", "block"])),
-        seen="bit_or(shiftleft(1L, line_number & 63))",
-    )
-    return aggregate(blocks, [by], record_count="sum(bit_count(seen))")
+    blocks = derive(lines, block="shiftright(line_number, 6)")
+    return aggregate(blocks, [*keys, "block"], seen=f"bit_or({LINE_BIT})", **more)
 
 
 def feed_adapters(config: DataFrame, layouts: Sequence[Layout] = BUILT_IN_LAYOUTS) -> DataFrame:

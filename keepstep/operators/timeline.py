@@ -25,7 +25,16 @@ from keepstep.functions.marks import BATCH_REACTIVATION, NO_DELETION, SNAPSHOT_D
 from keepstep.functions.text import stable_uuid
 from keepstep.functions.times import VERSION_TIME, is_older
 from keepstep.model.vocabulary import DELETE_FIELDS, FEED, REACTIVATION_FIELDS, ROW_KEY, ROW_TIMES, WINDOW
-from keepstep.operators.frames import aggregate, derive, flag_matches, input_bytes, matching, struct_of, union_all
+from keepstep.operators.frames import (
+    aggregate,
+    derive,
+    flag_matches,
+    input_bytes,
+    is_small,
+    matching,
+    struct_of,
+    union_all,
+)
 from keepstep.operators.gate import close_gate, gate_batches, total_by_batch
 from keepstep.operators.keys import RECORD_ORDER
 from keepstep.operators.scopes import deleting_snapshots, join_scopes
@@ -38,7 +47,6 @@ _SO_FAR = f"OVER ({_BY_KEY} ROWS UNBOUNDED PRECEDING)"
 _BEFORE = f"OVER ({_BY_KEY} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 _TURN = "struct(applied_at, batch_id)"
 _HAS_VALUES = "(step IN ('stored', 'offer'))"
-_WORTH_NARROWING_BYTES = 64 * 2**20
 
 
 @dataclass(frozen=True)
@@ -122,9 +130,9 @@ def within_reach(stored: DataFrame, backlog: Backlog, *more_keys: DataFrame) ->
     """The stored rows that the backlog could change: sighted ones, and those near its snapshots.
 
     For a small backlog both lookups are broadcast, so the final table is read but not shuffled.
-    A table that is not much larger than the backlog is passed on whole, which is cheaper.
+    A small table, or one smaller than the backlog, is passed on whole, which is cheaper.
     """
-    if input_bytes(stored) < input_bytes(backlog.sightings) + _WORTH_NARROWING_BYTES:
+    if is_small(stored) or input_bytes(stored) < input_bytes(backlog.sightings):
         return stored
     spans = aggregate(
         deleting_snapshots(backlog.batches),

@@ -1,12 +1,17 @@
-"""A Spark session with settings that suit these jobs. The library works on any other one too."""
+"""Spark settings that suit these jobs. No result depends on them."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Joins on a feed or batch are often followed by a grouping that includes it. By default Spark then
+# leaves a hot feed in one task rather than shuffle again.
+SPLIT_SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 SETTINGS = {
+    **SPLIT_SKEWED_JOINS,
     # Unlike the default encoding, this one has statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Split a skewed join even where the next step must then shuffle again.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One sync generates several hundred classes, and the next micro-batch needs the same ones.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
@@ -16,3 +21,11 @@ SETTINGS = {
 
 def session_builder() -> SparkSession.Builder:
     return SparkSession.Builder().appName("keepstep").config(map=SETTINGS)
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings for which the session has no value of its own, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset

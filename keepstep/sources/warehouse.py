@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from keepstep.model.layouts import BUILT_IN_LAYOUTS, Layout
 from keepstep.model.tables import Table
+from keepstep.session import SPLIT_SKEWED_JOINS, set_defaults
 from keepstep.sources.folders import Folder
 from keepstep.sources.scratch import scratch_path
 
@@ -68,6 +69,7 @@ class Warehouse:
         layouts: Sequence[Layout] = BUILT_IN_LAYOUTS,
         base: "Warehouse | None" = None,
     ):
+        set_defaults(spark, SPLIT_SKEWED_JOINS)
         self.spark = spark
         self.folder = Folder(spark, root)
         self.layouts = tuple(layouts)

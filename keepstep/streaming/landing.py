@@ -9,8 +9,8 @@ from keepstep.model import tables
 from keepstep.model.kinds import FIRST_SIGHTINGS
 from keepstep.model.vocabulary import LINE
 from keepstep.operators import files
-from keepstep.operators.frames import aggregate, derive, matching, struct_of, without
-from keepstep.operators.records import apply_layouts, payloads
+from keepstep.operators.frames import aggregate, derive, is_small, matching, struct_of, without
+from keepstep.operators.records import LINE_BIT, apply_layouts, line_blocks, payloads
 from keepstep.sources import views
 from keepstep.sources.warehouse import Commit, Warehouse
 from keepstep.streaming.runner import DRAIN, Pace, start
@@ -32,11 +32,8 @@ def drop_overlap(warehouse: Warehouse, pace: Pace = DRAIN) -> StreamingQuery:
     That table must never feed a delete comparison, where a dropped repeat would look missing.
     An aggregation stands in for `dropDuplicates`, as it merges copies before the shuffle.
     """
-    arriving = warehouse.read_stream(tables.LANDING_LINES, pace.max_files)
-    cores = warehouse.spark.sparkContext.defaultParallelism
-    records = apply_layouts(payloads(arriving).repartition(cores, *LINE), views.config(warehouse), warehouse.layouts)
     versions = aggregate(
-        records.selectExpr(
+        _arriving_records(warehouse, pace).selectExpr(
             f"IF(is_valid, {struct_of(*FIRST_SIGHTINGS.columns)}, NULL) AS version",
             "current_timestamp() AS batch_time",
         ),
@@ -52,14 +49,14 @@ def drop_overlap(warehouse: Warehouse, pace: Pace = DRAIN) -> StreamingQuery:
 
 
 def watch_feed_health(warehouse: Warehouse, pace: Pace = DRAIN) -> StreamingQuery:
-    """Keep each feed's hourly counts of files, records and rejects current."""
-    arriving = warehouse.read_stream(tables.LANDING_LINES, pace.max_files)
-    records = apply_layouts(payloads(arriving).dropDuplicates(list(LINE)), views.config(warehouse), warehouse.layouts)
-    per_file = aggregate(
-        derive(records, hour_start=utc_hour("landed_at")),
-        tables.FILE_HEALTH.key,
-        record_count="count(*)",
-        rejected_count="count_if(NOT is_valid)",
+    """Keep each feed's hourly counts of files, records and rejects current.
+
+    The state holds one bit per line, which is all it takes not to count a repeat.
+    """
+    per_file = line_blocks(
+        derive(_arriving_records(warehouse, pace), hour_start=utc_hour("landed_at")),
+        [*tables.FEED_HEALTH.key, "object_id"],
+        rejected=f"bit_or(IF(is_valid, 0, {LINE_BIT}))",
         newest_version_time="max(IF(is_valid, version_time, NULL))",
     )
 
@@ -68,9 +65,9 @@ def watch_feed_health(warehouse: Warehouse, pace: Pace = DRAIN) -> StreamingQuer
         hours = aggregate(
             changed.unionByName(without(same_hours, changed, tables.FILE_HEALTH.key)),
             tables.FEED_HEALTH.key,
-            file_count="count(*)",
-            record_count="sum(record_count)",
-            rejected_count="sum(rejected_count)",
+            file_count="count(DISTINCT object_id)",
+            record_count="sum(bit_count(seen))",
+            rejected_count="sum(bit_count(rejected))",
             newest_version_time="max(newest_version_time)",
         )
         commit.upsert(tables.FILE_HEALTH, changed)
@@ -88,3 +85,11 @@ def pair_manifests(warehouse: Warehouse, pace: Pace = DRAIN) -> StreamingQuery:
 
     pairs = files.readiness(files.pair_with_manifests(listed))
     return start(warehouse, "pair_manifests", pairs, write, pace, stateful=True)
+
+
+def _arriving_records(warehouse: Warehouse, pace: Pace) -> DataFrame:
+    """The stream of judged records, repeats included."""
+    arriving = payloads(warehouse.read_stream(tables.LANDING_LINES, pace.max_files))
+    if not pace.interval and is_small(warehouse.read(tables.LANDING_LINES)):
+        arriving = arriving.repartition(warehouse.spark.sparkContext.defaultParallelism, *LINE)
+    return apply_layouts(arriving, views.config(warehouse), warehouse.layouts)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from keepstep.session import set_defaults
 from keepstep.sources.scratch import materialize, scratch_scope
 from keepstep.sources.warehouse import Commit, Warehouse
 
@@ -88,9 +89,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+    unset = set_defaults(spark, defaults)
     try:
         yield
     finally:

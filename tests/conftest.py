@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from keepstep import Warehouse
 from keepstep.cli import ready_made_queries
+from keepstep.operators.frames import SMALL_BYTES_PER_CORE
 from tests.naive.world import World
 from tests.odd_tables import odd_tables
 from tests.support import deliver
@@ -32,6 +33,15 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def as_if_large(spark):
+    """A session that plans for large inputs: nothing counts as small, and nothing is broadcast."""
+    session = spark.newSession()
+    session.conf.set(SMALL_BYTES_PER_CORE, "0")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_world():
     return World(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
@@ -69,12 +79,16 @@ def selected(request):
 
 
 @pytest.fixture(scope="session")
-def result(spark, world, ahead, selected):
-    """The result of a ready-made query on `world`, by name, as an Arrow table."""
+def result(spark, as_if_large, world, odd_world, ahead, selected):
+    """The result of a ready-made query on `world`, by name, as an Arrow table.
+
+    The odd tables get the plans for large inputs, and the sample tables those for small ones.
+    """
+    session = as_if_large if world is odd_world else spark
     queries = ready_made_queries()
 
     def run(name):
-        return queries[name](spark, world.folder).toArrow()
+        return queries[name](session, world.folder).toArrow()
 
     for name in selected("query"):
         ahead(run, name)

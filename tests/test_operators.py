@@ -14,7 +14,9 @@ from keepstep.operators import changes, feeds, interleave
 from keepstep.operators.components import connected_components
 from keepstep.operators.intervals import join_windows
 from keepstep.operators.ordering import after, before, through, with_position, with_running
+from keepstep.operators.timeline import CHANGES_ROW, apply_backlog, within_reach
 from keepstep.sources import views
+from keepstep.sources.scratch import materialize
 from tests.naive import final
 from tests.naive.world import feed, is_successful
 from tests.support import assert_same_rows
@@ -107,6 +109,17 @@ def test_cutting_busy_keys_into_runs_changes_no_row(small_pieces, odd_world):
     assert_same_rows(table, final.sync_api_and_cdc(odd_world), ignore=["id", "player_id"])
 
 
+def test_narrowing_the_final_table_to_a_small_backlog_loses_no_change(as_if_large, sample_world):
+    warehouse = Warehouse(as_if_large, sample_world.folder)
+    backlog = Pending(warehouse, views.ledger(warehouse, [GAME]).where("batch_id < '1'")).backlog(list(GAME.values))
+    reached = materialize(within_reach(views.stored_rows(warehouse, [GAME]), backlog))
+    assert reached.count() < len(sample_world.games) / 2
+
+    few = [batch for batch in sample_world.batches if batch.source_entity == "gameTx" and batch.batch_id < "1"]
+    found = apply_backlog(reached, backlog).where(CHANGES_ROW).select("business_key", "batch_id", "outcome")
+    assert_same_rows(found, final.applied(sample_world, sample_world.games, few).changes)
+
+
 def test_a_watermark_can_follow_the_last_pull_instead_of_the_furthest(spark, odd_world):
     marks = feeds.watermarks(views.ledger(Warehouse(spark, odd_world.folder)), monotonic=False)
     last = {feed(batch): batch.batch_id for batch in odd_world.batches if is_successful(batch)}

@@ -1,10 +1,12 @@
 """The plans keep the shape that large inputs need."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from keepstep import GAME, Warehouse
 from keepstep.cli import ready_made_queries
 from keepstep.operators import frames
+from keepstep.operators.ordering import through, with_running
 from keepstep.sources import views
 
 
@@ -17,15 +19,6 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """A session in which no input counts as small enough to broadcast or to spread."""
-    monkeypatch.setattr(frames, "_SMALLEST_SPLIT_BYTES", 0)
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return session
-
-
 @pytest.mark.parametrize("name", ["find_reactivations", "find_missing_by_rule", "count_parity", "resolve_player_ids"])
 def test_joins_have_keys_and_no_broadcast_is_forced(name, as_if_large, odd_world, plan_of):
     plan = plan_of(ready_made_queries()[name](as_if_large, odd_world.folder))
@@ -34,11 +27,23 @@ def test_joins_have_keys_and_no_broadcast_is_forced(name, as_if_large, odd_world
         assert unwanted not in plan
 
 
-def test_parsing_filters_in_the_scan_and_shuffles_no_payloads(spark, as_if_large, odd_world, plan_of):
-    plan = plan_of(views.valid_records(Warehouse(spark, odd_world.folder), [GAME]).select("business_key"))
+def test_running_totals_split_a_hot_key_even_if_it_arrives_in_one_partition(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(8000).selectExpr("id", "string(id DIV 8000) AS key").repartition("key")
+    totals = with_running(rows, ["key"], ["id"], "id DIV 50", total=through("sum", "1"))
+    tasks = totals.groupBy(F.spark_partition_id()).agg(F.count("*").alias("size"), F.max("total")).collect()
+    assert max(task.size for task in tasks) < 2000
+
+
+def test_a_large_input_is_parsed_once_and_only_repeated_files_are_shuffled(spark, odd_world, plan_of):
+    session = spark.newSession()
+    session.conf.set(frames.SMALL_BYTES_PER_CORE, "0")
+    plan = plan_of(views.valid_records(Warehouse(session, odd_world.folder), [GAME]).select("business_key"))
     steps = plan.split("\n\n")[1:]
-    (scan,) = (step for step in steps if "Scan parquet" in step and "line_text" in step)
-    assert "EqualTo(source_entity,gameTx)" in scan and "landed_at" not in scan
-    shuffles = [step for step in steps if "hashpartitioning" in step]
-    assert shuffles and not any("line_text" in step or "payload" in step for step in shuffles)
+    scans = [step for step in steps if "Scan parquet" in step and "line_text" in step]
+    assert len(scans) == 2
+    assert all("EqualTo(source_entity,gameTx)" in scan and "landed_at" not in scan for scan in scans)
+    (shuffle,) = (index for index, step in enumerate(steps) if "hashpartitioning" in step and "line_text" in step)
+    assert "LeftSemi" in next(step for step in steps[shuffle::-1] if "Join type" in step)
     assert not any("Condition" in step and "from_json" in step for step in steps)
