@@ -18,7 +18,7 @@ from keepstep.functions.batches import IS_ABORTED
 from keepstep.functions.catalog import register_functions
 from keepstep.functions.text import one_of
 from keepstep.jobs import arrivals, changes, control, landing, merges, recovery, reports, staging, sync
-from keepstep.model.kinds import ALL_TABLES, kind_named
+from keepstep.model.kinds import ALL_TABLES, KINDS, kind_named
 from keepstep.model.layouts import Layout
 from keepstep.session import session_builder
 from keepstep.sources import views
@@ -72,7 +72,7 @@ def roll_back(warehouse: Warehouse, batch_ids: Sequence[str] = ()) -> None:
 def compact(warehouse: Warehouse) -> None:
     """Rewrite the tables whose rows were changed, so that readers no longer merge the changes."""
     for table in ALL_TABLES:
-        warehouse.compact(table)
+        warehouse.compact(table, absorb_plain_files=table in [kind.final for kind in KINDS])
 
 
 COMMANDS: dict[str, Callable] = {
@@ -141,8 +141,9 @@ _OPTIONS = {
     "as_of": ("--as-of", {"type": datetime.fromisoformat, "help": "ISO time; default: now"}),
     "until": ("--until", {"type": datetime.fromisoformat, "help": "ISO time"}),
     "restage": ("--restage", {"action": "store_true", "help": "replace what was staged before"}),
-    "require_known_player": ("--require-known-player", {"action": "store_true"}),
-    "check_manifests": ("--check-manifests", {"action": "store_true"}),
+    "require_known_player": ("--require-known-player", {"action": "store_true", "help": "quarantine orphans"}),
+    "retry_failed": ("--retry-failed", {"action": "store_true", "help": "also those that failed a retry"}),
+    "check_manifests": ("--check-manifests", {"action": "store_true", "help": "delete only if all files match"}),
     "allow_deletes": ("--no-deletes", {"action": "store_false", "help": "upsert only, whatever the rules say"}),
     "pace": (
         "--every",
@@ -152,6 +153,7 @@ _OPTIONS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. A stream is followed until it ends."""
     options = vars(_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s %(message)s")
     logging.getLogger("keepstep").setLevel(logging.INFO)

@@ -5,9 +5,7 @@ from pyspark.sql import SparkSession
 from keepstep.functions import paths, text, values
 
 _FUNCTIONS = {
-    "make_business_key(parts array<string>)": (
-        f"array_join(transform(parts, part -> {text.key_part('part')}), '|')"
-    ),
+    "make_business_key(parts array<string>)": f"array_join(transform(parts, part -> {text.key_part('part')}), '|')",
     "read_amount(spelling string)": values.read_amount("spelling"),
     "read_time(spelling string)": values.read_time("spelling"),
     "read_flag(spelling string)": values.read_flag("spelling"),

@@ -16,6 +16,7 @@ _STRICT_JSON = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', '
 
 
 def is_object(document: str) -> str:
+    """Whether the document is a JSON object, and not an array, a scalar or unreadable."""
     return f"(try_variant_get({document}, '$', 'struct<>') IS NOT NULL)"
 
 
@@ -25,6 +26,7 @@ def member(document: str, name: str, type_: str = "string") -> str:
 
 
 def is_text(document: str, name: str) -> str:
+    """Whether a top-level member is a JSON string."""
     return f"(schema_of_variant({member(document, name, 'variant')}) <=> 'STRING')"
 
 

@@ -11,6 +11,7 @@ DATA_SUFFIX = ".jsonl.gz"
 
 
 def is_data_file(key: str) -> str:
+    """Whether the key is that of landed records, rather than a manifest or a temporary object."""
     return f"(startswith({key}, '{DATA_PREFIX}') AND endswith({key}, '{DATA_SUFFIX}'))"
 
 
@@ -23,6 +24,7 @@ def named_by(key: str) -> dict[str, str]:
 
 
 def named_batch(key: str) -> str:
+    """The batch that a key names, or null."""
     return named_by(key)["batch_id"]
 
 

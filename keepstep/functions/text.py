@@ -1,6 +1,6 @@
 """Text, keys and repeatable ids."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 
 def quote(text: str) -> str:
@@ -12,12 +12,18 @@ def one_of(value: str, choices: Iterable[str]) -> str:
     return f"({value} IN ({', '.join(map(quote, choices))}))"
 
 
+def first_that_applies(conditions: Mapping[str, str]) -> str:
+    """The first label whose condition holds, as text; null if none does."""
+    return f"CASE {' '.join(f'WHEN {holds} THEN {quote(label)}' for label, holds in conditions.items())} END"
+
+
 def fold(text: str) -> str:
     """Drop outer spaces, but not tabs, and lower the case."""
     return f"lower(trim({text}))"
 
 
 def key_part(text: str) -> str:
+    """One part of a business key: folded, with null as empty text."""
     return f"coalesce({fold(text)}, '')"
 
 
@@ -37,6 +43,7 @@ def is_record(line: str) -> str:
 
 
 def payload_of(line: str) -> str:
+    """The line without spaces, tabs and carriage returns at its ends."""
     return rf"btrim({line}, ' \t\r')"
 
 

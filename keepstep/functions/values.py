@@ -33,6 +33,7 @@ def read_time(text: str) -> str:
 
 
 def read_flag(text: str) -> str:
+    """A yes-or-no word, its initial, or 1 or 0, in any case."""
     return f"CASE WHEN {_spelled(text, _FLAG_WORD)} THEN try_cast({text} AS {FLAG}) END"
 
 

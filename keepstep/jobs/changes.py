@@ -8,7 +8,7 @@ from keepstep.model import tables
 from keepstep.model.kinds import GAME
 from keepstep.model.vocabulary import ROW_TIMES
 from keepstep.operators import changes, interleave
-from keepstep.operators.frames import aggregate, derive, matching, union_all, without
+from keepstep.operators.frames import aggregate, derive, flag_matches, matching, union_all, without
 from keepstep.operators.history import delete_history
 from keepstep.operators.scopes import deleting_snapshots
 from keepstep.operators.timeline import Backlog, within_reach
@@ -30,8 +30,7 @@ def apply_changes(warehouse: Warehouse) -> None:
         fresh, unusable = _take_in_events(commit)
         events = fresh
         if warehouse.has(tables.STAGED_CHANGES):
-            repeated = changes.judge_events(matching(earlier, fresh, ["business_key"]))
-            events = union_all(fresh, repeated)
+            events = union_all(fresh, _events_to_repeat(warehouse, matching(earlier, fresh, ["business_key"])))
         applied = materialize(changes.apply_events(warehouse.read(GAME.final), events))
 
         deletes = delete_history(derive(applied, batch_id="string(NULL)"), GAME, _DELETED_BY)
@@ -63,9 +62,7 @@ def sync_with_changes(warehouse: Warehouse) -> None:
 
 def compare_with_snapshots(warehouse: Warehouse) -> DataFrame:
     """Report the keys on which events and safe snapshots disagree; returns counts per snapshot."""
-    events = materialize(
-        changes.usable(changes.distinct_events(warehouse.read(tables.CHANGE_EVENTS)))
-    )
+    events = materialize(changes.usable(changes.distinct_events(warehouse.read(tables.CHANGE_EVENTS))))
     batches = matching(views.ledger(warehouse, [GAME]).where(IS_SNAPSHOT), events, ["brand_key"])
     backlog = Backlog.gather(
         views.records_of(warehouse, batches),
@@ -76,14 +73,19 @@ def compare_with_snapshots(warehouse: Warehouse) -> DataFrame:
     snapshots = deleting_snapshots(backlog.batches, "batch_id", "started_at")
     stored = views.stored_rows(warehouse, [GAME])
     applied = materialize(changes.apply_events(stored, events))
-    compared = materialize(
-        changes.compare_with_snapshots(stored, applied, snapshots, backlog.sightings)
-    )
+    compared = materialize(changes.compare_with_snapshots(stored, applied, snapshots, backlog.sightings))
     with warehouse.commit() as commit:
         commit.replace(tables.DISAGREEMENTS, compared.where("verdict <> 'agree'"))
     return changes.count_verdicts(compared, snapshots)
 
 
+def _events_to_repeat(warehouse: Warehouse, earlier: DataFrame) -> DataFrame:
+    """The earlier events, but for upserts that would undo what a snapshot has deleted since."""
+    gone = warehouse.read(GAME.final).where("is_source_deleted AND source_deleted_batch_id IS NOT NULL")
+    flagged = flag_matches(changes.judge_events(earlier), gone, ["business_key"], "is_gone")
+    return flagged.where("op = 'delete' OR NOT is_gone")
+
+
 def _take_in_events(commit: Commit) -> tuple[DataFrame, DataFrame]:
     """Store the unseen events raw and staged or quarantined. Gives the usable ones and the rest."""
     warehouse = commit.warehouse

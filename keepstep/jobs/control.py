@@ -24,9 +24,7 @@ def add_default_rules(warehouse: Warehouse) -> None:
 def register_lookback_scopes(warehouse: Warehouse, as_of: datetime | None = None) -> DataFrame:
     """Register the lookback slices that have no scope yet. Returns all slices, with `is_new`."""
     moment = instant(as_of)
-    slices = materialize(
-        feeds.lookback_slices(views.rules(warehouse), warehouse.read(tables.SCOPES), moment)
-    )
+    slices = materialize(feeds.lookback_slices(views.rules(warehouse), warehouse.read(tables.SCOPES), moment))
     with warehouse.commit() as commit:
         commit.append(tables.SCOPES, feeds.new_scopes(slices, moment))
     return slices
@@ -90,6 +88,7 @@ def write_watermarks(commit: Commit, batches: DataFrame) -> None:
 
 
 def write_gaps(commit: Commit, batches: DataFrame) -> None:
+    """Add a gap and a backfill request for each failed batch that has none yet."""
     found = gaps.gaps_of(batches)
     commit.insert_new(tables.GAPS, found)
     commit.insert_new(tables.BACKFILLS, gaps.backfills_of(found))

@@ -107,9 +107,7 @@ def register_files(warehouse: Warehouse) -> None:
 def rebuild_manifests(warehouse: Warehouse, target: str, now: datetime | None = None) -> DataFrame:
     """Write one JSON manifest per landed batch to the new folder `target`, and return them."""
     manifests = derive(
-        files.batch_manifests(
-            views.ledger(warehouse), warehouse.read(tables.LANDING_OBJECTS), views.lines(warehouse)
-        ),
+        files.batch_manifests(views.ledger(warehouse), warehouse.read(tables.LANDING_OBJECTS), views.lines(warehouse)),
         generated_at=instant(now),
     )
     manifests.write.options(**LOSSLESS_JSON).json(target)

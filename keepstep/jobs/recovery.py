@@ -10,7 +10,7 @@ from keepstep.jobs.pending import mark_processed, with_files
 from keepstep.model import tables
 from keepstep.model.kinds import KINDS, value_types
 from keepstep.model.vocabulary import ROW_KEY
-from keepstep.operators.frames import derive, flag_matches, matching
+from keepstep.operators.frames import derive, flag_matches, matching, without
 from keepstep.operators.merges import state_differences
 from keepstep.operators.records import by_kind
 from keepstep.operators.timeline import Backlog, apply_backlog, final_rows
@@ -24,9 +24,7 @@ def replay(warehouse: Warehouse, until: datetime, target: str) -> DataFrame:
 
     The live tables are neither read nor changed. Returns the rebuilt rows with `first_batch_id`.
     """
-    rebuilt = Warehouse(warehouse.spark, target)
-    if any(rebuilt.has(kind.final) for kind in KINDS):
-        raise FileExistsError(f"{target} already holds final tables")
+    rebuilt = Warehouse.create(warehouse.spark, target)
     backlog = _gather(warehouse, views.ledger(warehouse).where(f"started_at < {instant(until)}"))
     rows = materialize(final_rows(apply_backlog(views.stored_rows(rebuilt), backlog)))
     routed = derive(rows, target=by_kind({kind: quote(kind.final.name) for kind in KINDS}))
@@ -45,9 +43,7 @@ def roll_back(warehouse: Warehouse, batch_ids: DataFrame) -> DataFrame:
         raise ValueError("change events were applied, and a rollback from batches alone would lose them")
     undone_before = warehouse.read(tables.PROCESSED_BATCHES).where("status = 'undone'")
     ledger = with_files(warehouse, views.ledger(warehouse))
-    batches = flag_matches(
-        ledger.join(undone_before, "batch_id", "left_anti"), batch_ids, ["batch_id"], "is_undone"
-    )
+    batches = flag_matches(without(ledger, undone_before, ["batch_id"]), batch_ids, ["batch_id"], "is_undone")
     everything = _gather(warehouse, materialize(batches))
     undone, kept = everything.where("is_undone"), everything.where("NOT is_undone")
     first_state = views.stored_rows(warehouse, at=0)
@@ -62,9 +58,7 @@ def roll_back(warehouse: Warehouse, batch_ids: DataFrame) -> DataFrame:
 
     # Batches that could not delete have touched only the keys that they carried.
     if undone.batches.where("may_delete").isEmpty():
-        touched = materialize(
-            matching(undone.sightings, undone.batches, ["batch_id"]).select(*ROW_KEY).distinct()
-        )
+        touched = materialize(matching(undone.sightings, undone.batches, ["batch_id"]).select(*ROW_KEY).distinct())
         first_state, everything = matching(first_state, touched, ROW_KEY), everything.of(touched)
     return state_differences(final_rows(apply_backlog(first_state, everything)), after, KINDS)
 

@@ -1,11 +1,10 @@
 """Jobs that turn landed lines into raw rows, typed staging rows and quarantine entries."""
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from keepstep.functions.text import quote
+from keepstep.functions.text import one_of, quote
 from keepstep.functions.times import instant
 from keepstep.model import tables
 from keepstep.model.kinds import KINDS, PLAYER, Kind
@@ -25,7 +24,7 @@ _REASON_DETAIL = """CASE reason_code
     WHEN 'unknown_feed' THEN 'the feed has no adapter'
     WHEN 'missing_key' THEN 'the source id is absent or blank'
     WHEN 'unknown_player' THEN 'the brand has no player of this name'
-    ELSE concat('unreadable: ', bad_columns) END"""
+    ELSE concat(bad_column, ' is unreadable') END"""
 
 
 def stage(
@@ -72,23 +71,27 @@ def quarantine_invalid(warehouse: Warehouse) -> None:
         commit.append(tables.QUARANTINE, _with_quarantine_columns(records.where("NOT is_valid")))
 
 
-def reprocess_quarantine(warehouse: Warehouse, now: datetime | None = None) -> None:
+def reprocess_quarantine(
+    warehouse: Warehouse, *, require_known_player: bool = False, retry_failed: bool = False
+) -> None:
     """Judge the pending quarantine entries again, and stage those that pass now.
 
-    A player counts as known once it is stored or staged. Malformed lines cannot get better, so
-    they are marked ignored. A batch that gains records is opened again for the next sync.
+    A batch that gains records is opened again for the next sync. Malformed lines cannot get better,
+    so they are marked ignored. If a known player is required, a staged one counts as well.
     """
-    pending = warehouse.read(tables.QUARANTINE).where("reprocess_status = 'pending'")
+    statuses = ["pending", "failed"] if retry_failed else ["pending"]
+    pending = warehouse.read(tables.QUARANTINE).where(one_of("reprocess_status", statuses))
     lines = pending.selectExpr(
         *tables.column_types(tables.LINEAGE),
         "payload AS line_text",
         "reason_code AS first_reason",
         "reason_detail AS first_detail",
     )
-    players = union_all(
-        *(warehouse.read(table).select("business_key") for table in (PLAYER.final, PLAYER.staging))
-    )
-    retried = materialize(reject_unknown_players(views.parsed(warehouse, lines), players).drop("line_text"))
+    judged = views.parsed(warehouse, lines)
+    if require_known_player:
+        players = (warehouse.read(table).select("business_key") for table in (PLAYER.final, PLAYER.staging))
+        judged = reject_unknown_players(judged, union_all(*players))
+    retried = materialize(judged.drop("line_text"))
     recovered = retried.where("is_valid")
     completed = warehouse.read(tables.PROCESSED_BATCHES).where("status = 'completed'")
     entries = derive(
@@ -98,7 +101,7 @@ def reprocess_quarantine(warehouse: Warehouse, now: datetime | None = None) -> N
         last_reason="reason_code",
         reprocess_status="""CASE WHEN first_reason = 'malformed_json' THEN 'ignored'
             WHEN is_valid THEN 'reprocessed' ELSE 'failed' END""",
-        reprocessed_at=instant(now),
+        reprocessed_at=instant(),
     )
     with warehouse.commit() as commit:
         write_staged(commit, recovered)
@@ -134,6 +137,7 @@ def unseen_lines(
 
 
 def unstaged_records(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """The judged records of the lines that are neither staged nor quarantined yet."""
     return views.parsed(warehouse, unseen_lines(warehouse, lines, staging_tables()))
 
 

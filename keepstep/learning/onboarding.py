@@ -76,9 +76,7 @@ def suggest_rules(
 
 def _profiles(lines: DataFrame, batches: DataFrame) -> DataFrame:
     """Per feed and member: its `traits`, and the share of its values inside the batch's window."""
-    windowed = distinct_payloads(lines).join(
-        batches.select("batch_id", *WINDOW), "batch_id", "left"
-    )
+    windowed = distinct_payloads(lines).join(batches.select("batch_id", *WINDOW), "batch_id", "left")
     values = windowed.select("batch_id", *FEED, *WINDOW, F.inline(member_texts("line_text")))
     per_batch = aggregate(
         derive(values, moment=f"IF(contains(text, ':'), {read_time('text')}, NULL)"),
@@ -133,9 +131,7 @@ def _assign(candidates: DataFrame) -> DataFrame:
         place=f"""row_number() OVER (
             PARTITION BY {", ".join(FEED)}, column ORDER BY score DESC, member_path DESC)""",
     ).where(f"place <= {_MAX_COLUMNS}")
-    ranked = aggregate(
-        shortlisted, FEED, ranked="sort_array(collect_list(struct(score, column, member_path)), false)"
-    )
+    ranked = aggregate(shortlisted, FEED, ranked="sort_array(collect_list(struct(score, column, member_path)), false)")
     return ranked.selectExpr(
         *FEED,
         """aggregate(ranked, slice(ranked, 1, 0), (taken, next) -> IF(

@@ -41,9 +41,7 @@ def forecast_volume(batches: DataFrame, learn_until: str) -> DataFrame:
     # Sums of decimals do not depend on the order of their terms, so reruns agree to the last bit.
     expected = "CAST(rate * past_hours AS decimal(26,6))"
     for relatives in ("source_entity", "brand_key"):
-        factors = aggregate(
-            rates, [relatives], factor=correction("sum(past_records)", f"sum({expected})")
-        )
+        factors = aggregate(rates, [relatives], factor=correction("sum(past_records)", f"sum({expected})"))
         rates = derive(rates.join(factors, relatives), rate="rate * factor").drop("factor")
     rates = derive(rates, rate=f"rate * {correction('past_records', expected)}")
 

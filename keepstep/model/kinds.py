@@ -46,12 +46,14 @@ class Kind:
 
     @property
     def staging(self) -> Table:
+        """One typed row per valid landed record."""
         extra = "transaction_type string," if self.is_shared else ""
         schema = f"{LINEAGE}, business_key string, {extra} {self.value_schema}"
         return Table(f"staging_{self.name}", LINE, schema)
 
     @property
     def final(self) -> Table:
+        """One row per business key and entity. Rows are flagged as deleted, but stay."""
         entity = "source_entity string," if self.is_shared else ""
         player = "player_id string," if self.is_transaction else ""
         return Table(
@@ -63,6 +65,7 @@ class Kind:
 
     @property
     def delete_history(self) -> Table:
+        """Each row as it stood before a delete. `deleted_by` names the batch or event."""
         return Table(
             f"delete_history_{self.name}",
             ("id", "deleted_by"),
@@ -73,6 +76,7 @@ class Kind:
 
     @property
     def versions(self) -> Table:
+        """Every state of the rows that have changed, with the period in which it held."""
         return Table(
             f"versions_{self.name}",
             (*ROW_KEY, "version"),

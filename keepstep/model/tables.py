@@ -184,9 +184,7 @@ MESSAGE_OUTCOMES = Table(
 
 # Records and change events on their way to the final tables.
 
-RAW_EVENTS = Table(
-    "raw_events", LINE, f"{LINEAGE}, s3_key string, payload string, payload_hash string"
-)
+RAW_EVENTS = Table("raw_events", LINE, f"{LINEAGE}, s3_key string, payload string, payload_hash string")
 QUARANTINE = Table(
     "quarantine",
     LINE,
@@ -211,15 +209,11 @@ STAGED_CHANGES = Table(
     ("log_seq",),
     f"{CHANGE_EVENTS.schema}, source_updated_at timestamp, business_key string",
 )
-CHANGE_QUARANTINE = Table(
-    "change_quarantine", ("log_seq",), f"{CHANGE_EVENTS.schema}, reason_code string"
-)
+CHANGE_QUARANTINE = Table("change_quarantine", ("log_seq",), f"{CHANGE_EVENTS.schema}, reason_code string")
 
 # Progress and audit.
 
-PROCESSED_BATCHES = Table(
-    "processed_batches", ("batch_id",), "batch_id string, status string, file_count bigint"
-)
+PROCESSED_BATCHES = Table("processed_batches", ("batch_id",), "batch_id string, status string, file_count bigint")
 ARRIVED_BATCHES = Table(
     "arrived_batches",
     ("batch_id",),
@@ -242,9 +236,7 @@ INPUT_AUDIT = Table(
 
 # Reports, and the tables that streams keep current.
 
-VIOLATIONS = Table(
-    "constraint_violations", ("check_name", "row_id"), "check_name string, row_id string"
-)
+VIOLATIONS = Table("constraint_violations", ("check_name", "row_id"), "check_name string, row_id string")
 DISAGREEMENTS = Table(
     "cdc_disagreements",
     ("batch_id", "business_key"),

@@ -45,6 +45,7 @@ def entries(messages: DataFrame) -> DataFrame:
 
 
 def announcements(deliveries: DataFrame) -> DataFrame:
+    """One row per delivery and entry that announces an object."""
     return fence(entries(spread(deliveries, ["delivery_id"]))).where("s3_key IS NOT NULL")
 
 
@@ -192,7 +193,7 @@ def judge_contents(files: DataFrame, records: DataFrame, adapters: DataFrame) ->
         ["object_id"],
         record_count="count(*)",
         malformed="count_if(reason_code = 'malformed_json')",
-        unreadable="count(value_fault)",
+        unreadable="count(bad_column)",
     )
     judged = derive(
         files.join(contents, "object_id", "left").join(adapters, list(FEED), "left"),

@@ -37,10 +37,12 @@ def judge_events(events: DataFrame) -> DataFrame:
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
+    """One row per log position, however often it was captured."""
     return first_per_key(events, ["log_seq"], "log_seq")
 
 
 def usable(events: DataFrame) -> DataFrame:
+    """The inserts, updates and deletes that have a source id, as `judge_events` gives them."""
     return judge_events(events).where("reason_code IS NULL")
 
 
@@ -107,9 +109,7 @@ def apply_events(stored: DataFrame, events: DataFrame) -> DataFrame:
 
 def rows_after_events(applied: DataFrame) -> DataFrame:
     """The rows that `apply_events` changed, each as its last change left it."""
-    return first_per_key(
-        applied.where("changes_row"), ["business_key"], "event_time DESC, log_seq DESC"
-    )
+    return first_per_key(applied.where("changes_row"), ["business_key"], "event_time DESC, log_seq DESC")
 
 
 def latest_state(events: DataFrame) -> DataFrame:
@@ -168,9 +168,7 @@ def combine_with_records(valid_records: DataFrame, events: DataFrame) -> DataFra
     )
 
 
-def confirm_events(
-    upserts: DataFrame, records: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS
-) -> DataFrame:
+def confirm_events(upserts: DataFrame, records: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """Per event: when a pulled record first showed that version or a later one.
 
     A record vouches for every event up to the earlier of its version and landing times. Sorting
@@ -206,9 +204,7 @@ def compare_with_snapshots(
     so all snapshots are served by one pass. `verdict` is agree, differ, only_cdc or only_snapshot.
     """
     columns = ["business_key", *FEED, *ROW_TIMES, *_AMOUNTS, "is_source_deleted"]
-    states = union_all(
-        stored.select(*columns), applied.where("changes_row").select(*columns, *_EVENT_ORDER)
-    )
+    states = union_all(stored.select(*columns), applied.where("changes_row").select(*columns, *_EVENT_ORDER))
     periods = with_running(
         matching(states, snapshots, FEED),
         ["business_key"],
@@ -226,9 +222,7 @@ def compare_with_snapshots(
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.selectExpr("batch_id", "business_key", f"{struct_of(*_AMOUNTS)} AS {name}")
 
-    paired = side(implied, "cdc").join(
-        side(listed, "snapshot"), ["batch_id", "business_key"], "full"
-    )
+    paired = side(implied, "cdc").join(side(listed, "snapshot"), ["batch_id", "business_key"], "full")
     return paired.selectExpr(
         "batch_id",
         "business_key",

@@ -25,9 +25,7 @@ _PULL_SETTINGS = (
 _SCOPE_IDENTITY = (*FEED, "scope_type", "scope_from", "scope_to")
 
 
-def watermarks(
-    batches: DataFrame, stored: DataFrame | None = None, *, monotonic: bool = True
-) -> DataFrame:
+def watermarks(batches: DataFrame, stored: DataFrame | None = None, *, monotonic: bool = True) -> DataFrame:
     """Per feed: the successful batch whose window reaches furthest, counting `stored` marks too.
 
     With `monotonic` off the last successful batch wins, even if it pulled an older window.
@@ -51,9 +49,7 @@ def watermarks(
 
 def worklist(config: DataFrame, rules: DataFrame, marks: DataFrame) -> DataFrame:
     """The feeds to pull: enabled, and without a disabled rule. No defaults are filled in."""
-    feeds = config.where("enabled").select(
-        "source_system", *FEED, *_PULL_SETTINGS, "s3_bucket", "s3_prefix"
-    )
+    feeds = config.where("enabled").select("source_system", *FEED, *_PULL_SETTINGS, "s3_bucket", "s3_prefix")
     ruled = feeds.join(rules.drop("source_system"), list(FEED), "left").where("enabled IS NOT FALSE")
     return ruled.join(marks, list(FEED), "left").select(
         *feeds.columns,
@@ -74,9 +70,7 @@ def effective_config(config: DataFrame, rules: DataFrame) -> DataFrame:
     """All feeds in order, with the settings that a pull would use; null where none can run."""
     settings = {
         **{name: name for name in _PULL_SETTINGS},
-        "source_batch_date_field": (
-            f"coalesce(source_batch_date_field, '{vocabulary.DEFAULT_DATE_FIELD}')"
-        ),
+        "source_batch_date_field": f"coalesce(source_batch_date_field, '{vocabulary.DEFAULT_DATE_FIELD}')",
         "allow_delete_reconciliation": "coalesce(allow_delete_reconciliation, false)",
     }
     feeds = config.join(rules.drop("enabled"), list(FEED), "full").selectExpr(
@@ -148,9 +142,7 @@ def lookback_slices(rules: DataFrame, scopes: DataFrame, as_of: str) -> DataFram
     Slices start at multiples of their length since 1970, so every run cuts the same ones.
     """
     reach = f"unix_micros({as_of}) - rolling_lookback_days * {MICROS_PER_DAY}"
-    numbered = rules.where(
-        "enabled AND rolling_lookback_days > 0 AND lookback_slice_minutes > 0"
-    ).selectExpr(
+    numbered = rules.where("enabled AND rolling_lookback_days > 0 AND lookback_slice_minutes > 0").selectExpr(
         *FEED,
         f"greatest(lookback_slice_minutes, 1) * {MICROS_PER_MINUTE}L AS micros",
         f"{floor_div(f'{reach} + micros - 1', 'micros')} AS first_slice",
@@ -166,9 +158,7 @@ def lookback_slices(rules: DataFrame, scopes: DataFrame, as_of: str) -> DataFram
         "timestamp_micros((number + 1) * micros) AS scope_to",
     )
     registered = aggregate(scopes, _SCOPE_IDENTITY, scope_id="min(scope_id)")
-    return derive(
-        slices.join(registered, list(_SCOPE_IDENTITY), "left"), is_new="scope_id IS NULL"
-    )
+    return derive(slices.join(registered, list(_SCOPE_IDENTITY), "left"), is_new="scope_id IS NULL")
 
 
 def new_scopes(slices: DataFrame, as_of: str) -> DataFrame:

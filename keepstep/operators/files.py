@@ -91,9 +91,7 @@ def pair_with_manifests(objects: DataFrame) -> DataFrame:
                 struct(object_id, landed_at, checksum_sha256), NULL,
             {described}, NULL, {promise}) AS (s3_key, file, manifest)""",
     )
-    return aggregate(
-        mentions.where("s3_key IS NOT NULL"), OBJECT, file="max(file)", manifest="max(manifest)"
-    )
+    return aggregate(mentions.where("s3_key IS NOT NULL"), OBJECT, file="max(file)", manifest="max(manifest)")
 
 
 def readiness(pairs: DataFrame) -> DataFrame:

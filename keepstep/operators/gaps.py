@@ -77,6 +77,7 @@ def gap_coverage(batches: DataFrame) -> DataFrame:
 
 
 def open_gaps(batches: DataFrame) -> DataFrame:
+    """The gaps that later pulls have not wholly covered, with their `first_uncovered` instant."""
     unresolved = gap_coverage(batches).where("first_uncovered IS NOT NULL")
     return gaps_of(batches).join(unresolved, "related_batch_id")
 
@@ -92,9 +93,7 @@ def merged_backfills(gaps: DataFrame) -> DataFrame:
         priority="min(priority)",
         requested_at="min(requested_at)",
     ).withColumnRenamed("stretch_from", "backfill_from")
-    return with_position(
-        stretches, "priority, requested_at, brand_key, source_entity, backfill_from"
-    )
+    return with_position(stretches, "priority, requested_at, brand_key, source_entity, backfill_from")
 
 
 def coverage_holes(batches: DataFrame) -> DataFrame:
@@ -154,12 +153,8 @@ def failed_pulls(batches: DataFrame) -> DataFrame:
         recovered_at=after("min", f"IF({IS_SUCCESSFUL}, started_at, NULL)"),
     )
     shown = [*series, *WINDOW, "started_at", "error_message"]
-    failures = materialize(
-        placed.where("status = 'failed'").select("batch_id", *shown, "outage", "recovered_at")
-    )
-    counted = with_running(
-        failures, [*series, "outage"], order, minute, failures_in_row=through("sum", "1")
-    )
+    failures = materialize(placed.where("status = 'failed'").select("batch_id", *shown, "outage", "recovered_at"))
+    counted = with_running(failures, [*series, "outage"], order, minute, failures_in_row=through("sum", "1"))
     return with_position(counted, "started_at DESC, batch_id DESC").select(
         "batch_id", "position", *shown, "failures_in_row", "recovered_at"
     )

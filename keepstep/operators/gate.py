@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from keepstep.functions.batches import HAS_WINDOW, IS_ABORTED, IS_SNAPSHOT
-from keepstep.functions.text import quote
+from keepstep.functions.text import first_that_applies, quote
 from keepstep.model.vocabulary import FEED, WINDOW
 from keepstep.operators.frames import aggregate, derive, flag_matches
 from keepstep.operators.intervals import join_windows
@@ -17,9 +17,7 @@ _BASIC_CHECKS = {
 _SAFETY_CHECKS = {
     "deletes_not_allowed": "NOT coalesce(deletes_allowed, false)",
     "batch_failed": IS_ABORTED,
-    "incomplete_snapshot": (
-        "NOT pagination_complete OR (require_complete_snapshot AND NOT is_complete_snapshot)"
-    ),
+    "incomplete_snapshot": "NOT pagination_complete OR (require_complete_snapshot AND NOT is_complete_snapshot)",
     "invalid_window": f"NOT {HAS_WINDOW}",
     "records_missing": "raw_count < api_record_count",
     "unreadable_keys": "keyed_count < raw_count",
@@ -75,11 +73,8 @@ def gate_batches(
             "enabled AND allow_delete_reconciliation AS deletes_allowed",
             "require_complete_snapshot",
         )
-    checks = checks | (more_checks or {})
-    branches = " ".join(f"WHEN {test} THEN {quote(reason)}" for reason, test in checks.items())
-    return judged.selectExpr(
-        "*", f"CASE {branches} END AS skip_reason", "skip_reason IS NULL AS may_delete"
-    )
+    reasoned = derive(judged, skip_reason=first_that_applies(checks | (more_checks or {})))
+    return derive(reasoned, may_delete="skip_reason IS NULL")
 
 
 def with_scope_rule(rows: DataFrame, rules: DataFrame, *rule_columns: str) -> DataFrame:

@@ -52,16 +52,12 @@ def new_versions(timeline: DataFrame, kind: Kind, known: DataFrame | None = None
         version=f"first(version) {_BY_KEY} + row_number() {_BY_KEY} - 1",
         valid_to=f"lead(valid_from) {_BY_KEY}",
     )
-    return derive(numbered, is_current="valid_to IS NULL").where(
-        "change_type <> 'stored' OR NOT is_current"
-    )
+    return derive(numbered, is_current="valid_to IS NULL").where("change_type <> 'stored' OR NOT is_current")
 
 
 def all_versions(versions: DataFrame, stored: DataFrame, kind: Kind) -> DataFrame:
     """The written versions, plus version 1 of each row that has never changed."""
-    unchanged = derive(
-        without(stored, versions, ROW_KEY), version="1", change_type="'stored'", is_current="true"
-    )
+    unchanged = derive(without(stored, versions, ROW_KEY), version="1", change_type="'stored'", is_current="true")
     return union_all(versions, unchanged).select(kind.versions.columns)
 
 

@@ -31,9 +31,7 @@ def join_windows(
     feed, the two sides must not share a column name.
     """
     length = "unix_micros(requested_to) - unix_micros(requested_from)"
-    sized = derive(
-        windows.where("requested_from < requested_to"), _bits=f"3 * int(log2({length}) / 3)"
-    )
+    sized = derive(windows.where("requested_from < requested_to"), _bits=f"3 * int(log2({length}) / 3)")
     grid = [*FEED, *feed_settings, "_bits"]
     cells = sized.selectExpr(
         f"* EXCEPT ({', '.join(grid)})",
@@ -55,9 +53,7 @@ def elementary_spans(windows: DataFrame) -> DataFrame:
     Each span lies wholly inside or wholly outside each of the windows.
     """
     ends = windows.selectExpr(*FEED, f"explode(array({', '.join(WINDOW)})) AS span_to").distinct()
-    spans = with_running(
-        ends, FEED, ["span_to"], minute_number("span_to"), span_from=before("max", "span_to")
-    )
+    spans = with_running(ends, FEED, ["span_to"], minute_number("span_to"), span_from=before("max", "span_to"))
     return spans.where("span_from IS NOT NULL")
 
 

@@ -31,9 +31,7 @@ def with_rule_key(rows: DataFrame, rules: DataFrame) -> DataFrame:
 def source_rule_keys(records: DataFrame, batches: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per batch with a valid window and rule key, with the key's first line."""
     keyed = with_rule_key(records.where("business_key IS NOT NULL"), rules)
-    keys = aggregate(
-        keyed, ["batch_id", "rule_key"], first=f"min({struct_of(*LINE)})", record_count="count(rule_key)"
-    )
+    keys = aggregate(keyed, ["batch_id", "rule_key"], first=f"min({struct_of(*LINE)})", record_count="count(rule_key)")
     windows = batches.where(HAS_WINDOW).selectExpr(
         "batch_id", "requested_from AS scope_from", "requested_to AS scope_to"
     )

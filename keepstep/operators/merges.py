@@ -19,9 +19,7 @@ def bulk_upsert(stored: DataFrame, valid_records: DataFrame, kind: Kind, now: st
     latest = latest_per_key(valid_records, ["batch_id", "brand_key", *kind.values]).selectExpr(
         *ROW_KEY, "batch_id", "version_time", "brand_key AS offered_brand", f"{values} AS offered"
     )
-    compared = derive(
-        latest.join(stored, list(ROW_KEY), "left"), is_stale=is_older("version_time", VERSION_TIME)
-    )
+    compared = derive(latest.join(stored, list(ROW_KEY), "left"), is_stale=is_older("version_time", VERSION_TIME))
     return compared.selectExpr(
         *ROW_KEY,
         f"""CASE WHEN id IS NULL THEN 'insert'

@@ -25,6 +25,7 @@ class Running:
     looks_ahead: bool = False
 
     def over(self, value: str, keys: Sequence[str], order: Sequence[str], own_row: bool) -> str:
+        """The aggregate of `value` as a window expression."""
         direction = "DESC" if self.looks_ahead else "ASC"
         return f"""{self.function}({value}) OVER (PARTITION BY {", ".join(keys)}
             ORDER BY {", ".join(f"{column} {direction}" for column in order)}
@@ -32,14 +33,17 @@ class Running:
 
 
 def before(function: str, value: str) -> Running:
+    """Over the earlier rows."""
     return Running(function, value)
 
 
 def through(function: str, value: str) -> Running:
+    """Over the earlier rows and the row itself."""
     return Running(function, value, includes_row=True)
 
 
 def after(function: str, value: str) -> Running:
+    """Over the later rows."""
     return Running(function, value, looks_ahead=True)
 
 
@@ -108,6 +112,4 @@ def top(rows: DataFrame, count: int, order: str) -> DataFrame:
 def _sorted(rows: DataFrame, order: str) -> DataFrame:
     """Sort by a list such as `started_at DESC, batch_id`."""
     terms = [term.split() for term in order.split(",")]
-    return rows.orderBy(
-        [name for name, *_ in terms], ascending=["DESC" not in term for term in terms]
-    )
+    return rows.orderBy([name for name, *_ in terms], ascending=["DESC" not in term for term in terms])

@@ -50,9 +50,7 @@ def pages_of_complete_pulls(responses: DataFrame) -> DataFrame:
         records_before=before("sum", "record_count"),
     )
     unbroken = materialize(counted.where("pages_so_far = page_number"))
-    ends = aggregate(
-        unbroken.where("page_number >= total_pages"), ["batch_id"], last_page="min(page_number)"
-    )
+    ends = aggregate(unbroken.where("page_number >= total_pages"), ["batch_id"], last_page="min(page_number)")
     return unbroken.join(ends, "batch_id").where("page_number <= last_page")
 
 
@@ -70,9 +68,7 @@ def page_records(responses: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def pull_results(
-    pulling: DataFrame, pages: DataFrame, config: DataFrame, default_bucket: str
-) -> DataFrame:
+def pull_results(pulling: DataFrame, pages: DataFrame, config: DataFrame, default_bucket: str) -> DataFrame:
     """The ledger rows of pulls as their pages leave them, with `page_count` and `folder`."""
     totals = aggregate(pages, ["batch_id"], pages="count(*)", records="sum(record_count)")
     places = config.selectExpr(*FEED, "s3_bucket AS feed_bucket", "s3_prefix")

@@ -20,9 +20,7 @@ _QUANTILE_ACCURACY = 1000
 
 def records_in_window(lines: DataFrame, batches: DataFrame) -> DataFrame:
     """The records dated inside their batch's window, by the member that the batch names."""
-    windows = batches.where(HAS_WINDOW).selectExpr(
-        "batch_id", *WINDOW, f"{DATE_FIELD} AS date_field"
-    )
+    windows = batches.where(HAS_WINDOW).selectExpr("batch_id", *WINDOW, f"{DATE_FIELD} AS date_field")
     picked = derive(distinct_payloads(lines).join(windows, "batch_id"), date_text="json_tuple(line_text, date_field)")
     # The pick alone would also accept text that is not quite JSON.
     dated = derive(picked, record_time=f"IF(try_parse_json(line_text) IS NULL, NULL, {read_time('date_text')})")
@@ -98,9 +96,7 @@ def first_catches(valid_records: DataFrame, batches: DataFrame, since: str) -> D
         .drop("pull")
         .where(f"source_created_at >= {since}")
     )
-    windows = aggregate(
-        batches.where(IS_SUCCESSFUL), [*FEED, *WINDOW], first_pull=f"min({BATCH_ORDER})"
-    )
+    windows = aggregate(batches.where(IS_SUCCESSFUL), [*FEED, *WINDOW], first_pull=f"min({BATCH_ORDER})")
     late = join_windows(catches, windows, "source_created_at", where=f"first_pull < {BATCH_ORDER}")
     series = [*FEED, "run_type"]
     missed = aggregate(late, series, missed="count(DISTINCT object_id, line_number)")

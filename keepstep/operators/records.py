@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from keepstep.functions import documents
 from keepstep.functions.payloads import payload_hash
-from keepstep.functions.text import business_key, fold, is_record, one_of, payload_of, quote
+from keepstep.functions.text import business_key, first_that_applies, fold, is_record, one_of, payload_of, quote
 from keepstep.functions.times import VERSION_TIME
 from keepstep.functions.values import READERS
 from keepstep.model.kinds import AMOUNT, FLAG, KINDS, TIME, Kind, value_types
@@ -71,59 +71,46 @@ def line_blocks(lines: DataFrame, keys: Sequence[str], /, **more: str) -> DataFr
 
 def feed_adapters(config: DataFrame, layouts: Sequence[Layout] = BUILT_IN_LAYOUTS) -> DataFrame:
     """The feeds whose config names a layout that suits their entity, with that `adapter`."""
-    suits = " OR ".join(
-        f"(adapter = {quote(layout.name)} AND {is_kind(layout.kind)})" for layout in layouts
-    )
+    suits = " OR ".join(f"(adapter = {quote(layout.name)} AND {is_kind(layout.kind)})" for layout in layouts)
     return config.where(suits).select(*FEED, "adapter")
 
 
-def apply_layouts(
-    rows: DataFrame, config: DataFrame, layouts: Sequence[Layout] = BUILT_IN_LAYOUTS
-) -> DataFrame:
+def apply_layouts(rows: DataFrame, config: DataFrame, layouts: Sequence[Layout] = BUILT_IN_LAYOUTS) -> DataFrame:
     """Read each row's `line_text` by its feed's layout. Works on streams too.
 
     Adds the typed value columns of the layouts' kinds, and:
 
     - `adapter`, `source_id`, `main_amount` and `version_time`;
     - `business_key`, null unless the record is a JSON object with a usable id;
-    - `value_fault` and `bad_columns`, if an amount, time or flag is unreadable;
+    - `bad_column`, the first amount, time or flag that is unreadable;
     - `is_valid`, or else `reason_code`, why it cannot be staged, and `rejected_payload`.
     """
     kinds = kinds_of(layouts)
     types = value_types(kinds)
-    typed = _typed_members(_with_adapter(rows, config, layouts), layouts)
-
-    unreadable = {
-        name: f"({name} IS NULL AND trim(_text_{name}) <> '')"
-        for name, type_ in types.items()
-        if type_ in READERS
-    }
-    faults = " ".join(
-        f"WHEN {' OR '.join(unreadable[name] for name in names)} THEN '{fault}'"
-        for type_, fault in _VALUE_FAULTS.items()
-        if (names := [name for name in unreadable if types[name] == type_])
-    )
-    named = ", ".join(f"IF({test}, '{name}', NULL)" for name, test in unreadable.items())
+    converted = {fault: [name for name in types if types[name] == type_] for type_, fault in _VALUE_FAULTS.items()}
+    checked = [name for names in converted.values() for name in names]
     described = derive(
-        typed,
-        value_fault=f"CASE {faults} END",
-        bad_columns=f"concat_ws(', ', {named})",
+        _typed_members(_with_adapter(rows, config, layouts), layouts),
+        bad_column=first_that_applies({name: f"{name} IS NULL AND trim(_text_{name}) <> ''" for name in checked}),
         source_id=by_kind({kind: kind.source_id for kind in kinds}),
         main_amount=main_amount(kinds),
         version_time=VERSION_TIME,
     )
 
     key = by_kind({kind: business_key("brand_key", *kind.key_parts) for kind in kinds})
-    helpers = ", ".join(["_is_object", *(f"_text_{name}" for name in unreadable)])
-    return described.selectExpr(
-        f"* EXCEPT ({helpers})",
-        f"IF(_is_object AND trim(source_id) <> '', {key}, NULL) AS business_key",
-        """CASE WHEN NOT _is_object THEN 'malformed_json'
-            WHEN adapter IS NULL THEN 'unknown_feed'
-            WHEN coalesce(trim(source_id), '') = '' THEN 'missing_key'
-            ELSE value_fault END AS reason_code""",
-    ).selectExpr(
-        "*",
+    reasons = {
+        "malformed_json": "NOT _is_object",
+        "unknown_feed": "adapter IS NULL",
+        "missing_key": "coalesce(trim(source_id), '') = ''",
+        **{fault: one_of("bad_column", names) for fault, names in converted.items() if names},
+    }
+    judged = derive(
+        described,
+        business_key=f"IF(_is_object AND trim(source_id) <> '', {key}, NULL)",
+        reason_code=first_that_applies(reasons),
+    )
+    return judged.selectExpr(
+        f"* EXCEPT (_is_object, {', '.join(f'_text_{name}' for name in checked)})",
         "reason_code IS NULL AS is_valid",
         f"IF(reason_code IS NULL, NULL, {payload_of('line_text')}) AS rejected_payload",
     )
@@ -185,6 +172,8 @@ def _typed_members(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
         *map(text, types),
     )
     spent = ["_fits", *(f"_text_{name}" for name, type_ in types.items() if type_ not in READERS)]
+    # Parsing again is rare. Doing it here also keeps this wide step out of whole-stage code
+    # generation, whose single method would grow too long for the JVM to compile.
     is_any_object = documents.fetched_cleanly(documents.fetch_members("line_text", {}))
     return texts.selectExpr(
         f"* EXCEPT ({', '.join(spent)})",

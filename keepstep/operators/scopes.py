@@ -58,17 +58,13 @@ def missing_rows(
     return without(checked, present, ["batch_id", "_match", *FEED]).drop("_match")
 
 
-def missing_by_rule(
-    stored: DataFrame, records: DataFrame, batches: DataFrame, rules: DataFrame
-) -> DataFrame:
+def missing_by_rule(stored: DataFrame, records: DataFrame, batches: DataFrame, rules: DataFrame) -> DataFrame:
     """`missing_rows` by the key fields of each feed's rule, with `rule_key` and `scope_date`."""
     keyed = (with_rule_key(rows, rules) for rows in (stored, records))
     return derive(missing_rows(*keyed, batches, rules, "rule_key"), scope_date=SCOPE_DATE)
 
 
-def missing_by_fingerprint(
-    stored: DataFrame, records: DataFrame, batches: DataFrame, rules: DataFrame
-) -> DataFrame:
+def missing_by_fingerprint(stored: DataFrame, records: DataFrame, batches: DataFrame, rules: DataFrame) -> DataFrame:
     """`missing_rows` by a 64-bit hash of the business key, which is cheaper to shuffle and compare.
 
     A collision can hide a vanished row, but it cannot accuse a present one.
@@ -76,9 +72,7 @@ def missing_by_fingerprint(
     return missing_rows(stored, records, batches, rules, "xxhash64(business_key)")
 
 
-def count_parity(
-    stored: DataFrame, records: DataFrame, batches: DataFrame, rules: DataFrame
-) -> DataFrame:
+def count_parity(stored: DataFrame, records: DataFrame, batches: DataFrame, rules: DataFrame) -> DataFrame:
     """Per batch: its counts at each layer, and `warnings` where they disagree."""
     per_key = aggregate(
         derive(records, valid_key="IF(is_valid, business_key, NULL)"),
@@ -128,9 +122,7 @@ def snapshot_coverage(stored: DataFrame, gated: DataFrame, rules: DataFrame) ->
         )
     )
     dated = derive(with_scope_rule(active(stored), rules), scope_date=SCOPE_DATE)
-    moments = aggregate(
-        dated.where("scope_date IS NOT NULL"), [*FEED, "scope_date"], row_count="count(*)"
-    )
+    moments = aggregate(dated.where("scope_date IS NOT NULL"), [*FEED, "scope_date"], row_count="count(*)")
     checked = aggregate(
         join_windows(moments, scopes, "scope_date"),
         [*FEED, "scope_date", "row_count"],
@@ -138,9 +130,7 @@ def snapshot_coverage(stored: DataFrame, gated: DataFrame, rules: DataFrame) ->
         checked_at="max(checked_at)",
     )
     day = [*FEED, "scope_day"]
-    totals = aggregate(
-        derive(moments, scope_day=utc_day("scope_date")), day, active_rows="sum(row_count)"
-    )
+    totals = aggregate(derive(moments, scope_day=utc_day("scope_date")), day, active_rows="sum(row_count)")
     checks = aggregate(
         derive(checked, scope_day=utc_day("scope_date")),
         day,

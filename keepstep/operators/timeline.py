@@ -82,9 +82,7 @@ class Backlog:
             valid_count="count_if(is_valid)",
             latest=f"max(IF(is_valid, {struct_of(*RECORD_ORDER, *columns)}, NULL))",
         )
-        sightings = materialize(
-            reduced.select("*", *(f"latest.{name}" for name in columns)).drop("latest")
-        )
+        sightings = materialize(reduced.select("*", *(f"latest.{name}" for name in columns)).drop("latest"))
         if "applied_at" not in batches.columns:
             batches = derive(batches, applied_at="started_at")
         if overtaken is None:
@@ -95,6 +93,7 @@ class Backlog:
         return cls(materialize(gated), sightings, list(columns))
 
     def forbid_deletes(self, batch_ids: DataFrame, reason: str) -> "Backlog":
+        """The same backlog, with the gate closed for the listed batches."""
         return replace(self, batches=materialize(close_gate(self.batches, batch_ids, reason)))
 
     def where(self, condition: str) -> "Backlog":
@@ -148,6 +147,7 @@ def within_reach(stored: DataFrame, backlog: Backlog, *more_keys: DataFrame) ->
 
 
 def stored_steps(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each stored row as the first step of its key."""
     return stored.selectExpr(
         *ROW_KEY,
         "brand_key",
@@ -248,6 +248,7 @@ def final_rows(timeline: DataFrame) -> DataFrame:
 
 
 def changed_rows(timeline: DataFrame) -> DataFrame:
+    """The rows that the timeline inserted or changed, after their last step."""
     return timeline.where("is_last AND is_changed")
 
 

@@ -13,9 +13,7 @@ from keepstep.sources.warehouse import Warehouse
 def decode_arrival_events(spark: SparkSession, folder: str) -> DataFrame:
     """One row per delivery and object that it announces, with the key decoded."""
     announced = arrivals.announcements(Warehouse(spark, folder).read(tables.QUEUE_DELIVERIES))
-    return announced.select(
-        "delivery_id", "entry_number", "message_id", *OBJECT, "event_name", "event_time"
-    )
+    return announced.select("delivery_id", "entry_number", "message_id", *OBJECT, "event_name", "event_time")
 
 
 def log_arrivals(spark: SparkSession, folder: str) -> DataFrame:

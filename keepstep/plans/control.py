@@ -48,9 +48,7 @@ def watermark_status(spark: SparkSession, folder: str, as_of: datetime = AS_OF)
     return feeds.watermark_status(views.config(warehouse), marks, instant(as_of))
 
 
-def register_lookback_scopes(
-    spark: SparkSession, folder: str, as_of: datetime = AS_OF
-) -> DataFrame:
+def register_lookback_scopes(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The snapshot slices of each feed's lookback, and which of them had to be registered."""
     slices = jobs.register_lookback_scopes(Warehouse(spark, folder).branch(), as_of)
     return slices.drop("scope_type")

@@ -43,9 +43,7 @@ def open_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The gaps that are still unresolved, newest first."""
     details = [*_GAP[1:], "first_uncovered", "detected_at", "error_message"]
     found = gaps.open_gaps(views.ledger(Warehouse(spark, folder)))
-    ranked = with_position(
-        found.select("related_batch_id", *details), "detected_at DESC, related_batch_id DESC"
-    )
+    ranked = with_position(found.select("related_batch_id", *details), "detected_at DESC, related_batch_id DESC")
     return ranked.select("related_batch_id", "position", *details)
 
 

@@ -26,9 +26,7 @@ def verify_landed_pulls(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, landing_root = source.branch(), scratch_path(spark)
     jobs.land_pulls(warehouse, landing_root)
     written = materialize(
-        warehouse.read(tables.LANDING_OBJECTS).join(
-            source.read(tables.LANDING_OBJECTS), "object_id", "left_anti"
-        )
+        warehouse.read(tables.LANDING_OBJECTS).join(source.read(tables.LANDING_OBJECTS), "object_id", "left_anti")
     )
     return files.verify_manifests(written, read_lines(files.data_files(written), landing_root))
 

@@ -12,9 +12,7 @@ from keepstep.sources import views
 from keepstep.sources.warehouse import Warehouse
 
 
-def forecast_batch_volume(
-    spark: SparkSession, folder: str, learn_until: datetime = FORECAST_START
-) -> DataFrame:
+def forecast_batch_volume(spark: SparkSession, folder: str, learn_until: datetime = FORECAST_START) -> DataFrame:
     """How many records each recent pull should have brought, and whether it was short."""
     return volume.forecast_volume(views.ledger(Warehouse(spark, folder)), instant(learn_until))
 

@@ -12,29 +12,21 @@ from keepstep.sources.warehouse import Warehouse
 def orphan_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The active transactions that lead to no active player, and the id that would repair them."""
     warehouse = Warehouse(spark, folder)
-    found = players.orphans(
-        views.stored_rows(warehouse, TRANSACTION_KINDS), warehouse.read(PLAYER.final)
-    )
-    return found.select(
-        "source_entity", "business_key", "player_id", "problem", "suggested_player_id"
-    )
+    found = players.orphans(views.stored_rows(warehouse, TRANSACTION_KINDS), warehouse.read(PLAYER.final))
+    return found.select("source_entity", "business_key", "player_id", "problem", "suggested_player_id")
 
 
 def repair_player_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored transaction's `player_id`, after the missing and wrong ones were set."""
     warehouse = Warehouse(spark, folder).branch()
     link_players(warehouse)
-    return views.stored_rows(warehouse, TRANSACTION_KINDS).select(
-        "source_entity", "business_key", "player_id"
-    )
+    return views.stored_rows(warehouse, TRANSACTION_KINDS).select("source_entity", "business_key", "player_id")
 
 
 def player_money_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each active player's bets, payouts, deposits and withdrawals, without deleted ones."""
     warehouse = Warehouse(spark, folder)
-    return players.money_summary(
-        views.stored_rows(warehouse, TRANSACTION_KINDS), warehouse.read(PLAYER.final)
-    )
+    return players.money_summary(views.stored_rows(warehouse, TRANSACTION_KINDS), warehouse.read(PLAYER.final))
 
 
 def link_player_accounts(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,14 +39,10 @@ def profile_payload_fields(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.payload_fields(views.lines(Warehouse(spark, folder)))
 
 
-def late_arrival_coverage(
-    spark: SparkSession, folder: str, since: datetime = LEDGER_START
-) -> DataFrame:
+def late_arrival_coverage(spark: SparkSession, folder: str, since: datetime = LEDGER_START) -> DataFrame:
     """Which kind of pull first caught each new record, to tune overlap and lookback."""
     warehouse = Warehouse(spark, folder)
-    return profiling.first_catches(
-        views.valid_records(warehouse), views.ledger(warehouse), instant(since)
-    )
+    return profiling.first_catches(views.valid_records(warehouse), views.ledger(warehouse), instant(since))
 
 
 def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,9 +50,7 @@ def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.estimate_distinct_keys(views.records(Warehouse(spark, folder)))
 
 
-def approx_arrival_lag(
-    spark: SparkSession, folder: str, since: datetime = LEDGER_START
-) -> DataFrame:
+def approx_arrival_lag(spark: SparkSession, folder: str, since: datetime = LEDGER_START) -> DataFrame:
     """Percentiles of the time from a record's creation to its first landing."""
     records = views.valid_records(Warehouse(spark, folder))
     return profiling.estimate_arrival_lag(records, instant(since))

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from keepstep.functions.batches import IS_ABORTED, IS_LANDED, IS_SNAPSHOT
-from keepstep.functions.text import fold
+from keepstep.functions.text import fold, quote
 from keepstep.jobs import merges, recovery, reports
 from keepstep.jobs import sync as jobs
 from keepstep.jobs.pending import preview
@@ -129,16 +129,16 @@ def latest_delete_audits(spark: SparkSession, folder: str, count: int = 20) -> D
     )
 
 
-def latest_deletes(spark: SparkSession, folder: str, count: int = 20) -> DataFrame:
-    """The newest rows of the game delete history, counting those of the pending batches."""
+def latest_deletes(spark: SparkSession, folder: str, count: int = 20, batch_id: str | None = None) -> DataFrame:
+    """The newest rows of the game delete history, of one batch or all, pending ones included."""
     warehouse = Warehouse(spark, folder)
     _, timeline = preview(warehouse, views.ledger(warehouse, [GAME]), [*GAME.key_parts, *ROW_TIMES], [GAME])
     row = ["batch_id", "business_key", "brand_key", *GAME.key_parts, "source_created_at"]
     written = warehouse.read(GAME.delete_history).select(*row, "delete_reason", "deleted_detected_at")
-    pending = timeline.where("outcome = 'delete'").select(
-        *row, "source_delete_reason", "source_deleted_at"
-    )
+    pending = timeline.where("outcome = 'delete'").select(*row, "source_delete_reason", "source_deleted_at")
     deletes = written.union(pending).withColumnRenamed("source_created_at", "creation_date")
+    if batch_id is not None:
+        deletes = deletes.where(f"batch_id = {quote(batch_id)}")
     return top(deletes, count, "deleted_detected_at DESC, batch_id DESC, business_key").selectExpr(
         "batch_id", "business_key", "position", "* EXCEPT (batch_id, business_key, position)"
     )
@@ -151,9 +151,7 @@ def restate_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(tables.DAILY_TOTALS)
 
 
-def replay_to_point_in_time(
-    spark: SparkSession, folder: str, until: datetime = RECOVERY_POINT
-) -> DataFrame:
+def replay_to_point_in_time(spark: SparkSession, folder: str, until: datetime = RECOVERY_POINT) -> DataFrame:
     """All final tables, rebuilt from nothing but the batches that started before `until`."""
     return recovery.replay(Warehouse(spark, folder), until, scratch_path(spark)).selectExpr(
         "source_entity",

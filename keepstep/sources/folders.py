@@ -21,6 +21,14 @@ class Folder:
         """The location with its scheme, for readers that do not know the default file system."""
         return self._files.makeQualified(self._path(self.location)).toString()
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path(self.location))
+
+    def make(self) -> None:
+        if self.exists():
+            raise FileExistsError(self.location)
+        self._files.mkdirs(self._path(self.location))
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._path(self / name))
 

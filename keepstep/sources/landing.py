@@ -27,9 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _LINES_PER_CHUNK = 2_000
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
-_READ_LINES = pa.schema(
-    {"object_id": pa.int64(), "line_number": pa.int32(), "line_text": pa.string()}
-)
+_READ_LINES = pa.schema({"object_id": pa.int64(), "line_number": pa.int32(), "line_text": pa.string()})
 _CHECKED_FILES = pa.schema({"object_id": pa.int64(), "record_count": pa.int64()})
 _WRITTEN_FILES = pa.schema(
     {
@@ -118,9 +116,7 @@ def _map_files(
         return _batches(rows, schema)
 
     # The listing is tiny next to the files behind it, so its size must not decide the task count.
-    tasks = max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     listed = files.select("object_id", *OBJECT).repartition(tasks, "object_id")
     return listed.mapInArrow(read, from_arrow_schema(schema))
 

@@ -26,8 +26,8 @@ class _OwnFolder(Folder):
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, f"{_shared_folder(spark)}/keepstep-{uuid4().hex}")
+        self.make()
         self._own_path = self._path(self.location)
-        self._files.mkdirs(self._own_path)
         self._files.deleteOnExit(self._own_path)
 
     def discard(self) -> None:

@@ -30,9 +30,7 @@ def rules(warehouse: Warehouse) -> DataFrame:
     return first_per_key(warehouse.read(tables.RULES), FEED, "rule_id DESC")
 
 
-def ledger(
-    warehouse: Warehouse, kinds: Sequence[Kind] | None = None, batch_id: str | None = None
-) -> DataFrame:
+def ledger(warehouse: Warehouse, kinds: Sequence[Kind] | None = None, batch_id: str | None = None) -> DataFrame:
     """The batches of the given kinds, or just the one named, which must be among them."""
     batches = of_kinds(warehouse.read(tables.LEDGER), kinds)
     if batch_id is not None:
@@ -58,6 +56,7 @@ def lines_of(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
 
 
 def adapters(warehouse: Warehouse) -> DataFrame:
+    """The feeds that have an adapter."""
     return feed_adapters(config(warehouse), warehouse.layouts)
 
 
@@ -67,6 +66,7 @@ def parsed(warehouse: Warehouse, some_lines: DataFrame, kinds: Sequence[Kind] |
 
 
 def records(warehouse: Warehouse, kinds: Sequence[Kind] | None = None) -> DataFrame:
+    """All landed records of the given kinds, valid or not."""
     return parsed(warehouse, lines(warehouse, kinds), kinds)
 
 
@@ -87,9 +87,7 @@ def staged_records(warehouse: Warehouse) -> DataFrame:
     return judged.selectExpr("*", f"{VERSION_TIME} AS version_time")
 
 
-def stored_rows(
-    warehouse: Warehouse, kinds: Sequence[Kind] = KINDS, at: int | None = None
-) -> DataFrame:
+def stored_rows(warehouse: Warehouse, kinds: Sequence[Kind] = KINDS, at: int | None = None) -> DataFrame:
     """The final tables of `kinds` as one frame, in which every row names its entity."""
 
     def with_entity(kind: Kind) -> DataFrame:

@@ -27,6 +27,7 @@ from keepstep.sources.folders import Folder
 from keepstep.sources.scratch import scratch_path
 
 _PARALLEL_WRITES = 6
+_COMMIT_LOCK = RLock()
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -72,10 +73,17 @@ class Warehouse:
         set_defaults(spark, SPLIT_SKEWED_JOINS)
         self.spark = spark
         self.folder = Folder(spark, root)
+        if base is None and not self.folder.exists():
+            raise FileNotFoundError(f"there is no warehouse at {root}")
         self.layouts = tuple(layouts)
         self._base = base
         self._newest = _Contents()
-        self._lock = RLock()
+
+    @classmethod
+    def create(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """An empty warehouse in a folder that does not exist yet."""
+        Folder(spark, root).make()
+        return cls(spark, root)
 
     def branch(self, root: str | None = None) -> "Warehouse":
         """A warehouse that sees this one's tables but writes to `root`, or to scratch space."""
@@ -90,6 +98,7 @@ class Warehouse:
         return self.folder / f"{table.name}.parquet"
 
     def has(self, table: Table) -> bool:
+        """Whether anything was ever written to the table. No job is run."""
         return bool(self._contents().parts.get(table.name)) or self._has_start(table)
 
     def bookmark(self, name: str) -> int | None:
@@ -99,19 +108,8 @@ class Warehouse:
     def read(self, table: Table, at: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood after commit `at` (0: before any job)."""
         contents = self._contents() if at is None else self._load(at)
-        parts = contents.parts.get(table.name, [])
-        if not parts:
-            return self._start(table)
-        rows = self._scan(table, [part for part in parts if part.has_rows])
-        if not parts[0].is_whole_table and self._has_start(table):
-            rows = rows.union(self._start(table).selectExpr("*", "0L AS _commit"))
-        for hides_by in sorted({part.hides_by for part in parts} - {""}):
-            columns = hides_by.split(",")
-            newer = self._scan(table, [part for part in parts if part.hides_by == hides_by])
-            same = " AND ".join(f"older.{name} = newer.{name}" for name in columns)
-            hidden = F.expr(f"{same} AND older._commit < newer._commit")
-            rows = rows.alias("older").join(newer.alias("newer"), hidden, "left_anti")
-        return rows.drop("_commit")
+        parts = contents.parts.get(table.name)
+        return self._merge(table, parts).drop("_commit") if parts else self._start(table)
 
     def read_stream(self, table: Table, max_files: int | None = None) -> DataFrame:
         """The files that appear under the table's plain path, as a stream."""
@@ -134,16 +132,38 @@ class Warehouse:
             commit.wait()
         self._publish(commit, start)
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table whose rows were changed, so that readers no longer merge the changes."""
-        if any(part.hides_by for part in self._contents().parts.get(table.name, [])):
-            with self.commit() as commit:
-                commit.replace(table, self.read(table).hint("rebalance"))
+    def compact(self, table: Table, absorb_plain_files: bool = False) -> None:
+        """Merge the folders of a table whose rows were changed, so that readers have less to merge.
+
+        With `absorb_plain_files` the result is the whole table. Files under its plain path are then
+        no longer read, so this does not suit a table that other writers add to.
+        """
+        parts = self._contents().parts.get(table.name, [])
+        if not any(part.hides_by for part in parts):
+            return
+        rows = self._merge(table, parts)
+        with self.commit() as commit:
+            if absorb_plain_files or parts[0].is_whole_table:
+                commit.replace(table, rows.hint("rebalance"))
+            else:
+                commit.revert(table)
+                commit.upsert(table, rows.where("_commit > 0").hint("rebalance"))
+                commit.delete(table, self._start(table).select(*table.key).join(rows, list(table.key), "left_anti"))
+
+    def _merge(self, table: Table, parts: Sequence[_Part]) -> DataFrame:
+        """The rows that no later commit hides, each with the number of the `_commit` that wrote it."""
+        rows = self._scan(table, [part for part in parts if part.has_rows])
+        if not parts[0].is_whole_table and self._has_start(table):
+            rows = rows.union(self._start(table).selectExpr("*", "0L AS _commit"))
+        for hides_by in sorted({part.hides_by for part in parts} - {""}):
+            newer = self._scan(table, [part for part in parts if part.hides_by == hides_by])
+            same = " AND ".join(f"older.{name} = newer.{name}" for name in hides_by.split(","))
+            hidden = F.expr(f"{same} AND older._commit < newer._commit")
+            rows = rows.alias("older").join(newer.alias("newer"), hidden, "left_anti")
+        return rows
 
     def _has_start(self, table: Table) -> bool:
-        return self.folder.has(f"{table.name}.parquet") or bool(
-            self._base and self._base.has(table)
-        )
+        return self.folder.has(f"{table.name}.parquet") or bool(self._base and self._base.has(table))
 
     def _start(self, table: Table) -> DataFrame:
         if self.folder.has(f"{table.name}.parquet"):
@@ -162,7 +182,7 @@ class Warehouse:
         def is_missing(number: int) -> bool:
             return not self.folder.has(_commit_file(number))
 
-        with self._lock:
+        with _COMMIT_LOCK:
             known, step = self._newest.number, 1
             while not is_missing(known + step):
                 step *= 2
@@ -179,7 +199,7 @@ class Warehouse:
         return _Contents(number, parts, stored["bookmarks"])
 
     def _publish(self, commit: "Commit", start: _Contents) -> None:
-        with self._lock:
+        with _COMMIT_LOCK:
             newest = self._contents()
             parts = dict(newest.parts)
             for name in commit.restarted | set(commit.parts):
@@ -212,6 +232,7 @@ class Commit:
         self._running: list[Future] = []
 
     def append(self, table: Table, rows: DataFrame) -> None:
+        """Add the rows without looking at the stored ones."""
         self._write(table, _conform(rows, table.types))
 
     def insert_new(self, table: Table, rows: DataFrame) -> None:

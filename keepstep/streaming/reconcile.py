@@ -37,9 +37,7 @@ _ARRIVAL = "struct(arrived_at, batch_id)"
 _BRAND = fold("brand_key")
 
 
-def reconcile_arrivals(
-    warehouse: Warehouse, pace: Pace, patience: timedelta = PATIENCE
-) -> StreamingQuery:
+def reconcile_arrivals(warehouse: Warehouse, pace: Pace, patience: timedelta = PATIENCE) -> StreamingQuery:
     """Start the stream. Batches that are not known to be whole wait until `patience` runs out."""
     arriving = warehouse.read_stream(tables.LANDING_LINES, pace.max_files)
     return start(

@@ -18,9 +18,7 @@ from keepstep.streaming.runner import DRAIN, Pace, start
 logger = logging.getLogger(__name__)
 
 
-def process_messages(
-    warehouse: Warehouse, pace: Pace = DRAIN, landing_root: str | None = None
-) -> StreamingQuery:
+def process_messages(warehouse: Warehouse, pace: Pace = DRAIN, landing_root: str | None = None) -> StreamingQuery:
     """Work through the queue's deliveries.
 
     A message is judged by the body that it first came with, and again at each redelivery, since a
@@ -39,9 +37,7 @@ def _process(commit: Commit, messages: DataFrame, landing_root: str | None) -> N
     warehouse = commit.warehouse
     announced = materialize(arrivals.entries(messages).drop("body"))
     located = materialize(
-        arrivals.locate_files(
-            announced, warehouse.read(tables.LANDING_OBJECTS), views.ledger(warehouse)
-        )
+        arrivals.locate_files(announced, warehouse.read(tables.LANDING_OBJECTS), views.ledger(warehouse))
     )
     located, lines = _open(located, landing_root) if landing_root else (located, views.lines(warehouse))
     opened = matching(lines, located.where("file_error IS NULL"), ["object_id"])
@@ -76,8 +72,6 @@ def _open(files: DataFrame, landing_root: str) -> tuple[DataFrame, DataFrame]:
 
 def _log(commit_number: int, outcomes: DataFrame) -> None:
     """One line per error code. Bodies and payloads hold personal data and are never logged."""
-    if not logger.isEnabledFor(logging.INFO):
-        return
     summary = aggregate(
         outcomes,
         ["error_code"],
@@ -88,4 +82,4 @@ def _log(commit_number: int, outcomes: DataFrame) -> None:
     )
     for row in summary.collect():
         details = " ".join(f"{name}={value}" for name, value in row.asDict().items())
-        logger.info("commit=%d %s", commit_number, details)
+        logger.log(logging.WARNING if row.error_code else logging.INFO, "commit=%d %s", commit_number, details)

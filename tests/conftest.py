@@ -4,11 +4,11 @@ from functools import cache
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from keepstep import Warehouse
 from keepstep.cli import ready_made_queries
 from keepstep.operators.frames import SMALL_BYTES_PER_CORE
+from keepstep.session import session_builder
 from tests.naive.world import World
 from tests.odd_tables import odd_tables
 from tests.support import deliver
@@ -18,11 +18,11 @@ from tests.support import deliver
 def spark(tmp_path_factory):
     """A session in a zone far from UTC, which no result may depend on."""
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

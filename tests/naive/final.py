@@ -82,9 +82,7 @@ class Tables:
                 continue
             update = {} if version(record) < version(row) else values(record)
             if row.is_source_deleted and not superseded:
-                update |= ACTIVE.but(
-                    source_reactivated_at=batch.started_at, source_reactivated_batch_id=batch.batch_id
-                )
+                update |= ACTIVE.but(source_reactivated_at=batch.started_at, source_reactivated_batch_id=batch.batch_id)
             self._change(outcome, batch, row, update)
 
     def apply_event(self, event, respect_tombstones=False):
@@ -114,9 +112,7 @@ class Tables:
         row.update(update)
         self.counts[batch.batch_id][outcome] += 1
         if outcome not in ("stale", "duplicate"):
-            self.changes.append(
-                row.but(outcome=outcome, before=before, batch_id=batch.batch_id, at=batch.started_at)
-            )
+            self.changes.append(row.but(outcome=outcome, before=before, batch_id=batch.batch_id, at=batch.started_at))
 
 
 def applied(world, stored, batches):

@@ -218,9 +218,7 @@ def profile_payload_fields(world):
 def business_key_collisions(world):
     keyed = [row for row in world.records if row.business_key and row.source_entity != "players"]
     for rows in grouped(world.games + world.wallets + keyed, "source_entity", "business_key").values():
-        spellings = {
-            (row.brand_key, row.platform or "", row[SOURCE_ID[row.source_entity]] or "") for row in rows
-        }
+        spellings = {(row.brand_key, row.platform or "", row[SOURCE_ID[row.source_entity]] or "") for row in rows}
         if len(spellings) > 1:
             yield rows[0].but(
                 spelling_count=len(spellings),

@@ -265,9 +265,7 @@ class World:
         self.config = {feed(row): row for row in self._table("api_pull_config")}
         self.rules = {feed(row): row for row in self._table("entity_batch_rule")}
         self.scopes = self._table("reconciliation_scope")
-        self.lines = sorted(
-            {line_order(line): line for line in self._table("landing_lines")}.values(), key=line_order
-        )
+        self.lines = sorted({line_order(line): line for line in self._table("landing_lines")}.values(), key=line_order)
         self.games = [row.but(source_entity="gameTx") for row in self._table("final_game_tx")]
         self.wallets = self._table("final_wallet_tx")
         self.players = [row.but(source_entity="players") for row in self._table("final_players")]

@@ -61,9 +61,7 @@ def bag(rows: Iterable[Mapping], columns: Sequence[str]) -> Counter:
     return Counter(tuple(comparable(row[name]) for name in columns) for row in rows)
 
 
-def assert_same_rows(
-    actual: DataFrame | pa.Table, expected: Iterable[Mapping], ignore: Sequence[str] = ()
-) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[Mapping], ignore: Sequence[str] = ()) -> None:
     """Both have the same rows, as often, in the columns of `actual`."""
     table = actual.toArrow() if isinstance(actual, DataFrame) else actual
     columns = [name for name in table.column_names if name not in ignore]

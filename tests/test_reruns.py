@@ -22,7 +22,7 @@ CAPTURED = [tables.RAW_CHANGES, tables.CHANGE_QUARANTINE, tables.INPUT_AUDIT]
 
 def stage_and_reprocess(warehouse):
     staging.stage(warehouse, require_known_player=True)
-    staging.reprocess_quarantine(warehouse.with_layouts(FALLBACK))
+    staging.reprocess_quarantine(warehouse.with_layouts(FALLBACK), require_known_player=True)
 
 
 JOBS = {

@@ -4,14 +4,16 @@ from datetime import timedelta
 
 import pytest
 
-from keepstep import GAME, WALLET, Warehouse
+from keepstep import GAME, WALLET, Layout, Warehouse
 from keepstep.jobs import recovery
+from keepstep.jobs.changes import apply_changes
 from keepstep.jobs.merges import delete_leniently
+from keepstep.jobs.staging import reprocess_quarantine
 from keepstep.jobs.sync import apply_pending, sync
 from keepstep.model import tables
 from keepstep.sources import views
 from keepstep.sources.warehouse import Commit
-from tests.source import CLOSES, Source, record, state
+from tests.source import CLOSES, OPENS, Source, record, state
 from tests.support import deliver
 
 
@@ -142,6 +144,30 @@ def test_a_stop_before_the_last_write_applies_nothing_twice(warehouse, source, m
     assert [warehouse.read(table).count() for table in written] == [5, 5, 1, 4, 2]
 
 
+def test_a_stale_event_does_not_revive_what_a_snapshot_deleted(warehouse, source, tmp_path):
+    event = {"op": "insert", "brand_key": "acme", "external_id": "B", "source_created_at": OPENS}
+    deliver(tmp_path, cdc_game_tx=[event | {"log_seq": 2, "event_time": CLOSES}])
+    apply_changes(warehouse)
+    source.pull("snapshot", "A")
+    apply_pending(warehouse, [GAME])
+    deliver(tmp_path, cdc_game_tx=[event | {"log_seq": 1, "event_time": OPENS}])
+    apply_changes(warehouse)
+    assert state(warehouse, GAME) == "Ab"
+
+
+def test_records_recovered_from_quarantine_reach_the_final_table(warehouse, source, tmp_path):
+    feed = {"config_id": 2, "brand_key": "acme", "source_entity": "gameTx", "adapter": "ids_only"}
+    deliver(tmp_path, api_pull_config=[feed])
+    source.pull("first", "AB")
+    sync(warehouse, [GAME])
+    assert state(warehouse, GAME) == ""
+
+    onboarded = warehouse.with_layouts(Layout("ids_only", GAME, {"external_id": "id"}))
+    reprocess_quarantine(onboarded)
+    sync(onboarded, [GAME])
+    assert state(warehouse, GAME) == "AB"
+
+
 @pytest.mark.parametrize("job", [sync, delete_leniently])
 def test_an_unknown_batch_is_refused(job, warehouse, source):
     with pytest.raises(ValueError, match="Unknown batch_id"):

@@ -41,10 +41,15 @@ def test_changes_overlay_the_plain_files(warehouse, rows, tmp_path):
     expected = [("a", 2), ("c", 1), ("d", 4), ("e", 3)]
     assert contents(reopened) == expected
     assert {row.note for row in reopened.read(STOCK).collect()} == {"kept"}
-    reopened.compact(STOCK)
-    assert contents(warehouse) == expected
     assert contents(warehouse, at=0) == [("a", 1), ("b", 1), ("c", 1)]
 
+    reopened.compact(STOCK)
+    rows(f=5).write.mode("append").parquet(warehouse.plain_path(STOCK))
+    assert contents(warehouse) == [*expected, ("f", 5)]
+    reopened.compact(STOCK, absorb_plain_files=True)
+    assert contents(warehouse) == [*expected, ("f", 5)]
+    assert len(warehouse.read(STOCK).inputFiles()) == 1
+
 
 def test_a_failed_write_publishes_none_of_the_others(warehouse, rows):
     with pytest.raises(Exception, match="out of order"), warehouse.commit() as commit:
@@ -65,6 +70,11 @@ def test_overlapping_jobs_may_not_share_a_table(warehouse, rows):
     assert (contents(warehouse), contents(warehouse, SALES)) == ([("a", 3)], [("a", 1)])
 
 
+def test_a_mistyped_folder_is_not_taken_for_an_empty_warehouse(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Warehouse(spark, tmp_path / "mistyped")
+
+
 def test_a_branch_leaves_its_base_alone(warehouse, rows):
     with warehouse.commit() as commit:
         commit.append(STOCK, rows(a=1, b=1))
