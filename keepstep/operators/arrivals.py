@@ -175,7 +175,7 @@ def queue_backlog(deliveries: DataFrame) -> DataFrame:
 def locate_files(announced: DataFrame, objects: DataFrame, batches: DataFrame) -> DataFrame:
     """Each announced object with its `object_id`, and a `file_error` if it cannot be opened."""
     wanted = announced.where("s3_key IS NOT NULL").select(*OBJECT).distinct()
-    listed = matching(objects.select(*OBJECT, "object_id", "landed_at"), wanted, OBJECT)
+    listed = matching(objects.select(*OBJECT, "object_id", "size_bytes", "landed_at"), wanted, OBJECT)
     found = first_per_key(listed, OBJECT, "object_id DESC")
     named = derive(wanted.join(found, list(OBJECT), "left"), **paths.named_by("s3_key"))
     return derive(

@@ -22,18 +22,19 @@ def last_responses(responses: DataFrame) -> DataFrame:
     Bodies are summarized where they are read, so that they never enter a shuffle.
     """
     summaries = derive(
-        derive(responses, document="try_parse_json(body)"),
+        derive(spread(responses, ["response_id"]), document="try_parse_json(body)"),
         is_good=is_true("document", "api_success"),
         total_pages=f"coalesce({member('document', 'total_pages', 'bigint')}, 1)",
         total_records=member("document", "total_records", "bigint"),
         record_count=f"coalesce(array_size({_RECORDS}), 0)",
     )
-    return aggregate(
+    pages = aggregate(
         summaries,
         ["batch_id", "page_number"],
         responses="count(*)",
         last=f"max({struct_of('fetched_at', 'response_id', *_PAGE_FACTS)})",
-    ).select("batch_id", "page_number", "responses", "last.*")
+    )
+    return materialize(pages.select("batch_id", "page_number", "responses", "last.*"))
 
 
 def pages_of_complete_pulls(responses: DataFrame) -> DataFrame:
@@ -102,7 +103,7 @@ def file_lines(landing: DataFrame, records: DataFrame, records_per_file: int) ->
 
 def check_pagination(responses: DataFrame, batches: DataFrame) -> DataFrame:
     """Per pull: whether all its pages came, and whether the source held still meanwhile."""
-    pages = materialize(last_responses(responses))
+    pages = last_responses(responses)
     pulls = aggregate(
         union_all(pages, batches.where("status = 'pulling'").select("batch_id")),
         ["batch_id"],

@@ -26,6 +26,7 @@ from keepstep.sources.folders import Folder
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _LINES_PER_CHUNK = 2_000
+_GZIP_BYTES_PER_TASK = 16 * 2**20
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _READ_LINES = pa.schema({"object_id": pa.int64(), "line_number": pa.int32(), "line_text": pa.string()})
 _CHECKED_FILES = pa.schema({"object_id": pa.int64(), "record_count": pa.int64()})
@@ -115,8 +116,9 @@ def _map_files(
         )
         return _batches(rows, schema)
 
-    # The listing is tiny next to the files behind it, so its size must not decide the task count.
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # The listing is tiny next to the files behind it, so their bytes decide the number of tasks.
+    total_bytes = files.selectExpr("coalesce(sum(size_bytes), 0)").first()[0]
+    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // _GZIP_BYTES_PER_TASK)
     listed = files.select("object_id", *OBJECT).repartition(tasks, "object_id")
     return listed.mapInArrow(read, from_arrow_schema(schema))
 
