@@ -139,6 +139,7 @@ _OPTIONS = {
     "landing_root": ("--landing-root", {"help": "the folder that holds the landing buckets"}),
     "target": ("--target", {"help": "a folder that does not exist yet"}),
     "as_of": ("--as-of", {"type": datetime.fromisoformat, "help": "ISO time; default: now"}),
+    "since": ("--since", {"type": datetime.fromisoformat, "help": "ISO time; skip older files"}),
     "until": ("--until", {"type": datetime.fromisoformat, "help": "ISO time"}),
     "restage": ("--restage", {"action": "store_true", "help": "replace what was staged before"}),
     "require_known_player": ("--require-known-player", {"action": "store_true", "help": "quarantine orphans"}),

@@ -66,10 +66,10 @@ def land_pulls(
         write_gaps(commit, results)
 
 
-def refresh_listing(warehouse: Warehouse, landing_root: str) -> None:
+def refresh_listing(warehouse: Warehouse, landing_root: str, since: datetime | None = None) -> None:
     """Add the objects that other writers put in the landing area to the listing."""
     with warehouse.commit() as commit:
-        commit.insert_new(tables.LANDING_OBJECTS, landing.list_objects(warehouse.spark, landing_root))
+        commit.insert_new(tables.LANDING_OBJECTS, landing.list_objects(warehouse.spark, landing_root, since))
 
 
 def load_raw_files(warehouse: Warehouse, landing_root: str) -> None:

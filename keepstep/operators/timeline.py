@@ -128,6 +128,7 @@ def apply_backlog(stored: DataFrame, backlog: Backlog) -> DataFrame:
 def within_reach(stored: DataFrame, backlog: Backlog, *more_keys: DataFrame) -> DataFrame:
     """The stored rows that the backlog could change: sighted ones, and those near its snapshots.
 
+    Rows with a key in `more_keys` count as sighted.
     For a small backlog both lookups are broadcast, so the final table is read but not shuffled.
     A small table, or one smaller than the backlog, is passed on whole, which is cheaper.
     """
@@ -171,6 +172,7 @@ def settle(steps: DataFrame, columns: Sequence[str]) -> DataFrame:
     - `first_batch_id`, which inserted the row;
     - `is_last`, and `is_changed`: whether any step so far has changed the row.
     """
+    # First the values that the row holds when each step comes, and who created it.
     values = struct_of(*columns)
     offer = f"""IF({_HAS_VALUES},
         struct({VERSION_TIME} AS version, applied_at, batch_id, {values} AS content), NULL)"""
@@ -182,6 +184,7 @@ def settle(steps: DataFrame, columns: Sequence[str]) -> DataFrame:
         is_last=f"lead(step) OVER ({_BY_KEY}) IS NULL",
     )
 
+    # Then whether it is deleted at that moment, which decides the outcome.
     leaves_deleted = """CASE WHEN step = 'stored' THEN stored_deleted
         WHEN step = 'absent' THEN true
         WHEN step = 'offer' AND (held IS NULL OR NOT is_overtaken) THEN false END"""
@@ -209,6 +212,7 @@ def settle(steps: DataFrame, columns: Sequence[str]) -> DataFrame:
             ELSE 'duplicate' END""",
     )
 
+    # Last, the delete and reactivation fields are carried on from the steps that set them.
     new_deletion = f"""CASE outcome WHEN 'stored' THEN stored_deletion
         WHEN 'delete' THEN {SNAPSHOT_DELETION} WHEN 'reactivate' THEN {NO_DELETION} END"""
     new_reactivation = f"""CASE outcome WHEN 'stored' THEN stored_reactivation

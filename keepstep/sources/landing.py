@@ -9,6 +9,7 @@ import hashlib
 import sys
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from datetime import datetime
 from itertools import batched, groupby
 from uuid import uuid4
 
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from keepstep.functions.text import quote, stable_number
+from keepstep.functions.times import instant
 from keepstep.model.vocabulary import OBJECT
 from keepstep.sources.folders import Folder
 
@@ -41,10 +43,15 @@ _WRITTEN_FILES = pa.schema(
 )
 
 
-def list_objects(spark: SparkSession, root: str) -> DataFrame:
-    """The listing of a landing area, with checksums and manifest texts, for stores without one."""
+def list_objects(spark: SparkSession, root: str, since: datetime | None = None) -> DataFrame:
+    """The listing of a landing area, with checksums and manifest texts, for stores without one.
+
+    Every listed file is read for its checksum. Files last changed up to `since` are left out.
+    """
     uri = Folder(spark, root).uri
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(uri)
+    if since:
+        files = files.where(f"modificationTime > {instant(since)}")
     location = f"split(substr(path, length({quote(uri)}) + 2), '/', 2)"
     located = files.selectExpr(
         "*", f"{location}[0] AS s3_bucket", f"get({location}, 1) AS s3_key"

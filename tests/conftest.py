@@ -16,10 +16,10 @@ from tests.support import deliver
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone far from UTC, which no result may depend on."""
+    """A session in a zone far from UTC, which no result may depend on. A failed task is tried twice."""
     session = (
         session_builder()
-        .master("local[*]")
+        .master("local[*, 2]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")

@@ -4,15 +4,18 @@ import gzip
 import hashlib
 import json
 import logging
+import os
+from datetime import UTC, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 
 from keepstep import GAME, Warehouse
 from keepstep.jobs import landing
 from keepstep.jobs.sync import sync
 from keepstep.model import tables
-from keepstep.sources.landing import write_files
+from keepstep.sources.landing import list_objects, write_files
 from keepstep.streaming.runner import finish
 from keepstep.streaming.worker import process_messages
 from tests import naive
@@ -124,6 +127,33 @@ def test_a_dead_message_is_acknowledged_when_a_redelivery_succeeds(warehouse, tm
     assert "unreadable_file" in caplog.text and "private-id" not in caplog.text
 
 
+def test_a_repeated_task_leaves_the_same_files(spark, tmp_path):
+    def fail_after_the_first_attempt(batches):
+        written = list(batches)
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("the executor is gone")
+        yield from written
+
+    lines = spark.range(100).selectExpr(
+        "'main' AS s3_bucket", "concat(id % 2, '.gz') AS s3_key", "id AS line_number", "string(id) AS line_text"
+    )
+    written = write_files(lines, tmp_path)
+    reported = written.mapInArrow(fail_after_the_first_attempt, written.schema).collect()
+    found = {path.name: path.read_bytes() for path in (tmp_path / "main").iterdir()}
+    assert {row.s3_key: row.checksum_sha256 for row in reported} == {
+        name: hashlib.sha256(packed).hexdigest() for name, packed in found.items()
+    }
+    assert list(map(int, gzip.decompress(found["1.gz"]).split())) == list(range(1, 100, 2))
+
+
+def test_a_listing_can_skip_old_files(spark, tmp_path):
+    for name in ("old", "new"):
+        put(tmp_path, name, b"content")
+    os.utime(tmp_path / "main" / "old", (0, 0))
+    listed = list_objects(spark, tmp_path, since=datetime(2000, 1, 1, tzinfo=UTC))
+    assert [(row.s3_bucket, row.s3_key, row.size_bytes) for row in listed.collect()] == [("main", "new", 7)]
+
+
 def test_a_key_cannot_lead_out_of_the_landing_area(spark, tmp_path):
     lines = spark.sql("SELECT 'main' s3_bucket, '../../escaped' s3_key, 1 line_number, 'x' line_text")
     with pytest.raises(Exception, match="leads out of the landing area"):
