@@ -84,8 +84,8 @@ def _possible_absences(versions: DataFrame, backlog: Backlog) -> DataFrame:
     covering = join_scopes(
         dates.join(owners, list(ROW_KEY)), snapshots, "(applied_at < first.turn.applied_at) IS NOT TRUE"
     ).select("business_key", *snapshots.columns)
-    lacking = without(covering, backlog.sightings, ["batch_id", "business_key", *FEED])
-    return derive(lacking.distinct(), step="'absent'")
+    lacking = without(covering.distinct(), backlog.sightings, ["batch_id", "business_key", *FEED])
+    return derive(lacking, step="'absent'")
 
 
 def _describe(steps: DataFrame) -> DataFrame:
