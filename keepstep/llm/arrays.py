@@ -86,7 +86,7 @@ def scatter(key: str, targets: np.ndarray, **columns: np.ndarray) -> pa.RecordBa
     return pa.record_batch({key: targets[starts]} | {name: pack(v[order], offsets) for name, v in columns.items()})
 
 
-def with_constants(rows: pa.RecordBatch, **constants) -> pa.RecordBatch:
+def with_constants(rows: pa.RecordBatch, /, **constants) -> pa.RecordBatch:
     for name, value in constants.items():
         rows = rows.append_column(name, pa.repeat(value, rows.num_rows))
     return rows

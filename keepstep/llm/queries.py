@@ -8,12 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepstep.llm.copies import mark_copies
+from keepstep.llm.embeddings import link_similar
 from keepstep.llm.flow import capped_targets
+from keepstep.llm.jaccard import group_similar
 from keepstep.llm.mixing import mix_sources, source_sizes
+from keepstep.llm.pieces import decode, encode, tokenizer_file
 from keepstep.llm.pii import find_personal_data
 from keepstep.llm.pii_labelers import PROPOSERS
+from keepstep.llm.quality import classify_quality
 from keepstep.llm.secret_scan import GENERIC_RULES, scan_versions
 from keepstep.llm.storage import store
+from keepstep.llm.suffixes import remove_repeats
 from keepstep.llm.urls import UrlRule, filter_urls
 from keepstep.operators.frames import derive
 from keepstep.sources.scratch import scratch_path
@@ -27,6 +32,7 @@ URL_RULES = (
 )
 SOURCE_WEIGHTS = (1, 2, 3)
 MAX_EPOCHS = 3
+PIECE_MODEL = "piece_bpe_32k.model"
 
 EXACT_COPIES_SQL = """
 SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
@@ -40,6 +46,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its perplexity under a model of the documents labelled as good, and whether it stays."""
+    return classify_quality(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+
+
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: how many emails, addresses of hosts, cards and phone numbers it holds, and all spans found."""
     found = find_personal_data(read_table(spark, sf_dir, "documents"))
@@ -57,6 +68,22 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return filter_urls(derive(pages, is_bad=is_bad), URL_RULES)
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: how much of it repeats 50-byte strings of earlier documents, and a digest of the rest."""
+    return remove_repeats(read_table(spark, sf_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per vector: how many others with its label are nearly the same, and which of its group stays."""
+    return link_similar(read_table(spark, sf_dir, "embeddings"))
+
+
 def secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: how many secrets of each generic shape it holds, and all spans found. The ledger starts empty."""
     found = scan_versions(read_table(spark, sf_dir, "documents"), scratch_path(spark), keys=["doc_id"])
@@ -70,11 +97,29 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     return derive(marked, text_sha256="lower(hex(digest))").drop("digest")
 
 
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its number of five-word shingles, and the first document of its group of near copies."""
+    return group_similar(read_table(spark, sf_dir, "documents"))
+
+
+def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its number of SentencePiece ids, and digests of those ids and of the text that they decode to."""
+    return encode_and_decode(read_table(spark, sf_dir, "documents")).drop("ids")
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its words, those of its source, that source's target, and the words that the mix takes."""
     return weighted_mix(read_table(spark, sf_dir, "documents"))
 
 
+def encode_and_decode(documents: DataFrame) -> DataFrame:
+    """The packed ids of every text, with digests of them and of the text that they decode to."""
+    model = tokenizer_file(PIECE_MODEL)
+    return decode(encode(documents, model, packed=True).drop("starts", "stops"), model).selectExpr(
+        "doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256", "ids"
+    )
+
+
 def weighted_mix(documents: DataFrame) -> DataFrame:
     """Share all words among the sources, which weigh `SOURCE_WEIGHTS` in turn by code point, null last."""
     words = r"coalesce(regexp_count(text, r'[^\x20\x09-\x0D]+'), 0)"
