@@ -63,17 +63,17 @@ class Normalizer:
 
     def normalize(self, data: np.ndarray, offsets: np.ndarray) -> Normalized:
         """Normalise valid UTF-8 texts."""
-        mapped, sources = self._map_characters(data, offsets)
-        prefix_sources, ends = offsets[:-1].copy(), offsets[1:].copy()
-        has_text = np.diff(offsets) > 0
+        mapped, starts, lengths = self._map_characters(data, offsets)
+        sources, prefix_sources, ends = np.repeat(starts, lengths), offsets[:-1], offsets[1:].copy()
         if self.squeezes:
+            is_blank = (lengths == 1) & (np.append(mapped, 0)[offsets_of(lengths)[:-1]] == SPACE)
+            unblank = np.append(starts[~is_blank], len(data))
+            prefix_sources = unblank[np.searchsorted(unblank, prefix_sources)]
             kept = ~_surplus_spaces(mapped, sources, np.searchsorted(sources, offsets))
             mapped, sources = mapped[kept], sources[kept]
-            bounds = np.searchsorted(sources, offsets)
-            has_text = np.diff(bounds) > 0
-            prefix_sources[has_text] = sources[bounds[:-1][has_text]]
         mapped, sources = _marks_to_spaces(mapped, sources)
         if self.adds_prefix:
+            has_text = prefix_sources < ends
             places = np.searchsorted(sources, offsets[:-1][has_text])
             mapped, sources = np.insert(mapped, places, SPACE), np.insert(sources, places, prefix_sources[has_text])
         bounds = np.searchsorted(sources, offsets)
@@ -85,12 +85,15 @@ class Normalizer:
             mapped, sources, bounds = mapped[kept], sources[kept], offsets_of(stops - bounds[:-1])
         return Normalized(mapped, bounds, sources, ends)
 
-    def _map_characters(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """From left to right, replace the longest prefix that the map has, or else copy one character."""
+    def _map_characters(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """From left to right, replace the longest prefix that the map has, or else copy one character.
+
+        Returns the new bytes, and for each such step where it started and how many bytes it gave.
+        """
         starts = np.flatnonzero(data & 0xC0 != 0x80)
         lengths = np.diff(starts, append=len(data))
         if not len(self._labels):
-            return data, np.repeat(starts, lengths)
+            return data, starts, lengths
         consumed, values = self._longest_prefixes(data, starts, offsets[np.searchsorted(offsets, starts, "right")])
         is_visited = np.ones(len(starts), bool)
         for first in np.flatnonzero(consumed > lengths):
@@ -100,8 +103,8 @@ class Normalizer:
         values = values[is_replaced]
         origins[is_replaced] = len(data) + values
         lengths[is_replaced] = self._terminators[np.searchsorted(self._terminators, values)] - values
-        lengths *= is_visited
-        return np.concatenate([data, self._replacements])[ranges(origins, lengths)], np.repeat(starts, lengths)
+        origins, starts, lengths = origins[is_visited], starts[is_visited], lengths[is_visited]
+        return np.concatenate([data, self._replacements])[ranges(origins, lengths)], starts, lengths
 
     def _longest_prefixes(self, data: np.ndarray, starts: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, ...]:
         """Walk the trie from all `starts` together. Gives each one's longest key's length, or 0, and its value."""
