@@ -35,6 +35,7 @@ from keepstep.llm.documents import NO_ID, ORDERED_ID, TEXT_BYTES
 from keepstep.llm.storage import shuffle_partitions, store
 from keepstep.llm.words import extend, hash_words
 from keepstep.operators.frames import aggregate
+from keepstep.sources.scratch import scratch_path, scratch_scope
 
 BEGIN, END = np.uint64(1), np.uint64(2)
 
@@ -75,6 +76,12 @@ def train(texts: DataFrame, order: int = 3, shards: int = 16) -> NgramModel:
     """Estimate a model from the column `text`. The caller bounds that text, since the model's head is collected."""
     if order < 2:
         raise ValueError("the order has to be 2 or more")
+    model_path = scratch_path(texts.sparkSession)
+    with scratch_scope(texts.sparkSession):
+        return _train(texts, order, shards, model_path)
+
+
+def _train(texts: DataFrame, order: int, shards: int, model_path: str) -> NgramModel:
     context = texts.sparkSession.sparkContext
     counted = "shard long, grams binary, counts binary"
     grams = texts.selectExpr(f"{TEXT_BYTES} AS text").mapInArrow(partial(_count, order, shards), counted)
@@ -91,7 +98,7 @@ def train(texts: DataFrame, order: int = 3, shards: int = 16) -> NgramModel:
     estimate = partial(_estimate, order, shards, discounts, context.broadcast((words, unigrams)))
     weights = counts.mapInArrow(estimate, "shard long, keys binary, weights binary, is_frequent binary")
     sieve_words = int(spectra.sum()) // (4 * shards) + 1
-    model = store(weights.groupBy("shard").applyInArrow(lambda rows: _split_head(sieve_words, rows), _MODEL))
+    model = store(weights.groupBy("shard").applyInArrow(lambda rows: _split_head(sieve_words, rows), _MODEL), model_path)
 
     heads = model.select("shard", "head_keys", "head_weights", "sieve").toArrow()
     sieve = np.zeros((shards, sieve_words), np.uint64)
@@ -191,6 +198,15 @@ def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys >> 52) * np.uint64(shards) >> 12).view(np.int64)
 
 
+def _shortened(keys: np.ndarray) -> np.ndarray:
+    """Keys as they cross the join. Within one shard, six bytes tell them apart."""
+    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
+
+
+def _restored(column: pa.Array) -> np.ndarray:
+    return np.pad(unpack(column, (np.uint8, 6))[0], ((0, 0), (0, 2))).view("<u8").ravel()
+
+
 def _sieve_places(keys: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Each key's word in a Bloom filter, and its four bits in that word."""
     bits = reduce(np.bitwise_or, (np.uint64(1) << (keys >> shift & 63) for shift in (0, 6, 12, 18)))
@@ -249,7 +265,7 @@ def _split_head(sieve_words: int, rows: pa.Table) -> pa.Table:
     sieve = np.zeros(sieve_words, np.uint64)
     np.bitwise_or.at(sieve, *_sieve_places(keys[~in_head], sieve_words))
     columns = {
-        "keys": keys[~in_head],
+        "keys": _shortened(keys[~in_head]),
         "weights": weights[~in_head],
         "head_keys": keys[in_head],
         "head_weights": weights[in_head],
@@ -284,7 +300,7 @@ def _score_head(order: int, lanes: int, head: Broadcast, batches: Iterator[pa.Re
         keys, owners = (np.concatenate(column) for column in zip(*asked))
         doc_ids = pack(rows["doc_id"].to_numpy())[0]
         own = pa.record_batch({"shard": [number // lanes % shards], "weights": pack(sums), "n_tokens": pack(n_tokens)})
-        for message in (own, scatter("shard", _shard_of(keys, shards), keys=keys, rows=owners)):
+        for message in (own, scatter("shard", _shard_of(keys, shards), keys=_shortened(keys), rows=owners)):
             message = with_constants(message, lane=number % lanes, doc_ids=doc_ids)
             absent = dict.fromkeys(set(_PAYLOAD) - set(message.schema.names), pa.scalar(None, pa.binary()))
             yield with_constants(message, **absent).select(["shard", "lane", *_PAYLOAD])
@@ -294,9 +310,9 @@ def _score_tail(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The join. A shard of the model arrives first, and the requests for it stream past."""
     index, weights = pd.Index([], np.uint64), np.zeros(1)
     for message in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
-        keys, doc_ids = unpack(message["keys"], np.uint64)[0], _longs(message["doc_ids"])
+        keys, doc_ids = _restored(message["keys"]), _longs(message["doc_ids"])
         if not message["is_request"][0].as_py():
-            index, weights = pd.Index(keys.copy()), np.append(unpack(message["weights"], np.int32)[0], 0)
+            index, weights = pd.Index(keys), np.append(unpack(message["weights"], np.int32)[0], 0)
             continue
         if message["n_tokens"][0].is_valid:
             sums, n_tokens = _longs(message["weights"]), _longs(message["n_tokens"])
