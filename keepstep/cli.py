@@ -7,6 +7,7 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -17,9 +18,22 @@ from keepstep import plans
 from keepstep.functions.batches import IS_ABORTED
 from keepstep.functions.catalog import register_functions
 from keepstep.functions.text import one_of
-from keepstep.jobs import arrivals, changes, control, landing, merges, recovery, reports, staging, sync
-from keepstep.model.kinds import ALL_TABLES, KINDS, kind_named
+from keepstep.jobs import (
+    arrivals,
+    changes,
+    control,
+    cycle,
+    landing,
+    merges,
+    recovery,
+    reports,
+    retention,
+    staging,
+    sync,
+)
+from keepstep.model.kinds import ALL_TABLES, kind_named
 from keepstep.model.layouts import Layout
+from keepstep.model.tables import SHARED_TABLES
 from keepstep.session import session_builder
 from keepstep.sources import views
 from keepstep.sources.warehouse import Warehouse
@@ -70,15 +84,19 @@ def roll_back(warehouse: Warehouse, batch_ids: Sequence[str] = ()) -> None:
 
 
 def compact(warehouse: Warehouse) -> None:
-    """Rewrite the tables whose rows were changed, so that readers no longer merge the changes."""
+    """Rewrite the tables that jobs alone write to, so that readers have fewer files and changes to merge."""
     for table in ALL_TABLES:
-        warehouse.compact(table, absorb_plain_files=table in [kind.final for kind in KINDS])
+        if table not in SHARED_TABLES:
+            warehouse.compact(table)
 
 
 COMMANDS: dict[str, Callable] = {
     "add-default-rules": control.add_default_rules,
     "register-scopes": control.register_lookback_scopes,
     "plan-pulls": control.plan_pulls,
+    "open-planned": cycle.open_planned_batches,
+    "open-batch": cycle.open_batch,
+    "reschedule-scopes": cycle.reschedule_scopes,
     "land-pulls": landing.land_pulls,
     "refresh-listing": landing.refresh_listing,
     "load-raw": landing.load_raw_files,
@@ -105,6 +123,7 @@ COMMANDS: dict[str, Callable] = {
     "roll-ledger": arrivals.roll_ledger,
     "check-constraints": reports.check_constraints,
     "restate-totals": reports.restate_daily_totals,
+    "archive-raw": retention.archive_raw,
     "compact": compact,
     "stream-worker": worker.process_messages,
     "stream-stage": landing_streams.stage_arrivals,
@@ -141,6 +160,11 @@ _OPTIONS = {
     "as_of": ("--as-of", {"type": datetime.fromisoformat, "help": "ISO time; default: now"}),
     "since": ("--since", {"type": datetime.fromisoformat, "help": "ISO time; skip older files"}),
     "until": ("--until", {"type": datetime.fromisoformat, "help": "ISO time"}),
+    "cutoff": ("--cutoff", {"type": datetime.fromisoformat, "help": "ISO time; keep what landed since"}),
+    "run_type": ("--run-type", {"help": "default: that of the feed's config"}),
+    "window_from": ("--from", {"type": datetime.fromisoformat, "help": "ISO time; needs --to"}),
+    "window_to": ("--to", {"type": datetime.fromisoformat, "help": "ISO time; needs --from"}),
+    "input_ended": ("--input-ended", {"action": "store_true", "help": "no further file will come"}),
     "restage": ("--restage", {"action": "store_true", "help": "replace what was staged before"}),
     "require_known_player": ("--require-known-player", {"action": "store_true", "help": "quarantine orphans"}),
     "retry_failed": ("--retry-failed", {"action": "store_true", "help": "also those that failed a retry"}),
@@ -160,6 +184,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("keepstep").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
     warehouse = Warehouse(spark, options.pop("warehouse")).with_layouts(*options.pop("layout"))
+    if "state_partitions" in options:
+        options["pace"] = replace(options.get("pace", Pace()), state_partitions=options.pop("state_partitions"))
     result = COMMANDS[options.pop("command")](warehouse, **options)
     if isinstance(result, StreamingQuery):
         finish(result)
@@ -180,6 +206,8 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in filter(_OPTIONS.__contains__, inspect.signature(job).parameters):
             flag, settings = _OPTIONS[parameter]
             command.add_argument(flag, dest=parameter, required=parameter in _required(job), **settings)
+            if parameter == "pace":
+                command.add_argument("--state-partitions", type=int, help="fixed by a stateful stream's first start")
     return parser
 
 

@@ -11,5 +11,9 @@ HAS_WINDOW = "coalesce(requested_from < requested_to, false)"
 IS_SUCCESSFUL = f"({IS_LANDED} AND {HAS_WINDOW} AND pagination_complete AND NOT {IS_ABORTED})"
 LEFT_A_GAP = "(status = 'failed' AND requested_from < requested_to)"
 
+# For ledger rows on their way to the final tables. A batch has a turn once it has lines, until it is undone.
+HAS_TURN = "(applied_in IS NOT NULL)"
+HAS_ARRIVED = f"({IS_LANDED} OR {HAS_TURN} OR is_undone)"
+
 BATCH_ORDER = "struct(started_at, batch_id)"
 DATE_FIELD = f"coalesce(date_field, '{DEFAULT_DATE_FIELD}')"

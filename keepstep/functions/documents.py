@@ -14,6 +14,23 @@ _FAULT_FIELD = "_unparsed_text"
 _STRICT_JSON = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', '{_FAULT_FIELD}')"""
 
+# A number is read as a double if it has an exponent or over 38 digits, and a double is sure of 15 digits.
+_LONG_NUMBER = r"(?=-?(?:[0-9.]{16,}+[eE]|[0-9.]{39}))-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_MAY_HAVE_LONG_NUMBER = "[0-9.]{16}"
+_UP_TO_LONG_NUMBER = rf'''\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?!{_LONG_NUMBER})[0-9.eE+-]++)*+)({_LONG_NUMBER})'''
+NUMBER_TAG = "keepstep-exact-number:"
+
+
+def quote_long_numbers(text: str, tag: str = "") -> str:
+    """JSON text in which the numbers that would lose digits as doubles are strings, each starting with `tag`."""
+    quoted = f"""regexp_replace({text}, r'{_UP_TO_LONG_NUMBER}', '$1"{tag}$2"')"""
+    return f"IF({text} RLIKE '{_MAY_HAVE_LONG_NUMBER}', {quoted}, {text})"
+
+
+def unquote_tagged_numbers(text: str) -> str:
+    """Undo `quote_long_numbers` with `NUMBER_TAG`."""
+    return f"""regexp_replace({text}, '"{NUMBER_TAG}([^"]++)"', '$1')"""
+
 
 def is_object(document: str) -> str:
     """Whether the document is a JSON object, and not an array, a scalar or unreadable."""

@@ -38,20 +38,25 @@ def payload_hash(payload: Column | str) -> Column:
 
     @F.arrow_udf("string")
     def canonical_md5(payloads: pa.Array) -> pa.Array:
-        # `int` refuses NaN and Infinity, which are not JSON.
-        decode = json.JSONDecoder(parse_constant=int).decode
-        encode = json.JSONEncoder(sort_keys=True, separators=(",", ":")).encode
+        return _each(payloads, payload_hasher(), pa.string())
 
-        def digest(text: str) -> str | None:
-            try:
-                canonical = encode(decode(text))
-            except (ValueError, RecursionError):
-                return None
-            return hashlib.md5(canonical.encode()).hexdigest() if canonical[0] == "{" else None
+    return canonical_md5(payload)
 
-        return _each(payloads, digest, pa.string())
 
-    return canonical_md5(payload)
+def payload_hasher() -> Callable[[str], str | None]:
+    """`payload_hash` as a function of one text, for tasks that hold the text anyway."""
+    # `int` refuses NaN and Infinity, which are not JSON.
+    decode = json.JSONDecoder(parse_constant=int).decode
+    encode = json.JSONEncoder(sort_keys=True, separators=(",", ":")).encode
+
+    def digest(text: str) -> str | None:
+        try:
+            canonical = encode(decode(text))
+        except (ValueError, RecursionError):
+            return None
+        return hashlib.md5(canonical.encode()).hexdigest() if canonical[0] == "{" else None
+
+    return digest
 
 
 def value_digest(payload: str) -> Column:

@@ -9,7 +9,8 @@ def quote(text: str) -> str:
 
 
 def one_of(value: str, choices: Iterable[str]) -> str:
-    return f"({value} IN ({', '.join(map(quote, choices))}))"
+    listed = ", ".join(map(quote, choices))
+    return f"({value} IN ({listed}))" if listed else "false"
 
 
 def first_that_applies(conditions: Mapping[str, str]) -> str:

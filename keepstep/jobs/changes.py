@@ -3,22 +3,24 @@
 from pyspark.sql import DataFrame
 
 from keepstep.functions.batches import IS_SNAPSHOT
-from keepstep.jobs.pending import Pending, mark_processed
+from keepstep.jobs.applying import Application, write_sealed
+from keepstep.jobs.pending import Pending
 from keepstep.model import tables
 from keepstep.model.kinds import GAME
-from keepstep.model.vocabulary import ROW_TIMES
+from keepstep.model.vocabulary import CHANGE_DELETE_REASON, ROW_KEY, ROW_TIMES
 from keepstep.operators import changes, interleave
 from keepstep.operators.frames import aggregate, derive, flag_matches, matching, union_all, without
 from keepstep.operators.history import delete_history
 from keepstep.operators.scopes import deleting_snapshots
-from keepstep.operators.timeline import Backlog, within_reach
+from keepstep.operators.timeline import Backlog
 from keepstep.sources import views
-from keepstep.sources.scratch import materialize
+from keepstep.sources.scratch import frees_scratch, materialize
 from keepstep.sources.warehouse import Commit, Warehouse
 
 _DELETED_BY = "coalesce(batch_id, concat('event-', log_seq))"
 
 
+@frees_scratch
 def apply_changes(warehouse: Warehouse) -> None:
     """Validate the new change events and merge them into the final game table.
 
@@ -36,28 +38,55 @@ def apply_changes(warehouse: Warehouse) -> None:
         deletes = delete_history(derive(applied, batch_id="string(NULL)"), GAME, _DELETED_BY)
         commit.insert_new(GAME.delete_history, deletes)
         commit.wait()
-        commit.upsert(GAME.final, changes.rows_after_events(applied))
+        write_sealed(commit, GAME, changes.rows_after_events(applied))
         new_outcomes = derive(without(applied, earlier, ["log_seq"]), origin="'cdc'")
         _write_audit(commit, new_outcomes, unusable)
 
 
+@frees_scratch
 def sync_with_changes(warehouse: Warehouse) -> None:
-    """Apply the pending game batches and the new change events together, in order of arrival."""
+    """Apply the pending game batches and the new change events together, in order of arrival.
+
+    Only keys that have an event, or were deleted by one, need the walk through both inputs. All others
+    are settled as in `sync`. Late lines of earlier batches are put in their place first.
+    """
     pending = Pending(warehouse, views.ledger(warehouse, [GAME]))
-    records = pending.stage()
+    backlog = pending.backlog(list(GAME.values), pending.stage())
+    if pending.has_reopened():
+        _amend_earlier_batches(warehouse, backlog.where("is_reopened"))
+    backlog = backlog.where("NOT is_reopened")
     with warehouse.commit() as commit:
         events, unusable = _take_in_events(commit)
-        backlog = pending.backlog(list(GAME.values), records)
-        stored = within_reach(views.stored_rows(warehouse, [GAME]), backlog, events)
-        applied = materialize(interleave.apply_both(stored, backlog, events).where("origin IS NOT NULL"))
+        stored = views.stored_rows(warehouse, [GAME])
+        buried = matching(stored.where(f"source_delete_reason = '{CHANGE_DELETE_REASON}'"), backlog.sightings, ROW_KEY)
+        eventful = materialize(events.select(*ROW_KEY).union(buried.select(*ROW_KEY)).distinct())
+        plain = Application(warehouse, backlog, [GAME], spared=eventful)
+        plain.write_history(commit)
+        walked = interleave.apply_both(matching(stored, eventful, ROW_KEY), backlog.of(eventful), events)
+        walked = materialize(walked.where("origin IS NOT NULL"))
+
+        commit.append(GAME.delete_history, delete_history(walked, GAME, _DELETED_BY))
+        commit.append(tables.KEY_OUTCOMES, walked.where("origin = 'api'"))
+        commit.wait()
+        plain.write_rows(commit)
+        write_sealed(commit, GAME, walked.where("is_last"))
+        _write_audit(commit, walked, unusable, *_pulled(plain.outcomes, plain.batches))
+        commit.wait()
+        plain.write_marks(commit)
 
-        commit.append(GAME.delete_history, delete_history(applied, GAME, _DELETED_BY))
+
+def _amend_earlier_batches(warehouse: Warehouse, backlog: Backlog) -> None:
+    """Apply reopened batches at their places. The audit takes back what it had counted for the steps concerned."""
+    application = Application(warehouse, backlog, [GAME])
+    counted = matching(warehouse.read(tables.PROCESSED_BATCHES), application.batches, ["batch_id"])
+    withdrawn = matching(warehouse.read(tables.KEY_OUTCOMES), application.revised_steps, tables.KEY_OUTCOMES.key)
+    with warehouse.commit() as commit:
+        application.write_history(commit)
         commit.wait()
-        commit.upsert(GAME.final, applied.where("is_last"))
-        invalid = derive(records.where("NOT is_valid"), origin="'api'", outcome="'quarantined'")
-        _write_audit(commit, applied, invalid, unusable)
+        application.write_rows(commit)
+        _write_audit(commit, *_pulled(application.outcomes, application.batches), *_pulled(withdrawn, counted, sign=-1))
         commit.wait()
-        mark_processed(commit, backlog.batches)
+        application.write_marks(commit)
 
 
 def compare_with_snapshots(warehouse: Warehouse) -> DataFrame:
@@ -99,7 +128,15 @@ def _take_in_events(commit: Commit) -> tuple[DataFrame, DataFrame]:
     return usable, derive(unusable, origin="'cdc'", outcome="'quarantined'")
 
 
+def _pulled(outcomes: DataFrame, batches: DataFrame, sign: int = 1) -> tuple[DataFrame, DataFrame]:
+    """The steps of batches and their invalid records, as the audit counts them."""
+    invalid = derive(batches, origin="'api'", outcome="'quarantined'", weight=f"{sign} * (raw_count - staging_count)")
+    return derive(outcomes, origin="'api'", weight=f"{sign}L"), invalid
+
+
 def _write_audit(commit: Commit, *outcomes: DataFrame) -> None:
-    labelled = union_all(*(rows.select("origin", "outcome") for rows in outcomes))
-    counts = aggregate(labelled, ["origin", "outcome"], row_count="count(*)")
+    """Count rows by `origin` and `outcome`. A row counts once, unless it has a `weight`."""
+    weighted = (rows if "weight" in rows.columns else derive(rows, weight="1L") for rows in outcomes)
+    labelled = union_all(*(rows.select("origin", "outcome", "weight") for rows in weighted))
+    counts = aggregate(labelled, ["origin", "outcome"], row_count="sum(weight)").where("row_count <> 0")
     commit.append(tables.INPUT_AUDIT, derive(counts, commit_number=str(commit.number)))

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from keepstep.functions.documents import LOSSLESS_JSON
-from keepstep.functions.text import quote, stable_number
+from keepstep.functions.text import quote
 from keepstep.functions.times import instant
 from keepstep.jobs.control import write_gaps, write_watermarks
 from keepstep.jobs.staging import unseen_lines
@@ -13,12 +13,13 @@ from keepstep.model import tables
 from keepstep.model.vocabulary import OBJECT
 from keepstep.operators import files, pages
 from keepstep.operators.frames import derive, matching, union_all, without
-from keepstep.operators.records import count_records, payloads, with_payload_hash
+from keepstep.operators.records import count_records, payloads
 from keepstep.sources import landing, views
-from keepstep.sources.scratch import materialize
+from keepstep.sources.scratch import frees_scratch, materialize
 from keepstep.sources.warehouse import Warehouse
 
 
+@frees_scratch
 def land_pulls(
     warehouse: Warehouse,
     landing_root: str,
@@ -55,7 +56,8 @@ def land_pulls(
     manifests = landing.write_files(texts, landing_root).join(
         texts.selectExpr(*OBJECT, "line_text AS manifest"), list(OBJECT)
     )
-    listed = derive(union_all(data, manifests), object_id=stable_number(*OBJECT), landed_at=moment)
+    written = materialize(derive(union_all(data, manifests), landed_at=moment))
+    listed = files.number_objects(written, warehouse.read(tables.LANDING_OBJECTS))
 
     with warehouse.commit() as commit:
         commit.upsert(tables.LANDING_OBJECTS, listed)
@@ -66,12 +68,17 @@ def land_pulls(
         write_gaps(commit, results)
 
 
+@frees_scratch
 def refresh_listing(warehouse: Warehouse, landing_root: str, since: datetime | None = None) -> None:
-    """Add the objects that other writers put in the landing area to the listing."""
+    """Add the objects that other writers put in the landing area to the listing. Only these are read."""
+    listing = warehouse.read(tables.LANDING_OBJECTS)
+    unlisted = without(landing.list_objects(warehouse.spark, landing_root, since), listing, OBJECT)
+    numbered = materialize(files.number_objects(unlisted, listing))
     with warehouse.commit() as commit:
-        commit.insert_new(tables.LANDING_OBJECTS, landing.list_objects(warehouse.spark, landing_root, since))
+        commit.append(tables.LANDING_OBJECTS, landing.with_checksums(numbered, landing_root))
 
 
+@frees_scratch
 def load_raw_files(warehouse: Warehouse, landing_root: str) -> None:
     """Load the listed data files that are not loaded yet into the raw table, and register them.
 
@@ -81,17 +88,14 @@ def load_raw_files(warehouse: Warehouse, landing_root: str) -> None:
     registry = warehouse.read(tables.FILE_REGISTRY)
     judged = files.judge_files(warehouse.read(tables.LANDING_OBJECTS), views.ledger(warehouse))
     wanted = materialize(without(judged, registry.where("load_status = 'loaded'"), OBJECT))
-    counts = materialize(landing.check_files(wanted.where("error_code IS NULL"), landing_root))
-
-    readable = matching(wanted, counts.where("record_count > 0"), ["object_id"])
-    lines = landing.read_lines(readable, landing_root).join(wanted, "object_id")
-    fresh = unseen_lines(warehouse, lines, [tables.RAW_EVENTS], files=readable)
+    lines, counts = landing.read_files(wanted.where("error_code IS NULL"), landing_root)
+    fresh = unseen_lines(warehouse, lines.join(wanted, "object_id"), tables.RAW_TABLES)
     outcomes = derive(
         wanted.join(counts, "object_id", "left"),
         error_code="coalesce(error_code, IF(record_count IS NULL, 'unreadable_file', NULL))",
     )
     with warehouse.commit() as commit:
-        commit.append(tables.RAW_EVENTS, with_payload_hash(payloads(fresh)))
+        commit.append(tables.RAW_EVENTS, payloads(fresh))
         commit.upsert(tables.FILE_REGISTRY, files.registry_rows(outcomes, registry))
 
 

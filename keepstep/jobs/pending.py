@@ -4,49 +4,70 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from keepstep.functions.batches import IS_LANDED
+from keepstep.functions.batches import HAS_ARRIVED, HAS_TURN
+from keepstep.functions.text import one_of
 from keepstep.jobs.staging import take_in
 from keepstep.model import tables
 from keepstep.model.kinds import KINDS, Kind
-from keepstep.model.vocabulary import FEED
+from keepstep.model.vocabulary import FEED, TURN
 from keepstep.operators.frames import aggregate, derive, matching, union_all, without
 from keepstep.operators.gate import superseded
 from keepstep.operators.timeline import Backlog, apply_backlog, within_reach
 from keepstep.sources import views
 from keepstep.sources.scratch import materialize
-from keepstep.sources.warehouse import Commit, Warehouse
-
-HAS_ARRIVED = f"({IS_LANDED} OR file_count > 0)"
+from keepstep.sources.warehouse import Warehouse
 
 
 class Pending:
-    """Those of the given ledger rows that were never applied, or have gained a file since."""
+    """Those of the given ledger rows that were never applied, or have gained lines since.
+
+    Lines arrive in portions: the Parquet files of the tables that hold them. A registry says which
+    batches each known portion has lines of. So a run opens only the new portions and those of its own
+    batches, however long the history is.
+
+    A batch takes its turn in the first run that has lines of it, and keeps that turn if it `is_reopened`.
+    """
 
     def __init__(self, warehouse: Warehouse, ledger: DataFrame):
         self._warehouse = warehouse
         self._is_first_run = not warehouse.has(tables.PROCESSED_BATCHES)
-        self._processed = warehouse.read(tables.PROCESSED_BATCHES)
-        self._is_recent = "true"
-        self.batches = with_files(warehouse, ledger)
+        self._new_portions = materialize(_unregistered_portions(warehouse))
+        self._own_portions, self._since = None, None
+        portions = union_all(warehouse.read(tables.LINE_PORTIONS), self._new_portions)
+        arrived = aggregate(
+            portions, ["batch_id"], portion_count="count(DISTINCT portion)", first_landed_at="min(first_landed_at)"
+        )
+        processed = warehouse.read(tables.PROCESSED_BATCHES).selectExpr("batch_id", "struct(*) AS earlier")
+        batches = ledger.join(arrived, "batch_id", "left").fillna({"portion_count": 0})
+        self.batches = derive(
+            batches.join(processed, "batch_id", "left"),
+            is_reopened="earlier.applied_in IS NOT NULL",
+            applied_in=f"coalesce(earlier.applied_in, IF(portion_count > 0, {warehouse.next_run()}, NULL))",
+            applied_at="coalesce(earlier.applied_at, started_at)",
+            is_undone="earlier.is_undone IS TRUE",
+        ).where("NOT is_undone AND NOT (portion_count <=> earlier.portion_count)").drop("earlier")
         if not self._is_first_run:
-            changed = without(self.batches, self._processed, ["batch_id", "file_count"])
-            self.batches = materialize(without(changed, self._processed.where("status = 'undone'"), ["batch_id"]))
-            # A bound on the landing time lets the scans skip all that earlier runs have dealt with.
-            since = self.batches.selectExpr("unix_micros(min(first_landed_at))").first()[0]
-            self._is_recent = "false" if since is None else f"landed_at >= timestamp_micros({since})"
+            self.batches = materialize(self.batches)
+            own = matching(portions, self.batches, ["batch_id"]).select("portion").distinct()
+            self._own_portions = [row.portion for row in own.collect()]
+            self._since = views.first_landing(self.batches)
 
     def is_caught_up(self) -> bool:
         """Whether earlier runs have left nothing that has arrived."""
         return not self._is_first_run and self.batches.where(HAS_ARRIVED).isEmpty()
 
+    def has_reopened(self) -> bool:
+        return not self._is_first_run and not self.batches.where("is_reopened").isEmpty()
+
     def lines(self) -> DataFrame:
-        return self._own(views.lines(self._warehouse))
+        return self._own(views.lines(self._warehouse, portions=self._own_portions))
 
     def stage(self) -> DataFrame:
         """Commit the batches' raw, staging and quarantine rows, and return their records as stored."""
         with self._warehouse.commit() as commit:
+            commit.append(tables.LINE_PORTIONS, self._new_portions)
             take_in(commit, self.lines())
-        return self._own(views.staged_records(self._warehouse))
+        return self._own(views.staged_records(self._warehouse, self._since))
 
     def backlog(self, columns: Sequence[str], records: DataFrame | None = None) -> Backlog:
         """The gated batches and their sightings, from `records` or else straight from the lines."""
@@ -55,34 +76,33 @@ class Pending:
         return Backlog.gather(records, self.batches, views.rules(self._warehouse), columns, self._overtaken())
 
     def _own(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self._is_recent).join(self.batches.select("batch_id"), "batch_id", "left_semi")
+        return rows.join(self.batches.select("batch_id"), "batch_id", "left_semi")
 
     def _overtaken(self) -> DataFrame | None:
-        """The batches whose window an earlier run has already seen in a later pull."""
+        """The batches whose window an earlier run had already seen in a later pull."""
         if self._is_first_run:
             return None
-        applied = self._processed.where("status = 'completed' AND file_count > 0")
         oldest = aggregate(self.batches, FEED, oldest_pending="min(started_at)")
-        later = views.ledger(self._warehouse).join(oldest, list(FEED)).where("started_at > oldest_pending")
-        in_turn = derive(self.batches, applied_at="started_at")
-        return superseded(union_all(in_turn, matching(later, applied, ["batch_id"])))
-
-
-def with_files(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
-    """Add `file_count` and `first_landed_at`, going by the files whose lines have landed."""
-    files = aggregate(views.lines(warehouse), ["batch_id", "object_id"], landed_at="min(landed_at)")
-    totals = aggregate(files, ["batch_id"], file_count="count(*)", first_landed_at="min(landed_at)")
-    return batches.join(totals, "batch_id", "left").fillna({"file_count": 0})
-
-
-def mark_processed(commit: Commit, batches: DataFrame) -> None:
-    """Note that batches with a `file_count` were applied. Those still being pulled stay pending."""
-    commit.upsert(tables.PROCESSED_BATCHES, derive(batches.where(HAS_ARRIVED), status="'completed'"))
+        later = views.applied_batches(self._warehouse).join(oldest, list(FEED)).where("started_at > oldest_pending")
+        return superseded(union_all(self.batches.where(HAS_TURN), without(later, self.batches, ["batch_id"])), TURN)
 
 
 def preview(
     warehouse: Warehouse, ledger: DataFrame, columns: Sequence[str], kinds: Sequence[Kind] = KINDS
 ) -> tuple[Backlog, DataFrame]:
-    """The pending batches among `ledger`, and the timeline of the rows that they would touch."""
-    backlog = Pending(warehouse, ledger).backlog(columns)
+    """The batches among `ledger` that were never applied, and the timeline of the rows that they would touch."""
+    backlog = Pending(warehouse, ledger).backlog(columns).where("NOT is_reopened")
     return backlog, apply_backlog(within_reach(views.stored_rows(warehouse, kinds), backlog), backlog)
+
+
+def _unregistered_portions(warehouse: Warehouse) -> DataFrame:
+    """Registry rows for the portions that have none. One name per file is collected, as Spark's own listing does."""
+    lines = [warehouse.read(tables.LANDING_LINES, with_portion=True)]
+    # Raw rows that were copied from delivered lines bring no news, but their files must not stay new.
+    for table in filter(warehouse.has, tables.RAW_TABLES):
+        lines.append(derive(warehouse.read(table, with_portion=True), batch_id="IF(s3_key IS NULL, NULL, batch_id)"))
+    unseen = union_all(*(rows.select("portion", "batch_id", "landed_at") for rows in lines))
+    if warehouse.has(tables.LINE_PORTIONS):
+        known = warehouse.read(tables.LINE_PORTIONS).select("portion").distinct().collect()
+        unseen = unseen.where(f"NOT {one_of('portion', [row.portion for row in known])}")
+    return aggregate(unseen, ["portion", "batch_id"], first_landed_at="min(landed_at)")

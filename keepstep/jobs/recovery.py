@@ -1,16 +1,17 @@
 """Rebuilding the final tables from the landed batches, after a loss or a bad pull."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from keepstep.functions.text import quote
 from keepstep.functions.times import instant
-from keepstep.jobs.pending import mark_processed, with_files
+from keepstep.jobs.applying import Application, moved_backlog
 from keepstep.model import tables
 from keepstep.model.kinds import KINDS, value_types
 from keepstep.model.vocabulary import ROW_KEY
-from keepstep.operators.frames import derive, flag_matches, matching, without
+from keepstep.operators.frames import derive, matching, without
 from keepstep.operators.merges import state_differences
 from keepstep.operators.records import by_kind
 from keepstep.operators.timeline import Backlog, apply_backlog, final_rows
@@ -25,7 +26,9 @@ def replay(warehouse: Warehouse, until: datetime, target: str) -> DataFrame:
     The live tables are neither read nor changed. Returns the rebuilt rows with `first_batch_id`.
     """
     rebuilt = Warehouse.create(warehouse.spark, target)
-    backlog = _gather(warehouse, views.ledger(warehouse).where(f"started_at < {instant(until)}"))
+    batches = views.ledger(warehouse).where(f"started_at < {instant(until)}")
+    records = views.records_of(warehouse, batches)
+    backlog = Backlog.gather(records, batches, views.rules(warehouse), list(value_types(KINDS)))
     rows = materialize(final_rows(apply_backlog(views.stored_rows(rebuilt), backlog)))
     routed = derive(rows, target=by_kind({kind: quote(kind.final.name) for kind in KINDS}))
     with rebuilt.commit() as commit:
@@ -34,35 +37,28 @@ def replay(warehouse: Warehouse, until: datetime, target: str) -> DataFrame:
 
 
 def roll_back(warehouse: Warehouse, batch_ids: DataFrame) -> DataFrame:
-    """Make the final tables what all batches but the listed ones make of their first state.
+    """Undo what the listed batches did, and keep the effect of all others.
 
-    Batches undone before stay undone, and `sync` will not apply any of them again. Raw rows and
-    history are kept as evidence. Returns the rows that differ for leaving out `batch_ids`.
+    Only the keys that those batches touched are rewritten, along with their versions, their delete
+    history, and the audit and counters of the batches that met them later. Raw rows are kept as evidence,
+    and `sync` will not apply an undone batch again. Returns the rows whose state has changed.
     """
-    if warehouse.has(tables.STAGED_CHANGES):
-        raise ValueError("change events were applied, and a rollback from batches alone would lose them")
-    undone_before = warehouse.read(tables.PROCESSED_BATCHES).where("status = 'undone'")
-    ledger = with_files(warehouse, views.ledger(warehouse))
-    batches = flag_matches(without(ledger, undone_before, ["batch_id"]), batch_ids, ["batch_id"], "is_undone")
-    everything = _gather(warehouse, materialize(batches))
-    undone, kept = everything.where("is_undone"), everything.where("NOT is_undone")
-    first_state = views.stored_rows(warehouse, at=0)
-    after = materialize(final_rows(apply_backlog(first_state, kept)))
-
+    listed = matching(views.ledger(warehouse), batch_ids, ["batch_id"])
+    undone = derive(
+        without(listed, warehouse.read(tables.PROCESSED_BATCHES).where("is_undone"), ["batch_id"]),
+        is_undone="true",
+        applied_in="bigint(NULL)",
+        applied_at="timestamp(NULL)",
+        portion_count="bigint(NULL)",
+        first_landed_at="timestamp(NULL)",
+    )
+    backlog = moved_backlog(warehouse, undone, KINDS)
+    explained = derive(backlog.batches, skip_reason="IF(is_undone, 'undone', skip_reason)")
+    application = Application(warehouse, replace(backlog, batches=explained), KINDS)
+    if application.rewind and not application.rewind.sealed_keys.isEmpty():
+        raise ValueError("change events or other jobs have since changed rows of these batches, and that would be lost")
+    before = views.stored_rows(warehouse)
     with warehouse.commit() as commit:
-        for kind in KINDS:
-            commit.revert(kind.final)
-            commit.upsert(kind.final, views.of_kinds(after.where("is_changed"), [kind]))
-        mark_processed(commit, kept.batches)
-        commit.upsert(tables.PROCESSED_BATCHES, derive(undone.batches, status="'undone'"))
-
-    # Batches that could not delete have touched only the keys that they carried.
-    if undone.batches.where("may_delete").isEmpty():
-        touched = materialize(matching(undone.sightings, undone.batches, ["batch_id"]).select(*ROW_KEY).distinct())
-        first_state, everything = matching(first_state, touched, ROW_KEY), everything.of(touched)
-    return state_differences(final_rows(apply_backlog(first_state, everything)), after, KINDS)
-
-
-def _gather(warehouse: Warehouse, batches: DataFrame) -> Backlog:
-    records = views.records_of(warehouse, batches)
-    return Backlog.gather(records, batches, views.rules(warehouse), list(value_types(KINDS)))
+        application.write(commit)
+    before = matching(before, application.rewind.keys, ROW_KEY) if application.rewind else before.limit(0)
+    return state_differences(before, final_rows(application.timeline), KINDS)

@@ -8,6 +8,7 @@ from keepstep.operators.constraints import check_tables
 from keepstep.operators.merges import daily_restatement
 from keepstep.operators.timeline import apply_backlog, final_rows
 from keepstep.sources import views
+from keepstep.sources.scratch import frees_scratch
 from keepstep.sources.warehouse import Warehouse
 
 
@@ -25,10 +26,11 @@ def check_constraints(warehouse: Warehouse) -> None:
         commit.replace(tables.VIOLATIONS, found)
 
 
+@frees_scratch
 def restate_daily_totals(warehouse: Warehouse) -> None:
     """Write how the pending batches would change each brand's daily bets and payouts."""
     backlog = Pending(warehouse, views.ledger(warehouse, [GAME])).backlog([*ROW_TIMES, "bet_amount", "payout_amount"])
     stored = views.stored_rows(warehouse, [GAME])
-    totals = daily_restatement(stored, final_rows(apply_backlog(stored, backlog)))
+    totals = daily_restatement(stored, final_rows(apply_backlog(stored, backlog.where("NOT is_reopened"))))
     with warehouse.commit() as commit:
         commit.replace(tables.DAILY_TOTALS, totals)

@@ -11,12 +11,12 @@ from keepstep.model.kinds import KINDS, PLAYER, Kind
 from keepstep.model.layouts import Layout
 from keepstep.model.tables import Table
 from keepstep.model.vocabulary import FEED, LINE
-from keepstep.operators.frames import derive, matching, union_all, without
+from keepstep.operators.frames import aggregate, derive, matching, union_all, without
 from keepstep.operators.keys import source_rule_keys
 from keepstep.operators.players import reject_unknown_players
-from keepstep.operators.records import by_kind, distinct_payloads, read_records, with_payload_hash
+from keepstep.operators.records import apply_layouts, by_kind, distinct_payloads, read_records, with_payload_hash
 from keepstep.sources import views
-from keepstep.sources.scratch import materialize
+from keepstep.sources.scratch import frees_scratch, materialize
 from keepstep.sources.warehouse import Commit, Warehouse
 
 _REASON_DETAIL = """CASE reason_code
@@ -27,6 +27,7 @@ _REASON_DETAIL = """CASE reason_code
     ELSE concat(bad_column, ' is unreadable') END"""
 
 
+@frees_scratch
 def stage(
     warehouse: Warehouse,
     kinds: Sequence[Kind] | None = None,
@@ -50,10 +51,11 @@ def stage(
     with warehouse.commit() as commit:
         if restage:
             for table in targets:
-                commit.delete(table, lines.select("batch_id", *FEED).distinct())
+                commit.delete(table, matching(warehouse.read(table), lines, ["batch_id", *FEED]))
         write_staged(commit, records, kinds or KINDS)
 
 
+@frees_scratch
 def stage_unadapted(warehouse: Warehouse, layout: Layout) -> None:
     """Stage the feeds of the layout's kind that have no adapter, reading them by `layout`."""
     kinds = [layout.kind]
@@ -64,20 +66,22 @@ def stage_unadapted(warehouse: Warehouse, layout: Layout) -> None:
         write_staged(commit, records, kinds)
 
 
+@frees_scratch
 def quarantine_invalid(warehouse: Warehouse) -> None:
     """Put the records that cannot be staged in the quarantine, and leave the others for later."""
-    records = unstaged_records(warehouse, views.lines(warehouse))
+    records = views.parsed(warehouse, unseen_lines(warehouse, views.lines(warehouse), staging_tables()))
     with warehouse.commit() as commit:
         commit.append(tables.QUARANTINE, _with_quarantine_columns(records.where("NOT is_valid")))
 
 
+@frees_scratch
 def reprocess_quarantine(
     warehouse: Warehouse, *, require_known_player: bool = False, retry_failed: bool = False
 ) -> None:
     """Judge the pending quarantine entries again, and stage those that pass now.
 
-    A batch that gains records is opened again for the next sync. Malformed lines cannot get better,
-    so they are marked ignored. If a known player is required, a staged one counts as well.
+    A batch that gains records or keys is opened again for the next sync. Malformed lines cannot get
+    better, so they are marked ignored. If a known player is required, a staged one counts as well.
     """
     statuses = ["pending", "failed"] if retry_failed else ["pending"]
     pending = warehouse.read(tables.QUARANTINE).where(one_of("reprocess_status", statuses))
@@ -86,6 +90,7 @@ def reprocess_quarantine(
         "payload AS line_text",
         "reason_code AS first_reason",
         "reason_detail AS first_detail",
+        "business_key AS first_key",
     )
     judged = views.parsed(warehouse, lines)
     if require_known_player:
@@ -93,7 +98,7 @@ def reprocess_quarantine(
         judged = reject_unknown_players(judged, union_all(*players))
     retried = materialize(judged.drop("line_text"))
     recovered = retried.where("is_valid")
-    completed = warehouse.read(tables.PROCESSED_BATCHES).where("status = 'completed'")
+    improved = retried.where("is_valid OR NOT (business_key <=> first_key)").select("batch_id").distinct()
     entries = derive(
         retried,
         reason_code="first_reason",
@@ -106,9 +111,11 @@ def reprocess_quarantine(
     with warehouse.commit() as commit:
         write_staged(commit, recovered)
         commit.upsert(tables.QUARANTINE, entries)
-        commit.delete(tables.PROCESSED_BATCHES, matching(completed, recovered, ["batch_id"]).select("batch_id"))
+        if warehouse.has(tables.PROCESSED_BATCHES):
+            commit.update(tables.PROCESSED_BATCHES, derive(improved, portion_count="NULL"))
 
 
+@frees_scratch
 def extract_rule_keys(warehouse: Warehouse, batch_id: str | None = None) -> None:
     """Store each batch's keys as its feed's rule defines them."""
     batches = views.ledger(warehouse, batch_id=batch_id)
@@ -122,35 +129,33 @@ def unseen_lines(
 ) -> DataFrame:
     """The lines that none of the tables holds. `files` lists their files, if that is cheaper.
 
-    Only the stored ids of those files are fetched, and their id range is pushed into the scan, so
-    a small delivery does not pay for a long history.
+    Only the stored ids of those files are fetched. Their first landing day and their id range are pushed
+    into the scan, so a small delivery does not pay for a long history.
     """
-    stored = [warehouse.read(table).select(*LINE) for table in kept_in if warehouse.has(table)]
-    if not stored:
+    kept_in = list(filter(warehouse.has, kept_in))
+    if not kept_in:
         return lines
-    file_ids = materialize((lines if files is None else files).select("object_id").distinct())
-    low, high = file_ids.selectExpr("min(object_id)", "max(object_id)").first()
+    landed = materialize(aggregate(lines if files is None else files, ["object_id"], landed_at="min(landed_at)"))
+    low, high, first = landed.selectExpr("min(object_id)", "max(object_id)", "unix_micros(min(landed_at))").first()
     if low is None:
         return lines
+    stored = (warehouse.read(table, since=f"timestamp_micros({first})").select(*LINE) for table in kept_in)
     nearby = union_all(*stored).where(f"object_id BETWEEN {low} AND {high}")
-    return without(lines, matching(nearby, file_ids, ["object_id"]), LINE)
-
-
-def unstaged_records(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """The judged records of the lines that are neither staged nor quarantined yet."""
-    return views.parsed(warehouse, unseen_lines(warehouse, lines, staging_tables()))
+    return without(lines, matching(nearby, landed, ["object_id"]), LINE)
 
 
 def take_in(commit: Commit, lines: DataFrame) -> None:
     """Append lines to the raw table and to staging or the quarantine, unless they are there."""
-    write_raw(commit, lines)
-    write_staged(commit, unstaged_records(commit.warehouse, lines))
+    warehouse, distinct = commit.warehouse, distinct_payloads(lines)
+    write_raw(commit, distinct, files=lines)
+    unstaged = unseen_lines(warehouse, distinct, staging_tables(), files=lines)
+    write_staged(commit, apply_layouts(unstaged, views.config(warehouse), warehouse.layouts))
 
 
-def write_raw(commit: Commit, lines: DataFrame) -> None:
-    """Append the lines that the raw table lacks, with their hashes."""
-    fresh = unseen_lines(commit.warehouse, lines, [tables.RAW_EVENTS])
-    commit.append(tables.RAW_EVENTS, with_payload_hash(distinct_payloads(fresh)))
+def write_raw(commit: Commit, payloads: DataFrame, files: DataFrame | None = None) -> None:
+    """Append those of the distinct payloads that neither the raw table nor its archive holds, with their hashes."""
+    fresh = unseen_lines(commit.warehouse, payloads, tables.RAW_TABLES, files)
+    commit.append(tables.RAW_EVENTS, with_payload_hash(fresh))
 
 
 def write_staged(commit: Commit, records: DataFrame, kinds: Sequence[Kind] = KINDS) -> None:

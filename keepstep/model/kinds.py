@@ -49,7 +49,7 @@ class Kind:
         """One typed row per valid landed record."""
         extra = "transaction_type string," if self.is_shared else ""
         schema = f"{LINEAGE}, business_key string, {extra} {self.value_schema}"
-        return Table(f"staging_{self.name}", LINE, schema)
+        return Table(f"staging_{self.name}", LINE, schema, "landed_at")
 
     @property
     def final(self) -> Table:
@@ -82,7 +82,8 @@ class Kind:
             (*ROW_KEY, "version"),
             f"""business_key string, source_entity string, version int, change_type string,
             batch_id string, valid_from timestamp, valid_to timestamp, is_current boolean,
-            {self.value_schema}, is_source_deleted boolean""",
+            applied_in bigint, applied_at timestamp, id string, brand_key string,
+            {self.value_schema}, {_DELETE_STATE}""",
         )
 
 

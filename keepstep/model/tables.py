@@ -1,7 +1,7 @@
 """Names, keys and schemas of the tables. Those that exist per kind of record are in `kinds`."""
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from keepstep.model.vocabulary import FEED, LINE, OBJECT, ROW_KEY
 
@@ -13,11 +13,15 @@ def column_types(schema: str) -> dict[str, str]:
 
 @dataclass(frozen=True)
 class Table:
-    """A table with a declared schema, and the columns that identify one of its rows."""
+    """A table with a declared schema, and the columns that identify one of its rows.
+
+    A table that is `dated_by` a timestamp column is partitioned by that column's day.
+    """
 
     name: str
     key: tuple[str, ...]
     schema: str
+    dated_by: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -44,6 +48,9 @@ LANDING_OBJECTS = Table(
 LINEAGE = """object_id bigint, line_number int, batch_id string, brand_key string,
     source_entity string, landed_at timestamp"""
 LANDING_LINES = Table("landing_lines", LINE, f"{LINEAGE}, line_text string")
+FILE_READS = Table(
+    "file_reads", ("read_id",), "read_id bigint, object_id bigint, read_at timestamp, first_line int, last_line int"
+)
 QUEUE_DELIVERIES = Table(
     "queue_deliveries",
     ("delivery_id",),
@@ -89,7 +96,7 @@ LEDGER = Table(
     status string, is_complete_snapshot boolean, pagination_complete boolean,
     api_record_count int, s3_bucket string, s3_key string, external_batch_id string,
     error_message string, started_at timestamp, completed_at timestamp, delivery_count bigint,
-    follows_deliveries boolean, {BATCH_COUNTERS}""",
+    follows_deliveries boolean, scope_id bigint, scope_allows_deletes boolean, {BATCH_COUNTERS}""",
 )
 SCOPES = Table(
     "reconciliation_scope",
@@ -97,7 +104,8 @@ SCOPES = Table(
     """scope_id bigint, source_system string, brand_key string, source_entity string,
     scope_type string, scope_from timestamp, scope_to timestamp, priority int, enabled boolean,
     last_run_at timestamp, next_run_at timestamp, run_count bigint, last_batch_id string,
-    last_status string, last_record_count bigint, last_success_at timestamp""",
+    last_status string, last_record_count bigint, last_success_at timestamp, last_delete_count bigint,
+    allow_delete_reconciliation boolean""",
 )
 WATERMARKS = Table(
     "watermarks",
@@ -184,12 +192,15 @@ MESSAGE_OUTCOMES = Table(
 
 # Records and change events on their way to the final tables.
 
-RAW_EVENTS = Table("raw_events", LINE, f"{LINEAGE}, s3_key string, payload string, payload_hash string")
+RAW_EVENTS = Table("raw_events", LINE, f"{LINEAGE}, s3_key string, payload string, payload_hash string", "landed_at")
+RAW_ARCHIVE = replace(RAW_EVENTS, name="raw_archive")
+RAW_TABLES = (RAW_EVENTS, RAW_ARCHIVE)
 QUARANTINE = Table(
     "quarantine",
     LINE,
     f"""{LINEAGE}, business_key string, reason_code string, reason_detail string, payload string,
     reprocess_status string, last_reason string, reprocessed_at timestamp""",
+    "landed_at",
 )
 SOURCE_KEYS = Table(
     "source_keys",
@@ -213,20 +224,38 @@ CHANGE_QUARANTINE = Table("change_quarantine", ("log_seq",), f"{CHANGE_EVENTS.sc
 
 # Progress and audit.
 
-PROCESSED_BATCHES = Table("processed_batches", ("batch_id",), "batch_id string, status string, file_count bigint")
+LINE_PORTIONS = Table(
+    "line_portions", ("portion", "batch_id"), "portion string, batch_id string, first_landed_at timestamp"
+)
+PROCESSED_BATCHES = Table(
+    "processed_batches",
+    ("batch_id",),
+    """batch_id string, portion_count bigint, first_landed_at timestamp, applied_in bigint,
+    applied_at timestamp, is_undone boolean, is_overtaken boolean, raw_count bigint,
+    staging_count bigint, keyed_count bigint, scoped_by_update boolean, may_delete boolean,
+    skip_reason string""",
+)
+LENIENTLY_RECONCILED = Table("leniently_reconciled", ("batch_id",), "batch_id string")
 ARRIVED_BATCHES = Table(
     "arrived_batches",
     ("batch_id",),
-    """batch_id string, arrived_at timestamp, record_count bigint, applied_at timestamp,
-    is_waiting boolean""",
+    "batch_id string, first_landed_at timestamp, arrived_at timestamp, is_waiting boolean",
 )
+KEY_OUTCOMES = Table(
+    "key_outcomes",
+    ("batch_id", *ROW_KEY),
+    """batch_id string, business_key string, source_entity string, applied_in bigint,
+    applied_at timestamp, outcome string, was_checked boolean, valid_count bigint""",
+)
+SEALED_KEYS = Table("sealed_keys", ROW_KEY, "business_key string, source_entity string, sealed_in bigint")
 DELETE_AUDIT = Table(
     "delete_audit",
     ("batch_id",),
     """batch_id string, brand_key string, source_entity string, creation_from timestamp,
     creation_to timestamp, status string, skip_reason string, final_rows_checked bigint,
     source_rows_in_batch bigint, rows_written_to_history bigint, rows_marked_deleted bigint,
-    rows_reactivated bigint, started_at timestamp""",
+    rows_reactivated bigint, run_type string, comparison_scope string, started_at timestamp,
+    completed_at timestamp, error_message string, is_preview boolean""",
 )
 INPUT_AUDIT = Table(
     "input_audit",
@@ -281,3 +310,17 @@ FEED_HEALTH = Table(
     """brand_key string, source_entity string, hour_start timestamp, file_count bigint,
     record_count bigint, rejected_count bigint, newest_version_time timestamp""",
 )
+
+# Other programs add files to these, so no job may replace them.
+SHARED_TABLES = (
+    API_PAGES,
+    LANDING_OBJECTS,
+    LANDING_LINES,
+    FILE_READS,
+    QUEUE_DELIVERIES,
+    CHANGE_EVENTS,
+    PULL_CONFIG,
+    RULES,
+    LEDGER,
+    SCOPES,
+)

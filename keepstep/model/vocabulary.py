@@ -5,6 +5,8 @@ LINE = ("object_id", "line_number")
 OBJECT = ("s3_bucket", "s3_key")
 ROW_KEY = ("business_key", "source_entity")
 WINDOW = ("requested_from", "requested_to")
+# A batch's place among the applied ones: by run, then by time within the run.
+TURN = ("applied_in", "applied_at", "batch_id")
 ROW_TIMES = ("source_created_at", "source_updated_at")
 DELETE_FIELDS = ("source_deleted_at", "source_deleted_batch_id", "source_delete_reason")
 REACTIVATION_FIELDS = ("source_reactivated_at", "source_reactivated_batch_id")

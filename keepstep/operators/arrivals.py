@@ -7,7 +7,7 @@ from keepstep.functions.batches import IS_IN_FLIGHT
 from keepstep.functions.times import utc_hour
 from keepstep.functions.values import read_time
 from keepstep.model.vocabulary import FEED, MAX_DELIVERY_ATTEMPTS, OBJECT
-from keepstep.operators.frames import aggregate, derive, fence, first_per_key, flag_matches, matching, spread, union_all
+from keepstep.operators.frames import aggregate, derive, fence, first_per_key, flag_matches, matching, union_all
 
 # The part of an object-created notification that is read.
 _ENTRIES = """array<struct<eventName: string, eventTime: string,
@@ -46,7 +46,7 @@ def entries(messages: DataFrame) -> DataFrame:
 
 def announcements(deliveries: DataFrame) -> DataFrame:
     """One row per delivery and entry that announces an object."""
-    return fence(entries(spread(deliveries, ["delivery_id"]))).where("s3_key IS NOT NULL")
+    return fence(entries(deliveries)).where("s3_key IS NOT NULL")
 
 
 def attempts(deliveries: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from keepstep.functions.marks import EVENT_DELETION
 from keepstep.functions.text import business_key, fold, stable_uuid
-from keepstep.functions.times import MICROS_PER_DAY, VERSION_TIME, micros_between, minute_number
+from keepstep.functions.times import MICROS_PER_DAY, VERSION_TIME, micros_between
 from keepstep.model.kinds import GAME
 from keepstep.model.vocabulary import (
     DEFAULT_LOOKBACK_DAYS,
@@ -15,7 +15,7 @@ from keepstep.model.vocabulary import (
     ROW_TIMES,
 )
 from keepstep.operators.frames import aggregate, derive, first_per_key, matching, struct_of, union_all
-from keepstep.operators.ordering import after, before, through, with_running
+from keepstep.operators.ordering import after, before, in_ranges, through, with_running
 from keepstep.operators.scopes import active, join_scopes
 
 _EVENT_ORDER = ("event_time", "log_seq")
@@ -68,7 +68,8 @@ def apply_events(stored: DataFrame, events: DataFrame) -> DataFrame:
     )
     steps = events.selectExpr(
         *ROW_KEY, *_EVENT_ORDER, "brand_key", "op = 'delete' AS is_delete", f"{values} AS content"
-    ).join(known, "business_key", "left")
+    )
+    steps = in_ranges(steps, ["business_key"], _EVENT_ORDER).join(known, "business_key", "left")
 
     def event(field: str, condition: str = "true") -> str:
         return f"IF(NOT is_stale AND {condition}, {struct_of(*_EVENT_ORDER, field)}, NULL)"
@@ -77,7 +78,7 @@ def apply_events(stored: DataFrame, events: DataFrame) -> DataFrame:
         derive(steps, is_stale="coalesce(event_time < stored_version, false)"),
         ["business_key"],
         _EVENT_ORDER,
-        minute_number("event_time"),
+        "range_number",
         previous=before("max", event("is_delete")),
         last_upsert=before("max", event("content", "NOT is_delete")),
         first_event=through("min", event("brand_key")),
@@ -179,10 +180,10 @@ def confirm_events(upserts: DataFrame, records: DataFrame, lookback_days: int =
     )
     both = union_all(upserts.select("log_seq", "business_key", "event_time"), vouchers)
     landed = with_running(
-        both,
+        in_ranges(both, ["business_key"], ["event_time", "landed_at", "log_seq"]),
         ["business_key"],
         ["event_time", "landed_at"],
-        minute_number("event_time"),
+        "range_number",
         first_landed_at=after("min", "landed_at"),
     )
     delay = micros_between("event_time", "first_landed_at")
@@ -206,10 +207,10 @@ def compare_with_snapshots(
     columns = ["business_key", *FEED, *ROW_TIMES, *_AMOUNTS, "is_source_deleted"]
     states = union_all(stored.select(*columns), applied.where("changes_row").select(*columns, *_EVENT_ORDER))
     periods = with_running(
-        matching(states, snapshots, FEED),
+        in_ranges(matching(states, snapshots, FEED), ["business_key"], _EVENT_ORDER),
         ["business_key"],
         _EVENT_ORDER,
-        f"coalesce({minute_number('event_time')}, {-(2**63)})",
+        "range_number",
         held_until=after("min", "event_time"),
     )
     implied = join_scopes(

@@ -96,20 +96,21 @@ def watermark_status(config: DataFrame, marks: DataFrame, as_of: str) -> DataFra
     return ranked.select(*FEED, "position", *status.columns[len(FEED) :])
 
 
-def current_windows(feeds: DataFrame, as_of: str) -> DataFrame:
-    """Each worklist feed's next window: from a little before its watermark to a little ago."""
+def current_windows(feeds: DataFrame, as_of: str, explicit: tuple[str, str] | None = None) -> DataFrame:
+    """Each worklist feed's next window: the `explicit` one, or from a little before its watermark to a little ago."""
 
     def earlier(time: str, minutes: str) -> str:
         return f"timestamp_micros(unix_micros({time}) - {minutes} * {MICROS_PER_MINUTE}L)"
 
-    window_to = earlier(as_of, "safety_delay_minutes")
+    end = earlier(as_of, "safety_delay_minutes")
+    start = f"coalesce({earlier('last_successful_to', 'overlap_minutes')}, {earlier(end, 'pull_frequency_minutes')})"
+    window_from, window_to = explicit or (start, end)
     return feeds.selectExpr(
         *FEED,
         "0 AS position",
         "bigint(NULL) AS scope_id",
         "default_run_type AS run_type",
-        f"""coalesce({earlier("last_successful_to", "overlap_minutes")},
-            {earlier(window_to, "pull_frequency_minutes")}) AS window_from""",
+        f"{window_from} AS window_from",
         f"{window_to} AS window_to",
     )
 

@@ -9,7 +9,7 @@ from keepstep.functions.documents import LOSSLESS_JSON, member
 from keepstep.functions.times import utc_day
 from keepstep.model.vocabulary import FEED, OBJECT
 from keepstep.operators.frames import aggregate, derive, flag_matches, matching, struct_of
-from keepstep.operators.ordering import top
+from keepstep.operators.ordering import top, with_position
 from keepstep.operators.records import count_records
 from keepstep.sources.scratch import materialize
 
@@ -53,6 +53,27 @@ def parse_paths(objects: DataFrame) -> DataFrame:
     )
 
 
+def number_objects(objects: DataFrame, listing: DataFrame) -> DataFrame:
+    """Add `object_id`: an object's id in `listing`, or else a new one above all of those.
+
+    Ties between records go to the greater id, so new ids rise with landing time and part number.
+    They start from the clock, which keeps them apart from the serial numbers of other listers.
+    """
+    floor = listing.selectExpr("greatest(max(object_id), unix_micros(now()))").first()[0]
+    placed = derive(objects, _folder="regexp_extract(s3_key, '(?s)^.*/', 0)", _length="length(s3_key)")
+    ranked = with_position(placed, "landed_at, s3_bucket, _folder, _length, s3_key")
+    return ranked.join(listing.select(*OBJECT, "object_id"), list(OBJECT), "left").selectExpr(
+        *objects.columns, f"coalesce(object_id, {floor} + position) AS object_id"
+    )
+
+
+def read_before(lines: DataFrame, reads: DataFrame, moment: str, how: str = "left_semi") -> DataFrame:
+    """The lines that one of the loader's reads before `moment` covers or, as a `left_anti` join, the others."""
+    done = reads.where(f"read_at < {moment}").selectExpr("object_id AS read_file", "first_line", "last_line").distinct()
+    covers = "object_id = read_file AND line_number >= first_line AND (line_number > last_line) IS NOT TRUE"
+    return lines.join(done, F.expr(covers), how)
+
+
 def judge_files(objects: DataFrame, batches: DataFrame) -> DataFrame:
     """The data files, with an `error_code` if their key names no batch or an unknown one."""
     return derive(

@@ -1,13 +1,10 @@
 """Shorthand for common DataFrame steps. Columns are given as SQL expressions."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SMALL_BYTES_PER_CORE = "spark.keepstep.smallInputBytesPerCore"
-
 
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns."""
@@ -19,9 +16,15 @@ def aggregate(rows: DataFrame, keys: Sequence[str], /, **columns: str) -> DataFr
     return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in columns.items()))
 
 
-def union_all(*frames: DataFrame) -> DataFrame:
-    """All rows of all frames. Columns match by name and are null where a frame lacks them."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+def union_all(rows: DataFrame, *others: DataFrame) -> DataFrame:
+    """All rows of all frames. Columns match by name and are null where a frame lacks them.
+
+    Spark 4.1 can plan a union of equally partitioned inputs as partitioned and then not run it so, which
+    breaks the join or grouping above it. The coalesce merges nothing; it only hides the partitioning.
+    """
+    for more in others:
+        rows = rows.unionByName(more.coalesce(2**31 - 1), allowMissingColumns=True)
+    return rows
 
 
 def struct_of(*columns: str) -> str:
@@ -61,25 +64,3 @@ def fence(rows: DataFrame) -> DataFrame:
     for every condition. It never moves a filter past a nondeterministic column.
     """
     return derive(rows, _task="spark_partition_id()").where("_task >= 0").drop("_task")
-
-
-def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give all cores a share of a small input that is costly to parse. Large ones stay as they are.
-
-    A later step that groups by `keys` then needs no shuffle of its own.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if is_small(rows) else rows
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether the input is too small for its scan to be split over all cores."""
-    spark = rows.sparkSession
-    per_core = int(spark.conf.get(SMALL_BYTES_PER_CORE, str(4 * 2**20)))
-    return input_bytes(rows) < per_core * spark.sparkContext.defaultParallelism
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the files behind `rows`, as Spark listed them. No job is run."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))

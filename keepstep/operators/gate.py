@@ -1,5 +1,7 @@
 """The delete gate: is a batch complete and safe enough to prove that a row is gone?"""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from keepstep.functions.batches import HAS_WINDOW, IS_ABORTED, IS_SNAPSHOT
@@ -15,7 +17,7 @@ _BASIC_CHECKS = {
     "raw or staging rows are empty; unsafe to compare for deletes": "staging_count = 0",
 }
 _SAFETY_CHECKS = {
-    "deletes_not_allowed": "NOT coalesce(deletes_allowed, false)",
+    "deletes_not_allowed": "deletes_allowed IS NOT TRUE OR scope_allows_deletes IS FALSE",
     "batch_failed": IS_ABORTED,
     "incomplete_snapshot": "NOT pagination_complete OR (require_complete_snapshot AND NOT is_complete_snapshot)",
     "invalid_window": f"NOT {HAS_WINDOW}",
@@ -94,18 +96,16 @@ def close_gate(gated: DataFrame, batch_ids: DataFrame, reason: str) -> DataFrame
     ).drop("_listed")
 
 
-def superseded(batches: DataFrame) -> DataFrame:
+def superseded(batches: DataFrame, order: Sequence[str]) -> DataFrame:
     """The ids of the batches that a later pull of an overlapping window has overtaken.
 
-    `applied_at` gives the order of application. Null means long ago: such batches overtake others
-    but are not judged. Two windows overlap exactly if both hold the start of one of them, so
-    batches are compared at each window start instead of pair by pair.
+    The columns in `order`, which end with `batch_id`, give the order of application. Two windows
+    overlap exactly if both hold the start of one of them, so batches are compared at each window
+    start instead of pair by pair.
     """
-    windows = batches.select("batch_id", *FEED, *WINDOW, "started_at", "applied_at")
+    windows = batches.select(*order, *FEED, *WINDOW, "started_at")
     starts = windows.selectExpr(*FEED, "requested_from AS shared_at").distinct()
     newest_so_far = f"""max(started_at) OVER (
-        PARTITION BY shared_at, {", ".join(FEED)} ORDER BY applied_at, batch_id
-        ROWS UNBOUNDED PRECEDING)"""
+        PARTITION BY shared_at, {", ".join(FEED)} ORDER BY {", ".join(order)} ROWS UNBOUNDED PRECEDING)"""
     compared = derive(join_windows(starts, windows, "shared_at"), newest=newest_so_far)
-    overtaken = compared.where("newest > started_at AND applied_at IS NOT NULL")
-    return overtaken.select("batch_id").distinct()
+    return compared.where("newest > started_at").select("batch_id").distinct()

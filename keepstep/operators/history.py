@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keepstep.functions.batches import DATE_FIELD
 from keepstep.functions.documents import LOSSLESS_JSON
+from keepstep.functions.times import instant
 from keepstep.model.kinds import Kind
-from keepstep.model.vocabulary import DELETE_FIELDS, DELETE_METHOD, FEED, ROW_KEY
-from keepstep.operators.frames import aggregate, derive, matching, struct_of, union_all, without
+from keepstep.model.vocabulary import DELETE_FIELDS, DELETE_METHOD, FEED, REACTIVATION_FIELDS, ROW_KEY, TURN
+from keepstep.operators.frames import aggregate, derive, struct_of, union_all, without
 from keepstep.operators.timeline import CHANGES_ROW
 
-_BY_KEY = f"OVER (PARTITION BY {', '.join(ROW_KEY)} ORDER BY applied_at, batch_id)"
+_BY_KEY = f"OVER (PARTITION BY {', '.join(ROW_KEY)} ORDER BY _rank, {', '.join(TURN)})"
 
 
 def delete_history(timeline: DataFrame, kind: Kind, deleted_by: str = "batch_id") -> DataFrame:
@@ -26,33 +28,35 @@ def delete_history(timeline: DataFrame, kind: Kind, deleted_by: str = "batch_id"
     ).withColumn("old_row", F.to_json(F.expr(old_row), LOSSLESS_JSON))
 
 
-def new_versions(timeline: DataFrame, kind: Kind, known: DataFrame | None = None) -> DataFrame:
+def new_versions(timeline: DataFrame, kind: Kind, latest: DataFrame | None = None) -> DataFrame:
     """The version rows that a timeline adds or closes.
 
-    A changed key continues from its current row in `known`, the versions written so far, or else
-    starts with the row as it was stored. Unchanged keys give nothing.
+    A key continues from its row in `latest`, or else starts with the row as it was stored. If another
+    job has changed the row since its latest version, the stored row becomes a version of its own.
+    A key that has never changed gives nothing.
     """
+    state = [*kind.values, "is_source_deleted", *DELETE_FIELDS, *REACTIVATION_FIELDS]
     states = timeline.where(f"outcome = 'stored' OR {CHANGES_ROW}").selectExpr(
         *ROW_KEY,
+        "IF(outcome = 'stored', 1, 2) AS _rank",
         "1 AS version",
         "outcome AS change_type",
-        "batch_id",
-        "applied_at",
+        *TURN,
         "started_at AS valid_from",
-        *kind.values,
-        "is_source_deleted",
+        "id",
+        "brand_key",
+        *state,
     )
-    if known is not None:
-        changes = states.where("change_type <> 'stored'")
-        current = matching(known.where("is_current"), changes, ROW_KEY)
-        first_seen = without(states.where("change_type = 'stored'"), current, ROW_KEY)
-        states = union_all(current, first_seen, changes)
-    numbered = derive(
+    if latest is not None:
+        states = union_all(derive(latest, _rank="0").select(states.columns), states)
+        is_known = f"_rank = 1 AND {struct_of(*state)} <=> lag({struct_of(*state)}) {_BY_KEY}"
+        states = derive(states, _is_known=is_known).where("NOT _is_known")
+    return derive(
         states,
         version=f"first(version) {_BY_KEY} + row_number() {_BY_KEY} - 1",
-        valid_to=f"lead(valid_from) {_BY_KEY}",
-    )
-    return derive(numbered, is_current="valid_to IS NULL").where("change_type <> 'stored' OR NOT is_current")
+        valid_to=f"lead(valid_from) IGNORE NULLS {_BY_KEY}",
+        is_current=f"lead(_rank) {_BY_KEY} IS NULL",
+    ).where("change_type <> 'stored' OR version > 1 OR NOT is_current")
 
 
 def all_versions(versions: DataFrame, stored: DataFrame, kind: Kind) -> DataFrame:
@@ -94,10 +98,7 @@ def batch_effects(timeline: DataFrame, gated: DataFrame) -> DataFrame:
 def audit_rows(effects: DataFrame) -> DataFrame:
     """One delete-audit row for each batch of `batch_effects`."""
     return effects.selectExpr(
-        "batch_id",
-        *FEED,
-        "requested_from AS creation_from",
-        "requested_to AS creation_to",
+        *_audit_heading(),
         "IF(may_delete, 'completed', 'skipped') AS status",
         "skip_reason",
         "checked AS final_rows_checked",
@@ -105,10 +106,30 @@ def audit_rows(effects: DataFrame) -> DataFrame:
         "deleted AS rows_written_to_history",
         "deleted AS rows_marked_deleted",
         "reactivated AS rows_reactivated",
-        "started_at",
+        "string(NULL) AS error_message",
     )
 
 
+def failed_audit_rows(batches: DataFrame, error: Exception) -> DataFrame:
+    """One delete-audit row for each batch whose run ended with `error`."""
+    headline = f"{type(error).__name__}: {error}".strip().splitlines()[0]
+    return batches.selectExpr(*_audit_heading(), "'failed' AS status").withColumn("error_message", F.lit(headline))
+
+
+def _audit_heading() -> list[str]:
+    return [
+        "batch_id",
+        *FEED,
+        "requested_from AS creation_from",
+        "requested_to AS creation_to",
+        "run_type",
+        f"{DATE_FIELD} AS comparison_scope",
+        "started_at",
+        f"{instant()} AS completed_at",
+        "false AS is_preview",
+    ]
+
+
 def with_counters(effects: DataFrame) -> DataFrame:
     """The batches of `batch_effects`, with the ledger's counters filled in."""
     return derive(

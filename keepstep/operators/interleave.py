@@ -10,34 +10,30 @@ from pyspark.sql import functions as F
 
 from keepstep.functions.marks import BATCH_REACTIVATION, EVENT_DELETION, SNAPSHOT_DELETION
 from keepstep.functions.text import stable_uuid
-from keepstep.functions.times import VERSION_TIME, minute_number
+from keepstep.functions.times import VERSION_TIME
 from keepstep.model.kinds import GAME
 from keepstep.model.vocabulary import CHANGE_DELETE_REASON, FEED, ROW_KEY, ROW_TIMES
-from keepstep.operators.frames import aggregate, derive, matching, struct_of, union_all, without
-from keepstep.operators.ordering import after, before, through, with_running
+from keepstep.operators.frames import aggregate, derive, struct_of, union_all, without
+from keepstep.operators.ordering import after, before, in_ranges, through, with_running
 from keepstep.operators.scopes import deleting_snapshots, join_scopes
 from keepstep.operators.timeline import Backlog, stored_steps
 from keepstep.operators.walk import NEVER, Step, walk
 from keepstep.sources.scratch import materialize
 
-BUSY_KEY_EVENTS = 100_000
-
 _KEY = ["business_key"]
 # Batches have no log position, so they sort before the events of the same instant.
 _ORDER = ("applied_at", "log_seq", "batch_id")
 _TURN = struct_of(*_ORDER)
-_MINUTE = f"coalesce({minute_number('applied_at')}, {NEVER})"
+_IN_TURN = (_KEY, _ORDER, "range_number")
 
 
-def apply_both(
-    stored: DataFrame, backlog: Backlog, events: DataFrame, busy_key_events: int = BUSY_KEY_EVENTS
-) -> DataFrame:
+def apply_both(stored: DataFrame, backlog: Backlog, events: DataFrame) -> DataFrame:
     """One row per step, with the final-table row after it, its `outcome` and its `origin`, api or cdc.
 
-    Batches act when they started and events when they were captured. `is_last` marks each key's
-    last step.
+    Batches act when they started and events when they were captured. `is_last` marks the step that
+    holds each key's final row. An event that is sure to change nothing comes without a row.
     """
-    turns = backlog.batches.select("batch_id", *FEED, "started_at", "applied_at")
+    turns = backlog.batches.select("batch_id", *FEED, "started_at", "applied_at", "is_overtaken")
     listed = backlog.sightings.join(turns, ["batch_id", *FEED])
     offers = derive(listed.where("valid_count > 0"), step="'offer'")
     captured = events.selectExpr(
@@ -51,14 +47,7 @@ def apply_both(
     )
     versions = union_all(stored_steps(stored, list(GAME.values)), offers, captured)
     steps = _describe(union_all(versions, _possible_absences(versions, backlog)))
-
-    busy = aggregate(events, _KEY, events="count(*)").where(f"events > {busy_key_events}")
-    if busy.isEmpty():
-        walked = _walk(steps, _KEY)
-    else:
-        steps = materialize(steps)
-        walked = union_all(_walk(without(steps, busy, _KEY), _KEY), _walk_in_runs(matching(steps, busy, _KEY)))
-    return walked.selectExpr(
+    return _walk_in_runs(steps).selectExpr(
         *ROW_KEY,
         f"coalesce(owner.id, {stable_uuid(*ROW_KEY)}) AS id",
         "owner.player_id",
@@ -71,6 +60,7 @@ def apply_both(
         "log_seq",
         "CASE WHEN log_seq IS NOT NULL THEN 'cdc' WHEN batch_id IS NOT NULL THEN 'api' END AS origin",
         "outcome",
+        "valid_count",
         "old_deletion",
         "is_last",
     )
@@ -105,12 +95,14 @@ def _describe(steps: DataFrame) -> DataFrame:
         scoped_by_update="scoped_by_update",
         leaves_deleted="coalesce(stored_deleted, step IN ('absent', 'delete'))",
         deleted_by_event=f"deletion.source_delete_reason <=> '{CHANGE_DELETE_REASON}'",
+        is_overtaken="is_overtaken",
     )
     deletion = f"""CASE step WHEN 'stored' THEN stored_deletion
         WHEN 'absent' THEN {SNAPSHOT_DELETION} WHEN 'delete' THEN {EVENT_DELETION} END"""
     return derive(steps, deletion=deletion).selectExpr(
         *ROW_KEY,
         *_ORDER,
+        "valid_count",
         "IF(step = 'absent', NULL, struct(brand_key, id, player_id)) AS owner",
         f"{struct_of(*GAME.values)} AS content",
         "deletion",
@@ -135,25 +127,43 @@ def _walk(steps: DataFrame, run: list[str]) -> DataFrame:
 
 
 def _walk_in_runs(steps: DataFrame) -> DataFrame:
-    """Cut the steps of very busy keys into runs that many tasks can walk at once.
+    """Walk the runs of all keys side by side. Only a row's last reactivation has to be carried across them."""
+    cut = cut_into_runs(steps)
+    walked = _walk(cut.where("idle_as IS NULL").select(*steps.columns, "run", "range_number"), [*_KEY, "run"])
+    joined = with_running(
+        materialize(walked),
+        *_IN_TURN,
+        last=through("max", f"IF(reactivation IS NULL, NULL, struct({_TURN}, reactivation))"),
+        steps_left=after("sum", "1"),
+    )
+    idle = cut.where("idle_as IS NOT NULL").selectExpr(*ROW_KEY, *_ORDER, "idle_as AS outcome", "false AS is_last")
+    return union_all(derive(joined, reactivation="last.reactivation", is_last="steps_left = 0"), idle)
 
-    An upsert event that is newer than every version and delete before it is certain to be taken
-    and to leave the row active, so a run can start there. Only the row's owner and its last
-    reactivation reach across runs, and both are running aggregates.
+
+def cut_into_runs(steps: DataFrame) -> DataFrame:
+    """Add `run`, so that many tasks can walk a busy key at once, and `idle_as` for events that need no walk.
+
+    An upsert event that is as new as every version before it, and newer than every delete, is sure to be
+    taken and to leave the row active, so a run can start there. Later events that are older than it are
+    stale. A delete that is as new as every version is sure to leave the row deleted, so the deletes that
+    follow it at once change nothing.
     """
-    in_turn = (_KEY, _ORDER, _MINUTE)
     compared = with_running(
-        steps,
-        *in_turn,
-        newest=before("max", "greatest(facts.time, facts.deleted_at)"),
+        in_ranges(steps, _KEY, _ORDER),
+        *_IN_TURN,
+        newest_version=before("max", "IF(facts.name = 'delete', NULL, facts.time)"),
+        newest_delete=before("max", "facts.deleted_at"),
+        last_version=before("max", f"IF(facts.name IN ('offer', 'upsert'), {_TURN}, NULL)"),
         first=through("min", f"IF(owner IS NULL, NULL, struct({_TURN}, owner))"),
     )
-    start = f"IF(facts.name = 'upsert' AND facts.time > newest, {_TURN}, NULL)"
-    cut = with_running(materialize(derive(compared, owner="first.owner")), *in_turn, run=through("max", start))
-    joined = with_running(
-        materialize(_walk(cut.select(*steps.columns, "run"), [*_KEY, "run"])),
-        *in_turn,
-        last=through("max", f"IF(reactivation IS NULL, NULL, struct({_TURN}, reactivation))"),
-        steps_left=after("sum", "1"),
+    is_newest = "(facts.time < newest_version) IS NOT TRUE"
+    is_sure = f"facts.name = 'upsert' AND {is_newest} AND (facts.time <= newest_delete) IS NOT TRUE"
+    cut = with_running(
+        derive(compared, owner="first.owner"),
+        *_IN_TURN,
+        run=through("max", f"IF({is_sure}, struct({_TURN} AS turn, facts.time), NULL)"),
+        sure_delete=before("max", f"IF(facts.name = 'delete' AND {is_newest}, {_TURN}, NULL)"),
     )
-    return derive(joined, reactivation="last.reactivation", is_last="steps_left = 0")
+    idle_as = """CASE WHEN facts.name = 'delete' AND coalesce(sure_delete > last_version, sure_delete IS NOT NULL)
+        THEN 'none' WHEN log_seq IS NOT NULL AND facts.time < run.time THEN 'stale' END"""
+    return materialize(derive(cut, idle_as=idle_as).select(*steps.columns, "range_number", "run", "idle_as"))

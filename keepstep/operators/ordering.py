@@ -88,6 +88,11 @@ def with_running(
     )
 
 
+def in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add `range_number`, a slice for `with_running` that is even however the rows crowd in one key or moment."""
+    return materialize(derive(rows.repartitionByRange(*keys, *order), range_number="spark_partition_id()"))
+
+
 def with_position(rows: DataFrame, order: str) -> DataFrame:
     """Number all rows from 1 as `position`. `order` must leave no ties.
 

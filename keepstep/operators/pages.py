@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 
 from keepstep.functions import paths
 from keepstep.functions.batches import DATE_FIELD, HAS_WINDOW, IS_SNAPSHOT
-from keepstep.functions.documents import is_true, member
+from keepstep.functions.documents import NUMBER_TAG, is_true, member, quote_long_numbers, unquote_tagged_numbers
 from keepstep.functions.text import quote
 from keepstep.model.vocabulary import DEFAULT_KEY_PREFIX, FEED
-from keepstep.operators.frames import aggregate, derive, spread, struct_of, union_all, without
+from keepstep.operators.frames import aggregate, derive, struct_of, union_all, without
 from keepstep.operators.ordering import before, through, with_running
 from keepstep.sources.scratch import materialize
 
@@ -22,7 +22,7 @@ def last_responses(responses: DataFrame) -> DataFrame:
     Bodies are summarized where they are read, so that they never enter a shuffle.
     """
     summaries = derive(
-        derive(spread(responses, ["response_id"]), document="try_parse_json(body)"),
+        derive(responses, document="try_parse_json(body)"),
         is_good=is_true("document", "api_success"),
         total_pages=f"coalesce({member('document', 'total_pages', 'bigint')}, 1)",
         total_records=member("document", "total_records", "bigint"),
@@ -57,15 +57,15 @@ def pages_of_complete_pulls(responses: DataFrame) -> DataFrame:
 
 def page_records(responses: DataFrame, pages: DataFrame) -> DataFrame:
     """One row per record on the given pages, as one line of JSON, numbered through its batch."""
-    chosen = spread(responses, ["response_id"]).join(pages.select("response_id", "records_before"), "response_id")
-    listed = derive(chosen, document="try_parse_json(body)").selectExpr(
+    chosen = responses.join(pages.select("response_id", "records_before"), "response_id")
+    listed = derive(chosen, document=f"try_parse_json({quote_long_numbers('body', NUMBER_TAG)})").selectExpr(
         "batch_id", "page_number", "records_before", f"posexplode({_RECORDS}) AS (index, record)"
     )
     return listed.selectExpr(
         "batch_id",
         "records_before + index + 1 AS record_number",
         "page_number",
-        "coalesce(to_json(record), 'null') AS line_text",
+        f"coalesce({unquote_tagged_numbers('to_json(record)')}, 'null') AS line_text",
     )
 
 

@@ -12,7 +12,7 @@ from keepstep.functions.values import READERS
 from keepstep.model.kinds import AMOUNT, FLAG, KINDS, TIME, Kind, value_types
 from keepstep.model.layouts import BUILT_IN_LAYOUTS, Layout, kinds_of
 from keepstep.model.vocabulary import FEED, LINE
-from keepstep.operators.frames import aggregate, derive, fence, first_per_key, is_small, matching, spread, without
+from keepstep.operators.frames import aggregate, derive, fence, first_per_key, matching, union_all, without
 from keepstep.sources.scratch import materialize
 
 LINE_BIT = "shiftleft(1L, line_number & 63)"
@@ -29,15 +29,13 @@ def read_records(lines: DataFrame, config: DataFrame, layouts: Sequence[Layout]
 def distinct_payloads(lines: DataFrame) -> DataFrame:
     """The non-blank lines, each once.
 
-    Few files are ever read twice, and the line numbers alone tell which. In a large input only
-    their lines are shuffled, and all others go straight from the scan to whatever parses them.
+    Few files are ever read twice, and the line numbers alone tell which. Only their lines are
+    shuffled, and all others go straight from the scan to whatever parses them.
     """
-    if is_small(lines):
-        return payloads(once_per_line(spread(lines, LINE)))
     blocks = line_blocks(lines, ["object_id"], line_count="count(*)")
     read_again = materialize(blocks.where("line_count > bit_count(seen)").select("object_id").distinct())
     once, repeated = (select(lines, read_again, ["object_id"]) for select in (without, matching))
-    return payloads(once.unionByName(once_per_line(repeated)))
+    return payloads(union_all(once, once_per_line(repeated)))
 
 
 def payloads(lines: DataFrame) -> DataFrame:
@@ -46,7 +44,8 @@ def payloads(lines: DataFrame) -> DataFrame:
 
 
 def with_payload_hash(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("payload_hash", payload_hash("line_text"))
+    """Add `payload_hash`, unless the reader of the rows' file has done so."""
+    return rows if "payload_hash" in rows.columns else rows.withColumn("payload_hash", payload_hash("line_text"))
 
 
 def once_per_line(rows: DataFrame) -> DataFrame:
@@ -149,7 +148,7 @@ def _typed_members(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
             member: "variant" if types[column] == AMOUNT else "string"
             for column, member in layout.members.items()
         }
-        members = documents.fetch_members("line_text", wanted)
+        members = documents.fetch_members(documents.quote_long_numbers("line_text"), wanted)
         return f"IF(adapter = {quote(layout.name)}, {members}, NULL)"
 
     fetched = {f"_members_{index}": fetch(layout) for index, layout in enumerate(layouts)}

@@ -24,17 +24,8 @@ from pyspark.sql import DataFrame
 from keepstep.functions.marks import BATCH_REACTIVATION, NO_DELETION, SNAPSHOT_DELETION
 from keepstep.functions.text import stable_uuid
 from keepstep.functions.times import VERSION_TIME, is_older
-from keepstep.model.vocabulary import DELETE_FIELDS, FEED, REACTIVATION_FIELDS, ROW_KEY, ROW_TIMES, WINDOW
-from keepstep.operators.frames import (
-    aggregate,
-    derive,
-    flag_matches,
-    input_bytes,
-    is_small,
-    matching,
-    struct_of,
-    union_all,
-)
+from keepstep.model.vocabulary import DELETE_FIELDS, FEED, REACTIVATION_FIELDS, ROW_KEY, ROW_TIMES, TURN, WINDOW
+from keepstep.operators.frames import aggregate, derive, flag_matches, matching, struct_of, union_all, without
 from keepstep.operators.gate import close_gate, gate_batches, total_by_batch
 from keepstep.operators.keys import RECORD_ORDER
 from keepstep.operators.scopes import deleting_snapshots, join_scopes
@@ -42,10 +33,10 @@ from keepstep.sources.scratch import materialize
 
 CHANGES_ROW = "(outcome IN ('insert', 'update', 'delete', 'reactivate'))"
 
-_BY_KEY = f"PARTITION BY {', '.join(ROW_KEY)} ORDER BY applied_at, batch_id"
+_BY_KEY = f"PARTITION BY {', '.join(ROW_KEY)} ORDER BY {', '.join(TURN)}"
 _SO_FAR = f"OVER ({_BY_KEY} ROWS UNBOUNDED PRECEDING)"
 _BEFORE = f"OVER ({_BY_KEY} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-_TURN = "struct(applied_at, batch_id)"
+_TURN = struct_of(*TURN)
 _HAS_VALUES = "(step IN ('stored', 'offer'))"
 
 
@@ -53,13 +44,17 @@ _HAS_VALUES = "(step IN ('stored', 'offer'))"
 class Backlog:
     """Batches that are ready to be applied, and what they contain.
 
-    `batches` are gated ledger rows with `applied_at`, which orders them, and `is_overtaken`.
+    `batches` are gated ledger rows with their turn, which orders them, and `is_overtaken`.
     `sightings` has one row per batch and key, with the `columns` of its latest valid record.
+
+    With `rewound` keys, a batch that `is_past` can delete only those, from the turn that each is
+    `rewound_to`; and a sighting that `is_muted` acts as if its batch were overtaken.
     """
 
     batches: DataFrame
     sightings: DataFrame
     columns: Sequence[str]
+    rewound: DataFrame | None = None
 
     @classmethod
     def gather(
@@ -75,16 +70,9 @@ class Backlog:
         `columns` are the values to follow, and must include the two row times. The `overtaken`
         batches may add and update rows, but neither delete nor reactivate.
         """
-        reduced = aggregate(
-            records,
-            ["batch_id", *ROW_KEY, "brand_key"],
-            record_count="count(*)",
-            valid_count="count_if(is_valid)",
-            latest=f"max(IF(is_valid, {struct_of(*RECORD_ORDER, *columns)}, NULL))",
-        )
-        sightings = materialize(reduced.select("*", *(f"latest.{name}" for name in columns)).drop("latest"))
-        if "applied_at" not in batches.columns:
-            batches = derive(batches, applied_at="started_at")
+        sightings = materialize(sightings_of(records, columns))
+        if "applied_in" not in batches.columns:
+            batches = derive(batches, applied_in="0L", applied_at="started_at")
         if overtaken is None:
             batches = derive(batches, is_overtaken="false")
         else:
@@ -104,25 +92,36 @@ class Backlog:
         """Only the sightings of the given keys. The gate still goes by all records."""
         return replace(self, sightings=matching(self.sightings, keys, ROW_KEY))
 
+    def apart_from(self, keys: DataFrame) -> "Backlog":
+        """Only the sightings of all other keys."""
+        return replace(self, sightings=without(self.sightings, keys, ROW_KEY))
+
+
+def sightings_of(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per batch and key: its numbers of records, and the `columns` of the latest valid one."""
+    reduced = aggregate(
+        records,
+        ["batch_id", *ROW_KEY, "brand_key"],
+        record_count="count(*)",
+        valid_count="count_if(is_valid)",
+        latest=f"max(IF(is_valid, {struct_of(*RECORD_ORDER, *columns)}, NULL))",
+    )
+    return reduced.select("*", *(f"latest.{name}" for name in columns)).drop("latest")
+
 
 def apply_backlog(stored: DataFrame, backlog: Backlog) -> DataFrame:
     """The timeline of every stored or sighted key; see `settle` for its columns."""
     turns = backlog.batches.select(
-        "batch_id",
-        *FEED,
-        *WINDOW,
-        "started_at",
-        "applied_at",
-        "may_delete",
-        "is_overtaken",
-        "scoped_by_update",
+        *TURN, *FEED, *WINDOW, "started_at", "may_delete", "is_overtaken", "scoped_by_update"
     )
     sighted = derive(
         backlog.sightings.where("business_key IS NOT NULL").join(turns, ["batch_id", *FEED]),
         step="IF(valid_count > 0, 'offer', 'listed')",
     )
+    if backlog.rewound is not None:
+        sighted = derive(sighted, is_overtaken="is_overtaken OR is_muted IS TRUE")
     steps = union_all(stored_steps(stored, backlog.columns), sighted)
-    return settle(union_all(steps, _absences(steps, backlog.batches)), backlog.columns)
+    return settle(union_all(steps, _absences(steps, backlog)), backlog.columns)
 
 
 def within_reach(stored: DataFrame, backlog: Backlog, *more_keys: DataFrame) -> DataFrame:
@@ -130,10 +129,7 @@ def within_reach(stored: DataFrame, backlog: Backlog, *more_keys: DataFrame) ->
 
     Rows with a key in `more_keys` count as sighted.
     For a small backlog both lookups are broadcast, so the final table is read but not shuffled.
-    A small table, or one smaller than the backlog, is passed on whole, which is cheaper.
     """
-    if is_small(stored) or input_bytes(stored) < input_bytes(backlog.sightings):
-        return stored
     spans = aggregate(
         deleting_snapshots(backlog.batches),
         FEED,
@@ -165,7 +161,7 @@ def stored_steps(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
 def settle(steps: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Walk each key's steps in order. One row per step, holding the final-table row after it, and:
 
-    - `batch_id`, `started_at`, `applied_at` and `valid_count` of the step;
+    - the turn, `started_at` and `valid_count` of the step;
     - `outcome`: stored, insert, update, duplicate, stale, reactivate, delete or none;
     - `values_changed`, and `old_deletion`, the delete fields just before;
     - `was_checked`: whether a safe snapshot found the row active in its scope;
@@ -175,7 +171,7 @@ def settle(steps: DataFrame, columns: Sequence[str]) -> DataFrame:
     # First the values that the row holds when each step comes, and who created it.
     values = struct_of(*columns)
     offer = f"""IF({_HAS_VALUES},
-        struct({VERSION_TIME} AS version, applied_at, batch_id, {values} AS content), NULL)"""
+        struct({VERSION_TIME} AS version, {', '.join(TURN)}, {values} AS content), NULL)"""
     origin = f"IF({_HAS_VALUES}, struct(id, player_id, brand_key, batch_id), NULL)"
     held = derive(
         steps,
@@ -232,9 +228,8 @@ def settle(steps: DataFrame, columns: Sequence[str]) -> DataFrame:
         "coalesce(leaves_deleted, was_deleted) AS is_source_deleted",
         "deletion.*",
         "reactivation.*",
-        "batch_id",
+        *TURN,
         "started_at",
-        "applied_at",
         "valid_count",
         "outcome",
         "values_changed",
@@ -256,12 +251,12 @@ def changed_rows(timeline: DataFrame) -> DataFrame:
     return timeline.where("is_last AND is_changed")
 
 
-def _absences(steps: DataFrame, gated: DataFrame) -> DataFrame:
+def _absences(steps: DataFrame, backlog: Backlog) -> DataFrame:
     """For each step, the first safe snapshot that covers the row before the key's next step.
 
     A snapshot that had the key would be a step itself, so any between two steps lacks it.
     """
-    dates = f"struct({VERSION_TIME} AS version, applied_at, batch_id, {', '.join(ROW_TIMES)})"
+    dates = struct_of(f"{VERSION_TIME} AS version", *TURN, *ROW_TIMES)
     gaps = steps.selectExpr(
         *ROW_KEY,
         f"first(IF({_HAS_VALUES}, brand_key, NULL), true) {_SO_FAR} AS brand_key",
@@ -269,7 +264,10 @@ def _absences(steps: DataFrame, gated: DataFrame) -> DataFrame:
         f"{_TURN} AS since",
         f"lead({_TURN}) OVER ({_BY_KEY}) AS until",
     ).select("*", *(f"held.{time}" for time in ROW_TIMES))
-    snapshots = deleting_snapshots(gated, f"{_TURN} AS turn", "started_at")
-    lacking = join_scopes(gaps, snapshots, "turn > since AND (until IS NULL OR turn < until)")
+    columns, is_between = [f"{_TURN} AS turn", "started_at"], "turn > since AND (until IS NULL OR turn < until)"
+    if backlog.rewound is not None:
+        gaps = gaps.join(backlog.rewound, list(ROW_KEY), "left")
+        columns, is_between = [*columns, "is_past"], f"{is_between} AND (NOT is_past OR turn >= rewound_to)"
+    lacking = join_scopes(gaps, deleting_snapshots(backlog.batches, *columns), is_between)
     first = aggregate(lacking, [*ROW_KEY, "since"], first="min(struct(turn, started_at))")
     return first.selectExpr(*ROW_KEY, "first.turn.*", "first.started_at", "'absent' AS step")

@@ -32,6 +32,7 @@ class Step(NamedTuple):
     scoped_by_update: bool
     leaves_deleted: bool
     deleted_by_event: bool
+    is_overtaken: bool
 
 
 def judge(step: Step, row: dict[str, Step]) -> tuple[str, tuple[str, ...]]:
@@ -57,14 +58,18 @@ def judge(step: Step, row: dict[str, Step]) -> tuple[str, tuple[str, ...]]:
         return ("delete", (DELETION,)) if is_in_scope else ("none", ())
 
     if step.name == "offer":
-        if is_deleted and not (is_before_delete and state.deleted_by_event):
+        if is_before_delete and state.deleted_by_event:
+            return "stale", ()
+        if is_deleted and not step.is_overtaken:
             return "reactivate", PARTS if is_current else (DELETION, REACTIVATION)
-        return ("update", (CONTENT,)) if is_current and not is_deleted else ("stale", ())
+        return ("update", (CONTENT,)) if is_current else ("stale", ())
 
+    if step.name == "delete" and is_deleted:
+        return "none", ()
     if is_before_delete or not is_current:
         return "stale", ()
     if step.name == "delete":
-        return ("none", ()) if is_deleted else ("delete", (DELETION,))
+        return "delete", (DELETION,)
     return "reactivate" if is_deleted else "update", (CONTENT, DELETION)
 
 

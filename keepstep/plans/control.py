@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keepstep.functions.times import instant
 from keepstep.jobs import control as jobs
+from keepstep.jobs import cycle, sync
 from keepstep.model import tables
-from keepstep.model.vocabulary import FEED
+from keepstep.model.vocabulary import FEED, WINDOW
 from keepstep.operators import feeds
-from keepstep.operators.frames import flag_matches
+from keepstep.operators.frames import flag_matches, without
 from keepstep.plans.period import AS_OF
 from keepstep.sources import views
 from keepstep.sources.warehouse import Warehouse
@@ -20,6 +21,39 @@ def plan_pull_cycle(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -
     return jobs.plan_pulls(Warehouse(spark, folder).branch(), as_of)
 
 
+def open_planned_batches(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The batches that are opened for the pulls planned at `as_of` and for pending backfills."""
+    warehouse = Warehouse(spark, folder).branch()
+    earlier = views.ledger(warehouse)
+    cycle.open_planned_batches(warehouse, as_of)
+    pulls = warehouse.read(tables.PULL_LOG).selectExpr("batch_id", "status AS pull_status")
+    return without(views.ledger(warehouse), earlier, ["batch_id"]).join(pulls, "batch_id").selectExpr(
+        "batch_id",
+        "source_system",
+        *FEED,
+        "run_type",
+        *WINDOW,
+        "scope_id",
+        "date_field",
+        "status",
+        "pull_status",
+        "is_complete_snapshot",
+        "pagination_complete",
+        "bigint(api_record_count) AS api_record_count",
+        "external_batch_id",
+        "started_at",
+    )
+
+
+def reschedule_scopes(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Every scope after the cycle at `as_of`: whether it stays enabled, its next turn, and its last deletes."""
+    warehouse = Warehouse(spark, folder).branch()
+    sync.audit_pending(warehouse)
+    cycle.reschedule_scopes(warehouse, as_of, count_previews=True)
+    scopes = flag_matches(warehouse.read(tables.SCOPES), jobs.plan_pulls(warehouse, as_of), ["scope_id"], "was_planned")
+    return scopes.select("scope_id", *FEED, "was_planned", "enabled", "next_run_at", "last_delete_count")
+
+
 def feed_worklist(spark: SparkSession, folder: str) -> DataFrame:
     """The feeds to pull and how, from config, rule and watermark."""
     warehouse = Warehouse(spark, folder)
@@ -133,7 +167,7 @@ SELECT brand_key, source_entity, row_number() OVER (ORDER BY brand_key, source_e
 FROM feeds LEFT JOIN settings USING (brand_key, source_entity)"""
 
 RECORD_SCOPE_RESULTS_SQL = """
-SELECT scope_id, count(batch_id) AS run_count,
+SELECT s.scope_id, count(batch_id) AS run_count,
     last(batch_id ORDER BY started_at, batch_id) AS last_batch_id,
     last(status ORDER BY started_at, batch_id) AS last_status,
     last(api_record_count ORDER BY started_at, batch_id)::BIGINT AS last_record_count,
@@ -143,7 +177,7 @@ SELECT scope_id, count(batch_id) AS run_count,
 FROM reconciliation_scope s
 LEFT JOIN batch_run b ON b.brand_key = s.brand_key AND b.source_entity = s.source_entity
     AND run_type = scope_type AND requested_from = scope_from AND requested_to = scope_to
-GROUP BY scope_id"""
+GROUP BY s.scope_id"""
 
 LATEST_BATCHES_SQL = r"""
 SELECT batch_id, (row_number() OVER (ORDER BY started_at DESC, batch_id DESC))::INTEGER AS position, brand_key,

@@ -1,14 +1,18 @@
 """Queries on pulled pages, landing files and manifests."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keepstep.jobs import landing as jobs
+from keepstep.jobs import retention
 from keepstep.model import tables
 from keepstep.model.vocabulary import FEED, LINE
 from keepstep.operators import files, pages
 from keepstep.operators.records import apply_layouts
+from keepstep.plans.period import ARCHIVE_CUTOFF
 from keepstep.sources import views
-from keepstep.sources.landing import read_lines
+from keepstep.sources.landing import read_files
 from keepstep.sources.scratch import materialize, scratch_path
 from keepstep.sources.warehouse import Warehouse
 
@@ -20,6 +24,11 @@ def land_api_pulls(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(tables.PULL_LOG).drop("error_message", "finished_at")
 
 
+def archive_raw_batches(spark: SparkSession, folder: str, cutoff: datetime = ARCHIVE_CUTOFF) -> DataFrame:
+    """Move old, finished batches from the raw table to its archive. Per batch: its size, and why it stays."""
+    return retention.archive_raw(Warehouse(spark, folder).branch(), cutoff)
+
+
 def verify_landed_pulls(spark: SparkSession, folder: str) -> DataFrame:
     """Land the pulls in progress, read the files back, and hold each against its manifest."""
     source = Warehouse(spark, folder)
@@ -28,7 +37,8 @@ def verify_landed_pulls(spark: SparkSession, folder: str) -> DataFrame:
     written = materialize(
         warehouse.read(tables.LANDING_OBJECTS).join(source.read(tables.LANDING_OBJECTS), "object_id", "left_anti")
     )
-    return files.verify_manifests(written, read_lines(files.data_files(written), landing_root))
+    lines, _ = read_files(files.data_files(written), landing_root)
+    return files.verify_manifests(written, lines)
 
 
 def load_raw_files(spark: SparkSession, folder: str, landing_root: str) -> DataFrame:

@@ -40,7 +40,7 @@ def stream_stage_landing(spark: SparkSession, folder: str, pace: Pace = DRAIN) -
 def stream_reconcile_batches(spark: SparkSession, folder: str, pace: Pace = DRAIN) -> DataFrame:
     """The final game table after whole batches were applied in the order of their arrival."""
     warehouse = Warehouse(spark, folder).branch()
-    reconcile.reconcile(warehouse, pace)
+    reconcile.reconcile(warehouse, pace, input_ended=True)
     return warehouse.read(GAME.final).drop("id", "player_id")
 
 

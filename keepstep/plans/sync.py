@@ -1,22 +1,25 @@
 """Queries that apply the pulled batches to the final tables, and the history that this leaves."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keepstep.functions.batches import IS_ABORTED, IS_LANDED, IS_SNAPSHOT
 from keepstep.functions.text import fold, quote
-from keepstep.jobs import merges, recovery, reports
+from keepstep.functions.times import instant
+from keepstep.jobs import merges, recovery, reports, staging
 from keepstep.jobs import sync as jobs
 from keepstep.jobs.pending import preview
 from keepstep.model import tables
 from keepstep.model.kinds import GAME, KINDS, PLAYER, WALLET, Kind, value_types
-from keepstep.model.vocabulary import FEED, ROW_TIMES
-from keepstep.operators import history
-from keepstep.operators.frames import derive, matching, without
+from keepstep.model.vocabulary import DELETE_FIELDS, FEED, REACTIVATION_FIELDS, ROW_KEY, ROW_TIMES
+from keepstep.operators import files, history
+from keepstep.operators.frames import aggregate, derive, matching, union_all, without
 from keepstep.operators.ordering import top
 from keepstep.operators.records import main_amount
-from keepstep.plans.period import RECOVERY_POINT
+from keepstep.plans.period import RECOVERY_POINT, RUN_CUTS
+from keepstep.plans.staging import PLAIN_GAME_LAYOUT
 from keepstep.sources import views
 from keepstep.sources.scratch import materialize, scratch_path
 from keepstep.sources.warehouse import Warehouse
@@ -39,6 +42,42 @@ def sync_players(spark: SparkSession, folder: str) -> DataFrame:
     return _synced(spark, folder, PLAYER).drop("id")
 
 
+def sync_in_several_runs(spark: SparkSession, folder: str, cuts: Sequence[datetime] = RUN_CUTS) -> DataFrame:
+    """All final tables after one sync at each of the `cuts` and a last one, as if the loader's reads were happening.
+
+    Each run sees the lines read until its cut, and the last sees all. Before that one, game feeds without
+    an adapter get the plain layout and their quarantined records are retried. `first_run` is the run after
+    which a key first existed, or 0.
+    """
+    given = Warehouse(spark, folder)
+    warehouse, unread, reads = given.branch(), given.read(tables.LANDING_LINES), given.read(tables.FILE_READS)
+    existing = [derive(views.stored_rows(warehouse), run="0")]
+    for run, cut in enumerate([*cuts, None], start=1):
+        with warehouse.commit() as commit:
+            deliver = commit.replace if run == 1 else commit.append
+            deliver(tables.LANDING_LINES, files.read_before(unread, reads, instant(cut)) if cut else unread)
+        if cut:
+            unread = files.read_before(unread, reads, instant(cut), "left_anti")
+        else:
+            warehouse = warehouse.with_layouts(PLAIN_GAME_LAYOUT.as_fallback())
+            staging.reprocess_quarantine(warehouse)
+        jobs.sync(warehouse)
+        existing.append(derive(views.stored_rows(warehouse), run=str(run)))
+    first_runs = aggregate(union_all(*existing), ROW_KEY, first_run="min(run)")
+    return views.stored_rows(warehouse).join(first_runs, list(ROW_KEY)).selectExpr(
+        "source_entity",
+        "business_key",
+        "brand_key",
+        "player_username",
+        f"{main_amount()} AS amount",
+        *ROW_TIMES,
+        "is_source_deleted",
+        *DELETE_FIELDS,
+        *REACTIVATION_FIELDS,
+        "first_run",
+    )
+
+
 def bulk_upsert_game_tx(spark: SparkSession, folder: str) -> DataFrame:
     """Merge all game records in one step, without deletes. Each key's outcome and new values."""
     merged = merges.bulk_upsert(Warehouse(spark, folder).branch(), GAME)
@@ -48,7 +87,7 @@ def bulk_upsert_game_tx(spark: SparkSession, folder: str) -> DataFrame:
 def write_delete_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every game row as it stood just before a snapshot deleted it."""
     warehouse = Warehouse(spark, folder).branch()
-    jobs.apply_pending(warehouse, [GAME])
+    jobs.sync(warehouse, [GAME])
     return warehouse.read(GAME.delete_history).selectExpr(
         "batch_id",
         "business_key",
@@ -69,7 +108,7 @@ def version_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every state that each game row has had, with the period in which it held."""
     warehouse = Warehouse(spark, folder).branch()
     stored = views.stored_rows(warehouse, [GAME])
-    jobs.apply_pending(warehouse, [GAME])
+    jobs.sync(warehouse, [GAME])
     return history.all_versions(warehouse.read(GAME.versions), stored, GAME).select(
         "business_key",
         "version",
@@ -89,7 +128,8 @@ def audit_deletes(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed batch: what reconciliation checked, deleted and reactivated, or why it did not."""
     warehouse = Warehouse(spark, folder).branch()
     jobs.audit_pending(warehouse)
-    return warehouse.read(tables.DELETE_AUDIT).drop("started_at")
+    details = ("run_type", "comparison_scope", "started_at", "completed_at", "error_message", "is_preview")
+    return warehouse.read(tables.DELETE_AUDIT).drop(*details)
 
 
 def count_batch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,7 +154,7 @@ def latest_delete_audits(spark: SparkSession, folder: str, count: int = 20) -> D
     # Only batches that can share business keys with these have any bearing on them.
     related = matching(ledger, newest, ["brand", "source_entity"])
     written = warehouse.read(tables.DELETE_AUDIT)
-    audits = written.unionByName(without(jobs.preview_audit(warehouse, related), written, ["batch_id"]))
+    audits = union_all(written, without(jobs.preview_audit(warehouse, related), written, ["batch_id"]))
     return audits.join(newest.select("batch_id", "position"), "batch_id").select(
         "batch_id",
         "position",
@@ -165,8 +205,9 @@ def replay_to_point_in_time(spark: SparkSession, folder: str, until: datetime =
 
 
 def rollback_failed_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows that change when the failed and cancelled batches are undone."""
+    """The rows that change when the failed and cancelled batches are undone after a full sync."""
     warehouse = Warehouse(spark, folder).branch()
+    jobs.sync(warehouse)
     return recovery.roll_back(warehouse, views.ledger(warehouse).where(IS_ABORTED))
 
 

@@ -1,6 +1,6 @@
 """Small file operations on any file system that the cluster's Hadoop settings reach."""
 
-from contextlib import closing
+import re
 
 from pyspark.sql import SparkSession
 
@@ -10,7 +10,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = str(location).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
@@ -35,14 +36,15 @@ class Folder:
     def has_file(self, name: str) -> bool:
         return self._files.isFile(self._path(self / name))
 
-    def read_text(self, name: str) -> str:
-        with closing(self._files.open(self._path(self / name))) as stream:
-            return bytes(stream.readAllBytes()).decode()
-
-    def publish_text(self, name: str, text: str, draft: str) -> None:
-        """Make a new file appear whole, by way of `draft`. An existing file is never replaced."""
-        with closing(self._files.create(self._path(self / draft), False)) as stream:
-            stream.write(text.encode())
-        source, target = self._path(self / draft), self._path(self / name)
-        if self.has(name) or not self._files.rename(source, target):
-            raise FileExistsError(self / name)
+    def names(self, name: str) -> list[str]:
+        """What the subfolder holds, if it exists. The names cross from the JVM in one piece."""
+        if not self.has(name):
+            return []
+        entries = self._files.listStatus(self._path(self / name))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return re.findall(rf"/{re.escape(name)}/([^/,}}]+)[,}}]", listed)
+
+    def touch(self, name: str) -> None:
+        """Make a new, empty file."""
+        self._files.create(self._path(self / name), False).close()

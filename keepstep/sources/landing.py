@@ -6,6 +6,7 @@ files, number their lines, open only those that a DataFrame lists, or say which
 
 import gzip
 import hashlib
+import re
 import sys
 import zlib
 from collections.abc import Callable, Iterable, Iterator
@@ -19,10 +20,12 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from keepstep.functions.text import quote, stable_number
+from keepstep.functions.payloads import payload_hasher
+from keepstep.functions.text import quote
 from keepstep.functions.times import instant
 from keepstep.model.vocabulary import OBJECT
 from keepstep.sources.folders import Folder
+from keepstep.sources.scratch import materialize
 
 # Tasks receive these functions whole, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,8 +33,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _LINES_PER_CHUNK = 2_000
 _GZIP_BYTES_PER_TASK = 16 * 2**20
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
-_READ_LINES = pa.schema({"object_id": pa.int64(), "line_number": pa.int32(), "line_text": pa.string()})
-_CHECKED_FILES = pa.schema({"object_id": pa.int64(), "record_count": pa.int64()})
+_READ_FILES = pa.schema(
+    {
+        "object_id": pa.int64(),
+        "line_number": pa.int32(),
+        "line_text": pa.string(),
+        "payload_hash": pa.string(),
+        "record_count": pa.int64(),
+    }
+)
+_DIGESTS = pa.schema({"object_id": pa.int64(), "checksum_sha256": pa.string(), "manifest": pa.string()})
+_MANIFEST_KEY = re.compile(r"(^|/)manifest[^/]*[.]json$")
 _WRITTEN_FILES = pa.schema(
     {
         "s3_bucket": pa.string(),
@@ -44,46 +56,57 @@ _WRITTEN_FILES = pa.schema(
 
 
 def list_objects(spark: SparkSession, root: str, since: datetime | None = None) -> DataFrame:
-    """The listing of a landing area, with checksums and manifest texts, for stores without one.
-
-    Every listed file is read for its checksum. Files last changed up to `since` are left out.
-    """
+    """Bucket, key, size and time of the objects in a landing area that changed after `since`. None is opened."""
     uri = Folder(spark, root).uri
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(uri)
     if since:
         files = files.where(f"modificationTime > {instant(since)}")
     location = f"split(substr(path, length({quote(uri)}) + 2), '/', 2)"
-    located = files.selectExpr(
-        "*", f"{location}[0] AS s3_bucket", f"get({location}, 1) AS s3_key"
-    ).where("s3_key IS NOT NULL")
-    return located.selectExpr(
-        f"{stable_number(*OBJECT)} AS object_id",
-        *OBJECT,
+    return files.selectExpr(
+        f"{location}[0] AS s3_bucket",
+        f"get({location}, 1) AS s3_key",
         "length AS size_bytes",
-        "sha2(content, 256) AS checksum_sha256",
         "modificationTime AS landed_at",
-        "IF(s3_key RLIKE '(^|/)manifest[^/]*[.]json$', string(content), NULL) AS manifest",
-    )
+    ).where("s3_key IS NOT NULL")
+
+
+def with_checksums(objects: DataFrame, root: str) -> DataFrame:
+    """Add `checksum_sha256` and, for manifests, their text, for stores that report neither. Files are streamed."""
 
+    def digest(store: _Store, bucket: str, key: str) -> Iterator[tuple]:
+        checksum, text = hashlib.sha256(), bytearray() if _MANIFEST_KEY.search(key) else None
+        for chunk in store.chunks(bucket, key):
+            checksum.update(chunk)
+            if text is not None:
+                text += chunk
+        yield checksum.hexdigest(), None if text is None else text.decode(errors="replace")
 
-def read_lines(files: DataFrame, root: str) -> DataFrame:
-    """`object_id`, `line_number` and `line_text` for every line of the listed gzip files."""
-    return _map_files(files, root, lambda lines: enumerate(lines, start=1), _READ_LINES)
+    return objects.join(_map_files(objects, root, digest, _DIGESTS), "object_id")
 
 
-def check_files(files: DataFrame, root: str) -> DataFrame:
-    """`object_id` and `record_count`, which is null if the file is absent, cut short or not UTF-8.
+def read_files(files: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Read each listed gzip file once, as a stream. Gives the lines and the files' counts, both by `object_id`.
 
-    Other storage errors fail the task, so that Spark tries it again.
+    The lines are the non-blank ones, with `line_number`, `line_text` and `payload_hash`. A file that is
+    absent, cut short or not UTF-8 has none, and a null `record_count`. Other storage errors fail the
+    task, so that Spark tries it again.
     """
 
-    def count(lines: Iterator[str]) -> Iterator[tuple[int | None]]:
+    def read(store: _Store, bucket: str, key: str) -> Iterator[tuple]:
+        hash_of, count = payload_hasher(), 0
         try:
-            yield (sum(1 for line in lines if line.strip(" \t\r")),)
+            for number, line in enumerate(store.lines(bucket, key), start=1):
+                if line.strip(" \t\r"):
+                    count += 1
+                    yield number, line, hash_of(line), None
         except (FileNotFoundError, EOFError, gzip.BadGzipFile, zlib.error, ValueError):
-            yield (None,)
+            count = None
+        yield None, None, None, count
 
-    return _map_files(files, root, count, _CHECKED_FILES)
+    rows = materialize(_map_files(files, root, read, _READ_FILES))
+    counts = rows.where("line_number IS NULL").select("object_id", "record_count")
+    lines = rows.where("line_number IS NOT NULL").drop("record_count")
+    return lines.join(counts.where("record_count IS NULL"), "object_id", "left_anti"), counts
 
 
 def write_files(lines: DataFrame, root: str) -> DataFrame:
@@ -108,9 +131,9 @@ def write_files(lines: DataFrame, root: str) -> DataFrame:
 
 
 def _map_files(
-    files: DataFrame, root: str, use: Callable[[Iterator[str]], Iterable[tuple]], schema: pa.Schema
+    files: DataFrame, root: str, use: Callable[["_Store", str, str], Iterable[tuple]], schema: pa.Schema
 ) -> DataFrame:
-    """The rows that `use` makes of each file's lines, with the file's `object_id` in front."""
+    """The rows that `use` makes of each file, with the file's `object_id` in front."""
     spark = files.sparkSession
     uri = Folder(spark, root).uri
 
@@ -119,7 +142,7 @@ def _map_files(
         rows = (
             (object_id, *row)
             for object_id, bucket, key in _rows(batches)
-            for row in use(store.lines(bucket, key))
+            for row in use(store, bucket, key)
         )
         return _batches(rows, schema)
 
@@ -139,6 +162,11 @@ class _Store:
         else:
             self._files, self._root = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
+    def chunks(self, bucket: str, key: str) -> Iterator[bytes]:
+        with self._files.open_input_stream(self._path(bucket, key), compression=None) as stream:
+            while chunk := stream.read(2**20):
+                yield chunk
+
     def lines(self, bucket: str, key: str) -> Iterator[str]:
         with self._files.open_input_stream(self._path(bucket, key), compression=None) as stream:
             for line in gzip.open(stream):

@@ -1,13 +1,15 @@
 """Intermediate results, kept in the shared folder that `spark.checkpoint.dir` names.
 
 They are written as Parquet. That survives lost executors, lets every reader prune columns, and
-gives the optimizer true sizes when it decides what to broadcast.
+gives the optimizer true sizes when it decides what to broadcast. A session without that setting
+uses its SQL warehouse folder or, on a single machine, the folder in `KEEPSTEP_LOCAL_SCRATCH`.
 """
 
-import tempfile
-from collections.abc import Iterator
+import os
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,33 +23,39 @@ _QUICK_WRITE = {
 }
 
 
-class _OwnFolder(Folder):
-    """A folder that this run made under a fresh name. It goes when the application ends."""
+class OwnFolder(Folder):
+    """A folder that this run made under a fresh name in `parent`. It goes when the application ends."""
 
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark, f"{_shared_folder(spark)}/keepstep-{uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/keepstep-{uuid4().hex}")
         self.make()
         self._own_path = self._path(self.location)
         self._files.deleteOnExit(self._own_path)
 
+    def move_out(self, name: str, location: str) -> None:
+        target = self._path(location)
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(self._path(self / name), target):
+            raise OSError(f"could not move {self / name} to {location}")
+
     def discard(self) -> None:
         self._files.delete(self._own_path, True)
         self._files.cancelDeleteOnExit(self._own_path)
 
 
-_application_folders: dict[tuple[str, str], _OwnFolder] = {}
-_scoped_folder: ContextVar[_OwnFolder | None] = ContextVar("scoped_folder", default=None)
+_application_folders: dict[tuple[str, str], OwnFolder] = {}
+_scoped_folder: ContextVar[OwnFolder | None] = ContextVar("scoped_folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="keepstep-"))
-    return context.getCheckpointDir()
+    is_single_machine = context.master.partition("[")[0] == "local"
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or context.getCheckpointDir()
+        or (is_single_machine and os.environ.get("KEEPSTEP_LOCAL_SCRATCH"))
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -56,7 +64,7 @@ def scratch_path(spark: SparkSession) -> str:
     if folder is None:
         owner = (spark.sparkContext.applicationId, _shared_folder(spark))
         if owner not in _application_folders:
-            _application_folders[owner] = _OwnFolder(spark)
+            _application_folders[owner] = OwnFolder(spark, _shared_folder(spark))
         folder = _application_folders[owner]
     return folder / uuid4().hex
 
@@ -64,7 +72,7 @@ def scratch_path(spark: SparkSession) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch space taken inside the block when it ends, as endless streams must."""
-    folder = _OwnFolder(spark)
+    folder = OwnFolder(spark, _shared_folder(spark))
     token = _scoped_folder.set(folder)
     try:
         yield
@@ -73,6 +81,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
+def frees_scratch[**P](job: Callable[P, None]) -> Callable[P, None]:
+    """Run a job, which takes a warehouse and returns nothing, in a `scratch_scope`."""
+
+    @wraps(job)
+    def run(warehouse, *args, **options) -> None:
+        with scratch_scope(warehouse.spark):
+            job(warehouse, *args, **options)
+
+    return run
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once and cut their lineage. The result belongs to `spark`, if given."""
     spark = spark or rows.sparkSession

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from keepstep.functions.batches import HAS_TURN
 from keepstep.functions.text import one_of, quote
 from keepstep.functions.times import VERSION_TIME
 from keepstep.model import tables
@@ -40,15 +41,33 @@ def ledger(warehouse: Warehouse, kinds: Sequence[Kind] | None = None, batch_id:
     return batches
 
 
-def lines(warehouse: Warehouse, kinds: Sequence[Kind] | None = None) -> DataFrame:
-    """All landed lines: those delivered as a table, and those that the raw loader read."""
-    delivered = warehouse.read(tables.LANDING_LINES)
-    if warehouse.has(tables.RAW_EVENTS):
-        loaded = warehouse.read(tables.RAW_EVENTS).where("s3_key IS NOT NULL")
-        delivered = delivered.union(
-            loaded.withColumnRenamed("payload", "line_text").select(tables.LANDING_LINES.columns)
-        )
-    return of_kinds(delivered, kinds)
+def applied_batches(warehouse: Warehouse) -> DataFrame:
+    """The ledger rows that have had their turn, with that turn and with how they were gated."""
+    return ledger(warehouse).join(warehouse.read(tables.PROCESSED_BATCHES).where(HAS_TURN), "batch_id")
+
+
+def first_landing(batches: DataFrame) -> str | None:
+    """The least `first_landed_at` of the batches as a SQL literal, by which scans can skip earlier days."""
+    micros = batches.selectExpr("unix_micros(min(first_landed_at))").first()[0]
+    return None if micros is None else f"timestamp_micros({micros})"
+
+
+def lines(
+    warehouse: Warehouse, kinds: Sequence[Kind] | None = None, portions: Sequence[str] | None = None
+) -> DataFrame:
+    """The landed lines, all or those in the named portions: delivered as a table, or read by the raw loader."""
+
+    def read(table: tables.Table) -> DataFrame:
+        if portions is None:
+            return warehouse.read(table)
+        return warehouse.read(table, with_portion=True).where(one_of("portion", portions))
+
+    loaded = (
+        read(table).where("s3_key IS NOT NULL").withColumnRenamed("payload", "line_text")
+        for table in filter(warehouse.has, tables.RAW_TABLES)
+    )
+    parts = (rows.select(tables.LANDING_LINES.columns) for rows in (read(tables.LANDING_LINES), *loaded))
+    return of_kinds(union_all(*parts), kinds)
 
 
 def lines_of(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
@@ -79,21 +98,21 @@ def valid_records(warehouse: Warehouse, kinds: Sequence[Kind] = KINDS) -> DataFr
     return records(warehouse, kinds).where("is_valid")
 
 
-def staged_records(warehouse: Warehouse) -> DataFrame:
-    """The records that staging has already parsed, valid ones and quarantined ones."""
-    staged = [warehouse.read(kind.staging).selectExpr("*", "true AS is_valid") for kind in KINDS]
-    rejected = warehouse.read(tables.QUARANTINE).where("reprocess_status <> 'reprocessed'")
+def staged_records(warehouse: Warehouse, since: str | None = None) -> DataFrame:
+    """The records that staging has already parsed, valid or quarantined: all, or those landed `since`."""
+    staged = [warehouse.read(kind.staging, since=since).selectExpr("*", "true AS is_valid") for kind in KINDS]
+    rejected = warehouse.read(tables.QUARANTINE, since=since).where("reprocess_status <> 'reprocessed'")
     judged = union_all(*staged, rejected.selectExpr("*", "false AS is_valid"))
     return judged.selectExpr("*", f"{VERSION_TIME} AS version_time")
 
 
-def stored_rows(warehouse: Warehouse, kinds: Sequence[Kind] = KINDS, at: int | None = None) -> DataFrame:
+def stored_rows(warehouse: Warehouse, kinds: Sequence[Kind] = KINDS) -> DataFrame:
     """The final tables of `kinds` as one frame, in which every row names its entity."""
 
     def with_entity(kind: Kind) -> DataFrame:
         implied = [] if kind.is_shared else [f"{quote(kind.entities[0])} AS source_entity"]
         if not kind.is_transaction:
             implied.append("string(NULL) AS player_id")
-        return warehouse.read(kind.final, at).selectExpr("*", *implied)
+        return warehouse.read(kind.final).selectExpr("*", *implied)
 
     return union_all(*map(with_entity, kinds))

@@ -1,60 +1,32 @@
-"""A folder of Parquet tables to which a job publishes all of its output or none.
+"""A folder of partitioned Parquet tables, in which a job's output counts once its completion mark exists.
 
-A table starts as `<root>/<name>.parquet`, if that exists. Jobs never touch those files. They write
-new and changed rows to fresh folders and then list the folders in one numbered file under
-`_commits`. Readers go by the newest such file, so the output of a stopped job stays invisible, and
-changing a few rows of a huge table writes only those rows.
+A table starts as `<root>/<name>.parquet`, if that exists; jobs never touch those files. A job's run
+writes new and changed rows to partitions `<root>/<name>/run=...` and then, last, an empty file
+`<root>/_completed/<run>`. Readers skip the partitions of runs without a mark, and take the newest row
+of each key. No two jobs may change the same rows at the same time.
 """
 
-import json
-from bisect import bisect_left
-from collections import defaultdict
+import time
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
-from threading import RLock
-from uuid import uuid4
+from itertools import count
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keepstep.functions.times import utc_day
 from keepstep.model.layouts import BUILT_IN_LAYOUTS, Layout
 from keepstep.model.tables import Table
-from keepstep.session import SPLIT_SKEWED_JOINS, set_defaults
+from keepstep.operators.frames import union_all
 from keepstep.sources.folders import Folder
-from keepstep.sources.scratch import scratch_path
+from keepstep.sources.scratch import OwnFolder, scratch_path
 
 _PARALLEL_WRITES = 6
-_COMMIT_LOCK = RLock()
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another job changed one of this job's tables meanwhile. Nothing was published."""
-
-
-@dataclass(frozen=True)
-class _Part:
-    """A written folder. It hides the older rows that agree with one of its own in `hides_by`."""
-
-    path: str
-    has_rows: bool = True
-    hides_by: str = ""
-    is_whole_table: bool = False
-
-
-@dataclass(frozen=True)
-class _Contents:
-    """What the warehouse consists of after a commit."""
-
-    number: int = 0
-    parts: dict[str, list[_Part]] = field(default_factory=dict)
-    bookmarks: dict[str, int] = field(default_factory=dict)
-
-
-def _commit_file(number: int) -> str:
-    return f"_commits/{number:010d}.json"
+_MARKS = "_completed"
+# Names the Parquet file that a row is in. Spark applies a filter on it before it opens any file.
+_PORTION = "concat_ws(':', _metadata.file_name, _metadata.file_size, unix_millis(_metadata.file_modification_time))"
 
 
 class Warehouse:
@@ -70,14 +42,12 @@ class Warehouse:
         layouts: Sequence[Layout] = BUILT_IN_LAYOUTS,
         base: "Warehouse | None" = None,
     ):
-        set_defaults(spark, SPLIT_SKEWED_JOINS)
         self.spark = spark
         self.folder = Folder(spark, root)
         if base is None and not self.folder.exists():
             raise FileNotFoundError(f"there is no warehouse at {root}")
         self.layouts = tuple(layouts)
         self._base = base
-        self._newest = _Contents()
 
     @classmethod
     def create(cls, spark: SparkSession, root: str) -> "Warehouse":
@@ -99,17 +69,44 @@ class Warehouse:
 
     def has(self, table: Table) -> bool:
         """Whether anything was ever written to the table. No job is run."""
-        return bool(self._contents().parts.get(table.name)) or self._has_start(table)
+        is_own = self.folder.has(f"{table.name}.parquet") or self._partitions(table)
+        return bool(is_own or self._base and self._base.has(table))
+
+    def has_completed(self, label: str) -> bool:
+        """Whether a run with this label was completed."""
+        return any(mark.partition("-")[2] == label for mark in self.folder.names(_MARKS))
 
-    def bookmark(self, name: str) -> int | None:
-        """The number that `Commit.bookmark` last stored under `name`."""
-        return self._contents().bookmarks.get(name)
+    def next_run(self) -> int:
+        """A number above those of all completed runs. It follows the clock, so a stopped run's is not used again."""
+        return max([time.time_ns() // 1000, *(run + 1 for run in self._completed())])
 
-    def read(self, table: Table, at: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood after commit `at` (0: before any job)."""
-        contents = self._contents() if at is None else self._load(at)
-        parts = contents.parts.get(table.name)
-        return self._merge(table, parts).drop("_commit") if parts else self._start(table)
+    def read(self, table: Table, *, since: str | None = None, with_portion: bool = False) -> DataFrame:
+        """The table as it stands. Later runs do not change the result.
+
+        For a dated table, `since` is a SQL timestamp before which rows are left out and their days not
+        read. `with_portion` adds `portion`, which names each row's Parquet file.
+        """
+        partitions = self._partitions(table)
+        columns = [*table.columns, *[f"{_PORTION} AS portion"] * with_portion]
+        parts = []
+        if written := [name for name in partitions if not name.endswith("delete")]:
+            days = f"day >= {utc_day(since)}" if since else "true"
+            parts.append(self._scan(table, written).where(days).selectExpr(*columns, "run"))
+        if not (partitions and partitions[0].endswith("replace")):
+            if self.folder.has(f"{table.name}.parquet"):
+                plain = self.spark.read.schema(table.schema).parquet(self.plain_path(table))
+                parts.append(plain.selectExpr(*columns, "'' AS run"))
+            elif self._base and self._base.has(table):
+                inherited = self._base.read(table, since=since, with_portion=with_portion)
+                parts.append(inherited.selectExpr("*", "'' AS run"))
+        if not parts:
+            return _conform(self.spark.range(0), table.types | ({"portion": "string"} if with_portion else {})).limit(0)
+
+        rows = union_all(*parts)
+        if changes := [name for name in partitions if name.endswith(("upsert", "delete"))]:
+            is_changed = " AND ".join([*(f"old.{name} = new.{name}" for name in table.key), "old.run < new.run"])
+            rows = rows.alias("old").join(self._scan(table, changes).alias("new"), F.expr(is_changed), "left_anti")
+        return (rows.where(f"{table.dated_by} >= {since}") if since else rows).drop("run")
 
     def read_stream(self, table: Table, max_files: int | None = None) -> DataFrame:
         """The files that appear under the table's plain path, as a stream."""
@@ -123,101 +120,40 @@ class Warehouse:
         return reader.parquet(self.folder / (f"{{{name}}}" if self.folder.has_file(name) else name))
 
     @contextmanager
-    def commit(self) -> Iterator["Commit"]:
-        """Publish the block's writes together when it ends, and none of them if it raises."""
+    def commit(self, label: str = "job") -> Iterator["Commit"]:
+        """One run. Its mark is written when the block ends, and not at all if the block raises."""
         with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
-            start = self._contents()
-            commit = Commit(self, start.number + 1, pool)
+            commit = Commit(self, self.next_run(), pool)
             yield commit
             commit.wait()
-        self._publish(commit, start)
+        self.folder.touch(f"{_MARKS}/{commit.number}-{label}")
 
-    def compact(self, table: Table, absorb_plain_files: bool = False) -> None:
-        """Merge the folders of a table whose rows were changed, so that readers have less to merge.
+    def compact(self, table: Table) -> None:
+        """Write the table anew as one partition. Files under its plain path are then no longer read."""
+        if len(self._partitions(table)) > 1:
+            rows = self.read(table)
+            with self.commit() as commit:
+                commit.replace(table, rows.orderBy(*filter(None, (table.dated_by, *table.key))))
 
-        With `absorb_plain_files` the result is the whole table. Files under its plain path are then
-        no longer read, so this does not suit a table that other writers add to.
-        """
-        parts = self._contents().parts.get(table.name, [])
-        if not any(part.hides_by for part in parts):
-            return
-        rows = self._merge(table, parts)
-        with self.commit() as commit:
-            if absorb_plain_files or parts[0].is_whole_table:
-                commit.replace(table, rows.hint("rebalance"))
-            else:
-                commit.revert(table)
-                commit.upsert(table, rows.where("_commit > 0").hint("rebalance"))
-                commit.delete(table, self._start(table).select(*table.key).join(rows, list(table.key), "left_anti"))
-
-    def _merge(self, table: Table, parts: Sequence[_Part]) -> DataFrame:
-        """The rows that no later commit hides, each with the number of the `_commit` that wrote it."""
-        rows = self._scan(table, [part for part in parts if part.has_rows])
-        if not parts[0].is_whole_table and self._has_start(table):
-            rows = rows.union(self._start(table).selectExpr("*", "0L AS _commit"))
-        for hides_by in sorted({part.hides_by for part in parts} - {""}):
-            newer = self._scan(table, [part for part in parts if part.hides_by == hides_by])
-            same = " AND ".join(f"older.{name} = newer.{name}" for name in hides_by.split(","))
-            hidden = F.expr(f"{same} AND older._commit < newer._commit")
-            rows = rows.alias("older").join(newer.alias("newer"), hidden, "left_anti")
-        return rows
-
-    def _has_start(self, table: Table) -> bool:
-        return self.folder.has(f"{table.name}.parquet") or bool(self._base and self._base.has(table))
-
-    def _start(self, table: Table) -> DataFrame:
-        if self.folder.has(f"{table.name}.parquet"):
-            return self.spark.read.schema(table.schema).parquet(self.plain_path(table))
-        return self._base.read(table) if self._base else self._scan(table, []).drop("_commit")
-
-    def _scan(self, table: Table, parts: Sequence[_Part]) -> DataFrame:
-        if not parts:
-            return _conform(self.spark.range(0), {**table.types, "_commit": "bigint"}).limit(0)
-        reader = self.spark.read.schema(f"{table.schema}, _commit bigint")
-        return reader.parquet(*(self.folder / part.path for part in parts))
-
-    def _contents(self) -> _Contents:
-        """The newest commit, found by bisection so that a long history is never listed."""
-
-        def is_missing(number: int) -> bool:
-            return not self.folder.has(_commit_file(number))
-
-        with _COMMIT_LOCK:
-            known, step = self._newest.number, 1
-            while not is_missing(known + step):
-                step *= 2
-            newer = bisect_left(range(known + 1, known + step), True, key=is_missing)
-            if newer:
-                self._newest = self._load(known + newer)
-            return self._newest
-
-    def _load(self, number: int) -> _Contents:
-        if number == 0:
-            return _Contents()
-        stored = json.loads(self.folder.read_text(_commit_file(number)))
-        parts = {name: [_Part(**part) for part in each] for name, each in stored["parts"].items()}
-        return _Contents(number, parts, stored["bookmarks"])
-
-    def _publish(self, commit: "Commit", start: _Contents) -> None:
-        with _COMMIT_LOCK:
-            newest = self._contents()
-            parts = dict(newest.parts)
-            for name in commit.restarted | set(commit.parts):
-                if newest.parts.get(name) != start.parts.get(name):
-                    raise ConcurrentWriteError(name)
-                kept = [] if name in commit.restarted else parts.get(name, [])
-                parts[name] = kept + commit.parts[name]
-            contents = _Contents(newest.number + 1, parts, newest.bookmarks | commit.bookmarks)
-            self.folder.publish_text(
-                _commit_file(contents.number),
-                json.dumps(asdict(contents)),
-                draft=f"_commits/draft-{uuid4().hex}",
-            )
-            self._newest = contents
+    def _completed(self) -> set[int]:
+        return {int(mark.partition("-")[0]) for mark in self.folder.names(_MARKS)}
+
+    def _partitions(self, table: Table) -> list[str]:
+        """The table's partitions of completed runs in order, from the last one that replaced it."""
+        if not self.folder.has(table.name):
+            return []
+        completed = {f"run={run}" for run in self._completed()}
+        names = sorted(name for name in self.folder.names(table.name) if name.partition("-")[0] in completed)
+        return names[max((index for index, name in enumerate(names) if name.endswith("replace")), default=0) :]
+
+    def _scan(self, table: Table, partitions: Sequence[str]) -> DataFrame:
+        root = self.folder / table.name
+        reader = self.spark.read.schema(f"{table.schema}, run string, day date").option("basePath", root)
+        return reader.parquet(*(f"{root}/{name}" for name in partitions))
 
 
 class Commit:
-    """The writes of one job. They start at once and run side by side.
+    """The writes of one run. They start at once and run side by side; where two meet, the later call wins.
 
     As in a SQL insert, columns that the rows lack are stored as null. Surplus ones are ignored.
     """
@@ -225,15 +161,13 @@ class Commit:
     def __init__(self, warehouse: Warehouse, number: int, pool: ThreadPoolExecutor):
         self.warehouse = warehouse
         self.number = number
-        self.parts: dict[str, list[_Part]] = defaultdict(list)
-        self.restarted: set[str] = set()
-        self.bookmarks: dict[str, int] = {}
+        self._steps = count()
         self._pool = pool
         self._running: list[Future] = []
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add the rows without looking at the stored ones."""
-        self._write(table, _conform(rows, table.types))
+        self._write(table, rows, "append")
 
     def insert_new(self, table: Table, rows: DataFrame) -> None:
         """Append the rows whose key the table does not hold yet."""
@@ -243,73 +177,63 @@ class Commit:
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Add the rows, in place of any stored ones with the same key."""
-        hides_by = ",".join(table.key) if self.warehouse.has(table) else ""
-        self._write(table, _conform(rows, table.types), hides_by=hides_by)
+        self._write(table, rows, "upsert" if self.warehouse.has(table) else "append")
 
     def update(self, table: Table, changes: DataFrame) -> None:
         """Overwrite just the columns of `changes`, in the stored rows with the same key."""
         changed = set(changes.columns) - set(table.key)
         self.upsert(table, self.warehouse.read(table).drop(*changed).join(changes, list(table.key)))
 
-    def delete(self, table: Table, matches: DataFrame) -> None:
-        """Hide the earlier commits' rows that agree with a row of `matches` in all its columns."""
+    def delete(self, table: Table, rows: DataFrame) -> None:
+        """Take out the stored rows with the keys of `rows`."""
         if self.warehouse.has(table):
-            self._write(table, matches, has_rows=False, hides_by=",".join(matches.columns))
+            self._write(table, rows.select(*table.key), "delete")
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self.revert(table)
-        self._write(table, _conform(rows, table.types), is_whole_table=True)
-
-    def revert(self, table: Table) -> None:
-        """Set aside what earlier commits did to the table."""
-        self.restarted.add(table.name)
+        self._write(table, rows, "replace")
 
     def route(self, tables: Sequence[Table], rows: DataFrame, sort_by: Sequence[str]) -> None:
-        """Append each row to the table that its `target` column names, in one pass."""
+        """Append each row to the table that its `target` column names, in one pass. The tables are dated alike."""
         types = {name: type_ for table in tables for name, type_ in table.types.items()}
-        routed = self._stamp(_conform(rows, {**types, "target": "string"}))
-        folder, path = self.warehouse.folder, self._fresh_path("routed")
+        routed, days = _with_day(tables[0], _conform(rows, {**types, "target": "string"}))
+        targets = {f"target={table.name}": self._partition(table, "append") for table in tables}
 
         def write() -> None:
-            ordered = routed.sortWithinPartitions("target", *sort_by)
-            ordered.write.partitionBy("target").parquet(folder / path)
-            for table in tables:
-                if folder.has(part := f"{path}/target={table.name}"):
-                    self.parts[table.name].append(_Part(part))
+            draft = OwnFolder(self.warehouse.spark, self.warehouse.folder.location)
+            ordered = routed.sortWithinPartitions("target", *days, *sort_by)
+            ordered.write.partitionBy("target", *days).mode("append").parquet(draft.location)
+            for name in filter(draft.has, targets):
+                draft.move_out(name, targets[name])
+            draft.discard()
 
         self._submit(write)
 
-    def bookmark(self, name: str, number: int) -> None:
-        """Publish a number along with the rows, such as how far a stream has come."""
-        self.bookmarks[name] = number
-
     def wait(self) -> None:
         """Block until the writes so far are on storage, so that later ones come after them."""
         while self._running:
             self._running.pop(0).result()
 
-    def _write(self, table: Table, rows: DataFrame, **effect) -> None:
-        part = _Part(self._fresh_path(table.name), **effect)
-        self.parts[table.name].append(part)
-        self._submit(lambda: self._stamp(rows).write.parquet(self.warehouse.folder / part.path))
+    def _write(self, table: Table, rows: DataFrame, change: str) -> None:
+        rows, days = _with_day(table, _conform(rows, table.types))
+        path = self._partition(table, change)
+        self._submit(lambda: rows.write.partitionBy(days).parquet(path))
+
+    def _partition(self, table: Table, change: str) -> str:
+        return self.warehouse.folder / f"{table.name}/run={self.number}-{next(self._steps):03d}-{change}"
 
     def _submit(self, write: Callable[[], None]) -> None:
         in_same_job_group = inheritable_thread_target(self.warehouse.spark)(write)
         self._running.append(self._pool.submit(in_same_job_group))
 
-    def _stamp(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"{self.number}L AS _commit")
 
-    def _fresh_path(self, folder: str) -> str:
-        return f"{folder}/{self.number:010d}-{uuid4().hex[:12]}"
+def _with_day(table: Table, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The rows with their further partition columns, and the names of those."""
+    return (rows.selectExpr("*", f"{utc_day(table.dated_by)} AS day"), ["day"]) if table.dated_by else (rows, [])
 
 
 def _conform(rows: DataFrame, types: dict[str, str]) -> DataFrame:
     present = set(rows.columns)
     return rows.selectExpr(
-        *(
-            f"CAST({name if name in present else 'NULL'} AS {type_}) AS {name}"
-            for name, type_ in types.items()
-        )
+        *(f"CAST({name if name in present else 'NULL'} AS {type_}) AS {name}" for name, type_ in types.items())
     )

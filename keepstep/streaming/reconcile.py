@@ -1,149 +1,75 @@
 """Keep the final game table in step while batches arrive, file by file and in any order.
 
 Lines are staged as they come, but a batch is applied only once it is whole: when it has as many
-records as the ledger promises or, failing that, when files that landed `patience` later have come
-in. Batches are applied in order of arrival, and one that a later pull has overtaken neither deletes
-nor reactivates.
+records as the ledger promises, or when the caller declares that the input has ended. Waiting proves
+nothing. Batches take their turns in order of arrival, and one that a later pull has overtaken neither
+deletes nor reactivates.
 
-If a straggling file or batch upsets the order already applied, its brand is replayed from where
-the stream began. The table therefore ends up the same however the stream is cut.
+A straggler takes its true place by rewinding just the keys that it bears on. The table therefore
+ends up the same however the stream is cut.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from keepstep.functions.text import fold
-from keepstep.jobs.pending import mark_processed, with_files
+from keepstep.jobs.applying import Application, failure_audited, moved_backlog
 from keepstep.jobs.staging import staging_tables, unseen_lines, write_staged
 from keepstep.model import tables
 from keepstep.model.kinds import GAME
-from keepstep.operators import history
-from keepstep.operators.frames import aggregate, derive, matching, union_all, without
-from keepstep.operators.gate import superseded
-from keepstep.operators.records import count_records
-from keepstep.operators.timeline import Backlog, apply_backlog, final_rows, within_reach
+from keepstep.operators.frames import aggregate, derive, matching, without
 from keepstep.sources import views
-from keepstep.sources.scratch import materialize
+from keepstep.sources.scratch import frees_scratch, materialize
 from keepstep.sources.warehouse import Commit, Warehouse
 from keepstep.streaming.runner import DRAIN, Pace, finish, start
 
-PATIENCE = timedelta(hours=1)
-
-_BEGINNING = "reconcile/beginning"
-_ARRIVAL = "struct(arrived_at, batch_id)"
-# Brands that differ only in case share business keys, so they are replayed together.
-_BRAND = fold("brand_key")
 
-
-def reconcile_arrivals(warehouse: Warehouse, pace: Pace, patience: timedelta = PATIENCE) -> StreamingQuery:
-    """Start the stream. Batches that are not known to be whole wait until `patience` runs out."""
+def reconcile_arrivals(warehouse: Warehouse, pace: Pace) -> StreamingQuery:
+    """Start the stream. After each micro-batch, the batches that have become whole are applied."""
     arriving = warehouse.read_stream(tables.LANDING_LINES, pace.max_files)
-    return start(
-        warehouse,
-        "reconcile",
-        arriving,
-        _take_in,
-        pace,
-        afterwards=lambda: apply_arrived(warehouse, patience),
-    )
+    return start(warehouse, "reconcile", arriving, _take_in, pace, afterwards=lambda: apply_arrived(warehouse))
 
 
-def reconcile(warehouse: Warehouse, pace: Pace = DRAIN) -> None:
-    """Run the stream. Once it has drained its input, nothing is left to wait for."""
-    takes_all_at_once = pace == DRAIN
-    finish(reconcile_arrivals(warehouse, pace, timedelta(0) if takes_all_at_once else PATIENCE))
-    if not pace.interval:
-        apply_arrived(warehouse, timedelta(0))
+def reconcile(warehouse: Warehouse, pace: Pace = DRAIN, *, input_ended: bool = False) -> None:
+    """Run the stream. With `input_ended`, the batches that are still waiting when it stops count as whole."""
+    finish(reconcile_arrivals(warehouse, pace))
+    apply_arrived(warehouse, input_ended=input_ended)
 
 
-def apply_arrived(warehouse: Warehouse, patience: timedelta) -> None:
+@frees_scratch
+def apply_arrived(warehouse: Warehouse, *, input_ended: bool = False) -> None:
     """Apply the waiting batches that are whole. A failure leaves them waiting for the next try."""
-    arrived = warehouse.read(tables.ARRIVED_BATCHES)
-    waiting, newest = arrived.selectExpr("count_if(is_waiting)", "unix_micros(max(arrived_at))").first()
-    if not waiting:
+    arrivals = warehouse.read(tables.ARRIVED_BATCHES).where("is_waiting")
+    due = views.ledger(warehouse, [GAME]).join(arrivals, "batch_id")
+    if not input_ended:
+        staged = matching(views.staged_records(warehouse, views.first_landing(due)), due, ["batch_id"])
+        counted = due.join(aggregate(staged, ["batch_id"], staged="count(*)"), "batch_id", "left")
+        due = counted.where("coalesce(staged, 0) >= api_record_count").drop("staged")
+    due = materialize(due)
+    if due.isEmpty():
         return
-    deadline = f"timestamp_micros({newest - patience // timedelta(microseconds=1)})"
-    turns = materialize(_plan_turns(views.ledger(warehouse, [GAME]).join(arrived, "batch_id"), deadline))
-    due = turns.where("is_due")
-    due_count, replayed_count = due.selectExpr("count(*)", "count_if(is_replayed)").first()
-    if due_count:
-        _apply(warehouse, due, superseded(turns), due.where("is_replayed") if replayed_count else due.limit(0))
-
-
-def _apply(warehouse: Warehouse, due: DataFrame, overtaken: DataFrame, replayed: DataFrame) -> None:
-    """Apply the due batches. The brands of the `replayed` ones first return to where the stream began."""
-    records = matching(views.staged_records(warehouse), due, ["batch_id"])
-    backlog = Backlog.gather(records, due, views.rules(warehouse), list(GAME.values), overtaken)
-    current = within_reach(views.stored_rows(warehouse, [GAME]), backlog)
-    beginning = views.stored_rows(warehouse, [GAME], at=warehouse.bookmark(_BEGINNING))
-    stored = union_all(
-        without(derive(current, brand=_BRAND), replayed, ["brand"]),
-        matching(derive(beginning, brand=_BRAND), replayed, ["brand"]),
-    )
-    timeline = materialize(apply_backlog(stored, backlog))
-    rows = derive(final_rows(timeline), brand=_BRAND)
-    restored = matching(rows.where("NOT is_changed"), replayed, ["brand"])
 
-    with warehouse.commit() as commit:
-        commit.delete(GAME.delete_history, replayed.select("batch_id"))
-        commit.append(GAME.delete_history, history.delete_history(timeline, GAME))
-        commit.wait()
-        commit.upsert(GAME.final, union_all(rows.where("is_changed"), restored))
-        commit.wait()
-        commit.upsert(tables.DELETE_AUDIT, history.audit_rows(history.batch_effects(timeline, backlog.batches)))
-        commit.wait()
+    # The stream's batches are ordered by arrival alone, so all of them count as part of the latest run.
+    processed = warehouse.read(tables.PROCESSED_BATCHES)
+    run = processed.selectExpr("max(applied_in)").first()[0] or warehouse.next_run()
+    turns = derive(due, applied_in=str(run), applied_at="arrived_at", is_undone="false", portion_count="bigint(NULL)")
+    with failure_audited(warehouse, without(turns, processed, ["batch_id"])), warehouse.commit() as commit:
+        backlog = moved_backlog(warehouse, turns.drop("arrived_at", "is_waiting"), [GAME])
+        Application(warehouse, backlog, [GAME]).write(commit)
         commit.upsert(tables.ARRIVED_BATCHES, derive(due, is_waiting="false"))
-        mark_processed(commit, with_files(warehouse, due))
 
 
 def _take_in(commit: Commit, lines: DataFrame) -> None:
-    """Stage the new lines, and note for their batches how much has come and when."""
+    """Stage the new lines, and note for their batches that something has come, and when."""
     warehouse = commit.warehouse
-    if warehouse.bookmark(_BEGINNING) is None:
-        commit.bookmark(_BEGINNING, commit.number - 1)
     # A file can land before its ledger row, so only batches known to be others' are left out.
     foreign = views.ledger(warehouse).where(f"source_entity <> '{GAME.entities[0]}'")
     own = without(lines, foreign, ["batch_id"])
-    fresh = unseen_lines(warehouse, own, staging_tables())
-    write_staged(commit, views.parsed(warehouse, fresh))
-
-    news = aggregate(own, ["batch_id"], landed_at="max(landed_at)").join(
-        count_records(fresh, "batch_id").withColumnRenamed("record_count", "added"),
-        "batch_id",
-        "left",
-    )
-    grown = news.join(warehouse.read(tables.ARRIVED_BATCHES), "batch_id", "left").where(
-        "added > 0 OR (landed_at <= arrived_at) IS NOT TRUE"
-    )
+    news = aggregate(own, ["batch_id"], earliest="min(landed_at)", latest="max(landed_at)")
     noted = derive(
-        grown,
-        arrived_at="greatest(arrived_at, landed_at)",
-        record_count="coalesce(record_count, 0) + coalesce(added, 0)",
+        news.join(warehouse.read(tables.ARRIVED_BATCHES), "batch_id", "left"),
+        first_landed_at="least(first_landed_at, earliest)",
+        arrived_at="greatest(arrived_at, latest)",
         is_waiting="true",
     )
     commit.upsert(tables.ARRIVED_BATCHES, noted)
-
-
-def _plan_turns(arrived: DataFrame, deadline: str) -> DataFrame:
-    """The batches of each brand up to its first incomplete one, with their `applied_at`.
-
-    `is_due` marks those to apply now, and `is_replayed` those whose brand starts afresh. A brand
-    stands still while a batch that it has applied is waiting for more files.
-    """
-    is_whole = f"(record_count >= api_record_count OR arrived_at <= {deadline})"
-    batches = derive(arrived, brand=_BRAND, is_held=f"is_waiting AND {is_whole} IS NOT TRUE")
-    brands = aggregate(
-        batches,
-        ["brand"],
-        first_waiting=f"min(IF(is_waiting, {_ARRIVAL}, NULL))",
-        first_held=f"min(IF(is_held, {_ARRIVAL}, NULL))",
-        last_applied=f"max(IF(applied_at IS NULL, NULL, {_ARRIVAL}))",
-    ).where("first_waiting IS NOT NULL AND (first_held <= last_applied) IS NOT TRUE")
-    placed = derive(
-        batches.join(brands, "brand").where(f"({_ARRIVAL} >= first_held) IS NOT TRUE"),
-        is_replayed="(first_waiting <= last_applied) IS TRUE",
-        applied_at="arrived_at",
-    )
-    return derive(placed, is_due="is_waiting OR is_replayed")
+    write_staged(commit, views.parsed(warehouse, unseen_lines(warehouse, own, staging_tables())))

@@ -14,13 +14,22 @@ from keepstep.sources.warehouse import Commit, Warehouse
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream runs: until it has drained its input or, given an `interval`, until stopped."""
+    """How a stream runs: until it has drained its input or, given an `interval`, until stopped.
+
+    A stateful stream splits its state into `state_partitions`. Its first start fixes that number for good,
+    so choose it for the size that the state will reach. Without one, the session's shuffle partitions count,
+    if it sets them.
+    """
 
     interval: str | None = None
     max_files: int | None = None
+    state_partitions: int | None = None
 
 
 DRAIN = Pace()
+DEFAULT_STATE_PARTITIONS = 16
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def start(
@@ -35,21 +44,20 @@ def start(
 ) -> StreamingQuery:
     """Start a query that passes each micro-batch to `write`, and then calls `afterwards`.
 
-    The batch number is published along with its rows, so a batch that Spark replays after a stop
-    is recognized and skipped. A `stateful` stream passes on the groups that the batch changed.
+    The completion mark names the micro-batch, so one that Spark replays after a stop is
+    recognized and skipped. A `stateful` stream passes on the groups that the batch changed.
     """
     spark = warehouse.spark
 
     def handle(rows: DataFrame, number: int) -> None:
-        progress = f"{name}/{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+        label = f"{name}-{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}"
         with scratch_scope(spark):
             if stateful:
                 # The state must advance exactly once, even if the rows are read twice or never.
                 rows = materialize(rows, spark)
-            if warehouse.bookmark(progress) != number:
-                with warehouse.commit() as commit:
+            if not warehouse.has_completed(label):
+                with warehouse.commit(label) as commit:
                     write(commit, rows)
-                    commit.bookmark(progress, number)
             if afterwards:
                 afterwards()
 
@@ -60,7 +68,7 @@ def start(
         .option("checkpointLocation", warehouse.folder / f"streams/{name}")
         .trigger(**trigger)
     )
-    with _state_defaults(spark):
+    with _state_settings(spark, pace.state_partitions):
         return writer.start()
 
 
@@ -76,8 +84,8 @@ def finish(*queries: StreamingQuery) -> None:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings for the queries started inside the block, where the session has none of its own.
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Settings for the queries started inside the block. Afterwards the session is as it was.
 
     No input is ever dropped as late, so state outgrows the heap and belongs in RocksDB.
     """
@@ -87,11 +95,14 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        _PARTITIONS: str(DEFAULT_STATE_PARTITIONS),
     }
     unset = set_defaults(spark, defaults)
+    usual = spark.conf.get(_PARTITIONS)
+    spark.conf.set(_PARTITIONS, partitions or usual)
     try:
         yield
     finally:
+        spark.conf.set(_PARTITIONS, usual)
         for key in unset:
             spark.conf.unset(key)

@@ -10,6 +10,7 @@ from keepstep.jobs.staging import staging_tables, unseen_lines, write_raw, write
 from keepstep.model import tables
 from keepstep.operators import arrivals
 from keepstep.operators.frames import aggregate, derive, matching
+from keepstep.operators.records import apply_layouts, distinct_payloads, payloads
 from keepstep.sources import landing, views
 from keepstep.sources.scratch import materialize
 from keepstep.sources.warehouse import Commit, Warehouse
@@ -39,16 +40,14 @@ def _process(commit: Commit, messages: DataFrame, landing_root: str | None) -> N
     located = materialize(
         arrivals.locate_files(announced, warehouse.read(tables.LANDING_OBJECTS), views.ledger(warehouse))
     )
-    located, lines = _open(located, landing_root) if landing_root else (located, views.lines(warehouse))
-    opened = matching(lines, located.where("file_error IS NULL"), ["object_id"])
-    records = materialize(views.parsed(warehouse, opened).drop("line_text", "payload"))
+    located, lines = _open(located, landing_root) if landing_root else (located, _look_up(warehouse, located))
+    records = materialize(apply_layouts(lines, views.config(warehouse), warehouse.layouts).drop("line_text"))
     judged = arrivals.judge_contents(located, records, views.adapters(warehouse))
     worked = materialize(arrivals.work_through(announced, judged))
 
-    loaded = worked.where("is_loaded")
-    write_raw(commit, matching(lines, loaded, ["object_id"]))
-    accepted = matching(records, loaded, ["object_id"])
-    write_staged(commit, unseen_lines(warehouse, accepted, staging_tables(), files=loaded))
+    accepted = matching(records, worked.where("is_loaded"), ["object_id"])
+    write_raw(commit, derive(accepted, line_text="payload"))
+    write_staged(commit, unseen_lines(warehouse, accepted, staging_tables()))
     outcomes = materialize(arrivals.message_outcomes(worked))
     commit.wait()
 
@@ -60,14 +59,22 @@ def _process(commit: Commit, messages: DataFrame, landing_root: str | None) -> N
 
 
 def _open(files: DataFrame, landing_root: str) -> tuple[DataFrame, DataFrame]:
-    """The files, with an error for those that cannot be read to their end, and the others' lines."""
-    checks = materialize(landing.check_files(files.where("file_error IS NULL"), landing_root))
+    """The files, with an error for those that cannot be read to their end, and the others' payloads."""
+    wanted = files.where("file_error IS NULL")
+    lines, counts = landing.read_files(wanted, landing_root)
     checked = derive(
-        files.join(checks, "object_id", "left"),
+        files.join(counts, "object_id", "left"),
         file_error="coalesce(file_error, IF(record_count IS NULL, 'unreadable_file', NULL))",
     ).drop("record_count")
-    readable = checked.where("file_error IS NULL")
-    return checked, landing.read_lines(readable, landing_root).join(readable, "object_id")
+    return checked, payloads(lines.join(wanted, "object_id"))
+
+
+def _look_up(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """The files' payloads from the landed lines. Their id range lets the scan skip the rest of the table."""
+    wanted = files.where("file_error IS NULL")
+    low, high = wanted.selectExpr("coalesce(min(object_id), 1)", "coalesce(max(object_id), 0)").first()
+    nearby = views.lines(warehouse).where(f"object_id BETWEEN {low} AND {high}")
+    return distinct_payloads(matching(nearby, wanted, ["object_id"]))
 
 
 def _log(commit_number: int, outcomes: DataFrame) -> None:

@@ -7,7 +7,6 @@ import pytest
 
 from keepstep import Warehouse
 from keepstep.cli import ready_made_queries
-from keepstep.operators.frames import SMALL_BYTES_PER_CORE
 from keepstep.session import session_builder
 from tests.naive.world import World
 from tests.odd_tables import odd_tables
@@ -35,9 +34,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def as_if_large(spark):
-    """A session that plans for large inputs: nothing counts as small, and nothing is broadcast."""
+    """A session that plans for large inputs: nothing is broadcast."""
     session = spark.newSession()
-    session.conf.set(SMALL_BYTES_PER_CORE, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 
@@ -82,7 +80,7 @@ def selected(request):
 def result(spark, as_if_large, world, odd_world, ahead, selected):
     """The result of a ready-made query on `world`, by name, as an Arrow table.
 
-    The odd tables get the plans for large inputs, and the sample tables those for small ones.
+    The odd tables are joined as large inputs would be.
     """
     session = as_if_large if world is odd_world else spark
     queries = ready_made_queries()

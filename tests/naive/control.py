@@ -4,8 +4,8 @@ from collections import defaultdict
 from datetime import UTC, datetime, timedelta
 from itertools import pairwise, takewhile
 
-from tests.naive.final import arrival_order
-from tests.naive.landing import first_true, verify_manifests
+from tests.naive.final import arrival_order, audit_deletes
+from tests.naive.landing import first_true, roll_batch_ledger, verify_manifests
 from tests.naive.world import (
     LONG_AGO,
     SNAPSHOTS,
@@ -19,6 +19,7 @@ from tests.naive.world import (
     is_successful,
     join_key,
     named_by,
+    least,
     numbered,
 )
 
@@ -307,3 +308,68 @@ def check_constraints(world):
             final_delete=row.is_source_deleted != bool(row.source_deleted_at),
         )
     return [Row(check_name=name, row_id=row_id) for name, row_id in found]
+
+
+def open_planned_batches(world):
+    plan = list(plan_pull_cycle(world))
+    requests = plan + [
+        row.but(run_type="backfill", scope_id=None, window_from=row.backfill_from, window_to=row.backfill_to)
+        for row in pending_backfills(world)
+        if feed(row) in map(feed, plan)
+    ]
+    taken = {
+        (*feed(batch), *batch.pick("run_type", "requested_from", "requested_to"))
+        for batch in world.batches
+        if batch.status == "pulling" or batch.started_at == AS_OF
+    }
+    for pull, same in grouped(requests, "brand_key", "source_entity", "run_type", "window_from", "window_to").items():
+        if pull not in taken and same[0].window_from < same[0].window_to:
+            yield same[0].but(
+                source_system=world.config[pull[:2]].source_system,
+                requested_from=same[0].window_from,
+                requested_to=same[0].window_to,
+                scope_id=least(request.scope_id for request in same),
+                date_field=world.rules.get(pull[:2], {}).get("source_batch_date_field", "createdDate"),
+                status="pulling",
+                pull_status="api_calling",
+                is_complete_snapshot=same[0].run_type in SNAPSHOTS,
+                pagination_complete=False,
+                api_record_count=0,
+                started_at=AS_OF,
+            )
+
+
+def reschedule_scopes(world):
+    planned = {pull.scope_id for pull in plan_pull_cycle(world)}
+    deletes = {audit.batch_id: audit.rows_marked_deleted for audit in audit_deletes(world)}
+    for key, scopes in _by_feed(record_scope_results(world)).items():
+        rule = world.rules.get(key, Row(rolling_lookback_days=3, max_lookback_slices_per_run=2))
+        reach = AS_OF - timedelta(days=rule.rolling_lookback_days)
+        for scope in scopes:
+            scope["enabled"] &= scope.scope_type != "createddate_snapshot" or scope.scope_to > reach
+        for scope in scopes:
+            if scope.scope_id in planned:
+                sweep = max(1, -(-sum(other.enabled for other in scopes) // rule.max_lookback_slices_per_run))
+                scope["next_run_at"] = AS_OF + sweep * world.config[key].pull_frequency_minutes * MINUTE
+            yield scope.but(was_planned=scope.scope_id in planned, last_delete_count=deletes.get(scope.last_batch_id))
+
+
+def archive_raw_batches(world):
+    statuses = {batch.batch_id: batch.status for batch in roll_batch_ledger(world)}
+    for batch_id, lines in grouped(world.lines, "batch_id").items():
+        records, last = world.in_batch[batch_id], max(line.landed_at for line in lines)
+        reasons = {
+            "recent": last >= datetime(2026, 9, 1, tzinfo=UTC),
+            "unknown_batch": batch_id not in statuses,
+            "not_completed": statuses.get(batch_id) != "completed",
+            "quarantined": any(record.reason_code for record in records),
+        }
+        yield Row(
+            batch_id=batch_id,
+            last_landed_at=last,
+            file_count=len({line.object_id for line in lines}),
+            record_count=len(records),
+            payload_bytes=sum(len(record.payload.encode()) for record in records),
+            is_archived=not any(reasons.values()),
+            keep_reason=first_true(reasons),
+        )

@@ -1,6 +1,7 @@
 """The final tables, changed one batch or event at a time."""
 
 from collections import Counter, defaultdict
+from copy import copy
 from datetime import UTC, datetime, timedelta
 from functools import cache
 
@@ -21,6 +22,7 @@ from tests.naive.world import (
     line_order,
     main_amount,
     numbered,
+    read_record,
     row_key,
     values,
     version,
@@ -76,6 +78,8 @@ class Tables:
             row = self.rows.get(row_key(record))
             outcome = outcome_of(record, row)
             counts["duplicate"] += len(offers) - 1
+            if superseded and outcome == "reactivate":
+                outcome = outcome_of(record, row.but(is_source_deleted=False))
             row = row or self._insert(record, batch.batch_id)
             by_event = row.is_source_deleted and row.source_delete_reason == "cdc_delete_event"
             if respect_tombstones and by_event and version(record) <= (row.source_deleted_at or LONG_AGO):
@@ -397,8 +401,12 @@ def arrival_order(world, batches):
         (batch for batch in batches if lines[batch.batch_id]),
         key=lambda batch: (max(line.landed_at for line in lines[batch.batch_id]), batch.batch_id),
     )
+    return with_overtaking(arrived)
+
+
+def with_overtaking(batches):
     earlier = defaultdict(list)
-    for batch in arrived:
+    for batch in batches:
         yield batch, has_window(batch) and any(
             other.started_at > batch.started_at
             and (holds(other, batch.requested_from) or holds(batch, other.requested_from))
@@ -407,6 +415,36 @@ def arrival_order(world, batches):
         earlier[feed(batch)].append(batch)
 
 
+def run_of(line, reads):
+    begun = (read for read in reads if read.first_line <= line.line_number)
+    read_at = least(read.read_at for read in begun if read.last_line is None or line.line_number <= read.last_line)
+    return 1 + sum(not read_at or read_at >= datetime(2026, *day, tzinfo=UTC) for day in ((8, 31), (9, 1)))
+
+
+def synced_in_runs(world, last_run):
+    """The tables after applying, each once and whole, the batches as they are known after a run."""
+    reads = grouped(world.reads, "object_id")
+    runs = {line_order(line): run_of(line, reads[line.object_id]) for line in world.lines}
+    records = [record for record in world.records if runs[line_order(record)] <= last_run]
+    if last_run == 3:
+        is_unadapted = {feed(row): row.source_entity == "gameTx" and not world.adapter(row) for row in records}
+        records = [read_record(row, "game_plain") if is_unadapted[feed(row)] else row for row in records]
+    so_far = copy(world)
+    so_far.in_batch = grouped(records, "batch_id")
+    first = {key: min(runs[line_order(line)] for line in own) for key, own in grouped(world.lines, "batch_id").items()}
+    begun = [batch for batch in world.batches if first.get(batch.batch_id, 4) <= last_run]
+    tables = Tables(so_far, world.stored)
+    for batch, superseded in with_overtaking(sorted(begun, key=lambda batch: first[batch.batch_id])):
+        tables.apply_batch(batch, superseded)
+    return tables
+
+
+def sync_in_several_runs(world):
+    states = [Tables(world, world.stored), *(synced_in_runs(world, run) for run in (1, 2, 3))]
+    for key, row in states[-1].rows.items():
+        yield row.but(amount=main_amount(row), first_run=[key in state.rows for state in states].index(True))
+
+
 def streamed(world):
     tables = Tables(world, world.games)
     for batch, superseded in arrival_order(world, _game_batches(world)):

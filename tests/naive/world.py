@@ -261,6 +261,7 @@ class World:
         )
         self.batches = sorted(self._table("batch_run"), key=batch_order)
         self.batch = {batch.batch_id: batch for batch in self.batches}
+        self.reads = self._table("file_reads")
         self.pages = self._table("api_pages")
         self.config = {feed(row): row for row in self._table("api_pull_config")}
         self.rules = {feed(row): row for row in self._table("entity_batch_rule")}

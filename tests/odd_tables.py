@@ -58,6 +58,8 @@ class _Maker(random.Random):
             self.tables[name] += self.sample(self.tables[name], 30)
         for rows in self.tables.values():
             self.shuffle(rows)
+        for object_id in sorted({line["object_id"] for line in self.tables["landing_lines"]}):
+            self.add_reads(object_id)
 
     def add(self, table, **row):
         self.tables.setdefault(table, []).append(row)
@@ -277,6 +279,17 @@ class _Maker(random.Random):
             )
         return len(texts)
 
+    def add_reads(self, object_id):
+        for _ in range(self.mostly(1, 0, 2, 3, share=0.4)):
+            self.add(
+                "file_reads",
+                read_id=next(self.ids),
+                object_id=object_id,
+                read_at=self.hour(60) - timedelta(hours=36),
+                first_line=self.mostly(1, 70, share=0.2),
+                last_line=self.mostly(None, 40, 100, share=0.3),
+            )
+
     def add_pages(self, batch_id, feed):
         total = self.randrange(1, 4)
         for page in [*range(1, total + 1), *self.choices(range(5), k=self.randrange(3))]:

@@ -57,11 +57,11 @@ class Source:
             "started_at": CLOSES + timedelta(minutes=next(self.numbers)),
         }
         deliver(self.folder, batch_run=[batch | ledger])
-        self.land(batch_id, lines, entity)
+        return self.land(batch_id, lines, entity)
 
-    def land(self, batch_id, lines, entity="gameTx"):
-        """Land one more file. A single letter stands for the record with that id."""
-        number = next(self.numbers)
+    def land(self, batch_id, lines, entity="gameTx", number=None):
+        """Land one more file, or more of the file `number`. A single letter stands for the record with that id."""
+        number = number or next(self.numbers)
         file = {
             "object_id": number,
             "batch_id": batch_id,
@@ -72,6 +72,7 @@ class Source:
         texts = [record(line) if len(line) == 1 else line for line in lines]
         rows = [file | {"line_number": index, "line_text": text} for index, text in enumerate(texts, start=1)]
         deliver(self.folder, landing_lines=rows)
+        return number
 
 
 def state(warehouse, kind):

@@ -18,6 +18,7 @@ INPUTS = {
         tables.API_PAGES,
         tables.LANDING_OBJECTS,
         tables.LANDING_LINES,
+        tables.FILE_READS,
         tables.QUEUE_DELIVERIES,
         tables.CHANGE_EVENTS,
         tables.PULL_CONFIG,

@@ -13,14 +13,19 @@ from pyspark import TaskContext
 
 from keepstep import GAME, Warehouse
 from keepstep.jobs import landing
+from keepstep.jobs.recovery import replay
+from keepstep.jobs.retention import archive_raw
 from keepstep.jobs.sync import sync
 from keepstep.model import tables
+from keepstep.plans.landing import load_raw_files
 from keepstep.sources.landing import list_objects, write_files
+from keepstep.sources.warehouse import Commit
 from keepstep.streaming.runner import finish
 from keepstep.streaming.worker import process_messages
 from tests import naive
 from tests.source import OPENS, Source, record, state
-from tests.support import assert_same_rows, deliver
+from tests.support import assert_same_rows, deliver, rows_of
+from tests.test_queries import SCHEMAS
 
 FOLDER = "raw/brand=acme/entity=gameTx/batch_id=001"
 
@@ -158,3 +163,48 @@ def test_a_key_cannot_lead_out_of_the_landing_area(spark, tmp_path):
     lines = spark.sql("SELECT 'main' s3_bucket, '../../escaped' s3_key, 1 line_number, 'x' line_text")
     with pytest.raises(Exception, match="leads out of the landing area"):
         write_files(lines, tmp_path / "landing").collect()
+
+
+def pull_through_files(warehouse, folder, records, **options):
+    Source(folder).pull("only", "", status="pulling", s3_key=None)
+    body = f'{{"api_success": true, "records": [{", ".join(records)}]}}'
+    deliver(folder, api_pages=[{"response_id": 1, "batch_id": "only", "page_number": 1, "body": body}])
+    landing.land_pulls(warehouse, folder / "landing", **options)
+    landing.load_raw_files(warehouse, folder / "landing")
+    sync(warehouse, [GAME])
+    return dict(warehouse.read(GAME.final).select("external_id", "bet_amount").collect())
+
+
+@pytest.mark.parametrize("records_per_file", [1, 2, 250_000])
+def test_the_later_record_wins_with_all_its_digits_however_files_are_cut(records_per_file, warehouse, tmp_path):
+    records = [record(key, bet=1) for key in "ABCDEF"]
+    records += [record(key, bet=1).replace('"bet": 1', '"bet": 1.23456789012345678e13') for key in "ABCDEF"]
+    amounts = pull_through_files(warehouse, tmp_path, records, records_per_file=records_per_file)
+    assert amounts == dict.fromkeys("ABCDEF", Decimal("12345678901234.5678"))
+
+
+def test_archived_records_leave_the_raw_table_once_and_can_be_replayed(warehouse, tmp_path, monkeypatch):
+    pull_through_files(warehouse, tmp_path, map(record, "AAB"), now=OPENS)
+    raw, cutoff = rows_of(warehouse.read(tables.RAW_EVENTS)), datetime(2030, 1, 1, tzinfo=UTC)
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Commit, "replace", stop)
+        archive_raw(warehouse, cutoff)
+    for _ in range(2):
+        assert archive_raw(warehouse, cutoff).select("record_count", "is_archived").collect() == [(3, True)]
+        assert warehouse.read(tables.RAW_EVENTS).isEmpty()
+        assert_same_rows(warehouse.read(tables.RAW_ARCHIVE), raw)
+    assert replay(warehouse, cutoff, tmp_path / "rebuilt").count() == 2
+
+
+def test_the_raw_loader_query_returns_each_record_with_its_lineage(spark, warehouse, tmp_path):
+    Source(tmp_path).pull("001", "")
+    put(tmp_path / "landing", f"{FOLDER}/part.jsonl.gz", gzip.compress(b' {"a": 1}\n\n[]\n'))
+    landing.refresh_listing(warehouse, tmp_path / "landing")
+    loaded = load_raw_files(spark, tmp_path, tmp_path / "landing")
+    assert ", ".join(map(" ".join, loaded.dtypes)) == SCHEMAS["load_raw_files"]
+    rows = loaded.select("batch_id", "line_number", "payload", "is_json_object").collect()
+    assert sorted(rows) == [("001", 1, '{"a": 1}', True), ("001", 3, "[]", False)]

@@ -104,7 +104,7 @@ def test_cutting_busy_keys_into_runs_changes_no_row(small_pieces, odd_world):
     stored = views.stored_rows(warehouse, [GAME])
     events = changes.usable(changes.distinct_events(warehouse.read(tables.CHANGE_EVENTS)))
     backlog = Pending(warehouse, views.ledger(warehouse, [GAME])).backlog(list(GAME.values))
-    applied = interleave.apply_both(stored, backlog, events, busy_key_events=2)
+    applied = interleave.apply_both(stored, backlog, events)
     table = applied.where("is_last").select(GAME.final.columns)
     assert_same_rows(table, final.sync_api_and_cdc(odd_world), ignore=["id", "player_id"])
 

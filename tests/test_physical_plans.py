@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from keepstep import GAME, Warehouse
 from keepstep.cli import ready_made_queries
-from keepstep.operators import frames
 from keepstep.operators.ordering import through, with_running
 from keepstep.sources import views
 
@@ -36,10 +35,8 @@ def test_running_totals_split_a_hot_key_even_if_it_arrives_in_one_partition(spar
     assert max(task.size for task in tasks) < 2000
 
 
-def test_a_large_input_is_parsed_once_and_only_repeated_files_are_shuffled(spark, odd_world, plan_of):
-    session = spark.newSession()
-    session.conf.set(frames.SMALL_BYTES_PER_CORE, "0")
-    plan = plan_of(views.valid_records(Warehouse(session, odd_world.folder), [GAME]).select("business_key"))
+def test_input_is_parsed_once_and_only_repeated_files_are_shuffled(spark, odd_world, plan_of):
+    plan = plan_of(views.valid_records(Warehouse(spark, odd_world.folder), [GAME]).select("business_key"))
     steps = plan.split("\n\n")[1:]
     scans = [step for step in steps if "Scan parquet" in step and "line_text" in step]
     assert len(scans) == 2

@@ -3,9 +3,11 @@
 import json
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from keepstep import GAME
 from keepstep.cli import ready_made_queries
@@ -25,7 +27,9 @@ FREE_COLUMNS = {
     "sync_game_tx": ["id"],
     "write_delete_history": ["old_row"],
     "quarantine_bad_rows": ["reason_detail"],
+    "open_planned_batches": ["batch_id", "external_batch_id"],
 }
+SCHEMAS = dict(line.split(": ") for line in Path(__file__).with_name("result_schemas.txt").read_text().splitlines())
 
 
 @pytest.mark.parametrize("query", BRUTE_FORCE)
@@ -34,6 +38,18 @@ def test_equals_brute_force(query, world, result):
     assert_same_rows(result(query), BRUTE_FORCE[query](world), FREE_COLUMNS.get(query, ()))
 
 
+@pytest.mark.parametrize("query", QUERIES)
+def test_columns_and_types_stay_as_published(query, result):
+    fields = from_arrow_schema(result(query).schema)
+    assert ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in fields) == SCHEMAS[query]
+
+
+def test_opened_batches_have_fresh_and_telling_ids(world, result):
+    opened = result("open_planned_batches").to_pylist()
+    assert len({row["batch_id"] for row in opened} - set(world.batch)) == len(opened)
+    assert all(row["external_batch_id"] == "api-{brand_key}-{source_entity}-{batch_id}".format(**row) for row in opened)
+
+
 @pytest.mark.parametrize("query", SQL)
 def test_equals_sql(query, world, result):
     database = duckdb.connect()

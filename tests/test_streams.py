@@ -1,7 +1,6 @@
 """A stream's result does not depend on how its input is cut and ordered, or on restarts."""
 
 from copy import copy
-from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -45,7 +44,7 @@ def check_worker(warehouse, world):
 
 
 def check_reconciliation(warehouse, world):
-    reconcile.apply_arrived(warehouse, patience=timedelta(0))
+    reconcile.apply_arrived(warehouse, input_ended=True)
     expected = naive.final.streamed(world)
     assert_same_rows(warehouse.read(GAME.final), expected.rows.values(), ignore=["id", "player_id"])
     history = warehouse.read(GAME.delete_history).select("batch_id", "business_key")

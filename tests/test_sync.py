@@ -9,7 +9,7 @@ from keepstep.jobs import recovery
 from keepstep.jobs.changes import apply_changes
 from keepstep.jobs.merges import delete_leniently
 from keepstep.jobs.staging import reprocess_quarantine
-from keepstep.jobs.sync import apply_pending, sync
+from keepstep.jobs.sync import sync
 from keepstep.model import tables
 from keepstep.sources import views
 from keepstep.sources.warehouse import Commit
@@ -64,7 +64,7 @@ def test_doubtful_snapshots_delete_nothing(warehouse, source):
     source.pull("unreadable_keys", ["A", record(None)])
     source.pull("empty", "")
     source.pull("incremental", "A", run_type="incremental")
-    apply_pending(warehouse, [GAME])
+    sync(warehouse, [GAME])
 
     assert state(warehouse, GAME) == "ABC"
     reasons = {batch_id: row.skip_reason for batch_id, row in audit(warehouse).items()}
@@ -76,7 +76,7 @@ def test_doubtful_snapshots_delete_nothing(warehouse, source):
 def test_only_rows_in_scope_without_any_record_are_deleted(warehouse, source):
     source.pull("first", ["A", record("B", CLOSES), record("C", None), "D", "E"])
     source.pull("second", [record("D", CLOSES + timedelta(days=1)), record("E", bet="ten")])
-    apply_pending(warehouse, [GAME])
+    sync(warehouse, [GAME])
     assert state(warehouse, GAME) == "aBCDE"
 
 
@@ -84,16 +84,16 @@ def test_deposits_never_delete_withdrawals(warehouse, source):
     source.pull("out", "AB", "withdrawals")
     source.pull("in", "AC", "deposits")
     source.pull("in again", "C", "deposits")
-    apply_pending(warehouse, [WALLET])
+    sync(warehouse, [WALLET])
     assert state(warehouse, WALLET) == "AaBC"
 
 
 def test_an_older_snapshot_in_a_later_run_undoes_nothing(warehouse, source):
     source.pull("first", "ABC")
     source.pull("newest", "ABD")
-    apply_pending(warehouse, [GAME])
+    sync(warehouse, [GAME])
     source.pull("straggler", "ABCE", started_at=CLOSES)
-    apply_pending(warehouse, [GAME])
+    sync(warehouse, [GAME])
     assert state(warehouse, GAME) == "ABcDE"
     assert audit(warehouse)["straggler"].skip_reason == "superseded"
 
@@ -101,10 +101,10 @@ def test_an_older_snapshot_in_a_later_run_undoes_nothing(warehouse, source):
 def test_a_batch_is_taken_up_again_when_its_last_file_lands(warehouse, source):
     source.pull("first", "ABC")
     source.pull("split", "A", api_record_count=3)
-    apply_pending(warehouse, [GAME])
+    sync(warehouse, [GAME])
     assert state(warehouse, GAME) == "ABC"
     source.land("split", "BD")
-    apply_pending(warehouse, [GAME])
+    sync(warehouse, [GAME])
     assert state(warehouse, GAME) == "ABcD"
 
 
@@ -137,9 +137,11 @@ def test_a_stop_before_the_last_write_applies_nothing_twice(warehouse, source, m
         patch.setattr(Commit, "upsert", stop_at_the_end)
         sync(warehouse, [GAME])
     assert state(warehouse, GAME) == ""
+    assert {(row.status, row.error_message) for row in audit(warehouse).values()} == {("failed", "InterruptedError:")}
 
     sync(warehouse, [GAME])
     assert state(warehouse, GAME) == "ABc"
+    assert {(row.status, row.error_message) for row in audit(warehouse).values()} == {("completed", None)}
     written = (tables.RAW_EVENTS, GAME.staging, GAME.delete_history, GAME.versions, tables.DELETE_AUDIT)
     assert [warehouse.read(table).count() for table in written] == [5, 5, 1, 4, 2]
 
@@ -149,7 +151,7 @@ def test_a_stale_event_does_not_revive_what_a_snapshot_deleted(warehouse, source
     deliver(tmp_path, cdc_game_tx=[event | {"log_seq": 2, "event_time": CLOSES}])
     apply_changes(warehouse)
     source.pull("snapshot", "A")
-    apply_pending(warehouse, [GAME])
+    sync(warehouse, [GAME])
     deliver(tmp_path, cdc_game_tx=[event | {"log_seq": 1, "event_time": OPENS}])
     apply_changes(warehouse)
     assert state(warehouse, GAME) == "Ab"
@@ -177,12 +179,12 @@ def test_an_unknown_batch_is_refused(job, warehouse, source):
 def test_an_undone_snapshot_stays_undone(warehouse, source):
     source.pull("first", "ABC")
     source.pull("wrong", "AD")
-    apply_pending(warehouse, [GAME])
+    sync(warehouse, [GAME])
     assert state(warehouse, GAME) == "AbcD"
 
     differences = recovery.roll_back(warehouse, views.ledger(warehouse, batch_id="wrong"))
     assert sorted(row.action for row in differences.collect()) == ["remove", "restore", "restore"]
-    apply_pending(warehouse, [GAME])
+    sync(warehouse, [GAME])
     assert state(warehouse, GAME) == "ABC"
 
 

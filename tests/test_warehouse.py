@@ -1,5 +1,6 @@
 """Commits are all or nothing, and never touch what was there."""
 
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -8,7 +9,6 @@ import pytest
 from keepstep import Warehouse
 from keepstep.model.tables import Table
 from keepstep.sources.scratch import materialize, scratch_scope
-from keepstep.sources.warehouse import ConcurrentWriteError
 
 STOCK = Table("stock", ("item",), "item string, amount int, note string")
 SALES = Table("sales", ("item",), "item string, amount int")
@@ -23,8 +23,8 @@ def rows(spark):
     return build
 
 
-def contents(warehouse, table=STOCK, at=None):
-    return sorted(map(tuple, warehouse.read(table, at).select("item", "amount").collect()))
+def contents(warehouse, table=STOCK):
+    return sorted(map(tuple, warehouse.read(table).select("item", "amount").collect()))
 
 
 def test_changes_overlay_the_plain_files(warehouse, rows, tmp_path):
@@ -41,12 +41,9 @@ def test_changes_overlay_the_plain_files(warehouse, rows, tmp_path):
     expected = [("a", 2), ("c", 1), ("d", 4), ("e", 3)]
     assert contents(reopened) == expected
     assert {row.note for row in reopened.read(STOCK).collect()} == {"kept"}
-    assert contents(warehouse, at=0) == [("a", 1), ("b", 1), ("c", 1)]
 
-    reopened.compact(STOCK)
     rows(f=5).write.mode("append").parquet(warehouse.plain_path(STOCK))
-    assert contents(warehouse) == [*expected, ("f", 5)]
-    reopened.compact(STOCK, absorb_plain_files=True)
+    reopened.compact(STOCK)
     assert contents(warehouse) == [*expected, ("f", 5)]
     assert len(warehouse.read(STOCK).inputFiles()) == 1
 
@@ -60,14 +57,24 @@ def test_a_failed_write_publishes_none_of_the_others(warehouse, rows):
     assert contents(warehouse) == []
 
 
-def test_overlapping_jobs_may_not_share_a_table(warehouse, rows):
-    with warehouse.commit() as outer, warehouse.commit() as inner:
-        outer.append(STOCK, rows(a=1))
-        inner.append(SALES, rows(a=1))
-    with pytest.raises(ConcurrentWriteError), warehouse.commit() as outer, warehouse.commit() as inner:
-        outer.upsert(STOCK, rows(a=2))
-        inner.upsert(STOCK, rows(a=3))
-    assert (contents(warehouse), contents(warehouse, SALES)) == ([("a", 3)], [("a", 1)])
+def test_a_dated_table_is_read_from_its_recent_partitions_only(warehouse, spark, capsys):
+    log = Table("log", ("id",), "id bigint, moment timestamp", dated_by="moment")
+    for first in (0, 36):
+        hours = spark.range(first, first + 36).selectExpr("id", "timestamp_seconds(3600 * id) AS moment")
+        with warehouse.commit() as commit:
+            commit.append(log, hours)
+    recent = warehouse.read(log, since="timestamp_seconds(3600 * 50)")
+    assert sorted(row.id for row in recent.collect()) == list(range(50, 72))
+    recent.explain("formatted")
+    assert re.search(r"PartitionFilters: .*day#\d+ >= 1970-01-03", capsys.readouterr().out)
+
+
+def test_opening_a_warehouse_changes_no_setting(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
+    before = session.conf.getAll
+    Warehouse(session, tmp_path)
+    assert session.conf.getAll == before
 
 
 def test_a_mistyped_folder_is_not_taken_for_an_empty_warehouse(spark, tmp_path):
