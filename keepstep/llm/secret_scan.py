@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from keepstep.llm.arrays import text_slices
 from keepstep.llm.documents import TEXT_DIGEST
+from keepstep.llm.storage import store
 from keepstep.operators.frames import aggregate
 from keepstep.sources.folders import Folder
 
@@ -103,9 +104,10 @@ def scan_versions(
             F.element_at(kinds, found["rank"]).alias("kind"), found["start"].alias("start"), found["stop"].alias("stop")
         ),
     )
-    findings = read_ledger(spark, ledger).select("blob", spans.alias("spans"))
+    # With a stored table on this side, Spark can split the paths of a very common blob over tasks.
+    findings = store(read_ledger(spark, ledger).where("size(findings) > 0").select("blob", spans.alias("spans")))
     paths = versions.select(F.struct(*keys).alias("keys"), F.expr(TEXT_DIGEST).alias("blob"))
-    return paths.join(findings, "blob", "left").select("keys.*", "spans")
+    return paths.join(findings, "blob", "left").select("keys.*", F.coalesce("spans", F.array()).alias("spans"))
 
 
 def unseen_blobs(versions: DataFrame, ledger: str, rules: Sequence[SecretRule]) -> DataFrame:
