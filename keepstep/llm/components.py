@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from keepstep.llm.joins import join_totals
 from keepstep.llm.storage import store
 from keepstep.operators.frames import aggregate, derive
 
@@ -26,7 +27,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     stars = store(links.select("node", "other").repartition(tasks).mapInArrow(_contract, LINKS))
     while tasks > 1 and not _are_disjoint_stars(stars):
         parents = aggregate(stars, ["node"], parent="min(other)").withColumnRenamed("node", "other")
-        lifted = stars.join(parents, "other", "left").selectExpr("node", "coalesce(parent, other) AS other")
+        lifted = join_totals(stars, parents, ["other"], "left").selectExpr("node", "coalesce(parent, other) AS other")
         stars = store(lifted.repartition(tasks, "node").mapInArrow(_contract, LINKS))
     return stars.withColumnRenamed("other", "component")
 
@@ -39,7 +40,7 @@ def with_components(nodes: DataFrame, components: DataFrame) -> DataFrame:
 def with_smallest_ids(nodes: DataFrame, components: DataFrame, id_column: str) -> DataFrame:
     """Add `component_id`: the smallest value of `id_column` in the node's component."""
     labelled = with_components(nodes, components)
-    return labelled.join(aggregate(labelled, ["component"], component_id=f"min({id_column})"), "component")
+    return join_totals(labelled, aggregate(labelled, ["component"], component_id=f"min({id_column})"), ["component"])
 
 
 def smallest_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

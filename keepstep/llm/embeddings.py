@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from keepstep.llm.arrays import offsets_of, run_starts
 from keepstep.llm.components import connected_components, smallest_connected, with_smallest_ids
+from keepstep.llm.joins import join_totals
 from keepstep.llm.proximity_graph import GraphSettings, adjacency, build_graph, greedy_search, medoid, similarities
 from keepstep.llm.storage import store, stores_result
 from keepstep.operators.frames import aggregate, derive
@@ -125,7 +126,7 @@ def _overlapping_shards(nodes: DataFrame, settings: EmbeddingSettings) -> DataFr
 
     tile_size = 2 * settings.shard_size
     sizes = aggregate(members, _SHARD, n_tiles=f"ceil(count(*) / {tile_size})", size="count(*)").where("size > 1")
-    tiled = derive(members.join(sizes, _SHARD), tile="pmod(xxhash64(digest), n_tiles)")
+    tiled = derive(join_totals(members, sizes, _SHARD), tile="pmod(xxhash64(digest), n_tiles)")
     paired = derive(tiled, other="explode(sequence(0L, n_tiles - 1))").where("other <> tile OR n_tiles = 1")
     return derive(paired, shard="xxhash64(shard, least(tile, other), greatest(tile, other))").select(members.columns)
 
@@ -139,9 +140,10 @@ def _split_shards(members: DataFrame, settings: EmbeddingSettings) -> DataFrame:
         n_clusters=f"least(ceil(count(*) * {settings.overlap} / {settings.shard_size}), {settings.fan_out})",
         n_parts=f"ceil(count(*) / {_ROWS_PER_ASSIGNMENT})",
     )
-    sized = store(members.join(sizes, _SHARD))
+    sized = store(join_totals(members, sizes, _SHARD))
     is_large = F.col("n_clusters") > settings.overlap
-    sample = sized.where(is_large).where(f"pmod(xxhash64(digest, shard), size) < n_clusters * {settings.sample_per_cluster}")
+    is_drawn = F.expr(f"pmod(xxhash64(digest, shard), size) < n_clusters * {settings.sample_per_cluster}")
+    sample = sized.where(is_large & is_drawn)
     centres = sample.groupBy(*_SHARD).applyInArrow(
         lambda rows: _fit_centres(settings, rows), "space string, shard long, part long, centres array<double>"
     )
@@ -151,7 +153,8 @@ def _split_shards(members: DataFrame, settings: EmbeddingSettings) -> DataFrame:
         lambda rows, own_centres: _assign(settings, rows.select(columns), own_centres),
         "space string, shard long, node long, digest binary, copies long, vector array<double>, cluster long",
     )
-    return derive(assigned, shard="xxhash64(shard, cluster)").select(columns).union(sized.where(~is_large).select(columns))
+    split = derive(assigned, shard="xxhash64(shard, cluster)").select(columns)
+    return split.union(sized.where(~is_large).select(columns))
 
 
 def _search_shards(members: DataFrame, settings: EmbeddingSettings) -> DataFrame:

@@ -23,6 +23,7 @@ from keepstep.llm.arrays import offsets_of, owners_of, pack, ranges, row_sums, s
 from keepstep.llm.blocks import BLOCK_BYTES, Block, count_shards, counts_of, per_block, repeated_keys, text_blocks
 from keepstep.llm.components import LINKS, connected_components, with_components, with_smallest_ids
 from keepstep.llm.documents import NO_ID, TEXT_DIGEST
+from keepstep.llm.joins import join_totals
 from keepstep.llm.storage import store, stores_result
 from keepstep.llm.words import shingle_sets
 from keepstep.operators.frames import aggregate, derive
@@ -133,13 +134,13 @@ def _neighbourhoods(sets: DataFrame) -> DataFrame:
         "shingle", "node", "n_shared", "place < n_short AS is_short"
     )
     buckets = aggregate(postings, ["shingle"], anchor="min(node)", is_open="count(*) > 1 AND bool_or(is_short)")
-    members = postings.join(buckets.where("is_open"), "shingle")
+    members = join_totals(postings, buckets.where("is_open"), ["shingle"])
     return aggregate(members, ["anchor", "node"], n_shared="max(n_shared)", is_short="bool_or(is_short)")
 
 
 def _tile(members: DataFrame, group: list[str], settings: JaccardSettings) -> DataFrame:
     sizes = aggregate(members, group, n_tiles=f"ceil(sum(n_shared) / {settings.tile_shingles})")
-    return derive(members.join(sizes, group), tile="pmod(xxhash64(anchor, node), n_tiles)")
+    return derive(join_totals(members, sizes, group), tile="pmod(xxhash64(anchor, node), n_tiles)")
 
 
 def _single_tiles(tiled: DataFrame) -> DataFrame:
@@ -158,9 +159,10 @@ def _tile_pairs(members: DataFrame, settings: JaccardSettings) -> DataFrame:
     members = store(members)
     sizes = aggregate(members, ["anchor", "component"], size="count(*)")
     largest = aggregate(sizes, ["anchor"], largest="max(struct(size, component)).component", n_components="count(*)")
-    undecided = derive(members.join(largest.where("n_components > 1"), "anchor"), is_outside="component <> largest")
+    divided = join_totals(members, largest.where("n_components > 1"), ["anchor"])
+    undecided = store(derive(divided, is_outside="component <> largest"))
     tiled = store(
-        _tile(store(undecided), ["anchor", "is_outside", "is_short"], settings).selectExpr(
+        _tile(undecided, ["anchor", "is_outside", "is_short"], settings).selectExpr(
             "anchor", "node", "component", "struct(is_outside, is_short, tile) AS tile"
         )
     )
@@ -175,7 +177,8 @@ def _tile_pairs(members: DataFrame, settings: JaccardSettings) -> DataFrame:
 
 def _link_cells(cells: DataFrame, sets: DataFrame, settings: JaccardSettings) -> DataFrame:
     contents = sets.where("size(leading) > 0").select("node", "n_shingles", "shared", "prefixes")
-    return cells.join(contents, "node").groupBy("anchor", "cell").applyInArrow(lambda rows: _link(settings, rows), LINKS)
+    filled = cells.join(contents, "node").groupBy("anchor", "cell")
+    return filled.applyInArrow(lambda rows: _link(settings, rows), LINKS)
 
 
 def _link(settings: JaccardSettings, rows: pa.Table) -> pa.Table:
@@ -197,7 +200,8 @@ def _link(settings: JaccardSettings, rows: pa.Table) -> pa.Table:
         own = slice(offsets[probe], offsets[probe + 1])
         marks = np.zeros(len(vocabulary), np.uint8)
         marks[tokens[own]] = prefixes[own]
-        meets_in_all = np.bitwise_or.reduceat(marks[prefix_tokens] & prefix_bits, prefix_starts) == 2**settings.orders - 1
+        orders_met = np.bitwise_or.reduceat(marks[prefix_tokens] & prefix_bits, prefix_starts)
+        meets_in_all = orders_met == 2**settings.orders - 1
         size_fits = whole * np.minimum(sizes, sizes[probe]) >= part * np.maximum(sizes, sizes[probe])
         others = np.flatnonzero(meets_in_all & size_fits & (labels != labels[probe]))
         marks[tokens[own]] = 1

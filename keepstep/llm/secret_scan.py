@@ -2,7 +2,8 @@
 
 Contents are addressed by their SHA-256 digest. A ledger records which rule versions have seen which
 blob, and what they found. A run scans only the pairs that the ledger lacks, appends them, and joins
-the findings back to every path that holds the blob.
+the findings back to every path that holds the blob. What is due is worked out on digests alone, so a
+run that finds little new shuffles little text.
 """
 
 import hashlib
@@ -66,6 +67,8 @@ FORMAT_RULES = (
     SecretRule("bearer", r"Bearer [A-Za-z0-9._~+/-]{20,}=*"),
 )
 
+KEYS = ("path", "version")
+
 _LEDGER = "blob binary, rules array<string>, findings array<struct<rule: string, start: int, stop: int>>"
 _FINDINGS = pa.list_(pa.struct({"rule": pa.string(), "start": pa.int32(), "stop": pa.int32()}))
 
@@ -73,7 +76,7 @@ _FINDINGS = pa.list_(pa.struct({"rule": pa.string(), "start": pa.int32(), "stop"
 def scan_versions(
     versions: DataFrame,
     ledger: str,
-    keys: Sequence[str] = ("path", "version"),
+    keys: Sequence[str] = KEYS,
     rules: Sequence[SecretRule] = GENERIC_RULES + FORMAT_RULES,
 ) -> DataFrame:
     """Bring the ledger in the folder `ledger` up to date, and return the secrets in each row's `text`.
@@ -86,8 +89,10 @@ def scan_versions(
     even if null or repeated. An empty table gives an empty result.
     """
     spark = versions.sparkSession
+    addressed = _address(versions, keys)
+    paths = store(addressed.drop("text"))
     scan = partial(_scan, {rule.version: rule for rule in rules})
-    unseen_blobs(versions, ledger, rules).mapInArrow(scan, _LEDGER).write.mode("append").parquet(ledger)
+    store(_unseen(addressed, paths, ledger, rules).mapInArrow(scan, _LEDGER), ledger, "append")
 
     current, kinds = F.lit([rule.version for rule in rules]), F.lit([rule.kind for rule in rules])
     ranked = F.transform(
@@ -106,19 +111,15 @@ def scan_versions(
     )
     # With a stored table on this side, Spark can split the paths of a very common blob over tasks.
     findings = store(read_ledger(spark, ledger).where("size(findings) > 0").select("blob", spans.alias("spans")))
-    paths = versions.select(F.struct(*keys).alias("keys"), F.expr(TEXT_DIGEST).alias("blob"))
     return paths.join(findings, "blob", "left").select("keys.*", F.coalesce("spans", F.array()).alias("spans"))
 
 
-def unseen_blobs(versions: DataFrame, ledger: str, rules: Sequence[SecretRule]) -> DataFrame:
+def unseen_blobs(
+    versions: DataFrame, ledger: str, rules: Sequence[SecretRule], keys: Sequence[str] = KEYS
+) -> DataFrame:
     """The work that a scan would do: each distinct text once, with the rule versions that have not seen it."""
-    blobs = versions.selectExpr(f"{TEXT_DIGEST} AS blob", "coalesce(text, '') AS text").dropDuplicates(["blob"])
-    missing = F.array_except(F.lit([rule.version for rule in rules]), F.coalesce("rules", F.array()))
-    return (
-        blobs.join(read_ledger(versions.sparkSession, ledger), "blob", "left")
-        .select("blob", missing.alias("rules"), F.make_valid_utf8("text").alias("text"))
-        .where("size(rules) > 0")
-    )
+    addressed = _address(versions, keys)
+    return _unseen(addressed, addressed, ledger, rules)
 
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
@@ -132,6 +133,29 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     return aggregate(spark.read.schema(_LEDGER).parquet(*written), ["blob"], **merged)
 
 
+def _address(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row's keys, their hash as `holder`, its text and that text's digest as `blob`."""
+    return versions.select(
+        F.struct(*keys).alias("keys"),
+        F.xxhash64(*keys).alias("holder"),
+        F.expr(TEXT_DIGEST).alias("blob"),
+        F.coalesce("text", F.lit("")).alias("text"),
+    )
+
+
+def _unseen(addressed: DataFrame, paths: DataFrame, ledger: str, rules: Sequence[SecretRule]) -> DataFrame:
+    """Fetch each due blob's text from one of its holders. Joining on the holder too spreads a very common blob."""
+    missing = F.array_except(F.lit([rule.version for rule in rules]), F.coalesce("rules", F.array()))
+    due = store(
+        aggregate(paths, ["blob"], holder="min(holder)")
+        .join(read_ledger(paths.sparkSession, ledger), "blob", "left")
+        .select("blob", "holder", missing.alias("rules"))
+        .where("size(rules) > 0")
+    )
+    texts = addressed.drop("keys").join(due, ["blob", "holder"]).dropDuplicates(["blob", "holder"])
+    return texts.select("blob", "rules", F.make_valid_utf8("text").alias("text"))
+
+
 def _scan(rules: dict[str, SecretRule], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, 8 * 2**20):
         texts, due = batch["text"], batch["rules"]

@@ -5,11 +5,15 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keepstep.session import set_defaults
+from keepstep.session import SPLIT_SKEWED_JOINS, set_defaults
 from keepstep.sources.scratch import scratch_path, scratch_scope
 
-# Once a table is written, nothing can need the shuffle files that led to it.
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# These hold while a table is computed, unless the session has values of its own.
+_SETTINGS = {
+    **SPLIT_SKEWED_JOINS,
+    # Once a table is written, nothing can need the shuffle files that led to it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 # A row can hold megabytes, so the writer has to look at its buffer often and keep row groups small.
 _WRITE_OPTIONS = {
@@ -19,13 +23,13 @@ _WRITE_OPTIONS = {
 }
 
 
-def store(rows: DataFrame, path: str | None = None) -> DataFrame:
+def store(rows: DataFrame, path: str | None = None, mode: str = "error") -> DataFrame:
     """Compute `rows` once and cut their lineage, so that a lost executor costs one step at most."""
     spark = rows.sparkSession
     path = path or scratch_path(spark)
-    changed = set_defaults(spark, _DROP_SHUFFLE_FILES)
+    changed = set_defaults(spark, _SETTINGS)
     try:
-        rows.write.options(**_WRITE_OPTIONS).parquet(path)
+        rows.write.options(**_WRITE_OPTIONS).parquet(path, mode)
     finally:
         for name in changed:
             spark.conf.unset(name)

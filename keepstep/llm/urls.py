@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keepstep.llm.joins import join_totals
 from keepstep.llm.storage import store, stores_result
 from keepstep.operators.frames import aggregate, derive
 
@@ -100,9 +101,9 @@ def learn_templates(urls: DataFrame, settings: TemplateSettings) -> DataFrame:
 
     smoothed = f"(n_bad + {settings.smoothing}D * {{}}) / (n_labelled + {settings.smoothing}D)"
     hosts = aggregate(leaves, ["host"], **_SUMS).selectExpr("host", f"{smoothed.format(overall or 0)} AS host_share")
-    templates = aggregate(leaves, ["host", "template"], **_SUMS).join(hosts, "host")
+    templates = join_totals(aggregate(leaves, ["host", "template"], **_SUMS), hosts, ["host"])
     judged = templates.selectExpr("host", "template", f"{smoothed.format('host_share')} AS bad_share")
-    return leaves.select("host", "shape", "template").join(judged, ["host", "template"])
+    return join_totals(leaves.select("host", "shape", "template"), judged, ["host", "template"])
 
 
 def _descend(leaves: DataFrame, level: int, settings: TemplateSettings) -> DataFrame:
@@ -121,7 +122,7 @@ def _descend(leaves: DataFrame, level: int, settings: TemplateSettings) -> DataF
     expected = "((usual * n_labelled + 0.5) / (n_labelled + 1))"
     error = f"sqrt(try_divide({expected} * (1 - {expected}), n_labelled))"
     stands_apart = f"is_common AND (n_children = 1 OR abs(share - usual) > {settings.max_deviation} * {error})"
-    branches = children.join(siblings, parent).selectExpr(
+    branches = join_totals(children, siblings, parent).selectExpr(
         *parent, "segment", f"IF({stands_apart}, segment, '*') AS branch"
     )
     extended = derive(deeper.join(branches, [*parent, "segment"]), template="concat(template, '/', branch)")
