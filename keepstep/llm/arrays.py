@@ -93,12 +93,20 @@ def with_constants(rows: pa.RecordBatch, /, **constants) -> pa.RecordBatch:
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each slice has at most `max_bytes` in its column `text`, or a single row."""
+    """Cut and join batches into slices with nearly `max_bytes` in their column `text`, or a single longer row."""
+    unfinished = []
     for batch in batches:
-        offsets = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
-        start = 0
-        while start < batch.num_rows:
-            fitting = int(np.searchsorted(offsets, offsets[start] + max_bytes, "right")) - 1 - start
-            count = min(max(fitting, 1), MAX_SLICE_ROWS)
-            yield batch.slice(start, count)
-            start += count
+        slices = list(_cut(pa.concat_batches([*unfinished, batch]) if unfinished else batch, max_bytes))
+        yield from slices[:-1]
+        unfinished = slices[-1:]
+    yield from unfinished
+
+
+def _cut(batch: pa.RecordBatch, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    offsets = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
+    start = 0
+    while start < batch.num_rows:
+        fitting = int(np.searchsorted(offsets, offsets[start] + max_bytes, "right")) - 1 - start
+        count = min(max(fitting, 1), MAX_SLICE_ROWS)
+        yield batch.slice(start, count)
+        start += count

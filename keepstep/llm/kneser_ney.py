@@ -44,7 +44,7 @@ _UNIT = 2.0**-20
 # An n-gram seen this often in training is broadcast.
 _FREQUENT = 3
 _FALLBACK_DISCOUNTS = np.array([0.5, 1.0, 1.5])
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 2 * 2**20
 
 _COUNTS = "grams binary, counts binary, words binary, continuations binary, spectrum binary"
 _MODEL = "shard long, keys binary, weights binary, head_keys binary, head_weights binary, sieve binary"
@@ -98,7 +98,8 @@ def _train(texts: DataFrame, order: int, shards: int, model_path: str) -> NgramM
     estimate = partial(_estimate, order, shards, discounts, context.broadcast((words, unigrams)))
     weights = counts.mapInArrow(estimate, "shard long, keys binary, weights binary, is_frequent binary")
     sieve_words = int(spectra.sum()) // (4 * shards) + 1
-    model = store(weights.groupBy("shard").applyInArrow(lambda rows: _split_head(sieve_words, rows), _MODEL), model_path)
+    split = weights.groupBy("shard").applyInArrow(lambda rows: _split_head(sieve_words, rows), _MODEL)
+    model = store(split, model_path)
 
     heads = model.select("shard", "head_keys", "head_weights", "sieve").toArrow()
     sieve = np.zeros((shards, sieve_words), np.uint64)

@@ -46,10 +46,7 @@ def encode(documents: DataFrame, model_file: str | Path, packed: bool = False) -
     A null text is the empty one, and bytes that are not UTF-8 read as U+FFFD. Ids are passed through even
     if null or repeated. An empty table gives an empty result.
     """
-    texts = documents.selectExpr("CAST(doc_id AS bigint) AS doc_id", "make_valid_utf8(coalesce(text, '')) AS text")
-    numbers = "binary" if packed else "array<int>"
-    schema = f"doc_id long, n_tokens long, ids {numbers}, starts {numbers}, stops {numbers}"
-    return texts.mapInArrow(partial(_encode, _share(documents, model_file), packed), schema)
+    return _texts(documents).mapInArrow(partial(_encode, _share(documents, model_file), packed), _token_columns(packed))
 
 
 def decode(tokens: DataFrame, model_file: str | Path) -> DataFrame:
@@ -59,6 +56,14 @@ def decode(tokens: DataFrame, model_file: str | Path) -> DataFrame:
     return rows.mapInArrow(partial(_decode, _share(tokens, model_file)), schema)
 
 
+def round_trip(documents: DataFrame, model_file: str | Path, packed: bool = False) -> DataFrame:
+    """The result of `decode` after `encode`, with one Python worker for each task instead of two."""
+    model = _share(documents, model_file)
+    return _texts(documents).mapInArrow(
+        lambda batches: _decode(model, _encode(model, packed, batches)), f"{_token_columns(packed)}, decoded string"
+    )
+
+
 class PieceEncoder:
     """Encodes batches of texts inside one task, and remembers the pieces of the short words that it has seen."""
 
@@ -120,6 +125,15 @@ class PieceEncoder:
         return pieces
 
 
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.selectExpr("CAST(doc_id AS bigint) AS doc_id", "make_valid_utf8(coalesce(text, '')) AS text")
+
+
+def _token_columns(packed: bool) -> str:
+    numbers = "binary" if packed else "array<int>"
+    return f"doc_id long, n_tokens long, ids {numbers}, starts {numbers}, stops {numbers}"
+
+
 def _share(rows: DataFrame, model_file: str | Path) -> Broadcast:
     return rows.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
 
@@ -129,7 +143,8 @@ def _encode(model: Broadcast, packed: bool, batches: Iterator[pa.RecordBatch]) -
     for rows in text_slices(batches, _SLICE_BYTES):
         tokens, offsets = encoder.encode(*unpack(rows["text"]))
         lists = [pack(row, offsets) if packed else pa.ListArray.from_arrays(offsets, row) for row in tokens]
-        yield pa.record_batch([rows["doc_id"], np.diff(offsets), *lists], ["doc_id", "n_tokens", "ids", "starts", "stops"])
+        columns = [rows["doc_id"], np.diff(offsets), *lists]
+        yield pa.record_batch(columns, ["doc_id", "n_tokens", "ids", "starts", "stops"])
 
 
 def _decode(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

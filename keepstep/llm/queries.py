@@ -12,7 +12,7 @@ from keepstep.llm.embeddings import link_similar
 from keepstep.llm.flow import capped_targets
 from keepstep.llm.jaccard import group_similar
 from keepstep.llm.mixing import mix_sources, source_sizes
-from keepstep.llm.pieces import decode, encode, tokenizer_file
+from keepstep.llm.pieces import round_trip, tokenizer_file
 from keepstep.llm.pii import find_personal_data
 from keepstep.llm.pii_labelers import PROPOSERS
 from keepstep.llm.quality import classify_quality
@@ -114,8 +114,7 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def encode_and_decode(documents: DataFrame) -> DataFrame:
     """The packed ids of every text, with digests of them and of the text that they decode to."""
-    model = tokenizer_file(PIECE_MODEL)
-    return decode(encode(documents, model, packed=True).drop("starts", "stops"), model).selectExpr(
+    return round_trip(documents, tokenizer_file(PIECE_MODEL), packed=True).selectExpr(
         "doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256", "ids"
     )
 

@@ -13,6 +13,8 @@ _SETTINGS = {
     **SPLIT_SKEWED_JOINS,
     # Once a table is written, nothing can need the shuffle files that led to it.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to a Python worker is held several times, and outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20),
 }
 
 # A row can hold megabytes, so the writer has to look at its buffer often and keep row groups small.
