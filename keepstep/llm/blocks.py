@@ -128,7 +128,8 @@ def _answer(asked: pa.Table) -> pa.Table:
     order = numbered.astype(np.uint32)
     bounds = np.append(run_starts(numbered >> 32), len(keys))
     totals = np.empty(len(keys), np.int64)
-    totals[order] = np.repeat(np.diff(offsets_of(unpack(asked["counts"], np.uint16)[0][order])[bounds]), np.diff(bounds))
+    running = offsets_of(unpack(asked["counts"], np.uint16)[0][order])
+    totals[order] = np.repeat(np.diff(running[bounds]), np.diff(bounds))
     repeated = np.flatnonzero(totals > 1)
     senders = asked["block"].to_numpy()[np.searchsorted(offsets, repeated, "right") - 1]
     rows = scatter("block", senders, keys=keys[repeated], counts=totals[repeated])

@@ -1,4 +1,4 @@
-"""Learn from labelers that vote without ground truth. The input is a table of distinct vote patterns and their counts."""
+"""Learn from labelers that vote without ground truth. The input is distinct vote patterns and their counts."""
 
 import numpy as np
 

@@ -97,7 +97,8 @@ def fit_classifier(candidates: DataFrame) -> SpanClassifier:
         return SpanClassifier({}, {})
     table = np.array(sorted(patterns, key=repr), float)
     values, is_base, counts = table[:, :-2], table[:, -2] > 0, table[:, -1]
-    chances, reliabilities = fit_reliabilities(values[:, 1 : 1 + len(labelers)], values[:, 0].astype(int), counts, is_base)
+    proposed_by, cast = values[:, 0].astype(int), values[:, 1 : 1 + len(labelers)]
+    chances, reliabilities = fit_reliabilities(cast, proposed_by, counts, is_base)
 
     levels = [(index, value) for index, column in enumerate(values.T) for value in np.unique(column[~np.isnan(column)])]
     one_hot = np.stack([values[:, index] == value for index, value in levels], axis=1).astype(float)

@@ -35,7 +35,8 @@ def build_graph(points: np.ndarray, settings: GraphSettings) -> np.ndarray:
     size = 4
     while len(waiting):
         new, waiting, size = waiting[:size], waiting[size:], min(2 * size, _BATCH)
-        graph[new] = robust_prune(points, new, greedy_search(points, graph, start, points[new], settings.beam), settings)
+        met = greedy_search(points, graph, start, points[new], settings.beam)
+        graph[new] = robust_prune(points, new, met, settings)
         reverse = adjacency(len(points), graph[new].ravel(), np.repeat(new, settings.degree))
         changed = np.flatnonzero(reverse[:, 0] >= 0)
         graph[changed] = robust_prune(points, changed, np.hstack([graph[changed], reverse[changed]]), settings)
