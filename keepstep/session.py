@@ -14,6 +14,12 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One sync generates several hundred classes, and the next micro-batch needs the same ones.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, compiling each of them looks up missing names over the network.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Landed lines compress well and are costly to parse, so even a short delivery is worth several tasks.
+    "spark.sql.files.openCostInBytes": str(512 * 2**10),
+    # Recording the Python call site costs several calls into the JVM for every column expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
