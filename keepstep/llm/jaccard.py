@@ -167,12 +167,22 @@ def _tile_pairs(members: DataFrame, settings: JaccardSettings) -> DataFrame:
         )
     )
     tiles = tiled.select("anchor", "tile").distinct()
-    cells = (
-        tiles.join(tiles.withColumnRenamed("tile", "other"), "anchor")
-        .where("(tile.is_outside OR other.is_outside) AND (tile.is_short OR other.is_short)")
-        .selectExpr("anchor", "tile", "xxhash64(least(tile, other), greatest(tile, other)) AS cell")
+    return tiled.join(pair_tiles(tiles), ["anchor", "tile"]).drop("tile")
+
+
+def pair_tiles(tiles: DataFrame) -> DataFrame:
+    """The cells of every (anchor, tile), where a tile is a struct of is_outside, is_short and a number.
+
+    Only outside tiles look for partners, so the work is linear in the tiles of the largest component.
+    Those sort before all outside ones, and each pair is made by its greater tile.
+    """
+    return (
+        tiles.where("tile.is_outside")
+        .join(tiles.withColumnRenamed("tile", "other"), "anchor")
+        .where("other <= tile AND (tile.is_short OR other.is_short)")
+        .selectExpr("anchor", "array_distinct(array(tile, other)) AS pair", "xxhash64(other, tile) AS cell")
+        .selectExpr("anchor", "explode(pair) AS tile", "cell")
     )
-    return tiled.join(cells, ["anchor", "tile"]).drop("tile")
 
 
 def _link_cells(cells: DataFrame, sets: DataFrame, settings: JaccardSettings) -> DataFrame:

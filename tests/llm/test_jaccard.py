@@ -7,7 +7,7 @@ import pytest
 
 from keepstep.llm import queries
 from keepstep.llm.components import connected_components
-from keepstep.llm.jaccard import JaccardSettings, group_similar
+from keepstep.llm.jaccard import JaccardSettings, group_similar, pair_tiles
 from tests.llm.corpus import bag, documents, edited, odd_rows, prose, smallest_reachable
 
 
@@ -59,6 +59,15 @@ def test_groups_equal_brute_force(spark, settings):
     assert bag(group_similar(documents(spark, corpus()), settings).collect()) == brute_force(corpus(), settings)
 
 
+def test_the_tiles_of_a_huge_component_are_not_held_against_each_other(spark):
+    inside = 200_000
+    tiles = spark.range(inside + 2).selectExpr(
+        "id DIV 1000000 AS anchor", "struct(id < 2 AS is_outside, id > 0 AS is_short, id AS tile) AS tile"
+    )
+    sizes = pair_tiles(tiles).groupBy("cell").count().selectExpr("count AS n_tiles").groupBy("n_tiles").count()
+    assert dict(sizes.collect()) == {1: 1, 2: 2 * inside + 1}
+
+
 def test_an_empty_table_stays_empty(spark):
     assert group_similar(documents(spark, [])).collect() == []
 
