@@ -54,8 +54,10 @@ def _judge_batches(warehouse: Warehouse, live: DataFrame, cutoff: str) -> DataFr
     leaving = derive(matching(live, judged.where("keep_reason IS NULL"), ["batch_id"]), line_text="payload")
     records = apply_layouts(leaving, views.config(warehouse), warehouse.layouts)
     flawed = aggregate(records, ["batch_id"], is_clean="bool_and(is_valid)").where("NOT is_clean")
+    # A run that stopped between its commits has left rows in both tables.
+    archived = warehouse.read(tables.RAW_ARCHIVE)
     sizes = aggregate(
-        union_all(live, warehouse.read(tables.RAW_ARCHIVE)),
+        union_all(without(live, archived, LINE), archived),
         ["batch_id"],
         record_count="count(*)",
         payload_bytes="sum(octet_length(payload))",
