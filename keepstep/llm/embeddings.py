@@ -4,18 +4,16 @@ Distinct vectors are clustered into overlapping shards of bounded size. Each sha
 a vector's adjacency lists from all its shards are united. In every shard, each vector is then searched
 for greedily from the medoid, and its range is expanded through all hits that are themselves in range.
 What that reaches is verified in double precision. Links are counted inside the tasks, so a group of
-near copies never becomes a table of pairs. Finally, recall is audited against brute force.
+near copies never becomes a table of pairs. Finally, recall is audited against brute force, vector by
+vector. While it falls short the overlap doubles, until in the end all pairs are compared exactly.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
 from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from keepstep.llm.arrays import offsets_of, run_starts
@@ -34,20 +32,29 @@ class EmbeddingSettings:
     # Vectors per shard to aim for. A cluster that stays twice as large is covered by all pairs of its tiles.
     shard_size: int = 512
     # Clusters that a vector joins at each level, and the most clusters that one level makes of a shard.
-    overlap: int = 2
+    overlap: int = 4
     fan_out: int = 256
     # Vectors per cluster that the centres are fitted on.
     sample_per_cluster: int = 48
     graph: GraphSettings = GraphSettings()
-    # Vectors whose links are also counted by brute force. Below `min_recall`, the overlap grows, up to `max_overlap`.
+    # Links are also counted by brute force for every id divisible by `audit_every`, and for `audit_queries` vectors
+    # drawn by digest, which serve small tables and those without such ids.
+    audit_every: int = 100
     audit_queries: int = 1000
+    # Below `min_recall` the overlap doubles. A `max_overlap` accepts less recall in exchange for bounded work.
     min_recall: float = 0.95
-    max_overlap: int = 4
+    max_overlap: int | None = None
+
+    @property
+    def is_exhaustive(self) -> bool:
+        """Whether the clusters would hold as many pairs as the whole space, so that all pairs are compared instead."""
+        return self.overlap**2 >= self.fan_out
 
 
 # Vectors are compared within their space: one label and one dimension.
 _SHARD = ["space", "shard"]
 _ROWS_PER_ASSIGNMENT = 20_000
+_ROWS_PER_AUDIT = 20_000
 # Searches run in single precision, so they reach this much beyond the threshold.
 _SEARCH_MARGIN = 1e-3
 
@@ -57,7 +64,8 @@ def link_similar(embeddings: DataFrame, settings: EmbeddingSettings = EmbeddingS
     """Link the rows of (vec_id, embedding, label) that have equal labels and a cosine of at least the threshold.
 
     Returns one row per input row: vec_id, n_links, component_id (the smallest vec_id reachable by links),
-    kept, and the audited recall of links. No link lies below the threshold, and equal vectors always link.
+    kept, and audited_recall, which is null if no audited vector has a link to find. No link lies below the
+    threshold, and equal vectors always link.
 
     A vector links with nothing if it or its label is null, if it is empty or zero, or if it holds a null or
     non-finite component. Vectors of different lengths never link. Repeated rows link with each other. A
@@ -71,15 +79,18 @@ def link_similar(embeddings: DataFrame, settings: EmbeddingSettings = EmbeddingS
         vector="first(vector)",
         vec_id="min(vec_id)",
         copies="count(*)",
+        is_audited=f"bool_or(vec_id % {settings.audit_every} = 0)",
     )
     nodes = store(derive(distinct, node="monotonically_increasing_id()"))
+    truth = store(_true_links(nodes, settings))
     while True:
         found = store(_search_shards(_overlapping_shards(nodes, settings), settings))
         counted = store(aggregate(found, ["node"], n_found="sum(n_found)"))
-        recall = audit_recall(nodes, counted, settings)
-        if recall >= settings.min_recall or settings.overlap >= settings.max_overlap:
+        recall = audit_recall(truth, counted)
+        wider = min(2 * settings.overlap, settings.max_overlap or settings.fan_out)
+        if recall is None or recall >= settings.min_recall or settings.is_exhaustive or wider <= settings.overlap:
             break
-        settings = replace(settings, overlap=settings.overlap + 1)
+        settings = replace(settings, overlap=wider)
 
     components = connected_components(found.where("node <> other"))
     results = with_smallest_ids(nodes.select("node", "digest", "vec_id", "copies"), components, "vec_id")
@@ -90,18 +101,37 @@ def link_similar(embeddings: DataFrame, settings: EmbeddingSettings = EmbeddingS
             "coalesce(copies - 1, 0) + coalesce(n_found, 0) AS n_links",
             "coalesce(component_id, vec_id) AS component_id",
         )
-        .selectExpr("*", "vec_id <=> component_id AS kept", f"{recall}D AS audited_recall")
+        .selectExpr("*", "vec_id <=> component_id AS kept")
+        .withColumn("audited_recall", F.lit(recall).cast("double"))
     )
 
 
-def audit_recall(nodes: DataFrame, counted: DataFrame, settings: EmbeddingSettings) -> float:
-    """The share of true links that were found, for a bounded draw of vectors held against all others."""
-    drawn = store(nodes.orderBy("digest").limit(settings.audit_queries).select("node", "space", "vector"))
-    queries = nodes.sparkSession.sparkContext.broadcast(drawn.toArrow())
-    exact = nodes.mapInArrow(partial(_count_exactly, queries, settings.threshold), "n_true long")
-    n_true = exact.selectExpr("sum(n_true)").first()[0]
-    n_found = counted.join(F.broadcast(drawn.select("node")), "node").selectExpr("sum(n_found)").first()[0]
-    return (n_found or 0) / n_true if n_true else 1.0
+def audit_recall(truth: DataFrame, counted: DataFrame) -> float | None:
+    """The mean share of an audited vector's true links that were found, or None if none of them has a link.
+
+    Every vector weighs the same. Pooled, the links of one large group would hide any loss of plain pairs.
+    """
+    return truth.join(counted, "node", "left").selectExpr("avg(coalesce(n_found, 0) / n_true)").first()[0]
+
+
+def _true_links(nodes: DataFrame, settings: EmbeddingSettings) -> DataFrame:
+    """Each audited vector's number of links, where it has any. The draw grows, so both sides are cut into parts."""
+    vectors = nodes.select("space", "node", "digest", "copies", "vector", "is_audited")
+    by_digest = vectors.orderBy("digest").limit(settings.audit_queries).where("is_audited IS NOT TRUE")
+    drawn = store(vectors.where("is_audited").union(by_digest))
+    n_parts = f"ceil(count(*) / {_ROWS_PER_AUDIT})"
+    parts = store(aggregate(drawn, ["space"], n_asked=n_parts).join(aggregate(nodes, ["space"], n_held=n_parts), "space"))
+
+    def cells(rows: DataFrame, own: str, other: str) -> GroupedData:
+        places = {own: f"pmod(xxhash64(digest), n_{own})", other: f"explode(sequence(0L, n_{other} - 1))"}
+        placed = derive(rows.join(parts, "space"), **places)
+        return placed.select("space", "asked", "held", "node", "copies", "vector").groupBy("space", "asked", "held")
+
+    paired = cells(drawn, "asked", "held").cogroup(cells(vectors, "held", "asked"))
+    counts = paired.applyInArrow(
+        lambda asked, held: _count_exactly(settings.threshold, asked, held), "node long, n_true long"
+    )
+    return aggregate(counts, ["node"], n_true="sum(n_true)")
 
 
 def _identify(embeddings: DataFrame) -> DataFrame:
@@ -121,7 +151,8 @@ def _overlapping_shards(nodes: DataFrame, settings: EmbeddingSettings) -> DataFr
     """Every vector with each shard that holds it. The largest space decides how many levels of clusters there are."""
     members = nodes.selectExpr("space", "0L AS shard", "node", "digest", "copies", "vector")
     largest = aggregate(members, _SHARD, size="count(*)").selectExpr("coalesce(max(size), 1)").first()[0]
-    for _ in range(ceil(log(largest / settings.shard_size, max(2, settings.fan_out / settings.overlap)))):
+    n_levels = ceil(log(largest / settings.shard_size, max(2, settings.fan_out / settings.overlap)))
+    for _ in range(0 if settings.is_exhaustive else n_levels):
         members = store(_split_shards(members, settings))
 
     tile_size = 2 * settings.shard_size
@@ -160,7 +191,7 @@ def _split_shards(members: DataFrame, settings: EmbeddingSettings) -> DataFrame:
 def _search_shards(members: DataFrame, settings: EmbeddingSettings) -> DataFrame:
     """Per shard and linked vector: how many rows it links with there, and one node that it is connected to."""
     built = members.groupBy(*_SHARD).applyInArrow(
-        lambda rows: _build(settings.graph, rows),
+        lambda rows: _build(settings, rows),
         "space string, shard long, node long, digest binary, copies long, vector array<double>, neighbours array<long>",
     )
     united = aggregate(
@@ -212,24 +243,31 @@ def _assign(settings: EmbeddingSettings, rows: pa.Table, fitted: pa.Table) -> pa
     return rows.take(members).append_column("cluster", [nearest[members, ranks]])
 
 
-def _build(settings: GraphSettings, rows: pa.Table) -> pa.Table:
+def _build(settings: EmbeddingSettings, rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("digest")
-    graph = build_graph(_unit_vectors(rows).astype(np.float32), settings)
+    points = _unit_vectors(rows).astype(np.float32)
+    graph = np.full((len(points), 1), -1) if settings.is_exhaustive else build_graph(points, settings.graph)
     neighbours = rows["node"].to_numpy()[graph[graph >= 0]]
     return rows.append_column("neighbours", pa.ListArray.from_arrays(offsets_of((graph >= 0).sum(axis=1)), neighbours))
 
 
-def _search(settings: EmbeddingSettings, rows: pa.Table) -> pa.Table:
-    rows = rows.sort_by("digest")
-    nodes, copies, exact = rows["node"].to_numpy(), rows["copies"].to_numpy(), _unit_vectors(rows)
-    points, by_node = exact.astype(np.float32), np.argsort(nodes)
+def _reach(settings: EmbeddingSettings, rows: pa.Table, points: np.ndarray) -> np.ndarray:
+    """For each row, the first row that the graph connects it with through hits in range."""
+    nodes = rows["node"].to_numpy()
+    by_node = np.argsort(nodes)
     neighbours, tails = _flat(rows["neighbours"])
     heads = by_node[np.searchsorted(nodes, neighbours, sorter=by_node) % len(nodes)]
     graph = adjacency(len(nodes), tails, np.where(nodes[heads] == neighbours, heads, -1))
 
     hits = np.hstack([greedy_search(points, graph, medoid(points), points, settings.graph.beam), graph])
     queries, places = np.nonzero(similarities(points, hits, points) >= settings.threshold - _SEARCH_MARGIN)
-    reach = smallest_connected(len(nodes), queries, hits[queries, places])
+    return smallest_connected(len(nodes), queries, hits[queries, places])
+
+
+def _search(settings: EmbeddingSettings, rows: pa.Table) -> pa.Table:
+    rows = rows.sort_by("digest")
+    nodes, copies, exact = rows["node"].to_numpy(), rows["copies"].to_numpy(), _unit_vectors(rows)
+    reach = np.zeros_like(nodes) if settings.is_exhaustive else _reach(settings, rows, exact.astype(np.float32))
 
     # A pair that shares several shards is counted in the first of them.
     shards, holders = _flat(rows["shards"])
@@ -248,13 +286,11 @@ def _search(settings: EmbeddingSettings, rows: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "other": others, "n_found": n_found}).filter((n_found > 0) | (others != nodes))
 
 
-def _count_exactly(queries: Broadcast, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    drawn = queries.value
-    drawn_spaces = drawn["space"].to_numpy()
-    for rows in (batch.slice(start, 2048) for batch in batches for start in range(0, batch.num_rows, 2048)):
-        spaces = rows["space"].to_numpy(zero_copy_only=False)
-        for space in set(spaces) & set(drawn_spaces):
-            asked, held = drawn.filter(drawn_spaces == space), rows.filter(spaces == space)
-            is_link = _unit_vectors(asked) @ _unit_vectors(held).T >= threshold
-            is_link &= asked["node"].to_numpy()[:, None] != held["node"].to_numpy()
-            yield pa.record_batch({"n_true": [int(is_link.sum(axis=0) @ held["copies"].to_numpy())]})
+def _count_exactly(threshold: float, asked: pa.Table, held: pa.Table) -> pa.Table:
+    nodes, n_true = asked["node"].to_numpy(), np.zeros(asked.num_rows, np.int64)
+    if asked.num_rows and held.num_rows:
+        queries, points = _unit_vectors(asked), _unit_vectors(held)
+        others, copies = held["node"].to_numpy(), held["copies"].to_numpy()
+        for part in (slice(start, start + 128) for start in range(0, len(nodes), 128)):
+            n_true[part] = ((queries[part] @ points.T >= threshold) & (nodes[part, None] != others)) @ copies
+    return pa.table({"node": nodes, "n_true": n_true}).filter(n_true > 0)

@@ -56,6 +56,42 @@ def test_a_failed_audit_widens_the_overlap(spark):
     assert_sound_with_recall(link_similar(given, EmbeddingSettings(shard_size=60, overlap=1)), vectors, labels, 0.95)
 
 
+def pairs_beside_a_large_group(spark):
+    """Made-up vectors under one label: 500 pairs just within the threshold, then 400 near copies."""
+    random = np.random.default_rng(5)
+    plain, aside = np.linalg.qr(random.normal(size=(500, 32, 2))).Q.transpose(2, 0, 1)
+    dense = random.normal(size=32) + random.normal(size=(400, 32)) * 0.02
+    vectors, labels = np.vstack([plain, 0.94 * plain + 0.34 * aside, dense]).tolist(), [0] * 1400
+    return table(spark, COLUMNS, zip(range(0, 14_000, 10), vectors, labels)), brute_force(vectors, labels)[0]
+
+
+@pytest.mark.parametrize("settings", [EmbeddingSettings(shard_size=60), EmbeddingSettings(shard_size=60, overlap=1)])
+def test_a_large_group_does_not_hide_lost_pairs(spark, settings):
+    given, n_links = pairs_beside_a_large_group(spark)
+    found = link_similar(given, settings).orderBy("vec_id").toPandas()
+    assert (found.n_links == n_links)[:1000].mean() >= 0.99
+
+
+def test_the_audit_is_the_mean_recall_of_the_vectors_with_divisible_ids(spark):
+    given, n_links = pairs_beside_a_large_group(spark)
+    settings = EmbeddingSettings(shard_size=60, overlap=1, max_overlap=1, audit_queries=0)
+    found = link_similar(given, settings).orderBy("vec_id").toPandas()
+    assert found.audited_recall[0] == pytest.approx((found.n_links / n_links)[found.vec_id % 100 == 0].mean())
+    assert found.audited_recall[0] < 0.95
+
+
+def test_an_audit_that_keeps_failing_ends_in_comparing_all_pairs(spark):
+    given, n_links = pairs_beside_a_large_group(spark)
+    settings = EmbeddingSettings(shard_size=100, overlap=2, fan_out=10, graph=GraphSettings(degree=2, beam=1))
+    found = link_similar(given, settings).orderBy("vec_id").toPandas()
+    assert (found.n_links == n_links).all() and found.audited_recall[0] == 1
+
+
+def test_recall_is_unmeasured_without_links(spark):
+    found = link_similar(table(spark, COLUMNS, [(0, [1, 0], 1), (1, [0, 1], 1)])).collect()
+    assert [row.audited_recall for row in found] == [None, None]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [float("inf"), 1], [-float("inf"), 1]]
     rows = [(2 * number + twin, vector, 1) for number, vector in enumerate(unusable) for twin in (0, 1)]
