@@ -42,8 +42,8 @@ class TemplateSettings:
     smoothing: float = 4.0
     # Smoothed share of bad URLs from which a template is rejected.
     reject_from: float = 0.7
-    # Levels of the tree. Deeper paths end in `**`.
-    max_depth: int = 6
+    # Levels of the tree, if it is not to see whole paths. Deeper paths then end in `**`.
+    max_depth: int | None = None
 
 
 # Shapes of generated segments and their wildcards. A file extension is kept.
@@ -94,10 +94,12 @@ def filter_urls(
 def learn_templates(urls: DataFrame, settings: TemplateSettings) -> DataFrame:
     """The template and its smoothed share of bad URLs, for every distinct host and shape of (host, shape, is_bad)."""
     counts = aggregate(urls, ["host", "shape"], n_urls="count(*)", n_labelled="count(is_bad)", n_bad="count_if(is_bad)")
-    leaves = store(derive(counts, template="''"))
-    depth, overall = leaves.selectExpr("max(size(shape))", "sum(n_bad) / (sum(n_labelled) + 1)").first()
-    for level in range(depth or 0):
-        leaves = store(_descend(leaves, level, settings))
+    growing = store(derive(counts, leaf="monotonically_increasing_id()", template="''", rest="shape"))
+    overall = growing.selectExpr("sum(n_bad) / (sum(n_labelled) + 1)").first()[0]
+    leaves = growing.where("size(rest) = 0")
+    while not (unfinished := growing.where("size(rest) > 0")).isEmpty():
+        growing = _descend(unfinished, settings)
+        leaves = leaves.unionByName(growing.where("size(rest) = 0"))
 
     smoothed = f"(n_bad + {settings.smoothing}D * {{}}) / (n_labelled + {settings.smoothing}D)"
     hosts = aggregate(leaves, ["host"], **_SUMS).selectExpr("host", f"{smoothed.format(overall or 0)} AS host_share")
@@ -106,38 +108,58 @@ def learn_templates(urls: DataFrame, settings: TemplateSettings) -> DataFrame:
     return join_totals(leaves.select("host", "shape", "template"), judged, ["host", "template"])
 
 
-def _descend(leaves: DataFrame, level: int, settings: TemplateSettings) -> DataFrame:
-    """Extend every leaf's template by its branch at `level`. Sums and joins only, as a parent may be huge."""
-    parent = ["host", "template"]
-    deeper = derive(leaves.where(f"size(shape) > {level}"), segment=f"shape[{level}]")
+@stores_result
+def _descend(leaves: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Move segments from every leaf's `rest` to its template, up to and including the next fork below its parent.
+
+    Until they fork, a parent's leaves stay siblings, so all levels down to there are judged at once and a
+    long path costs no more steps than a short one. Sums and joins only, as a parent may be huge.
+    """
+    # A digest stands for the parent, as a long template would be repeated for every segment below it.
+    segments = derive(leaves, parent="unhex(sha2(host || template, 256))").selectExpr(
+        "leaf", "parent", *_SUMS, "posexplode(rest) AS (level, segment)"
+    )
+    place = ["parent", "level"]
     children = derive(
-        aggregate(deeper, [*parent, "segment"], **_SUMS),
+        aggregate(segments, [*place, "segment"], **_SUMS),
         is_common=f"n_urls >= {settings.min_support}",
         share="try_divide(n_bad, n_labelled)",
     )
     siblings = aggregate(
-        children, parent, n_children="count(*)", usual="percentile(round(share, 2), 0.5) FILTER (WHERE is_common)"
+        children, place, n_children="count(*)", usual="percentile(round(share, 2), 0.5) FILTER (WHERE is_common)"
     )
     # The half label on either side keeps the error positive where the usual share is 0 or 1.
     expected = "((usual * n_labelled + 0.5) / (n_labelled + 1))"
     error = f"sqrt(try_divide({expected} * (1 - {expected}), n_labelled))"
     stands_apart = f"is_common AND (n_children = 1 OR abs(share - usual) > {settings.max_deviation} * {error})"
-    branches = join_totals(children, siblings, parent).selectExpr(
-        *parent, "segment", f"IF({stands_apart}, segment, '*') AS branch"
+    branches = store(
+        join_totals(children, siblings, place).selectExpr(
+            *place, "segment", f"IF({stands_apart}, segment, '*') AS branch"
+        )
+    )
+    forked = aggregate(branches, place, is_fork="min(branch) <> max(branch)").where("is_fork")
+    forks = aggregate(forked, ["parent"], fork="min(level)")
+    settled = join_totals(branches, forks, ["parent"], "left").where("fork IS NULL OR level <= fork")
+    steps = aggregate(
+        segments.join(settled, [*place, "segment"]), ["leaf"], steps="sort_array(collect_list(struct(level, branch)))"
     )
-    extended = derive(deeper.join(branches, [*parent, "segment"]), template="concat(template, '/', branch)")
-    return extended.select(leaves.columns).union(leaves.where(f"size(shape) <= {level}"))
+    return derive(
+        leaves.join(steps, "leaf"),
+        template="concat(template, '/', array_join(steps.branch, '/'))",
+        rest="slice(rest, size(steps) + 1, size(rest))",
+    ).select(leaves.columns)
 
 
-def _shape(max_depth: int) -> Column:
-    """The path's segments, with wildcards for generated ones and for all beyond `max_depth`."""
+def _shape(max_depth: int | None) -> Column:
+    """The path's segments, with wildcards for generated ones and for all beyond `max_depth`, if that is set."""
 
     def generalise(segment: Column, level: Column) -> Column:
         for wildcard, pattern in _WILDCARDS.items():
             segment = F.regexp_replace(segment, rf"^{pattern}(?=(?:\.[A-Za-z][A-Za-z0-9]{{0,4}})?\z)", wildcard)
-        return F.when(level < max_depth, segment).otherwise("**")
+        return segment if max_depth is None else F.when(level < max_depth, segment).otherwise("**")
 
-    return F.transform(F.slice(F.split("path", "/", max_depth + 2), 2, max_depth + 1), generalise)
+    segments = F.split("path", "/", -1 if max_depth is None else max_depth + 2)
+    return F.transform(F.slice(segments, 2, F.size(segments)), generalise)
 
 
 def _longest_rule(rules: Sequence[UrlRule]) -> Column:

@@ -2,6 +2,7 @@ import re
 from random import Random
 
 import pyarrow.parquet as pq
+import pytest
 
 from keepstep.llm import queries
 from keepstep.llm.urls import TemplateSettings, UrlRule, filter_urls
@@ -60,6 +61,21 @@ def test_templates_judge_urls_that_have_no_label(spark):
     assert {row.page_id: (row.template, row.verdict) for row in found} == expected
 
 
+@pytest.mark.parametrize("depth", [6, 500])
+def test_branches_are_told_apart_at_any_depth(spark, depth):
+    stem = "/deep" * depth
+    sections = {"news": "*", "blog": "*", "help": "*", "tag": "tag"}
+    rows, expected = [], {}
+    for section, branch in sections.items():
+        is_bad = section == "tag"
+        page = "feed.xml" if is_bad else "index.html"
+        for number in range(40):
+            expected[len(rows)] = (f"{stem}/{branch}/{{number}}/{page}", "block" if is_bad else "allow")
+            rows.append((len(rows), f"https://a.net{stem}/{section}/{number}/{page}", is_bad if number % 4 else None))
+    found = filter_urls(table(spark, COLUMNS, rows)).collect()
+    assert {row.page_id: (row.template, row.verdict) for row in found} == expected
+
+
 def test_one_bad_label_rejects_nothing_and_a_rule_beats_its_template(spark):
     rows = [(number, f"http://good.net/{number}", False) for number in range(50)]
     rows += [(number, f"http://spam.net/{number}", True) for number in range(50, 80)]
