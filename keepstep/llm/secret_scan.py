@@ -61,7 +61,8 @@ GENERIC_RULES = (
 # Publicly documented formats of keys and tokens.
 FORMAT_RULES = (
     SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]{0,40}-----"),
-    SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{8,500}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
+    # A header without the other two parts is matched and then dropped, so its run is not read again from each `eyJ`.
+    SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{8,}(\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,})?", value=1),
     SecretRule("service_token", r"(?:gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[A-Za-z0-9_-]{20,}"),
     SecretRule("url_password", r"://[A-Za-z0-9._%+-]+:[^\s:/@]{3,}@"),
     SecretRule("bearer", r"Bearer [A-Za-z0-9._~+/-]{20,}=*"),
