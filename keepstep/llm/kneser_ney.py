@@ -1,22 +1,28 @@
 """An interpolated modified Kneser-Ney n-gram model (Chen and Goodman, 1998), trained and applied in shards.
 
-Training deals n-grams by their last context word. That puts every count which a probability needs in
-one shard, apart from the unigram counts and the discounts.
+Training deals n-grams to cells by their last context word. That puts every count which a probability
+needs in one cell, apart from the discounts and the unigram counts, which the cells exchange.
 
-The model is kept in additive form. An n-gram's weight is what seeing it adds to the log-probability
+The model is applied in additive form. An n-gram's weight is what seeing it adds to the log-probability
 over backing off, plus the log of its own back-off factor as the next word's context. A text's
 log-probability is then the sum of the weights of all its n-grams, and scoring is one join and a sum.
-Words and frequent n-grams, the hot keys of that join, are broadcast. The others are joined in their
+The most frequent n-grams, the hot keys of that join, are broadcast. The others are joined in their
 shard, if a Bloom filter says that the model may have them.
+
+A second weight gives the leave-one-out estimate (Ney, Essen and Kneser, 1995): the probability of a
+training token under the counts without it. So no text has to be withheld to see how the model does.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from math import ceil
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
+from numpy.typing import DTypeLike
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 
@@ -41,20 +47,30 @@ BEGIN, END = np.uint64(1), np.uint64(2)
 
 # Weights are whole multiples of this many nats, so their sum does not depend on the order of adding.
 _UNIT = 2.0**-20
-# An n-gram seen this often in training is broadcast.
+# An n-gram has to be seen this often in training to be broadcast.
 _FREQUENT = 3
+_MAX_SIEVE_WORDS = 2**21
 _FALLBACK_DISCOUNTS = np.array([0.5, 1.0, 1.5])
 _SLICE_BYTES = 2 * 2**20
-
-_COUNTS = "grams binary, counts binary, words binary, continuations binary, spectrum binary"
+# Training text per cell of counts, per shard of the model, and per wave.
+_CELL_BYTES, _SHARD_BYTES, _WAVE_BYTES = 2 * 2**20, 6 * 2**20, 32 * 2**20
+_MAX_WAVES = 4
+
+_GRAMS = "cell long, grams binary, counts binary"
+_COUNTS = "cell long, vocabulary binary, grams binary, counts binary, continuations binary, spectrum binary"
+_WORDS = "shard long, words binary, continuations binary, cell long"
+_UNIGRAMS = "cell long, unigrams binary, is_owner binary, shard long, spectrum binary, total long"
+_CELLS = "vocabulary binary, grams binary, counts binary, unigrams binary, is_owner binary"
+_WEIGHTS = "shard long, keys binary, weights binary, left_out binary, frequencies binary"
 _MODEL = "shard long, keys binary, weights binary, head_keys binary, head_weights binary, sieve binary"
-_PAYLOAD = ("keys", "rows", "doc_ids", "weights", "n_tokens")
+_PAYLOAD = ("keys", "doc_ids", "weights", "n_tokens")
 _MESSAGES = "shard long, lane long, " + ", ".join(f"{name} binary" for name in _PAYLOAD)
+_SUMS = {name: f"sum({name})" for name in ("weight", "left_out", "n_tokens")}
 
 
 @dataclass(frozen=True)
 class Head:
-    """The part of a model that every task has. Its size is bounded by that of the training text."""
+    """The part of a wave's shards that every task has. Its size is bounded, and no score depends on that bound."""
 
     keys: np.ndarray
     weights: np.ndarray
@@ -66,71 +82,69 @@ class Head:
 
 @dataclass(frozen=True)
 class NgramModel:
+    """The counts of all n-grams, which take far less room than their weights, and the totals over all cells."""
+
     order: int
     shards: int
-    head: Broadcast
-    tail: DataFrame
+    waves: int
+    counts: DataFrame
+    spectra: np.ndarray
+    unigram_total: int
 
 
-def train(texts: DataFrame, order: int = 3, shards: int = 16) -> NgramModel:
-    """Estimate a model from the column `text`. The caller bounds that text, since the model's head is collected."""
+def train(texts: DataFrame, order: int = 3, shards: int = 16, waves: int | None = None) -> NgramModel:
+    """Count all of the column `text`, for a model of at least `shards` shards. More text makes more of them.
+
+    Large shuffles run in `waves`, each for a share of the n-grams, so that only that share is on disk at
+    once. Neither number changes a score.
+    """
     if order < 2:
         raise ValueError("the order has to be 2 or more")
-    model_path = scratch_path(texts.sparkSession)
-    with scratch_scope(texts.sparkSession):
-        return _train(texts, order, shards, model_path)
-
-
-def _train(texts: DataFrame, order: int, shards: int, model_path: str) -> NgramModel:
-    context = texts.sparkSession.sparkContext
-    counted = "shard long, grams binary, counts binary"
-    grams = texts.selectExpr(f"{TEXT_BYTES} AS text").mapInArrow(partial(_count, order, shards), counted)
-    counts = store(grams.groupBy("shard").applyInArrow(lambda rows: _merge_counts(order, rows), _COUNTS))
-
-    summary = counts.select("words", "continuations", "spectrum").toArrow()
-    words, continuations = _sum_by_key(unpack(summary["words"], np.uint64)[0], _longs(summary["continuations"]))
-    spectra = _longs(summary["spectrum"]).reshape(-1, order - 1, 6).sum(axis=0)
-    discounts = [_discounts(spectrum) for spectrum in (_spectrum(continuations), *spectra)]
-    taken = discounts[0][np.minimum(continuations, 3) - 1]
-    unseen = taken.sum() / continuations.sum() / (len(words) + 1) if len(words) else 1.0
-    unigrams = (continuations - taken) / max(continuations.sum(), 1) + unseen
-
-    estimate = partial(_estimate, order, shards, discounts, context.broadcast((words, unigrams)))
-    weights = counts.mapInArrow(estimate, "shard long, keys binary, weights binary, is_frequent binary")
-    sieve_words = int(spectra.sum()) // (4 * shards) + 1
-    split = weights.groupBy("shard").applyInArrow(lambda rows: _split_head(sieve_words, rows), _MODEL)
-    model = store(split, model_path)
-
-    heads = model.select("shard", "head_keys", "head_weights", "sieve").toArrow()
-    sieve = np.zeros((shards, sieve_words), np.uint64)
-    sieve[heads["shard"].to_numpy()] = unpack(heads["sieve"], np.uint64)[0].reshape(-1, sieve_words)
-    keys, totals = _sum_by_key(
-        np.concatenate([unpack(heads["head_keys"], np.uint64)[0], words]),
-        np.concatenate([unpack(heads["head_weights"], np.int32)[0], _in_units(unigrams / unseen)]),
-    )
-    head = Head(keys, totals, int(_in_units(unseen)), sieve)
-    return NgramModel(order, shards, context.broadcast(vars(head)), model.select("shard", "keys", "weights"))
-
-
-def score(documents: DataFrame, model: NgramModel) -> DataFrame:
+    spark, texts = texts.sparkSession, texts.selectExpr(f"{TEXT_BYTES} AS text")
+    size = texts.selectExpr("sum(octet_length(text) + 1L)").first()[0] or 1
+    shards, cells = (max(shards, ceil(size / share)) for share in (_SHARD_BYTES, _CELL_BYTES))
+    waves = min(waves or min(_MAX_WAVES, ceil(size / _WAVE_BYTES)), shards)
+    # Counting shuffles about half as much as scoring.
+    counting_waves, model_path = _waves(cells, waves // 2 + 1), scratch_path(spark)
+    with scratch_scope(spark):
+        counts_path = scratch_path(spark)
+        for wave in counting_waves:
+            grams = texts.mapInArrow(partial(_count, order, cells, wave), _GRAMS).groupBy("cell")
+            counts = store(grams.applyInArrow(lambda rows: _merge_counts(order, rows), _COUNTS), counts_path, "append")
+        words = counts.select("cell", "vocabulary", "continuations").mapInArrow(partial(_deal_words, shards), _WORDS)
+        unigrams = store(words.groupBy("shard").applyInArrow(_total_words, _UNIGRAMS))
+        for wave in counting_waves:
+            is_own = f"cell >= {wave.start} AND cell < {wave.stop}"
+            asking, answers = (rows.where(is_own).groupBy("cell") for rows in (counts, unigrams))
+            answered = store(asking.cogroup(answers).applyInArrow(_with_unigrams, _CELLS), model_path, "append")
+        shortest = unigrams.where("total IS NOT NULL").select("spectrum", "total").toArrow()
+        longer = _longs(counts.select("spectrum").toArrow()["spectrum"]).reshape(-1, order - 1, 6).sum(axis=0)
+    spectra = np.vstack([_longs(shortest["spectrum"]).reshape(-1, 6).sum(axis=0), longer])
+    return NgramModel(order, shards, waves, answered, spectra, sum(shortest["total"].to_pylist()))
+
+
+def score(documents: DataFrame, model: NgramModel, head_size: int = 2**19) -> DataFrame:
     """Per doc_id: n_tokens (the words and an end mark) and their natural log-probability.
 
+    `left_out_log_probability` judges each token by the counts without it, so it has a meaning only for
+    texts that the model was trained on.
+
     Each shard of the model is copied to several lanes, so the join's parallelism grows with the session's.
-    Rows that share an id, or have none, are added up.
+    At most `head_size` n-grams are broadcast at a time. Rows that share an id, or have none, are added up.
     """
-    lanes = max(1, shuffle_partitions(documents.sparkSession) // (4 * model.shards))
-    texts = documents.selectExpr(f"{ORDERED_ID} AS doc_id", f"{TEXT_BYTES} AS text")
-    requests = texts.mapInArrow(partial(_score_head, model.order, lanes, model.head), _MESSAGES)
-    tail = model.tail.selectExpr("*", f"explode(sequence(0L, {lanes - 1}L)) AS lane")
-    parts = (
-        requests.unionByName(tail, allowMissingColumns=True)
-        .selectExpr("*", "doc_ids IS NOT NULL AS is_request")
-        .repartition("shard", "lane")
-        .sortWithinPartitions("shard", "lane", "is_request")
-        .mapInArrow(_score_tail, "doc_id long, weight long, n_tokens long")
+    spark, texts = documents.sparkSession, documents.selectExpr(f"{ORDERED_ID} AS doc_id", f"{TEXT_BYTES} AS text")
+    path = scratch_path(spark)
+    for wave in _waves(model.shards, model.waves):
+        with scratch_scope(spark):
+            head, tail = _weigh(model, wave, head_size)
+            parts = store(_add_up(texts, model, wave, head, tail), path, "append")
+        head.unpersist()
+    return aggregate(parts, ["doc_id"], **_SUMS).selectExpr(
+        f"nullif(doc_id, {NO_ID}) AS doc_id",
+        "n_tokens",
+        f"weight * {_UNIT}D AS log_probability",
+        f"left_out * {_UNIT}D AS left_out_log_probability",
     )
-    totals = aggregate(parts, ["doc_id"], n_tokens="sum(n_tokens)", log_probability=f"sum(weight) * {_UNIT}D")
-    return totals.selectExpr(f"nullif(doc_id, {NO_ID}) AS doc_id", "n_tokens", "log_probability")
 
 
 def tokenize(data: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -150,6 +164,49 @@ def tokenize(data: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.ndar
     return tokens, offsets
 
 
+def _waves(count: int, waves: int) -> list[range]:
+    return [range(count * wave // waves, count * (wave + 1) // waves) for wave in range(waves)]
+
+
+def _places_in(wave: range, targets: np.ndarray) -> np.ndarray:
+    return np.flatnonzero((targets >= wave.start) & (targets < wave.stop))
+
+
+def _weigh(model: NgramModel, wave: range, head_size: int) -> tuple[Broadcast, DataFrame]:
+    """The head and the tail of the wave's shards."""
+    discounts = [np.append(0, _discounts(spectrum)) for spectrum in model.spectra]
+    total, freed = model.unigram_total, discounts[0][[0, 1, 2, 3, 3, 3]] @ model.spectra[0]
+    uniform = 1 / (model.spectra[0].sum() + 1)
+    estimate = partial(_estimate, model.order, model.shards, discounts, total, freed, uniform, wave)
+    sieve_words = min(int(model.spectra.sum()) // (4 * model.shards), _MAX_SIEVE_WORDS // len(wave)) + 1
+    weights = model.counts.mapInArrow(estimate, _WEIGHTS).groupBy("shard")
+    split = store(weights.applyInArrow(lambda rows: _split_head(head_size // len(wave), sieve_words, rows), _MODEL))
+    head = _head(split, wave, int(_in_units(freed / total * uniform if total else 1.0)))
+    return split.sparkSession.sparkContext.broadcast(vars(head)), split.select("shard", "keys", "weights")
+
+
+def _add_up(texts: DataFrame, model: NgramModel, wave: range, head: Broadcast, tail: DataFrame) -> DataFrame:
+    """Per doc_id, the sums over those of its n-grams that belong to the wave's shards."""
+    lanes = max(1, shuffle_partitions(texts.sparkSession) // (4 * len(wave)))
+    parts = (
+        texts.mapInArrow(partial(_score_head, model.order, model.shards, lanes, wave, head), _MESSAGES)
+        .unionByName(tail.selectExpr("*", f"explode(sequence(0L, {lanes - 1}L)) AS lane"), allowMissingColumns=True)
+        .selectExpr("*", "doc_ids IS NOT NULL AS is_request")
+        .repartition("shard", "lane")
+        .sortWithinPartitions("shard", "lane", "is_request")
+        .mapInArrow(_score_tail, "doc_id long, weight long, left_out long, n_tokens long")
+    )
+    return aggregate(parts, ["doc_id"], **_SUMS)
+
+
+def _head(split: DataFrame, wave: range, unseen: int) -> Head:
+    rows = split.select("shard", "head_keys", "head_weights", "sieve").toArrow()
+    words, offsets = unpack(rows["sieve"], np.uint64)
+    sieve = np.zeros((len(wave), np.diff(offsets).max(initial=1)), np.uint64)
+    sieve[rows["shard"].to_numpy() - wave.start] = words.reshape(-1, sieve.shape[1])
+    return Head(unpack(rows["head_keys"], np.uint64)[0], unpack(rows["head_weights"], (np.int32, 2))[0], unseen, sieve)
+
+
 def _keys(grams: np.ndarray) -> np.ndarray:
     return reduce(extend, grams.T, np.zeros(len(grams), np.uint64))
 
@@ -158,22 +215,35 @@ def _longs(column: pa.ChunkedArray) -> np.ndarray:
     return unpack(column, np.int64)[0]
 
 
-def _sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, inverse = np.unique(keys, return_inverse=True)
-    return distinct, np.bincount(inverse, values).astype(np.int64)
+def _compressed(values: np.ndarray) -> pa.Array:
+    """One binary cell. Bytes of equal significance are put together, so small or sorted numbers take little room."""
+    planes = np.ascontiguousarray(values).reshape(-1).view(np.uint8).reshape(-1, values.itemsize).T
+    return pa.array([zstandard.compress(planes.tobytes(), 1)], pa.binary())
+
 
+def _expanded(cell: pa.Array, dtype: DTypeLike) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(cell[0].as_py()), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.stack(list(planes), axis=1).view(dtype).ravel()
 
-def _distinct(grams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams in the order of their keys, with their summed counts."""
-    _, first, inverse = np.unique(_keys(grams), return_index=True, return_inverse=True)
-    return grams[first], np.bincount(inverse, counts).astype(np.int64)
 
+def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams, their keys, and the place of every given one among them."""
+    places, keys = pd.factorize(_keys(grams))
+    sources = np.empty(len(keys), np.int64)
+    sources[places] = np.arange(len(grams))
+    return grams.take(sources, axis=0), keys, places
 
-def _levels(grams: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The n-grams of every order from 1 up. Below the top, a count is the number of distinct words before."""
-    levels = [(grams, counts)]
-    while levels[0][0].shape[1] > 1:
-        levels.insert(0, _distinct(levels[0][0][:, 1:]))
+
+def _levels(grams: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    """For every order from 1 up: the n-grams, their keys, their counts, and the places of their endings one order down.
+
+    Below the top, a count is the number of distinct words before.
+    """
+    levels, keys = [], _keys(grams)
+    while grams.shape[1]:
+        endings, ending_keys, places = _distinct(grams[:, 1:])
+        levels.insert(0, (grams, keys, counts, places))
+        grams, keys, counts = endings, ending_keys, np.bincount(places)
     return levels
 
 
@@ -196,7 +266,7 @@ def _in_units(factors: np.ndarray | float) -> np.ndarray:
 
 
 def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    return ((keys >> 52) * np.uint64(shards) >> 12).view(np.int64)
+    return ((keys >> 48) * np.uint64(shards) >> 16).view(np.int64)
 
 
 def _shortened(keys: np.ndarray) -> np.ndarray:
@@ -214,111 +284,194 @@ def _sieve_places(keys: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarra
     return ((keys >> 24 & 2**28 - 1) * np.uint64(n_words) >> 28).view(np.int64), bits
 
 
-def _count(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows))
+
+
+def _count(order: int, cells: int, wave: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in text_slices(batches, _SLICE_BYTES):
         tokens, offsets = tokenize(*unpack(rows["text"]), order)
-        firsts = ranges(offsets[:-1] + 1, np.diff(offsets) - order)
-        grams, counts = _distinct(tokens[firsts[:, None] + np.arange(order)])
-        by_context = np.argsort(grams[:, -2])
-        grams, counts = grams[by_context], counts[by_context].astype(np.uint32)
-        yield scatter("shard", _shard_of(grams[:, -2], shards), grams=grams, counts=counts)
+        contexts = ranges(offsets[:-1] + order - 1, np.diff(offsets) - order)
+        contexts = contexts[_places_in(wave, _shard_of(tokens[contexts], cells))]
+        contexts = contexts[np.argsort(tokens[contexts])]
+        grams, _, places = _distinct(tokens[contexts[:, None] + np.arange(2 - order, 2)])
+        counts = np.bincount(places).astype(np.uint32)
+        yield scatter("cell", _shard_of(grams[:, -2], cells), grams=grams, counts=counts)
 
 
 def _merge_counts(order: int, rows: pa.Table) -> pa.Table:
-    grams, counts = _distinct(unpack(rows["grams"], (np.uint64, order))[0], unpack(rows["counts"], np.uint32)[0])
-    (words, continuations), *longer = _levels(grams, counts)
+    """A cell's distinct n-grams, as places in its sorted vocabulary."""
+    grams, _, places = _distinct(unpack(rows["grams"], (np.uint64, order))[0])
+    counts = np.bincount(places, unpack(rows["counts"], np.uint32)[0]).astype(np.int64)
+    (words, _, word_counts, _), *longer = _levels(grams, counts)
+    numbers, vocabulary = pd.factorize(grams.T.ravel(), sort=True)
+    numbers = numbers.astype(np.uint32).reshape(order, -1)
+    by_context = np.lexsort(numbers[:-1])
+    continuations = np.zeros(len(vocabulary), np.int64)
+    continuations[np.searchsorted(vocabulary, words[:, 0])] = word_counts
     columns = {
-        "grams": grams,
-        "counts": counts,
-        "words": _keys(words),
+        "vocabulary": vocabulary,
+        "grams": numbers[:, by_context],
+        "counts": counts[by_context],
         "continuations": continuations,
-        "spectrum": np.stack([_spectrum(level_counts) for _, level_counts in longer]),
     }
-    return pa.table({name: pack(values) for name, values in columns.items()})
+    spectrum = pack(np.stack([_spectrum(level_counts) for _, _, level_counts, _ in longer]))
+    packed = {name: _compressed(values) for name, values in columns.items()}
+    return pa.table({"cell": rows["cell"][:1], **packed, "spectrum": spectrum})
+
+
+def _deal_words(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for cell in _single_rows(batches):
+        counts = _expanded(cell["continuations"], np.int64)
+        words = _expanded(cell["vocabulary"], np.uint64)[counts > 0]
+        dealt = scatter("shard", _shard_of(words, shards), words=words, continuations=counts[counts > 0])
+        yield with_constants(dealt, cell=cell["cell"][0])
+
+
+def _total_words(rows: pa.Table) -> pa.Table:
+    """Answer each cell with the counts of its words over all cells. One of the cells that have a word owns it."""
+    words, offsets = unpack(rows["words"], np.uint64)
+    places, _ = pd.factorize(words)
+    counts = np.bincount(places, _longs(rows["continuations"])).astype(np.int64)
+    blanks = [None] * (rows.num_rows - 1)
+    columns = {
+        "cell": rows["cell"],
+        "unigrams": pack(counts[places], offsets),
+        "is_owner": pack(~pd.Index(places).duplicated(), offsets),
+        "shard": rows["shard"],
+        "spectrum": [_spectrum(counts).tobytes(), *blanks],
+        "total": [int(counts.sum()), *blanks],
+    }
+    return pa.table(columns)
+
+
+def _with_unigrams(cell: pa.Table, answers: pa.Table) -> pa.Table:
+    # Shards are ranges of words, so this is the order of the cell's vocabulary.
+    answers = answers.sort_by("shard")
+    return (
+        cell.select(["vocabulary", "grams", "counts"])
+        .append_column("unigrams", _compressed(_longs(answers["unigrams"])))
+        .append_column("is_owner", _compressed(unpack(answers["is_owner"])[0]))
+    )
+
+
+def _interpolate(
+    counts: np.ndarray, totals: np.ndarray, freed: np.ndarray, discounts: np.ndarray, lower: np.ndarray
+) -> np.ndarray:
+    """Two rows of probabilities, as in `lower` for the order below: by all counts, and with one sighting left out."""
+    taken, taken_without = discounts[np.minimum(counts, 3)], discounts[np.minimum(counts - 1, 3)]
+    # The order below loses a count only if the n-gram vanishes.
+    below = np.where(counts > 1, lower[0], lower[1])
+    without = (counts - 1 - taken_without + (freed - taken + taken_without) * below) / np.maximum(totals - 1, 1)
+    return np.stack([(counts - taken + freed * lower[0]) / totals, np.where(totals > 1, without, below)])
 
 
 def _estimate(
-    order: int, shards: int, discounts: list[np.ndarray], unigrams: Broadcast, batches: Iterator[pa.RecordBatch]
+    order: int,
+    shards: int,
+    discounts: list[np.ndarray],
+    unigram_total: int,
+    unigram_freed: float,
+    uniform: float,
+    wave: range,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """The weights of each shard's n-grams and contexts, dealt by their own keys."""
-
-    def deal(keys: np.ndarray, factors: np.ndarray, is_frequent: np.ndarray) -> pa.RecordBatch:
-        return scatter("shard", _shard_of(keys, shards), keys=keys, weights=_in_units(factors), is_frequent=is_frequent)
-
-    for shard in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
-        known, probabilities = unigrams.value
-        levels = _levels(unpack(shard["grams"], (np.uint64, order))[0], _longs(shard["counts"]))
-        for (grams, counts), level_discounts in zip(levels[1:], discounts[1:]):
-            taken = level_discounts[np.minimum(counts, 3) - 1]
-            contexts, context = np.unique(_keys(grams[:, :-1]), return_inverse=True)
-            totals = np.bincount(context, counts)
-            back_off = np.bincount(context, taken) / totals
-            backed_off = back_off[context] * probabilities[np.searchsorted(known, _keys(grams[:, 1:]))]
-            known, probabilities = _keys(grams), (counts - taken) / totals[context] + backed_off
-            yield deal(known, probabilities / backed_off, counts >= _FREQUENT)
-            yield deal(contexts, back_off, (totals >= _FREQUENT) | (grams.shape[1] == 2))
-
-
-def _split_head(sieve_words: int, rows: pa.Table) -> pa.Table:
-    keys, inverse = np.unique(unpack(rows["keys"], np.uint64)[0], return_inverse=True)
-    weights = np.bincount(inverse, unpack(rows["weights"], np.int32)[0]).astype(np.int32)
-    in_head = np.bincount(inverse, unpack(rows["is_frequent"])[0]) > 0
+    """The weights of each cell's n-grams and contexts, dealt by their own keys."""
+
+    def deal(keys: np.ndarray, factors: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        own = _places_in(wave, _shard_of(keys, shards))
+        keys, (weights, left_out) = keys[own], _in_units(factors.take(own, axis=1))
+        columns = {"weights": weights, "left_out": left_out, "frequencies": counts[own].clip(max=255).astype(np.uint8)}
+        return scatter("shard", _shard_of(keys, shards), keys=keys, **columns)
+
+    for cell in _single_rows(batches):
+        grams = _expanded(cell["vocabulary"], np.uint64)[_expanded(cell["grams"], np.uint32)].reshape(order, -1).T
+        (words, keys, _, _), *longer = _levels(grams, _expanded(cell["counts"], np.int64))
+        ranks = words[:, 0].argsort().argsort()
+        counts, owned = _expanded(cell["unigrams"], np.int64)[ranks], _expanded(cell["is_owner"], bool)[ranks]
+        probabilities = _interpolate(counts, unigram_total, unigram_freed, discounts[0], np.full(2, uniform))
+        yield deal(keys[owned], probabilities[:, owned] / (unigram_freed / unigram_total * uniform), counts[owned])
+        for (grams, keys, counts, endings), level_discounts in zip(longer, discounts[1:]):
+            context, contexts = pd.factorize(_keys(grams[:, :-1]))
+            totals, freed = np.bincount(context, counts), np.bincount(context, level_discounts[np.minimum(counts, 3)])
+            back_off = np.stack([freed / totals, np.ones(len(totals))])
+            can_lose_one = (totals > 1) & (np.bincount(context, counts == 1) > 0)
+            np.divide(freed - level_discounts[1], totals - 1, out=back_off[1], where=can_lose_one)
+            lower = probabilities.take(endings, axis=1)
+            probabilities = _interpolate(counts, totals[context], freed[context], level_discounts, lower)
+            yield deal(keys, probabilities / (back_off.take(context, axis=1) * lower), counts)
+            yield deal(contexts, back_off, totals)
+
+
+def _split_head(head_size: int, sieve_words: int, rows: pa.Table) -> pa.Table:
+    keys = unpack(rows["keys"], np.uint64)[0]
+    by_short_key = np.argsort(keys << 16 | keys >> 48)
+    starts = run_starts(keys[by_short_key])
+    keys = keys[by_short_key[starts]]
+    weights = np.stack([unpack(rows[name], np.int32)[0][by_short_key] for name in ("weights", "left_out")])
+    weights = np.add.reduceat(weights, starts, axis=1, dtype=np.int32)
+    frequencies = np.maximum.reduceat(unpack(rows["frequencies"])[0][by_short_key], starts)
+    in_head = frequencies >= _FREQUENT
+    in_head[np.argsort(~frequencies, kind="stable")[head_size:]] = False
     sieve = np.zeros(sieve_words, np.uint64)
     np.bitwise_or.at(sieve, *_sieve_places(keys[~in_head], sieve_words))
     columns = {
-        "keys": _shortened(keys[~in_head]),
-        "weights": weights[~in_head],
-        "head_keys": keys[in_head],
-        "head_weights": weights[in_head],
-        "sieve": sieve,
+        "shard": rows["shard"][:1],
+        "keys": _compressed(np.diff(keys[~in_head] & 2**48 - 1, prepend=np.uint64(0))),
+        "weights": _compressed(weights[:, ~in_head]),
+        "head_keys": pack(keys[in_head]),
+        "head_weights": pack(weights[:, in_head].T),
+        "sieve": pack(sieve),
     }
-    return pa.table({"shard": rows["shard"][:1]} | {name: pack(values) for name, values in columns.items()})
+    return pa.table(columns)
 
 
-def _score_head(order: int, lanes: int, head: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per slice of texts: one message with the sums over the head, and one request to each shard."""
+def _score_head(
+    order: int, shards: int, lanes: int, wave: range, head: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per slice of texts: one message with the sums over the wave's head, and one request to each of its shards."""
     head, task = Head(**head.value), TaskContext.get().partitionId()
-    index, weights = pd.Index(head.keys), np.append(head.weights, 0)
-    shards, sieve_words = head.sieve.shape
+    index, weights = pd.Index(head.keys), np.pad(head.weights, ((0, 1), (0, 0)))
     for number, rows in enumerate(text_slices(batches, _SLICE_BYTES), task):
         tokens, offsets = tokenize(*unpack(rows["text"]), order)
-        n_tokens = np.diff(offsets) - order
+        n_tokens, doc_ids = np.diff(offsets) - order, rows["doc_id"].to_numpy()
         # The last begin mark is looked up too, as the first word's context.
         places, bounds = ranges(offsets[:-1] + order - 1, n_tokens + 1), offsets_of(n_tokens + 1)
-        owners = owners_of(bounds).astype(np.uint16)
-        sums, asked, grams = n_tokens * head.unseen, [], np.zeros(len(tokens), np.uint64)
-        for _ in range(order):
+        keys, grams = np.empty((len(places), order), np.uint64), np.zeros(len(tokens), np.uint64)
+        for length in range(order):
             grams = extend(np.roll(grams, 1), tokens)
-            keys = grams[places]
-            found = index.get_indexer(keys)
-            sums += np.add.reduceat(weights[found], bounds[:-1])
-            missed = np.flatnonzero(found < 0)
-            keys = keys[missed]
-            words, bits = _sieve_places(keys, sieve_words)
-            may_exist = head.sieve[_shard_of(keys, shards), words] & bits == bits
-            asked.append((keys[may_exist], owners[missed[may_exist]]))
-
-        keys, owners = (np.concatenate(column) for column in zip(*asked))
-        doc_ids = pack(rows["doc_id"].to_numpy())[0]
-        own = pa.record_batch({"shard": [number // lanes % shards], "weights": pack(sums), "n_tokens": pack(n_tokens)})
-        for message in (own, scatter("shard", _shard_of(keys, shards), keys=_shortened(keys), rows=owners)):
-            message = with_constants(message, lane=number % lanes, doc_ids=doc_ids)
+            keys[:, length] = grams[places]
+        own = _places_in(wave, _shard_of(keys, shards))
+        keys, owners = keys.take(own), owners_of(bounds)[own // order]
+
+        found = index.get_indexer(keys)
+        counted = n_tokens * (wave.start == 0)
+        sums = np.stack([np.bincount(owners, column, len(doc_ids)) for column in weights.take(found, axis=0).T])
+        sums = sums.astype(np.int64) + counted * head.unseen
+        totals = {"doc_ids": pack(doc_ids), "weights": pack(sums), "n_tokens": pack(counted)}
+
+        keys, owners = keys[found < 0], owners[found < 0]
+        targets, (words, bits) = _shard_of(keys, shards), _sieve_places(keys, head.sieve.shape[1])
+        asked = head.sieve[targets - wave.start, words] & bits == bits
+        requests = scatter("shard", targets[asked], keys=_shortened(keys[asked]), doc_ids=doc_ids[owners[asked]])
+        for message in (pa.record_batch({"shard": [wave[number // lanes % len(wave)]], **totals}), requests):
             absent = dict.fromkeys(set(_PAYLOAD) - set(message.schema.names), pa.scalar(None, pa.binary()))
-            yield with_constants(message, **absent).select(["shard", "lane", *_PAYLOAD])
+            yield with_constants(message, lane=number % lanes, **absent).select(["shard", "lane", *_PAYLOAD])
 
 
 def _score_tail(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The join. A shard of the model arrives first, and the requests for it stream past."""
-    index, weights = pd.Index([], np.uint64), np.zeros(1)
-    for message in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
-        keys, doc_ids = _restored(message["keys"]), _longs(message["doc_ids"])
+    index, weights = pd.Index([], np.uint64), np.zeros((2, 1), np.int32)
+    for message in _single_rows(batches):
         if not message["is_request"][0].as_py():
-            index, weights = pd.Index(keys), np.append(unpack(message["weights"], np.int32)[0], 0)
+            index = pd.Index(_expanded(message["keys"], np.uint64).cumsum())
+            weights = np.pad(_expanded(message["weights"], np.int32).reshape(2, -1), ((0, 0), (0, 1)))
             continue
+        doc_ids = _longs(message["doc_ids"])
         if message["n_tokens"][0].is_valid:
-            sums, n_tokens = _longs(message["weights"]), _longs(message["n_tokens"])
+            sums, n_tokens = _longs(message["weights"]).reshape(2, -1), _longs(message["n_tokens"])
         else:
-            rows = unpack(message["rows"], np.uint16)[0]
-            sums = np.bincount(rows, weights[index.get_indexer(keys)], len(doc_ids)).astype(np.int64)
-            n_tokens = np.zeros_like(sums)
-        yield pa.record_batch({"doc_id": doc_ids, "weight": sums, "n_tokens": n_tokens})
+            found, starts = index.get_indexer(_restored(message["keys"])), run_starts(doc_ids)
+            sums = np.add.reduceat(weights.take(found, axis=1), starts, axis=1, dtype=np.int64)
+            doc_ids, n_tokens = doc_ids[starts], np.zeros(len(starts), np.int64)
+        yield pa.record_batch({"doc_id": doc_ids, "weight": sums[0], "left_out": sums[1], "n_tokens": n_tokens})

@@ -6,14 +6,16 @@ all documents of its language.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepstep.llm.kneser_ney import score, train
 from keepstep.llm.storage import store, stores_result
-from keepstep.operators.frames import aggregate, derive
+from keepstep.operators.frames import aggregate, derive, union_all
+
+# Up to this many ids are sent to the texts, which is far cheaper than shuffling the texts to them.
+_BROADCAST_IDS = 2**23
 
 
 @dataclass(frozen=True)
@@ -21,10 +23,8 @@ class QualitySettings:
     """How the model is trained and the thresholds are chosen."""
 
     order: int = 3
+    # The least number of shards. It grows with the trusted text.
     shards: int = 16
-    # Bounds on the sample of trusted documents that the model is trained on.
-    max_training_documents: int = 20_000
-    max_training_bytes: int = 24 * 2**20
     # How many bad documents may stay to spare one trusted document.
     rejection_cost: float = 2.0
     # The quantile up to which documents stay in a language without held-out labels.
@@ -42,45 +42,47 @@ def classify_quality(
 ) -> DataFrame:
     """Score all of (doc_id, text, lang). `labels` gives some of them a `quality`: 1 for trusted, 0 for bad.
 
-    At most half of the trusted documents train the model. Each language keeps its documents up to a
-    quantile of perplexity: the one in `quantiles`, or else the one that makes the cheapest mistakes on the
-    other labelled documents. Returns one row per input row: doc_id, lang, n_tokens, perplexity, quantile (the
-    share of its language that scores better), max_quantile and kept. Ties share their quantile and verdict.
+    All trusted documents train the model. Each language keeps its documents up to a quantile of perplexity:
+    the one in `quantiles`, or else the one that makes the cheapest mistakes on all labelled documents. There a
+    trusted document counts with its leave-one-out perplexity, since the model flatters the texts that it knows.
+    Returns one row per input row: doc_id, lang, n_tokens, perplexity, quantile (the share of its language that
+    scores better), max_quantile and kept. Ties share their quantile and verdict.
 
     A null text is the empty one, and a null language is a language of its own. Rows that share an id, or
     have none, get their joint perplexity. Of conflicting labels the worse counts, and null ones are
     ignored. Without trusted text all documents tie and stay. An empty table gives an empty result.
     """
     labels = store(aggregate(labels.select("doc_id", "quality").dropna(), ["doc_id"], is_trusted="min(quality) > 0"))
-    sample = training_sample(documents, labels.where("is_trusted"), settings)
-    scores = score(documents, train(sample, settings.order, settings.shards)).withColumnRenamed("doc_id", "scored_id")
+    model = train(training_texts(documents, labels.where("is_trusted")), settings.order, settings.shards)
+    scores = score(documents, model).withColumnRenamed("doc_id", "scored_id")
+    bin_of = f"struct(lang, floor(-{{}} / n_tokens * {settings.resolution}) AS step)".format
     scored = store(
-        documents.select("doc_id", "lang")
-        .join(scores, F.expr("doc_id <=> scored_id"))
-        .selectExpr("doc_id", "lang", "n_tokens", "exp(-log_probability / n_tokens) AS perplexity")
-        .selectExpr("*", f"struct(lang, floor(ln(perplexity) * {settings.resolution}) AS step) AS bin")
+        derive(
+            documents.select("doc_id", "lang").join(scores, F.expr("doc_id <=> scored_id")),
+            perplexity="exp(-log_probability / n_tokens)",
+            bin=bin_of("log_probability"),
+            left_out_bin=bin_of("left_out_log_probability"),
+        ).select("doc_id", "lang", "n_tokens", "perplexity", "bin", "left_out_bin")
     )
-    held_out = labels.join(sample.select("doc_id"), "doc_id", "left_anti")
-    bins = _quantiles(scored.join(held_out, "doc_id", "left"), settings, quantiles or {})
-    return scored.join(bins, "bin").drop("bin").selectExpr("*", "quantile < max_quantile AS kept")
+    bins = _quantiles(scored.join(labels, "doc_id", "left"), settings, quantiles or {})
+    return scored.join(bins, "bin").drop("bin", "left_out_bin").selectExpr("*", "quantile < max_quantile AS kept")
 
 
-def training_sample(documents: DataFrame, trusted: DataFrame, settings: QualitySettings) -> DataFrame:
-    """A seeded draw of whole trusted documents within both bounds. At least as many are left to calibrate on."""
-    count = min(settings.max_training_documents, ceil(trusted.count() / 2))
-    drawn = F.broadcast(trusted.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(count))
-    texts = store(documents.select("doc_id", "text").join(drawn, "doc_id", "left_semi"))
-    sizes = aggregate(texts, ["doc_id"], size="sum(coalesce(octet_length(text), 0) + 1)")
-    fitting = derive(
-        sizes.where(f"size <= {settings.max_training_bytes}"),
-        total="sum(size) OVER (ORDER BY xxhash64(doc_id) ROWS UNBOUNDED PRECEDING)",
-    ).where(f"total <= {settings.max_training_bytes}")
-    return texts.join(F.broadcast(store(fitting)), "doc_id", "left_semi")
+def training_texts(documents: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Every trusted document, whole."""
+    ids = trusted.select("doc_id")
+    if ids.count() <= _BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return documents.select("doc_id", "text").join(ids, "doc_id", "left_semi")
 
 
 def _quantiles(scored: DataFrame, settings: QualitySettings, given: Mapping[str, float]) -> DataFrame:
     """Quantile and max_quantile for each bin. A language's window holds its bins, never its documents."""
-    bins = aggregate(scored, ["bin"], n="count(*)", good="count_if(is_trusted)", bad="count_if(NOT is_trusted)")
+    votes = union_all(
+        scored.selectExpr("bin", "true AS is_document", "NOT is_trusted AS is_bad"),
+        scored.where("is_trusted").selectExpr("left_out_bin AS bin", "true AS is_good"),
+    )
+    bins = aggregate(votes, ["bin"], n="count_if(is_document)", good="count_if(is_good)", bad="count_if(is_bad)")
     language = "OVER (PARTITION BY bin.lang)"
     so_far = "OVER (PARTITION BY bin.lang ORDER BY bin.step)"
     cuts = derive(

@@ -9,7 +9,7 @@ import pytest
 
 from keepstep.llm import queries
 from keepstep.llm.kneser_ney import score, train
-from keepstep.llm.quality import QualitySettings, classify_quality, training_sample
+from keepstep.llm.quality import classify_quality, training_texts
 from tests.llm.corpus import bag, documents, odd_rows, prose, table
 
 
@@ -50,6 +50,15 @@ class TextbookModel:
         (total, freed), count = self.masses[gram[:-1]], self.following[gram[:-1]].get(gram[-1], 0)
         return (count - self.discounts[len(gram)][min(count, 3)] + freed * lower) / total
 
+    def probability_without(self, gram):
+        """With one sighting of `gram` taken out of the counts. Discounts and vocabulary stay."""
+        if not gram:
+            return 1 / (len(self.following[()]) + 1)
+        seen = Counter(self.following[gram[:-1]]) - Counter(gram[-1:])
+        lower = (self.probability if seen[gram[-1]] and len(gram) > 1 else self.probability_without)(gram[1:])
+        taken = Counter({word: self.discounts[len(gram)][min(n, 3)] for word, n in seen.items()})
+        return (seen[gram[-1]] - taken[gram[-1]] + taken.total() * lower) / seen.total() if seen else lower
+
 
 @pytest.mark.parametrize(("order", "shards", "n_texts"), [(3, 16, 150), (2, 1, 150), (4, 3, 2)])
 def test_sharded_scores_equal_the_textbook_model(spark, order, shards, n_texts):
@@ -108,9 +117,33 @@ def test_without_trusted_text_everything_stays(spark, rows):
 
 def test_the_training_sample_keeps_its_bounds(spark):
     given = documents(spark, [(number, "x" * 99) for number in range(100)] + [(100, "x" * 5000)])
-    for settings, size in (
-        (QualitySettings(max_training_documents=7), 7),
-        (QualitySettings(max_training_bytes=1000), 10),
-        (QualitySettings(), 51),
-    ):
-        assert training_sample(given, given, settings).count() == size
+    for trusted, size in ((given.where("doc_id < 7"), 7), (given.where("doc_id > 90"), 10), (given, 101)):
+        texts = training_texts(given, trusted).collect()
+        assert len(texts) == size
+        assert sorted(texts) == sorted(trusted.select("doc_id", "text").collect())
+
+
+def test_every_trusted_document_counts_in_the_model(spark):
+    random = Random(8)
+    rows = [(number, prose(random, 30), "en") for number in range(60)]
+    labels = table(spark, "doc_id quality", [(number, 1) for number in range(40)])
+    model = TextbookModel([text for _, text, _ in rows[:40]], 3)
+    judged = sorted(classify_quality(table(spark, "doc_id text lang", rows), labels).collect())
+    for row, (_, text, _) in zip(judged, rows, strict=True):
+        expected = -sum(log(model.probability(gram)) for gram in model.grams(text)) / row.n_tokens
+        assert log(row.perplexity) == pytest.approx(expected, abs=3 * 2**-20)
+
+
+def test_a_small_head_and_several_waves_give_the_textbook_scores_with_and_without_each_token(spark):
+    random = Random(9)
+    texts = [prose(random, 40) for _ in range(25)]
+    texts += [texts[0], "", "so so so so"]
+    given, textbook = documents(spark, enumerate(texts)), TextbookModel(texts, 3)
+    scores = score(given, train(given, 3, shards=5, waves=2), head_size=10)
+    for row, text in zip(sorted(scores.collect()), texts, strict=True):
+        for found, probability in (
+            (row.log_probability, textbook.probability),
+            (row.left_out_log_probability, textbook.probability_without),
+        ):
+            expected = sum(log(probability(gram)) for gram in textbook.grams(text))
+            assert found == pytest.approx(expected, abs=row.n_tokens * 3 * 2**-20)
