@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from keepstep.llm import queries
+from keepstep.llm import quality, queries
 from keepstep.llm.storage import store
 from tests.llm.corpus import odd_rows, table
 from tests.llm.test_jaccard import brute_force
@@ -40,3 +40,17 @@ def test_each_stage_takes_odd_and_empty_tables(spark, sample_folder, stage, rows
     result = stage(spark, given, sample_folder).collect()
     assert bool(result) == bool(rows)
     assert stage is corpus_pipeline.tokenize or set(result) <= set(given.collect())
+
+
+def test_the_quality_stage_trains_on_every_trusted_document(spark, tmp_path, monkeypatch):
+    table(spark, "doc_id quality", [(number, 1) for number in range(8)]).write.parquet(f"{tmp_path}/labels.parquet")
+    docs = table(spark, "doc_id text lang", [(number, f"text number {number}", "en") for number in range(10)])
+    trained_on, train = [], quality.train
+
+    def noting_train(texts, *settings):
+        trained_on.extend(row.doc_id for row in texts.collect())
+        return train(texts, *settings)
+
+    monkeypatch.setattr(quality, "train", noting_train)
+    corpus_pipeline.keep_fluent(spark, docs, str(tmp_path))
+    assert sorted(trained_on) == list(range(8))
