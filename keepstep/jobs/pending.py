@@ -12,6 +12,7 @@ from keepstep.model.kinds import KINDS, Kind
 from keepstep.model.vocabulary import FEED, TURN
 from keepstep.operators.frames import aggregate, derive, matching, union_all, without
 from keepstep.operators.gate import superseded
+from keepstep.operators.selection import of_batches
 from keepstep.operators.timeline import Backlog, apply_backlog, within_reach
 from keepstep.sources import views
 from keepstep.sources.scratch import materialize
@@ -76,7 +77,7 @@ class Pending:
         return Backlog.gather(records, self.batches, views.rules(self._warehouse), columns, self._overtaken())
 
     def _own(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.batches.select("batch_id"), "batch_id", "left_semi")
+        return of_batches(rows, self.batches)
 
     def _overtaken(self) -> DataFrame | None:
         """The batches whose window an earlier run had already seen in a later pull."""

@@ -174,7 +174,7 @@ def settle(steps: DataFrame, columns: Sequence[str]) -> DataFrame:
         struct({VERSION_TIME} AS version, {', '.join(TURN)}, {values} AS content), NULL)"""
     origin = f"IF({_HAS_VALUES}, struct(id, player_id, brand_key, batch_id), NULL)"
     held = derive(
-        steps,
+        _in_order(steps),
         held=f"max({offer}) {_BEFORE}",
         origin=f"first({origin}, true) {_SO_FAR}",
         is_last=f"lead(step) OVER ({_BY_KEY}) IS NULL",
@@ -251,13 +251,18 @@ def changed_rows(timeline: DataFrame) -> DataFrame:
     return timeline.where("is_last AND is_changed")
 
 
+def _in_order(steps: DataFrame) -> DataFrame:
+    """Each key's steps together and in turn. Otherwise Spark builds the windows' arguments first and moves them too."""
+    return steps.repartition(*ROW_KEY).sortWithinPartitions(*ROW_KEY, *TURN)
+
+
 def _absences(steps: DataFrame, backlog: Backlog) -> DataFrame:
     """For each step, the first safe snapshot that covers the row before the key's next step.
 
     A snapshot that had the key would be a step itself, so any between two steps lacks it.
     """
     dates = struct_of(f"{VERSION_TIME} AS version", *TURN, *ROW_TIMES)
-    gaps = steps.selectExpr(
+    gaps = _in_order(steps).selectExpr(
         *ROW_KEY,
         f"first(IF({_HAS_VALUES}, brand_key, NULL), true) {_SO_FAR} AS brand_key",
         f"max(IF({_HAS_VALUES}, {dates}, NULL)) {_SO_FAR} AS held",
