@@ -32,6 +32,7 @@ from keepstep.operators.scopes import deleting_snapshots, join_scopes
 from keepstep.sources.scratch import materialize
 
 CHANGES_ROW = "(outcome IN ('insert', 'update', 'delete', 'reactivate'))"
+IS_STATE = f"(outcome = 'stored' OR {CHANGES_ROW})"
 
 _BY_KEY = f"PARTITION BY {', '.join(ROW_KEY)} ORDER BY {', '.join(TURN)}"
 _SO_FAR = f"OVER ({_BY_KEY} ROWS UNBOUNDED PRECEDING)"
@@ -166,6 +167,7 @@ def settle(steps: DataFrame, columns: Sequence[str]) -> DataFrame:
     - `values_changed`, and `old_deletion`, the delete fields just before;
     - `was_checked`: whether a safe snapshot found the row active in its scope;
     - `first_batch_id`, which inserted the row;
+    - `state_number`, `state_ends_at` and `is_last_state`, which place the row's state among those of its key;
     - `is_last`, and `is_changed`: whether any step so far has changed the row.
     """
     # First the values that the row holds when each step comes, and who created it.
@@ -218,6 +220,9 @@ def settle(steps: DataFrame, columns: Sequence[str]) -> DataFrame:
         old_deletion=f"last(new_deletion, true) {_BEFORE}",
         reactivation=f"last({new_reactivation}, true) {_SO_FAR}",
         is_changed=f"max({CHANGES_ROW}) {_SO_FAR}",
+        state_number=f"int(count(IF({IS_STATE}, true, NULL)) {_SO_FAR})",
+        state_ends_at=f"lead(IF({IS_STATE}, started_at, NULL)) IGNORE NULLS OVER ({_BY_KEY})",
+        is_last_state=f"lead(IF({IS_STATE}, true, NULL)) IGNORE NULLS OVER ({_BY_KEY}) IS NULL",
     )
     return derive(tracked, deletion="coalesce(new_deletion, old_deletion)").selectExpr(
         *ROW_KEY,
@@ -236,6 +241,9 @@ def settle(steps: DataFrame, columns: Sequence[str]) -> DataFrame:
         "old_deletion",
         "coalesce(NOT was_deleted AND (step = 'absent' OR is_covered), false) AS was_checked",
         "origin.batch_id AS first_batch_id",
+        "state_number",
+        "state_ends_at",
+        "is_last_state",
         "is_last",
         "is_changed",
     )

@@ -5,8 +5,11 @@ import pytest
 from keepstep import GAME, Warehouse
 from keepstep.jobs.pending import Pending, preview
 from keepstep.model import tables
+from keepstep.operators.history import new_versions
 from keepstep.operators.selection import apart_from_batches, of_batches
 from keepstep.sources import views
+from keepstep.sources.scratch import materialize
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -49,3 +52,11 @@ def test_batches_are_picked_exactly_however_their_lines_mix(spark):
     wanted = [number for number in range(600) if 0 < number // 7 % 23 < 13]
     assert sorted(row.id for row in of_batches(rows, listed).collect()) == wanted
     assert sorted(row.id for row in apart_from_batches(rows, listed).collect()) == sorted({*range(600)} - {*wanted})
+
+
+def test_first_versions_need_no_further_shuffle(spark, odd_world, capsys):
+    warehouse = Warehouse(spark, odd_world.folder)
+    timeline = materialize(preview(warehouse, views.ledger(warehouse, [GAME]), list(GAME.values), [GAME])[1])
+    versions = new_versions(timeline, GAME)
+    assert shuffles(versions, capsys) == 0
+    assert_same_rows(versions, rows_of(new_versions(timeline, GAME, latest=warehouse.read(GAME.versions))))
