@@ -12,6 +12,7 @@ from keepstep.operators import changes, interleave
 from keepstep.operators.frames import aggregate, derive, flag_matches, matching, union_all, without
 from keepstep.operators.history import delete_history
 from keepstep.operators.scopes import deleting_snapshots
+from keepstep.operators.sieve import of_few_keys
 from keepstep.operators.timeline import Backlog
 from keepstep.sources import views
 from keepstep.sources.scratch import frees_scratch, materialize
@@ -62,7 +63,7 @@ def sync_with_changes(warehouse: Warehouse) -> None:
         eventful = materialize(events.select(*ROW_KEY).union(buried.select(*ROW_KEY)).distinct())
         plain = Application(warehouse, backlog, [GAME], spared=eventful)
         plain.write_history(commit)
-        walked = interleave.apply_both(matching(stored, eventful, ROW_KEY), backlog.of(eventful), events)
+        walked = interleave.apply_both(of_few_keys(stored, eventful), backlog.of(eventful), events)
         walked = materialize(walked.where("origin IS NOT NULL"))
 
         commit.append(GAME.delete_history, delete_history(walked, GAME, _DELETED_BY))

@@ -7,6 +7,7 @@ from keepstep.jobs.pending import Pending, preview
 from keepstep.model import tables
 from keepstep.operators.history import new_versions
 from keepstep.operators.selection import apart_from_batches, of_batches
+from keepstep.operators.sieve import key_sieve, of_few_keys
 from keepstep.sources import views
 from keepstep.sources.scratch import materialize
 from tests.support import assert_same_rows, rows_of
@@ -60,3 +61,12 @@ def test_first_versions_need_no_further_shuffle(spark, odd_world, capsys):
     versions = new_versions(timeline, GAME)
     assert shuffles(versions, capsys) == 0
     assert_same_rows(versions, rows_of(new_versions(timeline, GAME, latest=warehouse.read(GAME.versions))))
+
+
+def test_a_sieve_passes_all_its_keys_and_few_others(spark):
+    rows = spark.range(20_000, numPartitions=2).selectExpr("id", "string(id) AS business_key", "'a' AS source_entity")
+    keys = rows.where("id % 40 = 0")
+    passed = {row.id for row in rows.where(key_sieve(keys)).collect()}
+    assert passed >= {*range(0, 20_000, 40)} and len(passed) < 1000
+    assert sorted(row.id for row in of_few_keys(rows, keys).collect()) == list(range(0, 20_000, 40))
+    assert rows.where(key_sieve(keys.limit(0))).isEmpty()
