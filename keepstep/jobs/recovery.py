@@ -60,5 +60,6 @@ def roll_back(warehouse: Warehouse, batch_ids: DataFrame) -> DataFrame:
     before = views.stored_rows(warehouse)
     with warehouse.commit() as commit:
         application.write(commit)
-    before = matching(before, application.rewind.keys, ROW_KEY) if application.rewind else before.limit(0)
+    rewind = application.rewind
+    before = matching(before.where(rewind.sieve), rewind.keys, ROW_KEY) if rewind else before.limit(0)
     return state_differences(before, final_rows(application.timeline), KINDS)
