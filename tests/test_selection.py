@@ -70,3 +70,15 @@ def test_a_sieve_passes_all_its_keys_and_few_others(spark):
     assert passed >= {*range(0, 20_000, 40)} and len(passed) < 1000
     assert sorted(row.id for row in of_few_keys(rows, keys).collect()) == list(range(0, 20_000, 40))
     assert rows.where(key_sieve(keys.limit(0))).isEmpty()
+
+
+def test_the_rows_of_the_last_change_are_read_without_a_join(warehouse, capsys):
+    rows = warehouse.spark.range(4, numPartitions=1).selectExpr("string(id) AS batch_id")
+    for changed in (rows.selectExpr("*", "true AS is_waiting"), rows.limit(2).selectExpr("*", "false AS is_waiting")):
+        with warehouse.commit() as commit:
+            commit.upsert(tables.ARRIVED_BATCHES, changed)
+    stored = warehouse.read(tables.ARRIVED_BATCHES)
+    stored.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Union") < plan.index("LeftAnti")
+    assert [row.is_waiting for row in sorted(stored.collect())] == [False, False, True, True]
