@@ -16,7 +16,8 @@ from keepstep.jobs.applying import Application, failure_audited, moved_backlog
 from keepstep.jobs.staging import staging_tables, unseen_lines, write_staged
 from keepstep.model import tables
 from keepstep.model.kinds import GAME
-from keepstep.operators.frames import aggregate, derive, matching, without
+from keepstep.operators.frames import aggregate, derive, without
+from keepstep.operators.selection import apart_from_batches
 from keepstep.sources import views
 from keepstep.sources.scratch import frees_scratch, materialize
 from keepstep.sources.warehouse import Commit, Warehouse
@@ -41,7 +42,7 @@ def apply_arrived(warehouse: Warehouse, *, input_ended: bool = False) -> None:
     arrivals = warehouse.read(tables.ARRIVED_BATCHES).where("is_waiting")
     due = views.ledger(warehouse, [GAME]).join(arrivals, "batch_id")
     if not input_ended:
-        staged = matching(views.staged_records(warehouse, views.first_landing(due)), due, ["batch_id"])
+        staged = views.staged_records(warehouse, views.first_landing(due))
         counted = due.join(aggregate(staged, ["batch_id"], staged="count(*)"), "batch_id", "left")
         due = counted.where("coalesce(staged, 0) >= api_record_count").drop("staged")
     due = materialize(due)
@@ -63,7 +64,7 @@ def _take_in(commit: Commit, lines: DataFrame) -> None:
     warehouse = commit.warehouse
     # A file can land before its ledger row, so only batches known to be others' are left out.
     foreign = views.ledger(warehouse).where(f"source_entity <> '{GAME.entities[0]}'")
-    own = without(lines, foreign, ["batch_id"])
+    own = apart_from_batches(lines, foreign)
     news = aggregate(own, ["batch_id"], earliest="min(landed_at)", latest="max(landed_at)")
     noted = derive(
         news.join(warehouse.read(tables.ARRIVED_BATCHES), "batch_id", "left"),
