@@ -16,6 +16,7 @@ training token under the counts without it. So no text has to be withheld to see
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 from math import ceil
 
 import numpy as np
@@ -23,8 +24,9 @@ import pandas as pd
 import pyarrow as pa
 import zstandard
 from numpy.typing import DTypeLike
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keepstep.llm.arrays import (
     offsets_of,
@@ -33,6 +35,7 @@ from keepstep.llm.arrays import (
     ranges,
     run_starts,
     scatter,
+    scramble,
     text_slices,
     unpack,
     with_constants,
@@ -40,8 +43,8 @@ from keepstep.llm.arrays import (
 from keepstep.llm.documents import NO_ID, ORDERED_ID, TEXT_BYTES
 from keepstep.llm.storage import shuffle_partitions, store
 from keepstep.llm.words import extend, hash_words
-from keepstep.operators.frames import aggregate
-from keepstep.sources.scratch import scratch_path, scratch_scope
+from keepstep.operators.frames import aggregate, union_all
+from keepstep.sources.scratch import OwnFolder, scratch_path, scratch_scope
 
 BEGIN, END = np.uint64(1), np.uint64(2)
 
@@ -55,6 +58,8 @@ _SLICE_BYTES = 2 * 2**20
 # Training text per cell of counts, per shard of the model, and per wave.
 _CELL_BYTES, _SHARD_BYTES, _WAVE_BYTES = 2 * 2**20, 6 * 2**20, 32 * 2**20
 _MAX_WAVES = 4
+# A task adds up its partial sums when it holds this many.
+_HELD_SUMS = 2**19
 
 _GRAMS = "cell long, grams binary, counts binary"
 _COUNTS = "cell long, vocabulary binary, grams binary, counts binary, continuations binary, spectrum binary"
@@ -66,6 +71,7 @@ _MODEL = "shard long, keys binary, weights binary, head_keys binary, head_weight
 _PAYLOAD = ("keys", "doc_ids", "weights", "n_tokens")
 _MESSAGES = "shard long, lane long, " + ", ".join(f"{name} binary" for name in _PAYLOAD)
 _SUMS = {name: f"sum({name})" for name in ("weight", "left_out", "n_tokens")}
+_TOTALS = ("doc_id", *_SUMS)
 
 
 @dataclass(frozen=True)
@@ -107,18 +113,22 @@ def train(texts: DataFrame, order: int = 3, shards: int = 16, waves: int | None
     # Counting shuffles about half as much as scoring.
     counting_waves, model_path = _waves(cells, waves // 2 + 1), scratch_path(spark)
     with scratch_scope(spark):
-        counts_path = scratch_path(spark)
-        for wave in counting_waves:
+        folders, shares = [OwnFolder(spark, scratch_path(spark)) for _ in counting_waves], []
+        for wave, folder in zip(counting_waves, folders):
             grams = texts.mapInArrow(partial(_count, order, cells, wave), _GRAMS).groupBy("cell")
-            counts = store(grams.applyInArrow(lambda rows: _merge_counts(order, rows), _COUNTS), counts_path, "append")
+            merged = grams.applyInArrow(lambda rows: _merge_counts(order, rows), _COUNTS)
+            shares.append(store(merged, folder / "counts"))
+        counts = union_all(*shares)
         words = counts.select("cell", "vocabulary", "continuations").mapInArrow(partial(_deal_words, shards), _WORDS)
         unigrams = store(words.groupBy("shard").applyInArrow(_total_words, _UNIGRAMS))
-        for wave in counting_waves:
-            is_own = f"cell >= {wave.start} AND cell < {wave.stop}"
-            asking, answers = (rows.where(is_own).groupBy("cell") for rows in (counts, unigrams))
-            answered = store(asking.cogroup(answers).applyInArrow(_with_unigrams, _CELLS), model_path, "append")
         shortest = unigrams.where("total IS NOT NULL").select("spectrum", "total").toArrow()
         longer = _longs(counts.select("spectrum").toArrow()["spectrum"]).reshape(-1, order - 1, 6).sum(axis=0)
+        for wave, folder, share in zip(counting_waves, folders, shares):
+            answers = unigrams.where(f"cell >= {wave.start} AND cell < {wave.stop}").groupBy("cell")
+            paired = share.groupBy("cell").cogroup(answers)
+            answered = store(paired.applyInArrow(_with_unigrams, _CELLS), model_path, "append")
+            # The model has these counts now.
+            folder.discard()
     spectra = np.vstack([_longs(shortest["spectrum"]).reshape(-1, 6).sum(axis=0), longer])
     return NgramModel(order, shards, waves, answered, spectra, sum(shortest["total"].to_pylist()))
 
@@ -136,9 +146,8 @@ def score(documents: DataFrame, model: NgramModel, head_size: int = 2**19) -> Da
     path = scratch_path(spark)
     for wave in _waves(model.shards, model.waves):
         with scratch_scope(spark):
-            head, tail = _weigh(model, wave, head_size)
-            parts = store(_add_up(texts, model, wave, head, tail), path, "append")
-        head.unpersist()
+            head, tail, unseen = _weigh(model, wave, head_size)
+            parts = store(_add_up(_with_head(texts, head), model, wave, tail, unseen), path, "append")
     return aggregate(parts, ["doc_id"], **_SUMS).selectExpr(
         f"nullif(doc_id, {NO_ID}) AS doc_id",
         "n_tokens",
@@ -154,7 +163,9 @@ def tokenize(data: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.ndar
     word said over and over would look more fluent than prose.
     """
     words, word_offsets = hash_words(data, offsets)
-    starts = np.union1d(run_starts(words), word_offsets)
+    is_start = np.zeros(len(words) + 1, bool)
+    is_start[run_starts(words)] = is_start[word_offsets] = True
+    starts = np.flatnonzero(is_start)
     words += np.maximum(ranges(0, np.diff(starts)) - 1, 0).view(np.uint64)
     lengths = np.diff(word_offsets)
     offsets = offsets_of(lengths + order + 1)
@@ -172,8 +183,8 @@ def _places_in(wave: range, targets: np.ndarray) -> np.ndarray:
     return np.flatnonzero((targets >= wave.start) & (targets < wave.stop))
 
 
-def _weigh(model: NgramModel, wave: range, head_size: int) -> tuple[Broadcast, DataFrame]:
-    """The head and the tail of the wave's shards."""
+def _weigh(model: NgramModel, wave: range, head_size: int) -> tuple[DataFrame, DataFrame, int]:
+    """The head and the tail of the wave's shards, and the weight of an unseen word."""
     discounts = [np.append(0, _discounts(spectrum)) for spectrum in model.spectra]
     total, freed = model.unigram_total, discounts[0][[0, 1, 2, 3, 3, 3]] @ model.spectra[0]
     uniform = 1 / (model.spectra[0].sum() + 1)
@@ -181,26 +192,33 @@ def _weigh(model: NgramModel, wave: range, head_size: int) -> tuple[Broadcast, D
     sieve_words = min(int(model.spectra.sum()) // (4 * model.shards), _MAX_SIEVE_WORDS // len(wave)) + 1
     weights = model.counts.mapInArrow(estimate, _WEIGHTS).groupBy("shard")
     split = store(weights.applyInArrow(lambda rows: _split_head(head_size // len(wave), sieve_words, rows), _MODEL))
-    head = _head(split, wave, int(_in_units(freed / total * uniform if total else 1.0)))
-    return split.sparkSession.sparkContext.broadcast(vars(head)), split.select("shard", "keys", "weights")
+    unseen = int(_in_units(freed / total * uniform if total else 1.0))
+    return split.select("shard", "head_keys", "head_weights", "sieve"), split.select("shard", "keys", "weights"), unseen
 
 
-def _add_up(texts: DataFrame, model: NgramModel, wave: range, head: Broadcast, tail: DataFrame) -> DataFrame:
-    """Per doc_id, the sums over those of its n-grams that belong to the wave's shards."""
-    lanes = max(1, shuffle_partitions(texts.sparkSession) // (4 * len(wave)))
-    parts = (
-        texts.mapInArrow(partial(_score_head, model.order, model.shards, lanes, wave, head), _MESSAGES)
+def _add_up(texts: DataFrame, model: NgramModel, wave: range, tail: DataFrame, unseen: int) -> DataFrame:
+    """Each document's sums over those of its n-grams that belong to the wave's shards, in one row or a few."""
+    buckets = shuffle_partitions(texts.sparkSession)
+    lanes = max(1, buckets // (4 * len(wave)))
+    return (
+        texts.mapInArrow(partial(_score_head, model.order, model.shards, lanes, wave, unseen), _MESSAGES)
         .unionByName(tail.selectExpr("*", f"explode(sequence(0L, {lanes - 1}L)) AS lane"), allowMissingColumns=True)
         .selectExpr("*", "doc_ids IS NOT NULL AS is_request")
         .repartition("shard", "lane")
         .sortWithinPartitions("shard", "lane", "is_request")
-        .mapInArrow(_score_tail, "doc_id long, weight long, left_out long, n_tokens long")
+        .mapInArrow(partial(_score_tail, buckets), "bucket long, sums binary")
+        .repartition(buckets, "bucket")
+        .mapInArrow(_total_documents, ", ".join(f"{name} long" for name in _TOTALS))
     )
-    return aggregate(parts, ["doc_id"], **_SUMS)
 
 
-def _head(split: DataFrame, wave: range, unseen: int) -> Head:
-    rows = split.select("shard", "head_keys", "head_weights", "sieve").toArrow()
+def _with_head(texts: DataFrame, head: DataFrame) -> DataFrame:
+    """Give the head to each partition's first row. A Python broadcast would leave a file on every executor."""
+    whole = head.coalesce(1).selectExpr("collect_list(struct(*))").scalar()
+    return texts.withColumn("head", F.when(F.monotonically_increasing_id() % 2**33 == 0, whole))
+
+
+def _head(rows: pa.RecordBatch, wave: range, unseen: int) -> Head:
     words, offsets = unpack(rows["sieve"], np.uint64)
     sieve = np.zeros((len(wave), np.diff(offsets).max(initial=1)), np.uint64)
     sieve[rows["shard"].to_numpy() - wave.start] = words.reshape(-1, sieve.shape[1])
@@ -427,12 +445,16 @@ def _split_head(head_size: int, sieve_words: int, rows: pa.Table) -> pa.Table:
 
 
 def _score_head(
-    order: int, shards: int, lanes: int, wave: range, head: Broadcast, batches: Iterator[pa.RecordBatch]
+    order: int, shards: int, lanes: int, wave: range, unseen: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Per slice of texts: one message with the sums over the wave's head, and one request to each of its shards."""
-    head, task = Head(**head.value), TaskContext.get().partitionId()
+    first = next(batches, None)
+    if first is None:
+        return
+    head = _head(pa.RecordBatch.from_struct_array(first["head"][0].values), wave, unseen)
+    texts, task = (batch.drop_columns("head") for batch in chain([first], batches)), TaskContext.get().partitionId()
     index, weights = pd.Index(head.keys), np.pad(head.weights, ((0, 1), (0, 0)))
-    for number, rows in enumerate(text_slices(batches, _SLICE_BYTES), task):
+    for number, rows in enumerate(text_slices(texts, _SLICE_BYTES), task):
         tokens, offsets = tokenize(*unpack(rows["text"]), order)
         n_tokens, doc_ids = np.diff(offsets) - order, rows["doc_id"].to_numpy()
         # The last begin mark is looked up too, as the first word's context.
@@ -459,7 +481,44 @@ def _score_head(
             yield with_constants(message, lane=number % lanes, **absent).select(["shard", "lane", *_PAYLOAD])
 
 
-def _score_tail(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score_tail(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's sums per document, packed by bucket. As rows they would be one for every document and shard."""
+    for sums in _by_document(_look_up(batches)):
+        dealt = scatter("bucket", scramble(sums[0].view(np.uint64)) % buckets, sums=sums.T)
+        cells = [_compressed(_longs(row["sums"]).reshape(-1, len(_TOTALS)).T) for row in _single_rows([dealt])]
+        yield pa.record_batch({"bucket": dealt["bucket"], "sums": pa.concat_arrays(cells)})
+
+
+def _total_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = (_expanded(row["sums"], np.int64).reshape(len(_TOTALS), -1) for row in _single_rows(batches))
+    for sums in _by_document(parts):
+        yield pa.record_batch(dict(zip(_TOTALS, sums)))
+
+
+def _by_document(parts: Iterator[np.ndarray], limit: int = _HELD_SUMS) -> Iterator[np.ndarray]:
+    """Add up arrays whose first row has the doc_ids. Memory is bounded, so among very many a document can recur."""
+
+    def total(held: list[np.ndarray]) -> np.ndarray:
+        sums = np.hstack(held)
+        sums = sums.take(np.argsort(sums[0]), axis=1)
+        starts = run_starts(sums[0])
+        return np.vstack([sums[0, starts], np.add.reduceat(sums[1:], starts, axis=1)])
+
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += part.shape[1]
+        if size >= limit:
+            held = [total(held)]
+            size = held[0].shape[1]
+            if size > limit // 2:
+                yield held.pop()
+                size = 0
+    if size:
+        yield total(held)
+
+
+def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """The join. A shard of the model arrives first, and the requests for it stream past."""
     index, weights = pd.Index([], np.uint64), np.zeros((2, 1), np.int32)
     for message in _single_rows(batches):
@@ -474,4 +533,4 @@ def _score_tail(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found, starts = index.get_indexer(_restored(message["keys"])), run_starts(doc_ids)
             sums = np.add.reduceat(weights.take(found, axis=1), starts, axis=1, dtype=np.int64)
             doc_ids, n_tokens = doc_ids[starts], np.zeros(len(starts), np.int64)
-        yield pa.record_batch({"doc_id": doc_ids, "weight": sums[0], "left_out": sums[1], "n_tokens": n_tokens})
+        yield np.vstack([doc_ids, sums, n_tokens])

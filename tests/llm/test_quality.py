@@ -5,9 +5,12 @@ from math import log
 from pathlib import Path
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from keepstep.llm import queries
+from keepstep.llm import kneser_ney, queries
+from keepstep.llm.arrays import pack
 from keepstep.llm.kneser_ney import score, train
 from keepstep.llm.quality import classify_quality, training_texts
 from tests.llm.corpus import bag, documents, odd_rows, prose, table
@@ -147,3 +150,33 @@ def test_a_small_head_and_several_waves_give_the_textbook_scores_with_and_withou
         ):
             expected = sum(log(probability(gram)) for gram in textbook.grams(text))
             assert found == pytest.approx(expected, abs=row.n_tokens * 3 * 2**-20)
+
+
+@pytest.mark.parametrize("shards", [1, 40])
+def test_a_task_answers_with_one_row_per_bucket_however_many_shards_it_joins(shards):
+    ids = np.arange(-250, 250)
+    columns = {"doc_ids": pack(ids), "weights": pack(np.stack([ids * 2**33, -ids])), "n_tokens": pack(ids % 7)}
+    messages = [pa.record_batch({"is_request": [True], **columns})] * shards
+    answers = list(kneser_ney._score_tail(4, iter(messages)))
+    assert sum(batch.num_rows for batch in answers) == 4
+    (totals,) = kneser_ney._total_documents(iter(answers))
+    expected = [(n, n * 2**33 * shards, -n * shards, n % 7 * shards) for n in range(-250, 250)]
+    assert [tuple(row.values()) for row in totals.to_pylist()] == expected
+
+
+def test_sums_of_more_documents_than_a_task_holds_lose_nothing():
+    parts = [np.stack([np.arange(start, start + 9) % 50, np.full(9, start)]) for start in range(200)]
+    found, expected = Counter(), Counter()
+    for totals, arrays in ((found, kneser_ney._by_document(iter(parts), limit=40)), (expected, parts)):
+        for sums in arrays:
+            assert sums.shape[1] < 40 + 9
+            totals.update(dict(sums.T.tolist()))
+    assert found == expected
+
+
+def test_scoring_leaves_no_broadcast_files_and_does_not_depend_on_partitions(spark, monkeypatch):
+    random = Random(10)
+    given = documents(spark, [(number, prose(random, 60)) for number in range(6)])
+    model = train(given, 3, shards=2)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda _: pytest.fail("a Python broadcast stays on disk"))
+    assert sorted(score(given.coalesce(1), model).collect()) == sorted(score(given.repartition(8), model).collect())
