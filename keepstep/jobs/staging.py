@@ -14,7 +14,14 @@ from keepstep.model.vocabulary import FEED, LINE
 from keepstep.operators.frames import aggregate, derive, matching, union_all, without
 from keepstep.operators.keys import source_rule_keys
 from keepstep.operators.players import reject_unknown_players
-from keepstep.operators.records import apply_layouts, by_kind, distinct_payloads, read_records, with_payload_hash
+from keepstep.operators.records import (
+    adapter_names,
+    apply_layouts,
+    by_kind,
+    distinct_payloads,
+    read_records,
+    with_payload_hash,
+)
 from keepstep.sources import views
 from keepstep.sources.scratch import frees_scratch, materialize
 from keepstep.sources.warehouse import Commit, Warehouse
@@ -149,7 +156,7 @@ def take_in(commit: Commit, lines: DataFrame) -> None:
     warehouse, distinct = commit.warehouse, distinct_payloads(lines)
     write_raw(commit, distinct, files=lines)
     unstaged = unseen_lines(warehouse, distinct, staging_tables(), files=lines)
-    write_staged(commit, apply_layouts(unstaged, views.config(warehouse), warehouse.layouts))
+    write_staged(commit, apply_layouts(unstaged, adapter_names(views.config(warehouse)), warehouse.layouts))
 
 
 def write_raw(commit: Commit, payloads: DataFrame, files: DataFrame | None = None) -> None:

@@ -60,3 +60,20 @@ def test_sightings_are_not_shuffled_to_their_batches_again(large, backlog, capsy
 def test_a_batch_that_is_left_out_loses_its_turn(large, backlog):
     steps = timeline.apply_backlog(views.stored_rows(large, [GAME]), backlog.where("unix_seconds(started_at) < 7"))
     assert steps.where("batch_id IS NOT NULL").count() == 7
+
+
+def test_lines_are_not_shuffled_to_a_wide_config(large, capsys):
+    warehouse = large.branch()
+    feeds = large.spark.range(2000, numPartitions=1).selectExpr(
+        "string(id) AS brand_key",
+        "'gameTx' AS source_entity",
+        *(f"id AS {name}" for name in ("config_id", "object_id", "line_number")),
+        "array_join(transform(sequence(1, 4), n -> sha2(concat(id, '/', n), 512)), '/') AS s3_prefix",
+        "'{}' AS line_text",
+    )
+    with warehouse.commit() as commit:
+        commit.append(tables.PULL_CONFIG, feeds)
+        commit.append(tables.LANDING_LINES, feeds)
+    records = views.records(warehouse, [GAME]).select("reason_code")
+    assert "SortMergeJoin" not in plan_of(records, capsys)
+    assert [row.reason_code for row in records.collect()] == ["unknown_feed"] * 2000
