@@ -20,16 +20,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keepstep.functions.marks import BATCH_REACTIVATION, NO_DELETION, SNAPSHOT_DELETION
 from keepstep.functions.text import stable_uuid
 from keepstep.functions.times import VERSION_TIME, is_older
 from keepstep.model.vocabulary import DELETE_FIELDS, FEED, REACTIVATION_FIELDS, ROW_KEY, ROW_TIMES, TURN, WINDOW
-from keepstep.operators.frames import aggregate, derive, flag_matches, struct_of, union_all
+from keepstep.operators.frames import aggregate, derive, flag_matches, struct_of, union_all, without
 from keepstep.operators.gate import close_gate, count_by_batch, gate_batches
 from keepstep.operators.keys import RECORD_ORDER
 from keepstep.operators.scopes import deleting_snapshots, join_scopes
-from keepstep.operators.sieve import of_few_keys
+from keepstep.operators.sieve import key_sieve, of_few_keys
 from keepstep.session import SPLIT_SKEWED_JOINS, defaults_applied
 from keepstep.sources.scratch import materialize
 
@@ -145,8 +146,8 @@ def apply_backlog(stored: DataFrame, backlog: Backlog) -> DataFrame:
 def within_reach(stored: DataFrame, backlog: Backlog, *more_keys: DataFrame) -> DataFrame:
     """The stored rows that the backlog could change: sighted ones, and those near its snapshots.
 
-    Rows with a key in `more_keys` count as sighted.
-    For a small backlog both lookups are broadcast, so the final table is read but not shuffled.
+    Rows with a key in `more_keys` count as sighted. Keys are looked up in a sieve, so the rows are read but not
+    shuffled. A row that slips through has no step besides its own, and so stays as it is.
     """
     spans = aggregate(
         deleting_snapshots(backlog.batches),
@@ -155,10 +156,14 @@ def within_reach(stored: DataFrame, backlog: Backlog, *more_keys: DataFrame) ->
         _to="max(requested_to)",
     )
     keys = union_all(*(rows.select(*ROW_KEY) for rows in (backlog.sightings, *more_keys)))
-    flagged = flag_matches(stored, keys, ROW_KEY, "_sighted")
+    passes = key_sieve(keys) & F.expr(" AND ".join(f"{name} IS NOT NULL" for name in ROW_KEY))
+    # Rows that share a key would be steps of each other, so they must not slip through.
+    shared = materialize(aggregate(stored.where(passes), ROW_KEY, row_count="count(*)").where("row_count > 1"))
+    strays = materialize(without(shared, keys.join(shared, list(ROW_KEY), "left_semi"), ROW_KEY))
+    flagged = stored.join(strays.selectExpr(*ROW_KEY, "true AS _is_stray"), list(ROW_KEY), "left")
     near = " OR ".join(f"{time} BETWEEN _from AND _to" for time in ROW_TIMES)
-    reached = flagged.join(spans, list(FEED), "left").where(f"_sighted OR {near}")
-    return reached.drop("_sighted", "_from", "_to")
+    is_reached = (passes & F.isnull("_is_stray")) | F.expr(near)
+    return flagged.join(materialize(spans), list(FEED), "left").where(is_reached).drop("_is_stray", "_from", "_to")
 
 
 def stored_steps(stored: DataFrame, columns: Sequence[str]) -> DataFrame:

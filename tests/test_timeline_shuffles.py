@@ -77,3 +77,11 @@ def test_lines_are_not_shuffled_to_a_wide_config(large, capsys):
     records = views.records(warehouse, [GAME]).select("reason_code")
     assert "SortMergeJoin" not in plan_of(records, capsys)
     assert [row.reason_code for row in records.collect()] == ["unknown_feed"] * 2000
+
+
+def test_stored_rows_are_picked_without_a_shuffle_and_unsighted_twins_stay_out(large, backlog, capsys):
+    reached = timeline.within_reach(views.stored_rows(large, [GAME]), backlog)
+    assert "hashpartitioning" not in plan_of(reached, capsys)
+    ids = sorted(int(row.id) for row in reached.select("id").collect())
+    assert ids[:5010] == list(range(5010))
+    assert len(ids) < 5200 and ids[-1] < 10_000
