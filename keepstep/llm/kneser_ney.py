@@ -6,8 +6,8 @@ needs in one cell, apart from the discounts and the unigram counts, which the ce
 The model is applied in additive form. An n-gram's weight is what seeing it adds to the log-probability
 over backing off, plus the log of its own back-off factor as the next word's context. A text's
 log-probability is then the sum of the weights of all its n-grams, and scoring is one join and a sum.
-The most frequent n-grams, the hot keys of that join, are broadcast. The others are joined in their
-shard, if a Bloom filter says that the model may have them.
+The most frequent n-grams, the hot keys of that join, are read by every task. The others are joined in
+their shard, if a Bloom filter says that the model may have them.
 
 A second weight gives the leave-one-out estimate (Ney, Essen and Kneser, 1995): the probability of a
 training token under the counts without it. So no text has to be withheld to see how the model does.
@@ -43,16 +43,18 @@ from keepstep.llm.arrays import (
 from keepstep.llm.documents import NO_ID, ORDERED_ID, TEXT_BYTES
 from keepstep.llm.storage import shuffle_partitions, store
 from keepstep.llm.words import extend, hash_words
-from keepstep.operators.frames import aggregate, union_all
+from keepstep.operators.frames import aggregate, derive, struct_of, union_all
 from keepstep.sources.scratch import OwnFolder, scratch_path, scratch_scope
 
 BEGIN, END = np.uint64(1), np.uint64(2)
 
 # Weights are whole multiples of this many nats, so their sum does not depend on the order of adding.
 _UNIT = 2.0**-20
-# An n-gram has to be seen this often in training to be broadcast.
+# An n-gram has to be seen this often in training to be given to every task.
 _FREQUENT = 3
 _MAX_SIEVE_WORDS = 2**21
+# The head travels in this many rows at most. A single one would be copied whole at every step.
+_HEAD_PARTS = 16
 _FALLBACK_DISCOUNTS = np.array([0.5, 1.0, 1.5])
 _SLICE_BYTES = 2 * 2**20
 # Training text per cell of counts, per shard of the model, and per wave.
@@ -67,7 +69,8 @@ _WORDS = "shard long, words binary, continuations binary, cell long"
 _UNIGRAMS = "cell long, unigrams binary, is_owner binary, shard long, spectrum binary, total long"
 _CELLS = "vocabulary binary, grams binary, counts binary, unigrams binary, is_owner binary"
 _WEIGHTS = "shard long, keys binary, weights binary, left_out binary, frequencies binary"
-_MODEL = "shard long, keys binary, weights binary, head_keys binary, head_weights binary, sieve binary"
+_MODEL = "shard long, keys binary, weights binary, head_keys binary, head_weights binary"
+_HEAD = "shard long, head_keys binary, head_weights binary, sieve binary"
 _PAYLOAD = ("keys", "doc_ids", "weights", "n_tokens")
 _MESSAGES = "shard long, lane long, " + ", ".join(f"{name} binary" for name in _PAYLOAD)
 _SUMS = {name: f"sum({name})" for name in ("weight", "left_out", "n_tokens")}
@@ -140,7 +143,7 @@ def score(documents: DataFrame, model: NgramModel, head_size: int = 2**19) -> Da
     texts that the model was trained on.
 
     Each shard of the model is copied to several lanes, so the join's parallelism grows with the session's.
-    At most `head_size` n-grams are broadcast at a time. Rows that share an id, or have none, are added up.
+    At most `head_size` n-grams go to all tasks at a time. Rows that share an id, or have none, are added up.
     """
     spark, texts = documents.sparkSession, documents.selectExpr(f"{ORDERED_ID} AS doc_id", f"{TEXT_BYTES} AS text")
     path = scratch_path(spark)
@@ -191,9 +194,10 @@ def _weigh(model: NgramModel, wave: range, head_size: int) -> tuple[DataFrame, D
     estimate = partial(_estimate, model.order, model.shards, discounts, total, freed, uniform, wave)
     sieve_words = min(int(model.spectra.sum()) // (4 * model.shards), _MAX_SIEVE_WORDS // len(wave)) + 1
     weights = model.counts.mapInArrow(estimate, _WEIGHTS).groupBy("shard")
-    split = store(weights.applyInArrow(lambda rows: _split_head(head_size // len(wave), sieve_words, rows), _MODEL))
+    split = store(weights.applyInArrow(lambda rows: _split_head(head_size // len(wave), rows), _MODEL))
+    head = split.drop("weights").mapInArrow(partial(_with_sieve, sieve_words), _HEAD)
     unseen = int(_in_units(freed / total * uniform if total else 1.0))
-    return split.select("shard", "head_keys", "head_weights", "sieve"), split.select("shard", "keys", "weights"), unseen
+    return head, split.select("shard", "keys", "weights"), unseen
 
 
 def _add_up(texts: DataFrame, model: NgramModel, wave: range, tail: DataFrame, unseen: int) -> DataFrame:
@@ -213,9 +217,26 @@ def _add_up(texts: DataFrame, model: NgramModel, wave: range, tail: DataFrame, u
 
 
 def _with_head(texts: DataFrame, head: DataFrame) -> DataFrame:
-    """Give the head to each partition's first row. A Python broadcast would leave a file on every executor."""
-    whole = head.coalesce(1).selectExpr("collect_list(struct(*))").scalar()
-    return texts.withColumn("head", F.when(F.monotonically_increasing_id() % 2**33 == 0, whole))
+    """All texts with a null `head`, and each partition's first one once more for every part of the head.
+
+    Each task reads the parts from storage. A subquery or a broadcast would collect them, and hold several
+    copies, in the process that plans the job.
+    """
+    dealt = derive(head, part=f"shard % {_HEAD_PARTS}")
+    parts = aggregate(dealt, ["part"], head=f"collect_list({struct_of(*head.columns)})")
+    stored = store(union_all(parts, texts.sparkSession.range(1, numPartitions=1)).select("head").coalesce(1))
+    placed = texts.withColumn("is_first", F.monotonically_increasing_id() % 2**33 == 0)
+    return placed.join(stored.coalesce(1).hint("shuffle_replicate_nl"), F.expr("is_first OR head IS NULL"))
+
+
+def _leading_rows(batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch | None:
+    """As many batches as it takes to have all parts of the head, in one."""
+    leading = []
+    for batch in batches:
+        leading.append(batch)
+        if batch["is_first"].false_count:
+            break
+    return pa.concat_batches(leading) if leading else None
 
 
 def _head(rows: pa.RecordBatch, wave: range, unseen: int) -> Head:
@@ -297,9 +318,9 @@ def _restored(column: pa.Array) -> np.ndarray:
 
 
 def _sieve_places(keys: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each key's word in a Bloom filter, and its four bits in that word."""
+    """Each key's word in a Bloom filter, and its four bits in that word. Only the shortened key counts."""
     bits = reduce(np.bitwise_or, (np.uint64(1) << (keys >> shift & 63) for shift in (0, 6, 12, 18)))
-    return ((keys >> 24 & 2**28 - 1) * np.uint64(n_words) >> 28).view(np.int64), bits
+    return ((keys >> 24 & 2**24 - 1) * np.uint64(n_words) >> 24).view(np.int64), bits
 
 
 def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -421,7 +442,7 @@ def _estimate(
             yield deal(contexts, back_off, totals)
 
 
-def _split_head(head_size: int, sieve_words: int, rows: pa.Table) -> pa.Table:
+def _split_head(head_size: int, rows: pa.Table) -> pa.Table:
     keys = unpack(rows["keys"], np.uint64)[0]
     by_short_key = np.argsort(keys << 16 | keys >> 48)
     starts = run_starts(keys[by_short_key])
@@ -431,28 +452,34 @@ def _split_head(head_size: int, sieve_words: int, rows: pa.Table) -> pa.Table:
     frequencies = np.maximum.reduceat(unpack(rows["frequencies"])[0][by_short_key], starts)
     in_head = frequencies >= _FREQUENT
     in_head[np.argsort(~frequencies, kind="stable")[head_size:]] = False
-    sieve = np.zeros(sieve_words, np.uint64)
-    np.bitwise_or.at(sieve, *_sieve_places(keys[~in_head], sieve_words))
     columns = {
         "shard": rows["shard"][:1],
         "keys": _compressed(np.diff(keys[~in_head] & 2**48 - 1, prepend=np.uint64(0))),
         "weights": _compressed(weights[:, ~in_head]),
         "head_keys": pack(keys[in_head]),
         "head_weights": pack(weights[:, in_head].T),
-        "sieve": pack(sieve),
     }
     return pa.table(columns)
 
 
+def _with_sieve(n_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each shard's head, with a Bloom filter in place of its other keys."""
+    for shard in _single_rows(batches):
+        sieve = np.zeros(n_words, np.uint64)
+        np.bitwise_or.at(sieve, *_sieve_places(_expanded(shard["keys"], np.uint64).cumsum(), n_words))
+        yield shard.drop_columns("keys").append_column("sieve", pack(sieve))
+
+
 def _score_head(
     order: int, shards: int, lanes: int, wave: range, unseen: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Per slice of texts: one message with the sums over the wave's head, and one request to each of its shards."""
-    first = next(batches, None)
+    first = _leading_rows(batches)
     if first is None:
         return
-    head = _head(pa.RecordBatch.from_struct_array(first["head"][0].values), wave, unseen)
-    texts, task = (batch.drop_columns("head") for batch in chain([first], batches)), TaskContext.get().partitionId()
+    head = _head(pa.RecordBatch.from_struct_array(first["head"].flatten()), wave, unseen)
+    first, task = first.filter(first["head"].is_null()), TaskContext.get().partitionId()
+    texts = (batch.select(["doc_id", "text"]) for batch in chain([first], batches))
     index, weights = pd.Index(head.keys), np.pad(head.weights, ((0, 1), (0, 0)))
     for number, rows in enumerate(text_slices(texts, _SLICE_BYTES), task):
         tokens, offsets = tokenize(*unpack(rows["text"]), order)

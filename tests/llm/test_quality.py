@@ -180,3 +180,23 @@ def test_scoring_leaves_no_broadcast_files_and_does_not_depend_on_partitions(spa
     model = train(given, 3, shards=2)
     monkeypatch.setattr(spark.sparkContext, "broadcast", lambda _: pytest.fail("a Python broadcast stays on disk"))
     assert sorted(score(given.coalesce(1), model).collect()) == sorted(score(given.repartition(8), model).collect())
+
+
+def test_each_task_reads_the_whole_head_itself(spark, capsys):
+    texts = spark.range(30, numPartitions=3).selectExpr("id AS doc_id")
+    given = kneser_ney._with_head(texts, spark.range(40, numPartitions=2).selectExpr("id AS shard"))
+    given.explain()
+    assert not re.search("Subquery|Broadcast|Exchange", capsys.readouterr().out)
+    rows = given.collect()
+    assert [row.doc_id for row in rows if row.head is None] == list(range(30))
+    found = sorted((row.doc_id, part.shard) for row in rows for part in row.head or [])
+    assert found == [(first, shard) for first in (0, 10, 20) for shard in range(40)]
+
+
+@pytest.mark.parametrize("size", [1, 2, 7])
+def test_a_head_that_spans_several_batches_is_gathered_and_no_text_is_lost(size):
+    rows = pa.table({"place": range(7), "is_first": [True] * 4 + [False] * 3})
+    batches = iter(rows.to_batches(size))
+    leading = kneser_ney._leading_rows(batches)
+    assert leading["is_first"].true_count == 4
+    assert pa.Table.from_batches([leading, *batches]) == rows
