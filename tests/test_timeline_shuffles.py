@@ -1,11 +1,14 @@
 """Applying batches moves wide rows only where they have to meet their keys."""
 
+import re
+
 import pytest
 
 from keepstep import GAME, Warehouse
 from keepstep.model import tables
 from keepstep.model.vocabulary import ROW_TIMES
 from keepstep.operators import timeline
+from keepstep.operators.intervals import join_windows
 from keepstep.sources import views
 
 FEED = ("'a' AS brand_key", "'gameTx' AS source_entity")
@@ -85,3 +88,14 @@ def test_stored_rows_are_picked_without_a_shuffle_and_unsighted_twins_stay_out(l
     ids = sorted(int(row.id) for row in reached.select("id").collect())
     assert ids[:5010] == list(range(5010))
     assert len(ids) < 5200 and ids[-1] < 10_000
+
+
+def test_points_are_not_shuffled_by_feed_to_the_windows_of_many_feeds(large, capsys):
+    feed = ("string(id % 3000) AS brand_key", "string(id % 2) AS source_entity")
+    points = large.spark.range(30_000, numPartitions=2).selectExpr("id", *feed, "timestamp_seconds(id) AS moment")
+    windows = large.spark.range(3000, numPartitions=1).selectExpr(
+        *feed, "timestamp_seconds(3000) AS requested_from", "timestamp_seconds(9000) AS requested_to"
+    )
+    held = join_windows(points, windows, "moment").select("id")
+    assert not re.search(r"hashpartitioning\(brand_key#\d+, source_entity#\d+, \d+\)", plan_of(held, capsys))
+    assert sorted(row.id for row in held.collect()) == list(range(3000, 9000))
