@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from keepstep.functions.batches import BATCH_ORDER
 from keepstep.functions.text import quote
 from keepstep.functions.times import MICROS_PER_HOUR, micros_between
-from keepstep.model.vocabulary import FEED, ROW_KEY, ROW_TIMES, WINDOW
+from keepstep.model.vocabulary import FEED, ROW_TIMES, WINDOW
 from keepstep.operators.frames import aggregate, derive, flag_matches
 from keepstep.operators.intervals import join_windows
 from keepstep.operators.ordering import with_position
 from keepstep.operators.scopes import SCOPE_DATE
+from keepstep.operators.timeline import PER_KEY
 from keepstep.sources.scratch import materialize
 
 # The values that the timeline must follow.
@@ -39,7 +40,7 @@ def delete_examples(timeline: DataFrame, gated: DataFrame) -> DataFrame:
     """
     snapshots = gated.where("may_delete")
     returns_later = f"""bool_or(outcome = 'reactivate') OVER (
-        PARTITION BY {", ".join(ROW_KEY)} ORDER BY applied_at DESC, batch_id DESC ROWS UNBOUNDED PRECEDING)"""
+        {PER_KEY} ORDER BY applied_at DESC, batch_id DESC ROWS UNBOUNDED PRECEDING)"""
     steps = derive(timeline.where("was_checked OR outcome = 'reactivate'"), came_back=returns_later)
     checks = materialize(
         steps.where("was_checked")
